@@ -18,8 +18,7 @@ def evaluate_clusters(df: DataFrame, model: KMeansModel) -> DataFrame:
     Lower is tighter for both. The index (Davies and Bouldin, 1979) is taken over the clusters that
     have rows, and is null with fewer than two.
     """
-    rows = df.select(*model.space.features).dropna().withColumn("weight", F.lit(1))
-    return _cluster_spreads(Points(model.space, rows), [model]).agg(*_metrics())
+    return _cluster_spreads(Points.of(df, model.space), [model]).agg(*_metrics())
 
 
 def evaluate_models(points: Points, models: Sequence[KMeansModel]) -> DataFrame:

@@ -21,6 +21,11 @@ class Points:
     space: FeatureSpace
     rows: DataFrame
 
+    @classmethod
+    def of(cls, df: DataFrame, space: FeatureSpace) -> Self:
+        """One point for each row that has both features."""
+        return cls(space, df.select(*space.features).dropna().withColumn("weight", F.lit(1)))
+
     def placed(self, models: Sequence[KMeansModel]) -> DataFrame:
         """Each point once per `model`, with `z` and the `place` and `squared_distance` it gets."""
         return with_distances(self.rows, models)
@@ -54,7 +59,7 @@ class MeanPoints(Points):
     """
 
     @classmethod
-    def of(cls, df: DataFrame, entity: str, space: FeatureSpace) -> Self:
+    def per_entity(cls, df: DataFrame, entity: str, space: FeatureSpace) -> Self:
         """Average the rows that the space was fitted to. Each entity weighs the same."""
         numeric, categorical = space.features
         sums = df.groupBy(entity, categorical).agg(

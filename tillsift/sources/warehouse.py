@@ -188,7 +188,7 @@ class Draft:
     def base(self, group: str) -> Release:
         """The release of a group on which this draft builds."""
         if group not in self._bases:
-            self._bases[group] = self.warehouse.release(group)
+            self._bases.setdefault(group, self.warehouse.release(group))
         return self._bases[group]
 
     def stored(self, table: Table) -> StoredTable:

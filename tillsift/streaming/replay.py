@@ -1,0 +1,31 @@
+"""Running a streaming job over a stored table, for a backfill or a rehearsal."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillsift.sources.filesystem import FileSystem
+from tillsift.sources.scratch import Scratch
+
+
+def replay(table: DataFrame, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 3) -> None:
+    """Deliver every row of a table once, unchanged, to the job that `start` starts on a stream.
+
+    The rows are dealt into several deliveries, so they arrive out of order and copies arrive
+    apart. The job is started afresh for each, and so has to resume from its checkpoint.
+    """
+    spark = table.sparkSession
+    with Scratch(spark) as scratch:
+        waiting, inbox = scratch.new_path(), scratch.new_path()
+        dealt = table.withColumn("_delivery", F.monotonically_increasing_id() % deliveries)
+        dealt.write.partitionBy("_delivery").parquet(waiting)
+
+        files = FileSystem(spark, inbox)
+        files.make_folder(inbox)
+        stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
+        for name in files.names(waiting):
+            if name.startswith("_delivery="):
+                files.move(f"{waiting}/{name}", f"{inbox}/{name.removeprefix('_delivery=')}")
+                start(stream).awaitTermination()
