@@ -19,6 +19,9 @@ from tillsift.clustering.scoring import assign_clusters
 from tillsift.clustering.training import Assignment
 from tillsift.operators.frames import small_frame
 
+# The exact pairing visits every subset of one model's clusters.
+MAX_PAIRED_CLUSTERS = 16
+
 
 def crosswalk(df: DataFrame, old: KMeansModel, new: KMeansModel) -> DataFrame:
     """The rows that each old cluster shares with each new one, and which pairs are `matched`."""
@@ -56,8 +59,8 @@ def run_agreement(points: Points, runs: Sequence[Assignment]) -> DataFrame:
     return small_frame(
         points.rows.sparkSession,
         [
-            (a + 1, b + 1, runs[a].loss, runs[b].loss, matched_share(table), adjusted_rand_index(table))
-            for (a, b), table in shared.items()
+            (a + 1, b + 1, runs[a].loss, runs[b].loss, matched_share(n), adjusted_rand_index(n))
+            for (a, b), n in shared.items()
         ],
         "first_run bigint, second_run bigint, first_loss double, second_loss double, "
         "matched_share double, adjusted_rand_index double",
@@ -67,6 +70,8 @@ def run_agreement(points: Points, runs: Sequence[Assignment]) -> DataFrame:
 def best_pairing(shared: np.ndarray) -> list[tuple[int, int]]:
     """The one-to-one pairing of rows and columns with the greatest total; of equals, the first."""
     size = max(shared.shape)
+    if size > MAX_PAIRED_CLUSTERS:
+        raise ValueError(f"at most {MAX_PAIRED_CLUSTERS} clusters can be paired, not {size}")
     square = np.pad(shared, [(0, size - length) for length in shared.shape]).tolist()
 
     @cache
@@ -77,8 +82,9 @@ def best_pairing(shared: np.ndarray) -> list[tuple[int, int]]:
             options.append((total + square[size - len(free)][column], (column, *rest)))
         return max(options, key=lambda option: option[0], default=(0, ()))
 
-    pairs = enumerate(best(tuple(range(size)))[1])
-    return [(row, column) for row, column in pairs if row < shared.shape[0] and column < shared.shape[1]]
+    _, partners = best(tuple(range(size)))
+    rows, columns = shared.shape
+    return [(row, column) for row, column in enumerate(partners[:rows]) if column < columns]
 
 
 def matched_share(shared: np.ndarray) -> float:

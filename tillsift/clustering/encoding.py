@@ -13,6 +13,9 @@ from tillsift.operators.frames import lookup, union_all
 # Every centroid has a coordinate for every category, so a model cannot hold any number of them.
 MAX_CATEGORIES = 100_000
 
+# Large, close numbers lose their variance in a sum of raw squares, and need a second pass.
+_MIN_VARIATION_SHARE = 1e-2
+
 
 class TooManyCategories(ValueError):
     """The categorical column is too varied to one-hot encode; it is probably corrupt."""
@@ -27,30 +30,33 @@ def distinct_vectors(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def fit_space(rows: DataFrame, features: Features, weight: str | None = None) -> FeatureSpace:
-    """The mean, sample standard deviation and sorted categories of rows that have both features."""
+    """The mean, sample standard deviation and sorted categories of rows with both features."""
     numeric, categorical = features
     known = rows.dropna(subset=list(features)).selectExpr(
         f"double({numeric}) AS x", f"{categorical} AS category", f"{weight or 1} AS weight"
     )
-    groups = (
-        known.groupBy("category")
-        .agg(*map(F.expr, ["sum(weight) n", "sum(weight * x) total", "min(x) low", "max(x) high"]))
-        .orderBy("category")
-        .take(MAX_CATEGORIES + 1)
+    sums = known.groupBy("category").agg(
+        F.expr("sum(weight) AS n"),
+        F.expr("sum(weight * x) AS total"),
+        F.expr("sum(weight * x * x) AS squares"),
+        F.expr("array(min(x), max(x)) AS ends"),
     )
+    groups = sums.orderBy("category").take(MAX_CATEGORIES + 1)
     if len(groups) > MAX_CATEGORIES:
         raise TooManyCategories(f"{categorical} has more than {MAX_CATEGORIES} distinct values")
     categories = tuple(group.category for group in groups)
-    ends = {end for group in groups for end in (group.low, group.high)}
+    ends = {end for group in groups for end in group.ends}
     if len(ends) < 2:
         return FeatureSpace(features, max(ends, default=0.0), 0.0, categories)
 
     count = sum(group.n for group in groups)
     mean = math.fsum(group.total for group in groups) / count
-    # A second pass: a sum of raw squares would lose the variance of large, close amounts.
-    deviation = F.col("x") - mean
-    squares = known.agg(F.sum(F.col("weight") * deviation * deviation)).first()[0]
-    return FeatureSpace(features, mean, math.sqrt(squares / (count - 1)), categories)
+    squares = math.fsum(group.squares for group in groups)
+    variation = squares - count * mean**2
+    if variation < _MIN_VARIATION_SHARE * squares:
+        deviation = F.col("x") - mean
+        variation = known.agg(F.sum(F.col("weight") * deviation * deviation)).first()[0]
+    return FeatureSpace(features, mean, math.sqrt(variation / (count - 1)), categories)
 
 
 def with_category_index(df: DataFrame, space: FeatureSpace) -> DataFrame:
@@ -60,7 +66,7 @@ def with_category_index(df: DataFrame, space: FeatureSpace) -> DataFrame:
 
 
 def encode_features(df: DataFrame, space: FeatureSpace) -> DataFrame:
-    """Add `<numeric>_z`, `category_index` and the whole point as `features`, for other learners."""
+    """Add `<numeric>_z`, `category_index` and the whole point as `features`, for any learner."""
     width = len(space.categories)
     one_hot = f"""if(category_index IS NULL, array_repeat(0D, {width}), concat(
         array_repeat(0D, category_index), array(1D), array_repeat(0D, {width - 1} - category_index)
@@ -74,7 +80,7 @@ def encode_features(df: DataFrame, space: FeatureSpace) -> DataFrame:
 
 
 def feature_info(rows: DataFrame, features: Features) -> DataFrame:
-    """One row per input: the spread of the number, the categories of the other, and their nulls."""
+    """One row per input: the spread of the number, the count of categories, and their nulls."""
     numeric, categorical = features
     value = F.col(numeric).cast("double")
     of_number = rows.agg(

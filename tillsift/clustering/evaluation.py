@@ -51,7 +51,9 @@ def _metrics() -> list[Column]:
     ]
 
 
-def check_model(model: KMeansModel, scored: DataFrame, features: Features, clusters: int) -> DataFrame:
+def check_model(
+    model: KMeansModel, scored: DataFrame, features: Features, clusters: int
+) -> DataFrame:
     """Report whether a model is the expected one, and whether scored rows fit it."""
     inputs = model.space.features if model.inputs is None else model.inputs
     cluster = F.col("cluster_id")
@@ -70,14 +72,17 @@ def check_model(model: KMeansModel, scored: DataFrame, features: Features, clust
     )
 
 
-def centroid_report(spark: SparkSession, model: KMeansModel, standardize: bool = False) -> DataFrame:
-    """Two rows per centroid: its number, in the original scale by default, and its category mix."""
+def centroid_report(
+    spark: SparkSession, model: KMeansModel, standardize: bool = False
+) -> DataFrame:
+    """Two rows per centroid: its number, by default in the original scale, and its categories."""
     space = model.space
+    numeric, categorical = space.features
     rows = []
     for centroid_id, (z, *weights) in zip(model.ids, model.centres.tolist()):
         value = z if standardize else z * space.stddev + space.mean
-        rows.append((centroid_id, space.features.numeric, value, []))
-        rows.append((centroid_id, space.features.categorical, None, list(zip(space.categories, weights))))
+        rows.append((centroid_id, numeric, value, []))
+        rows.append((centroid_id, categorical, None, list(zip(space.categories, weights))))
     schema = (
         "centroid_id bigint, feature string, numerical_value double, "
         "categorical_value array<struct<category:string,value:double>>"

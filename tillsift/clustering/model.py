@@ -1,6 +1,6 @@
 """The space in which rows are clustered, and a set of centroids within it."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -27,6 +27,10 @@ class FeatureSpace:
     stddev: float
     categories: tuple[str, ...]
 
+    def unscaled(self) -> Self:
+        """The same space with the number left in its own unit, where it outweighs the category."""
+        return replace(self, mean=0.0, stddev=1.0)
+
     def z(self) -> Column:
         """The standardised number; zero throughout if the training rows did not vary."""
         centred = F.col(self.features.numeric).cast("double") - self.mean
@@ -62,5 +66,6 @@ def category_offsets(centres: np.ndarray) -> np.ndarray:
     one lookup, however many categories there are.
     """
     weights = centres[:, 1:].T
-    unlisted = (weights**2).sum(axis=0)
+    # Summed in sorted order, mirror-image centroids tie exactly instead of differing by rounding.
+    unlisted = np.sort(weights**2, axis=0).sum(axis=0)
     return np.vstack([unlisted - weights**2 + (1 - weights) ** 2, unlisted])

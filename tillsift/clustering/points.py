@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.clustering.encoding import with_category_index
@@ -74,32 +74,45 @@ class MeanPoints(Points):
                 F.expr("sort_array(collect_list(struct(category_index, rows))) AS counts"),
             )
         )
-        shares = "transform(counts, c -> struct(c.category_index AS index, c.rows / row_count AS share))"
-        return cls(space, entities.selectExpr("* EXCEPT (counts)", f"{shares} AS shares", "1 AS weight"))
+        shares = F.transform(
+            "counts",
+            lambda part: F.struct(
+                part["category_index"].alias("index"),
+                (part["rows"] / F.col("row_count")).alias("share"),
+            ),
+        )
+        rows = entities.withColumns({"shares": shares, "weight": F.lit(1)}).drop("counts")
+        return cls(space, rows)
 
     def placed(self, models: Sequence[KMeansModel]) -> DataFrame:
         # The squared distance of a mixture is the mixture of its categories' squared distances,
         # less a spread that is the same for every centroid.
-        terms = distance_terms(models)
-        table = nested_literal(terms.reshape(len(terms), -1).tolist(), "array<array<double>>")
-        mixed = F.aggregate(
-            "shares",
-            F.array_repeat(F.lit(0.0), terms[0].size),
-            lambda sums, part: F.zip_with(
-                sums, table[part["index"]], lambda total, term: total + part["share"] * term
-            ),
+        table = nested_literal(distance_terms(models).tolist(), "array<array<array<double>>>")
+
+        def add_share(sums: Column, part: Column) -> Column:
+            def add(total: Column, term: Column) -> Column:
+                return F.zeroifnull(total) + part["share"] * term
+
+            return F.zip_with(sums, table[part["index"]], lambda a, b: F.zip_with(a, b, add))
+
+        nothing = nested_literal([[]] * len(models), "array<array<double>>")
+        unmixed = F.when(F.size("shares") == 1, table[F.col("shares")[0]["index"]])
+        located = self.rows.withColumns(
+            {
+                "z": self.space.z(),
+                "_mixed": unmixed.otherwise(F.aggregate("shares", nothing, add_share)),
+                "_spread": F.expr("aggregate(shares.share, 1D, (rest, s) -> rest - s * s)"),
+            }
         )
-        spread = F.expr("aggregate(shares, 1D, (rest, part) -> rest - part.share * part.share)")
-        located = self.rows.withColumns({"z": self.space.z(), "_mixed": mixed, "_spread": spread})
-        width = terms.shape[2]
-        per_model = F.array(*(F.slice("_mixed", 1 + n * width, width) for n in range(len(models))))
-        placed = apply_terms(located, per_model, models).drop("_mixed", "squared_distances")
-        return placed.withColumn("squared_distance", F.expr("greatest(squared_distance - _spread, 0)"))
+        placed = apply_terms(located, F.col("_mixed"), models).drop("_mixed", "squared_distances")
+        corrected = F.expr("greatest(squared_distance - _spread, 0)")
+        return placed.withColumn("squared_distance", corrected)
 
     def by_category(self, placed: DataFrame) -> DataFrame:
         parts = placed.select("*", F.inline("shares").alias("category_index", "share"))
         return parts.withColumn("weight", F.expr("weight * share"))
 
     def outline(self) -> DataFrame:
-        main = "array_max(transform(shares, part -> struct(part.share, part.index AS index))).index"
-        return self.rows.select(self.space.z().alias("z"), "weight", F.expr(f"{main} AS category_index"))
+        main = "shares[array_position(shares.share, array_max(shares.share)) - 1].index"
+        located = self.rows.withColumn("z", self.space.z())
+        return located.selectExpr("z", "weight", f"{main} AS category_index")

@@ -17,11 +17,12 @@ from tillsift.operators.frames import lookup, nested_literal
 
 def assign_clusters(df: DataFrame, model: KMeansModel, name: str = "cluster_id") -> DataFrame:
     """Add the id of the nearest centroid. Ties go to the lowest id."""
-    return with_distances(df, [model]).select(*df.columns, _centroid_id(model, "place").alias(name))
+    nearest = _centroid_id(model, "place").alias(name)
+    return with_distances(df, [model]).select(*df.columns, nearest)
 
 
 def measure_fit(df: DataFrame, model: KMeansModel) -> DataFrame:
-    """Add `cluster_id`, the `squared_distance` to that centroid, and `is_listed` for the category."""
+    """Add `cluster_id`, the `squared_distance` to it, and `is_listed` for the category."""
     return with_distances(df, [model]).select(
         *df.columns,
         _centroid_id(model, "place").alias("cluster_id"),
@@ -30,6 +31,16 @@ def measure_fit(df: DataFrame, model: KMeansModel) -> DataFrame:
     )
 
 
+def with_runner_up(df: DataFrame, model: KMeansModel) -> DataFrame:
+    """Add `cluster_id`, its `squared_distance`, and that of the next as `runner_up_squared`."""
+    return with_distances(df, [model]).select(
+        *df.columns,
+        _centroid_id(model, "place").alias("cluster_id"),
+        "squared_distance",
+        F.get(F.sort_array("squared_distances"), 1).alias("runner_up_squared"),
+    )
+
+
 def centroid_distances(df: DataFrame, model: KMeansModel, nearest: int = 5) -> DataFrame:
     """One row per row and each of its `nearest` centroids, ranked from 1 by distance."""
     candidates = ", ".join(
@@ -37,8 +48,8 @@ def centroid_distances(df: DataFrame, model: KMeansModel, nearest: int = 5) -> D
         for place in range(len(model.ids))
     )
     closest = F.slice(F.sort_array(F.expr(f"array({candidates})")), 1, nearest)
-    scorable = F.when(F.isnotnull("z"), closest)
-    ranked = with_distances(df, [model]).select(*df.columns, F.posexplode(scorable).alias("_n", "_c"))
+    listed = F.posexplode(F.when(F.isnotnull("z"), closest)).alias("_n", "_c")
+    ranked = with_distances(df, [model]).select(*df.columns, listed)
     return ranked.select(
         *df.columns,
         _centroid_id(model, "_c.place").alias("centroid_id"),
@@ -54,14 +65,15 @@ def with_distances(df: DataFrame, models: Sequence[KMeansModel]) -> DataFrame:
     The models share one feature space. Taking several at once lets one scan serve them all.
     """
     space = models[0].space
+    categorical = space.features.categorical
     *listed, unlisted = distance_terms(models).tolist()
     entries = {
         category: {"index": index, "terms": terms}
         for index, (category, terms) in enumerate(zip(space.categories, listed))
     }
     entry_type = "struct<index:int,terms:array<array<double>>>"
-    found = lookup(df, space.features.categorical, entries, {"terms": unlisted}, "_entry", entry_type)
-    z = F.when(F.isnotnull(space.features.categorical), space.z())
+    found = lookup(df, categorical, entries, {"terms": unlisted}, "_entry", entry_type)
+    z = F.when(F.isnotnull(categorical), space.z())
     located = found.withColumns({"z": z, "category_index": F.col("_entry.index")})
     return apply_terms(located, F.col("_entry.terms"), models).drop("_entry")
 

@@ -43,7 +43,9 @@ class Histogram:
         columns = zip(*((cell.z, cell.category_index, cell.weight) for cell in cells))
         return cls(*map(np.array, columns), len(points.space.categories))
 
-    def random_start(self, clusters: int, random: np.random.Generator, draws: int = 1) -> np.ndarray:
+    def random_start(
+        self, clusters: int, random: np.random.Generator, draws: int = 1
+    ) -> np.ndarray:
         """The best of some k-means++ draws."""
         starts = [self._settle(self._draw(clusters, random)) for _ in range(draws)]
         return min(starts, key=lambda centres: self._distances(centres).min(axis=1) @ self.weight)

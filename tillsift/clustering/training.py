@@ -135,7 +135,8 @@ def train_each_size(points: Points, sizes: Iterable[int], seed: int = 0) -> list
     histogram, random = Histogram.of(points), np.random.default_rng(seed)
     starts = []
     for size in sizes:
-        starts += [histogram.random_start(size, random, _DRAWS_PER_START), histogram.banded_start(size)]
+        starts.append(histogram.random_start(size, random, _DRAWS_PER_START))
+        starts.append(histogram.banded_start(size))
     results = converge(points, starts)
     pairs = zip(results[0::2], results[1::2])
     return [min(pair, key=lambda result: result.squared_error).counted() for pair in pairs]

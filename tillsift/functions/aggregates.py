@@ -1,5 +1,7 @@
 """Aggregates shared by the reports. Each combines map-side, so a hot group costs nothing extra."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -15,23 +17,29 @@ def rounded_mean(amount: Column, places: int = 2) -> Column:
     """The exact mean of a decimal column, rounded once, half away from zero. Null without values.
 
     `round(avg(...))` rounds twice. Here the total is first cut to a multiple of the count, so
-    the division is exact in the one further place that decides the rounding.
+    the division is exact in the one further place that decides the rounding. Only if the total
+    outgrows a decimal, which two absurd amounts can cause, is the mean taken in floating point.
     """
-    total, count = F.sum(amount), F.count(amount)
+    total, count = F.try_sum(amount), F.count(amount)
     remainder = F.try_mod(total, count * F.expr(f"1e-{places + 1}BD"))
-    return F.round(F.try_divide(total - remainder, count), places).cast(DecimalType(38, places))
+    means = F.try_divide(total - remainder, count), F.avg(amount.cast("double"))
+    return F.coalesce(*(F.round(mean, places).cast(DecimalType(38, places)) for mean in means))
 
 
 def approx_median(value: Column) -> Column:
-    """One of the values, within 0.1% of the middle by rank."""
+    """One of the values, to fifteen significant digits, within 0.1% of the middle by rank."""
     return F.percentile_approx(value, 0.5, QUANTILE_ACCURACY)
 
 
-def approx_distinct(value: Column) -> Column:
-    """An estimate of the number of distinct non-null values, from a sketch of fixed size."""
+def distinct_sketch(value: Column) -> Column:
+    """A sketch of the distinct non-null values. It has a fixed size, and sketches can be merged."""
     # The sketch passes over empty text, so it is given hashes instead.
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _LOG2_REGISTERS))
+    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _LOG2_REGISTERS)
+
+
+def approx_distinct(value: Column) -> Column:
+    """An estimate of the number of distinct non-null values."""
+    return F.hll_sketch_estimate(distinct_sketch(value))
 
 
 def flag_rates(flag: Column, was_missing: Column) -> tuple[Column, Column]:
@@ -44,3 +52,11 @@ def flag_rates(flag: Column, was_missing: Column) -> tuple[Column, Column]:
         F.try_divide(F.count_if(flag), F.count("*")),
         F.try_divide(F.count_if(flag & known), F.count_if(known)),
     )
+
+
+def checksum(columns: Sequence[str]) -> Column:
+    """The number of rows and the sum of their 64-bit hashes. Repeats count; row order does not."""
+    # The hash passes over nulls, so it is also told where they are.
+    nulls = [f"{name} IS NULL" for name in columns]
+    digest = f"cast(xxhash64({', '.join([*columns, *nulls])}) AS decimal(19))"
+    return F.expr(f"struct(count(*) AS rows, sum({digest}) AS hashes)")

@@ -19,18 +19,23 @@ WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
 def trim_whitespace(text: Column) -> Column:
     """The text without Unicode white space at either end."""
     # Trimming by a character set is slow, so text with visible ASCII at both ends skips it.
-    unpadded = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    unpadded = text.between("!", "~") & last_byte.between(b"!", b"~")
     return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def normalize_optional(text: Column) -> Column:
     """Trimmed text, or null for the missing marker. Blank text stays, to fail its parse later."""
-    return F.nullif(trim_whitespace(text), F.lit(MISSING_MARKER))
+    # Used twice in the condition, the trim is generated as a method of its own. With `nullif`,
+    # the code for a whole row lands in one method, which the JVM stops compiling at 8,000 bytes.
+    trimmed = trim_whitespace(text)
+    return F.when(trimmed.isNotNull() & (trimmed != MISSING_MARKER), trimmed)
 
 
 def normalize_required(text: Column) -> Column:
     """Trimmed text, or null if that is empty or the missing marker."""
-    return F.nullif(normalize_optional(text), F.lit(""))
+    trimmed = trim_whitespace(text)
+    return F.when((trimmed != "") & (trimmed != MISSING_MARKER), trimmed)
 
 
 def is_blank(text: Column) -> Column:

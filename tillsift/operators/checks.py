@@ -32,12 +32,13 @@ class Check:
 
 
 class GateFailure(Exception):
-    """A suite of checks did not pass. `report` holds all its rows, passed or not."""
+    """A suite did not pass. `report` has all its rows, and `failed` what the failed ones found."""
 
     def __init__(self, suite: str, report: list[Row], schema: StructType):
         self.suite, self.report, self.schema = suite, report, schema
-        self.failed = [row.check_name for row in report if not row.passed]
-        super().__init__(f"{suite} failed: {', '.join(self.failed)}")
+        self.failed = {name: found for name, found, passed in report if not passed}
+        listed = ", ".join(f"{name} ({found})" for name, found in self.failed.items())
+        super().__init__(f"{suite} failed: {listed}")
 
 
 def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -66,6 +67,11 @@ def expect_true(name: str, holds: Column | bool) -> Check:
     return Check(name, F.when(F.lit(holds), 0).otherwise(1))
 
 
+def expect_zero_sum(name: str, per_row: str) -> Check:
+    """A SQL expression sums to zero over the rows. The violations are the size of the sum."""
+    return Check(name, F.expr(f"abs(zeroifnull(sum({per_row})))"))
+
+
 def expect_not_null(name: str, columns: Iterable[str]) -> Check:
     """No row has a null in any of the columns."""
     return expect_no_rows(name, any_null(columns))
@@ -114,9 +120,8 @@ def expect_schema(name: str, df: DataFrame, schema: StructType) -> Check:
 
 def check_row_count(name: str, source: DataFrame, parts: Iterable[DataFrame]) -> DataFrame:
     """A one-row report: by how many rows the parts fail to add up to their source."""
-    counts = [source.selectExpr("count(*) AS rows")]
-    counts += [part.selectExpr("-count(*) AS rows") for part in parts]
-    return run_checks(union_all(counts), [Check(name, F.abs(F.sum("rows")))])
+    signs = [source.selectExpr("1 AS sign"), *(part.selectExpr("-1 AS sign") for part in parts)]
+    return run_checks(union_all(signs), [expect_zero_sum(name, "sign")])
 
 
 def has_schema(df: DataFrame, schema: StructType) -> bool:

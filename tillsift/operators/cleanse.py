@@ -78,11 +78,11 @@ def missing_flags(names: Iterable[str]) -> list[Column]:
 
 @dataclass(frozen=True)
 class CleansingSpec:
-    """The fields of a feed, its rules, and SQL for the columns derived on clean rows."""
+    """The fields of a feed, its rules, and the makers of the columns derived on clean rows."""
 
     fields: tuple[Field, ...]
     rules: tuple[Rule, ...]
-    derived: Mapping[str, str] = field(default_factory=dict)
+    derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
 
     @property
     def names(self) -> list[str]:
@@ -138,8 +138,8 @@ def impute_defaults(df: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
 def clean_rows(validated: DataFrame, spec: CleansingSpec) -> DataFrame:
     """The valid rows: typed, trimmed and defaulted, with the derived columns and the flags."""
     filled = impute_defaults(filter_computed(validated, is_valid()), spec.defaults)
-    derived = [f"{sql} AS {name}" for name, sql in spec.derived.items()]
-    return filled.selectExpr(*spec.carried(validated), *spec.names, *derived, *spec.flag_names)
+    derived = [make().alias(name) for name, make in spec.derived.items()]
+    return filled.select(*spec.carried(validated), *spec.names, *derived, *spec.flag_names)
 
 
 def rejected_rows(validated: DataFrame, spec: CleansingSpec) -> DataFrame:

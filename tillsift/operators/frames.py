@@ -17,7 +17,9 @@ MAX_INLINE_LOOKUP = 128
 _COPIES_PER_CHUNK = 100_000
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of a few known rows. It goes through Arrow, so it needs no Python workers."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
@@ -27,7 +29,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 def nested_literal(value: Any, data_type: str) -> Column:
     """A constant of nested lists and dicts, sent to Spark in one call rather than one per item."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -46,13 +48,23 @@ def side_by_side(frames: Iterable[DataFrame], by: Sequence[str] = ()) -> DataFra
     )
 
 
+def summary_rows(df: DataFrame, label: str, measures: Mapping[str, Sequence[Column]]) -> DataFrame:
+    """One row for each entry of `measures`: its name as `label`, then its aggregates of `df`.
+
+    All rows share one scan, and all are there even if `df` is empty.
+    """
+    rows = [F.struct(F.lit(name).alias(label), *columns) for name, columns in measures.items()]
+    return df.agg(F.array(*rows).alias("rows")).select(F.inline_outer("rows"))
+
+
 def filter_computed(df: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that were costly to compute, without computing them again.
 
     Catalyst pushes an ordinary filter below a projection by copying in the expression behind each
     column, once for every mention. It cannot move a generator, so the filter is written as one.
     """
-    return df.select("*", F.explode(F.when(condition, F.array(F.lit(1)))).alias("_kept")).drop("_kept")
+    once_or_never = F.when(condition, F.array(F.lit(1)))
+    return df.withColumn("_kept", F.explode(once_or_never)).drop("_kept")
 
 
 def lookup(
@@ -64,8 +76,11 @@ def lookup(
     """
     fallback = nested_literal([default], f"array<{data_type}>")[0]
     if len(values) <= MAX_INLINE_LOOKUP:
-        found = F.try_element_at(nested_literal(values, f"map<string,{data_type}>"), F.col(key))
-        return df.withColumn(name, F.coalesce(found, fallback))
+        inlined = F.map_from_arrays(
+            nested_literal(list(values), "array<string>"),
+            nested_literal(list(values.values()), f"array<{data_type}>"),
+        )
+        return df.withColumn(name, F.coalesce(F.try_element_at(inlined, F.col(key)), fallback))
     table = small_frame(df.sparkSession, values.items(), f"{key} string, {name} {data_type}")
     return df.join(table, key, "left").select(*df.columns, F.coalesce(name, fallback).alias(name))
 
@@ -82,19 +97,6 @@ def top_per_group(
     return ranked.where(F.col(rank) <= size).withColumn(rank, F.col(rank).cast("long"))
 
 
-def latest_per_key(df: DataFrame, key: str, order: Sequence[str], *measures: Column) -> DataFrame:
-    """For each key, its row that comes last by `order`, followed by any aggregate `measures`.
-
-    An aggregate rather than a window: each task sends one candidate per key, however many
-    versions a key has.
-    """
-    others = [name for name in df.columns if name != key]
-    latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
-    grouped = df.groupBy(key).agg(latest, *measures)
-    columns = [name if name == key else f"_latest.{name}" for name in df.columns]
-    return grouped.select(*columns, *grouped.columns[2:])
-
-
 def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
     """Each row as many times as its positive column `copies` says, without that column.
 

@@ -85,8 +85,7 @@ def missing_runs(df: DataFrame, number: str) -> DataFrame:
     The column holds integers from zero; nulls and repeats are ignored. The first level finds the
     gaps within narrow blocks of numbers, and each further level those between the blocks before.
     """
-    numbers = df.select(F.col(number).alias("low")).distinct()
-    spans = numbers.withColumn("high", F.col("low"))
+    spans = _present_runs(df, number)
     levels = []
     for bits in _GAP_LEVEL_BITS:
         blocks = spans.withColumn(BLOCK, F.shiftright("low", bits))
@@ -102,3 +101,18 @@ def missing_runs(df: DataFrame, number: str) -> DataFrame:
             "next_low - high - 1 AS missing_count",
         )
     )
+
+
+def _present_runs(df: DataFrame, number: str) -> DataFrame:
+    """Runs of consecutive numbers, from `low` to `high`, each within one multiple of 64.
+
+    The numbers cross the shuffle as bitmaps, so nearly dense ones shrink to a bit apiece.
+    """
+    bitmap = F.expr(f"bit_or(shiftleft(1L, int({number} % 64))) AS bits")
+    words = df.groupBy(F.expr(f"{number} - {number} % 64 AS base")).agg(bitmap)
+    places = words.selectExpr("*", "explode(sequence(0, 63)) AS place")
+    starts = places.where("getbit(bits & ~shiftleft(bits, 1), place) = 1").selectExpr(
+        "base + place AS low", "bin(shiftrightunsigned(bits, place)) AS onward"
+    )
+    run_length = "length(onward) - length(trim(TRAILING '1' FROM onward))"
+    return starts.selectExpr("low", f"low + {run_length} - 1 AS high")

@@ -1,51 +1,76 @@
 """Profiles that apply to any table: its text, its repeats and its grain."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsift.functions.aggregates import approx_distinct
-from tillsift.functions.logic import any_of
 from tillsift.functions.text import MISSING_MARKER, has_non_ascii, trim_whitespace
-from tillsift.operators.cleanse import CleansingSpec
-from tillsift.operators.frames import filter_computed, top_per_group, union_all
+from tillsift.operators.cleanse import CleansingSpec, Field
+from tillsift.operators.frames import filter_computed, summary_rows, top_per_group, union_all
 
 OUTCOMES = ("null", "marker", "blank", "unparseable", "usable")
 
 
 def text_quality_profile(raw: DataFrame) -> DataFrame:
     """For each text column, how many values are null, blank, padded and not ASCII."""
-    return _values(raw).groupBy("column_name").agg(
-        F.expr("count_if(is_row AND stored IS NULL) AS null_fields"),
-        F.expr("count_if(trimmed = '') AS blank_fields"),
-        F.expr("count_if(trimmed != '' AND trimmed != stored) AS padded_fields"),
-        F.count_if(has_non_ascii(F.col("stored"))).alias("non_ascii_fields"),
-    )
 
+    def measures(stored: Column) -> list[Column]:
+        trimmed = trim_whitespace(stored)
+        return [
+            F.count_if(stored.isNull()).alias("null_fields"),
+            F.count_if(trimmed == "").alias("blank_fields"),
+            F.count_if((trimmed != "") & (trimmed != stored)).alias("padded_fields"),
+            F.count_if(has_non_ascii(stored)).alias("non_ascii_fields"),
+        ]
 
-def distinct_profile(raw: DataFrame) -> DataFrame:
-    """For each text column, its non-null rows and an estimate of its distinct values."""
-    return _values(raw).groupBy("column_name").agg(
-        F.count("stored").alias("non_null_rows"),
-        approx_distinct(F.col("stored")).alias("approx_distinct"),
-    )
+    return summary_rows(raw, "column_name", {name: measures(F.col(name)) for name in raw.columns})
+
+
+def distinct_profile(df: DataFrame) -> DataFrame:
+    """For each column, its non-null rows and an estimate of its distinct values."""
+
+    def measures(value: Column) -> list[Column]:
+        estimate = approx_distinct(value)
+        return [F.count(value).alias("non_null_rows"), estimate.alias("approx_distinct")]
+
+    return summary_rows(df, "column_name", {name: measures(F.col(name)) for name in df.columns})
 
 
 def cast_outcome_profile(raw: DataFrame, spec: CleansingSpec) -> DataFrame:
     """For each field, its rows by the kinds of absence and corruption that a cast turns to null."""
-    counts = [F.expr(f"count_if(outcome = '{name}') AS {name}_rows") for name in OUTCOMES]
-    return _outcomes(raw.select(*spec.names), spec).groupBy("column_name").agg(*counts)
+
+    def outcome(field: Field) -> Column:
+        text = F.col(field.name)
+        return (
+            F.when(text.isNull(), OUTCOMES.index("null"))
+            .when(text == MISSING_MARKER, OUTCOMES.index("marker"))
+            .when(text == "", OUTCOMES.index("blank"))
+            .when(field.typed(text).isNull(), OUTCOMES.index("unparseable"))
+            .otherwise(OUTCOMES.index("usable"))
+        )
+
+    def measures(name: str) -> list[Column]:
+        return [F.expr(f"count_if({name} = {n}) AS {kind}_rows") for n, kind in enumerate(OUTCOMES)]
+
+    texts = raw.withColumns({name: trim_whitespace(F.col(name)) for name in spec.names})
+    outcomes = texts.withColumns({field.name: outcome(field) for field in spec.fields})
+    return summary_rows(outcomes, "column_name", {name: measures(name) for name in spec.names})
 
 
 def top_unparseable_values(raw: DataFrame, spec: CleansingSpec, size: int = 10) -> DataFrame:
     """For each typed field, its commonest unparseable texts: often a new source convention."""
-    typed = raw.select(*(field.name for field in spec.fields if field.parse))
-    outcome, optional = F.col("outcome"), F.col("column_name").isin(*spec.defaults)
-    fails = (outcome == "unparseable") | ((outcome == "blank") & optional)
+    fields = {field.name: field for field in spec.fields if field.parse}
+    texts = raw.withColumns({name: field.normalize(F.col(name)) for name, field in fields.items()})
+    failed = texts.withColumns(
+        {name: F.when(f.parse(F.col(name)).isNull(), F.col(name)) for name, f in fields.items()}
+    )
+    named = ", ".join(f"struct('{name}' AS column_name, {name} AS value_text)" for name in fields)
     counts = (
-        filter_computed(_outcomes(typed, spec), fails)
-        .groupBy("column_name", F.col("trimmed").alias("value_text"))
+        failed.selectExpr(f"inline(nvl2(coalesce({', '.join(fields)}), array({named}), NULL))")
+        .dropna()
+        .groupBy("column_name", "value_text")
         .agg(F.count("*").alias("row_count"))
     )
     order = [F.desc("row_count"), "value_text"]
@@ -53,44 +78,21 @@ def top_unparseable_values(raw: DataFrame, spec: CleansingSpec, size: int = 10)
     return ranked.select("column_name", "value_rank", "value_text", "row_count")
 
 
-def _values(raw: DataFrame) -> DataFrame:
-    """Every value `stored` and `trimmed`, and a placeholder so that an empty table has columns."""
-    values = raw.unpivot([F.lit(True).alias("is_row")], raw.columns, "column_name", "stored")
-    names = raw.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(raw.columns)).alias("column_name"))
-    return union_all([values.withColumn("trimmed", trim_whitespace(F.col("stored"))), names])
-
-
-def _outcomes(raw: DataFrame, spec: CleansingSpec) -> DataFrame:
-    text = F.col("trimmed")
-    fails = any_of(
-        (F.col("column_name") == field.name) & field.parse(text).isNull()
-        for field in spec.fields
-        if field.parse
-    )
-    outcome = (
-        F.when(text.isNull(), F.when(F.col("is_row"), "null"))
-        .when(text == MISSING_MARKER, "marker")
-        .when(text == "", "blank")
-        .when(fails, "unparseable")
-        .otherwise("usable")
-    )
-    return _values(raw).withColumn("outcome", outcome)
-
-
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """The distinct rows that occur more than once, with their `copies`. Null equals null."""
     return df.groupBy(*df.columns).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
-def by_scope(
-    df: DataFrame, scopes: Iterable[str], measures: Callable[[str], Sequence[Column]]
-) -> DataFrame:
-    """One row per `scope`, empty or not, with the aggregates that `measures` names for it.
+def spelling_variants(df: DataFrame, column: str) -> DataFrame:
+    """The texts that differ from another only in case, accents or Unicode form.
 
-    Scopes may overlap, and still share one scan.
+    Each has its `row_count`, and as `main_spelling` the commonest of those that it resembles.
     """
-    rows = [F.struct(F.lit(scope).alias("scope"), *measures(scope)) for scope in scopes]
-    return df.agg(F.array(*rows).alias("rows")).select(F.inline_outer("rows"))
+    counts = df.groupBy(column).agg(F.count("*").alias("row_count"))
+    alike = Window.partitionBy(F.collate(column, "UNICODE_CI_AI"))
+    commonest = F.min_by(column, F.struct(-F.col("row_count"), column)).over(alike)
+    grouped = counts.withColumns({"main_spelling": commonest, "_ways": F.count("*").over(alike)})
+    return grouped.where("_ways > 1").drop("_ways")
 
 
 def entity_grain(

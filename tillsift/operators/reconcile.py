@@ -9,13 +9,39 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.functions.aggregates import checksum
 from tillsift.functions.logic import any_of, labels_where
 from tillsift.operators.frames import repeat_rows, union_all
+from tillsift.operators.skew import hot_keys, salted_join
 
 # Pair counts stop here rather than overflow, which three billion copies on each side would do.
 MAX_PAIRS = 2**63 - 1
 
 
+def same_rows(*pairs: tuple[DataFrame, DataFrame]) -> bool:
+    """Whether the two tables of every pair hold the same rows, equally often, by their checksums.
+
+    Only the first table's columns are compared. No row is shuffled. False is certain, and true is
+    wrong about once in 2^64, so this is the cheap first test for tables that ought to be equal.
+    """
+    sums = union_all(
+        table.agg(F.lit(number).alias("pair"), checksum(pair[0].columns).alias("checksum"))
+        for number, pair in enumerate(pairs)
+        for table in pair
+    )
+    return len(set(sums.collect())) == len(pairs)
+
+
+def is_key(df: DataFrame, key: Column | str) -> bool:
+    """Whether every row has a value that is not null and that no other row has."""
+    return df.agg(F.count("*") == F.count_distinct(key)).first()[0]
+
+
+def with_keys_of(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not null and also occurs in `other`."""
+    return salted_join(df, other.select(key).distinct(), key, "left_semi", hot_keys(df, key))
+
+
 def census(tables: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
     """One row per distinct value of `columns`, and under each table's name its rows with it."""
     stacked = union_all(
@@ -104,9 +130,9 @@ def keyed_diff_summary(
 def keyed_diff(left: DataFrame, right: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per pair of rows that share a non-null key but differ, with `differing_columns`.
 
-    Copies are counted first, so equal rows are compared once however many there are, and Spark's
-    adaptive skew join splits a key with many versions. The result itself is large when a key has
-    many rows in both tables that disagree; `keyed_diff_summary` never is.
+    Copies are counted first, so equal rows are compared once however many there are, and a key
+    with many versions is salted. The work is then that of writing the result, which is large when
+    a key has many rows in both tables that disagree. `keyed_diff_summary` never is.
     """
 
     def versions(table: DataFrame, side: str) -> DataFrame:
@@ -114,7 +140,13 @@ def keyed_diff(left: DataFrame, right: DataFrame, key: str, columns: Sequence[st
         return counted.toDF(key, *(f"{side}_{name}" for name in columns), f"{side}_copies")
 
     differs = {name: F.expr(f"left_{name} IS DISTINCT FROM right_{name}") for name in columns}
-    pairs = versions(left, "left").join(versions(right, "right"), key)
+    pairs = salted_join(
+        versions(left, "left"),
+        versions(right, "right"),
+        key,
+        hot_left=hot_keys(left, key),
+        hot_right=hot_keys(right, key),
+    )
     differing = pairs.where(any_of(differs.values())).select(
         key,
         labels_where(differs).alias("differing_columns"),

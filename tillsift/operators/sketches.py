@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from tillsift.functions.aggregates import QUANTILE_ACCURACY
 from tillsift.operators.frames import filter_computed
 
+# The significant digits that a double is sure to keep.
+_DOUBLE_DIGITS = 15
+
 
 def quantile_boundaries(df: DataFrame, group: str, value: str, parts: int = 100) -> DataFrame:
     """For each group, the `approx_<value>` at each `boundary` from 0 to `parts`, and `row_count`.
 
-    The two ends are exact. The others are values of the group, within 0.1% by rank. The sketch
-    holds doubles, so they keep fifteen significant digits.
+    The value is a decimal. The two ends are exact. The others are values of the group, within 0.1%
+    by rank.
     """
+    estimate = f"approx_{value}"
     shares = ", ".join(f"{boundary / parts}D" for boundary in range(1, parts))
     sketches = df.groupBy(group).agg(
         F.count("*").alias("row_count"),
@@ -20,9 +24,33 @@ def quantile_boundaries(df: DataFrame, group: str, value: str, parts: int = 100)
         F.max(value).alias("high"),
         F.percentile_approx(value, F.expr(f"array({shares})"), QUANTILE_ACCURACY).alias("inner"),
     )
-    boundaries = "concat(array(low), transform(inner, x -> least(greatest(x, low), high)), array(high))"
-    rows = sketches.selectExpr(group, "row_count", f"posexplode({boundaries}) AS (place, found)")
-    return rows.selectExpr(group, "bigint(place) AS boundary", "row_count", f"found AS approx_{value}")
+    listed = f"posexplode(concat(array(low), inner, array(high))) AS (place, {estimate})"
+    boundaries = restore_digits(sketches.selectExpr("*", listed), estimate, df, group, value)
+    return boundaries.selectExpr(
+        group,
+        "bigint(place) AS boundary",
+        "row_count",
+        f"CASE place WHEN 0 THEN low WHEN {parts} THEN high ELSE {estimate} END AS {estimate}",
+    )
+
+
+def restore_digits(
+    estimates: DataFrame, estimate: str, df: DataFrame, group: str, value: str
+) -> DataFrame:
+    """Turn each group's `estimate` back into a decimal that the group really has.
+
+    A quantile sketch holds doubles, which round a decimal of over fifteen digits. Such values are
+    rare, and Parquet statistics let the search for them skip all row groups that have none.
+    """
+    longest = 10 ** max(_DOUBLE_DIGITS - df.schema[value].dataType.scale, 0)
+    originals = (
+        df.where(f"{value} >= {longest} OR {value} <= -{longest}")
+        .groupBy(F.col(group).alias("_group"), F.col(value).cast("double").alias("_rounded"))
+        .agg(F.min(value).alias("_original"))
+    )
+    same = F.expr(f"{group} <=> _group AND double({estimate}) = _rounded")
+    matched = estimates.join(originals, same, "left")
+    return matched.withColumn(estimate, F.coalesce("_original", estimate)).select(estimates.columns)
 
 
 def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:

@@ -1,12 +1,11 @@
 """Loading CSV files into Bronze: a full extract that replaces it, or drops that add to it."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.operators.checks import enforce
 from tillsift.operators.frames import union_all
-from tillsift.plans.publishing import concurrently
+from tillsift.retail.suites import bronze_source_contract
 from tillsift.retail.tables import LANDED, MANIFEST, QUARANTINED_FILES, RAW
 from tillsift.sources.csv import OK, csv_records, inspect_csv, read_raw_csv
 from tillsift.sources.scratch import Scratch
@@ -16,10 +15,18 @@ LOADED, REPLAY = "loaded", "replay"
 
 
 def load_snapshot(warehouse: Warehouse, csv: str | DataFrame) -> None:
-    """Replace Bronze by a full extract. One unsound file fails the load and leaves the old rows."""
+    """Replace Bronze by a full extract. One unsound file fails the load and leaves the old rows.
+
+    `csv` is a path, or a DataFrame of `file_name` and `content`.
+    """
     warehouse.replace(RAW, read_raw_csv(warehouse.spark, csv, RAW.schema))
 
 
+def audit_bronze(warehouse: Warehouse) -> None:
+    """Raise unless the published Bronze table keeps the source contract."""
+    enforce("bronze_source_contract", bronze_source_contract(warehouse.read(RAW)))
+
+
 def append_landing(warehouse: Warehouse, files: DataFrame) -> None:
     """Load those of the landed files that are new, sound and no replay; quarantine the unsound.
 
@@ -33,42 +40,45 @@ def append_landing(warehouse: Warehouse, files: DataFrame) -> None:
 def write_landing(draft: Draft, files: DataFrame) -> None:
     """Like `append_landing`, within a draft that the caller publishes.
 
-    `files` has `file_name`, `received_at` and `content`. Their fate is decided on one narrow row
-    per file; the bytes are read again only to be loaded or set aside.
+    `files` has `file_name`, `received_at` and `content`. A name that the manifest holds is passed
+    over. The fate of the others is decided on one narrow row per file, and their bytes are read
+    again only to be loaded or set aside.
     """
-    spark, known = draft.warehouse.spark, draft.read(MANIFEST)
-    with Scratch(spark) as scratch:
-        summed = files.select("file_name", "received_at", F.sha2("content", 256).alias("checksum"), "content")
-        inspected = inspect_csv(summed, RAW.schema).select(*summed.columns[:3], "status", "record_count")
-        arrivals = scratch.snapshot(inspected).join(known.select("file_name"), "file_name", "left_anti")
-        draft.append(MANIFEST, _manifest_rows(arrivals, known))
+    known = draft.read(MANIFEST)
+    unseen = files.join(known.select("file_name"), "file_name", "left_anti")
+    arrivals = inspect_csv(unseen, RAW.schema).select(
+        "file_name", "received_at", "checksum", "status", "record_count"
+    )
+    with Scratch(draft.warehouse.spark) as scratch:
+        draft.append(MANIFEST, _manifest_rows(scratch.snapshot(arrivals), known))
 
     fates = draft.written(MANIFEST).select("file_name", F.col("status").alias("cause"))
     sound = files.join(fates.where(F.col("cause") == LOADED), "file_name", "left_semi")
     unsound = files.join(fates.where(~F.col("cause").isin(LOADED, REPLAY)), "file_name")
-    records = csv_records(sound.select("file_name", "content"), RAW.schema)
-    concurrently(
-        spark,
-        [
-            partial(draft.append, LANDED, records),
-            partial(draft.append, QUARANTINED_FILES, unsound.select(*QUARANTINED_FILES.schema.names)),
-        ],
+    draft.append_each(
+        {
+            LANDED: csv_records(sound, RAW.schema),
+            QUARANTINED_FILES: unsound.select(QUARANTINED_FILES.schema.names),
+        }
     )
 
 
 def _manifest_rows(arrivals: DataFrame, known: DataFrame) -> DataFrame:
     """Of files with the same bytes, the original is one from an earlier run, else the first."""
-    earlier = known.where(F.col("status") != REPLAY).join(arrivals.select("checksum").distinct(), "checksum")
     candidates = union_all(
-        rows.select("checksum", F.struct(F.lit(run).alias("run"), "received_at", "file_name").alias("file"))
-        for run, rows in enumerate([earlier, arrivals])
+        files.selectExpr("checksum", f"struct({run} AS run, received_at, file_name) AS file")
+        for run, files in enumerate([known.where(F.col("status") != REPLAY), arrivals])
     )
     originals = candidates.groupBy("checksum").agg(F.expr("min(file).file_name AS original"))
-    # Joined straight from its aggregation, this side would keep Spark from splitting a hot checksum.
-    judged = arrivals.join(originals.hint("rebalance"), "checksum", "left").withColumn(
-        "replay_of", F.expr("nullif(original, file_name)")
-    )
-    status = f"CASE WHEN replay_of IS NOT NULL THEN '{REPLAY}' WHEN status = '{OK}' THEN '{LOADED}' ELSE status END"
-    return judged.withColumn("status", F.expr(status)).selectExpr(
-        *MANIFEST.schema.names[:-1], f"if(status = '{LOADED}', record_count, 0) AS loaded_rows"
+    # Joined straight from its aggregation, this side would keep Spark from splitting a hot key.
+    traced = arrivals.join(originals.hint("rebalance"), "checksum", "left")
+    status = f"""CASE WHEN original != file_name THEN '{REPLAY}'
+        WHEN status = '{OK}' THEN '{LOADED}' ELSE status END"""
+    return traced.withColumn("status", F.expr(status)).selectExpr(
+        "file_name",
+        "received_at",
+        "checksum",
+        "status",
+        "nullif(original, file_name) AS replay_of",
+        f"if(status = '{LOADED}', record_count, 0) AS loaded_rows",
     )

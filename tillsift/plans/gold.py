@@ -16,8 +16,14 @@ from tillsift.plans.silver import latest_transactions
 from tillsift.reports.segments import category_mix, cluster_profile
 from tillsift.retail.cleansing import cleaned
 from tillsift.retail.segmentation import CLUSTERS, FEATURES, TRANSACTION_MODEL
-from tillsift.retail.suites import feature_gate, gold_audit, gold_merge_gate, scored_gate, training_gate
-from tillsift.retail.tables import CLEAN_NAMES, KEY, SEGMENTS
+from tillsift.retail.suites import (
+    feature_gate,
+    gold_audit,
+    gold_merge_gate,
+    scored_gate,
+    training_gate,
+)
+from tillsift.retail.tables import CLEAN, CLEAN_NAMES, KEY, SEGMENTS
 from tillsift.sources.scratch import Scratch
 from tillsift.sources.tables import Layout
 from tillsift.sources.warehouse import Warehouse
@@ -53,7 +59,7 @@ def publish_segments(
         warehouse,
         {SEGMENTS: assign_clusters(source, model)},
         "prediction_gate",
-        partial(scored_gate, source),
+        partial(scored_gate, source, by_checksum=True),
         layouts={SEGMENTS: layout},
         marks={SCORED_BY: model.version},
     )
@@ -72,13 +78,20 @@ def scoring_model(warehouse: Warehouse) -> KMeansModel:
     return TRANSACTION_MODEL.load(warehouse, release.marks[SCORED_BY])
 
 
+def audit_gold(warehouse: Warehouse, clean: DataFrame | None = None) -> None:
+    """Raise unless Gold matches its saved model and `clean`, by default the published table."""
+    clean = warehouse.read(CLEAN) if clean is None else clean
+    report = gold_audit(clean, warehouse.read(SEGMENTS), scoring_model(warehouse), by_checksum=True)
+    enforce("gold_audit", report)
+
+
 def rebuild_gold(
     warehouse: Warehouse, source: DataFrame, seed: int = 0, layout: Layout | None = None
 ) -> KMeansModel:
     """Train, score, publish and audit. After any failure, the whole of it is to be run again."""
     model = train_model(warehouse, source, seed)
     publish_segments(warehouse, source, model, layout)
-    enforce("gold_audit", gold_audit(source, warehouse.read(SEGMENTS), model))
+    audit_gold(warehouse, source)
     return model
 
 
@@ -104,11 +117,11 @@ def merge_feed_into_gold(warehouse: Warehouse, feed: DataFrame, model: KMeansMod
 
     Cluster ids of two models must not mix, so `model` has to be the one that scored the table.
     """
-    with Scratch(warehouse.spark) as scratch, warehouse.draft() as draft:
+    with warehouse.draft() as draft:
         version = draft.base(SEGMENTS.group).marks.get(SCORED_BY, model.version)
         if version != model.version:
             raise ValueError(f"Gold was scored by model version {version}, not {model.version}")
         latest = latest_transactions(cleaned(feed)).select(*CLEAN_NAMES)
-        upsert(draft, SEGMENTS, scratch.snapshot(assign_clusters(latest, model)), KEY)
+        upsert(draft, SEGMENTS, assign_clusters(latest, model), KEY)
         enforce("gold_merge_gate", gold_merge_gate(draft.written(SEGMENTS)))
         draft.publish(marks={SCORED_BY: model.version})

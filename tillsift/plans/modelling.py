@@ -7,11 +7,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.clustering.encoding import distinct_vectors, fit_space
 from tillsift.clustering.comparison import run_agreement
+from tillsift.clustering.encoding import distinct_vectors, fit_space
 from tillsift.clustering.evaluation import evaluate_models
-from tillsift.clustering.model import KMeansModel
+from tillsift.clustering.model import FeatureSpace, KMeansModel
 from tillsift.clustering.points import MeanPoints, Points
+from tillsift.clustering.scoring import assign_clusters
 from tillsift.clustering.training import (
     train_each_size,
     train_from,
@@ -19,18 +20,18 @@ from tillsift.clustering.training import (
     train_repeatedly,
     train_until_stalled,
 )
-from tillsift.operators.checks import (
-    enforce,
-    expect_not_null,
-    expect_true,
-    expect_unique,
-    run_checks,
-)
-from tillsift.operators.frames import small_frame
+from tillsift.operators.checks import enforce, expect_true, run_checks
+from tillsift.operators.frames import small_frame, union_all
 from tillsift.plans.gold import training_points
 from tillsift.plans.publishing import publish_gated
-from tillsift.retail.segmentation import CLUSTERS, CUSTOMER_MODEL, FEATURES, TRANSACTION_MODEL, centroid_rows
-from tillsift.retail.suites import feature_gate
+from tillsift.retail.segmentation import (
+    CLUSTERS,
+    CUSTOMER_MODEL,
+    FEATURES,
+    TRANSACTION_MODEL,
+    centroid_rows,
+)
+from tillsift.retail.suites import customer_gate, feature_gate
 from tillsift.retail.tables import CUSTOMER_SEGMENTS
 from tillsift.sources.scratch import Scratch, snapshot
 from tillsift.sources.warehouse import Warehouse
@@ -51,7 +52,8 @@ def train_from_fixed_starts(
         space = fit_space(vectors, FEATURES, "weight")
         starts = np.zeros((len(amount_starts), 1 + len(space.categories)))
         starts[:, 0] = amount_starts
-        model = train_from(Points(space, vectors), KMeansModel.starting_at(space, starts), iterations)
+        start = KMeansModel.starting_at(space, starts)
+        model = train_from(Points(space, vectors), start, iterations)
     return TRANSACTION_MODEL.save(warehouse, model)
 
 
@@ -89,7 +91,9 @@ def sweep_cluster_counts(clean: DataFrame, sizes: Sequence[int] = range(2, 9)) -
     sizes = [size for size in sizes if size <= distinct]
     models = train_each_size(points, sizes) if sizes else []
     centroids = centroid_rows(clean.sparkSession, [replace(m, version=len(m.ids)) for m in models])
-    listed = centroids.selectExpr("model_version AS k", "centroid_id", "amount_z", "category_weights", "row_count")
+    listed = centroids.selectExpr(
+        "model_version AS k", "centroid_id", "amount_z", "category_weights", "row_count"
+    )
     if not models:
         return listed.selectExpr("*", "0D AS mean_squared_distance", "0D AS davies_bouldin_index")
     metrics = evaluate_models(points, models).select(
@@ -105,6 +109,30 @@ def measure_stability(clean: DataFrame, runs: int = 5, seed: int = 0) -> DataFra
         return run_agreement(points, train_repeatedly(points, CLUSTERS, runs, seed))
 
 
+def compare_scalings(clean: DataFrame, seed: int = 0) -> DataFrame:
+    """Train with the amount standardised and unscaled, and describe the clusters of each.
+
+    `category_decided_rows` counts the rows that their amount alone would have put elsewhere.
+    Unscaled, there are next to none: such a model merely cuts the amounts into bands. Distances
+    are not reported, because those of the two spaces cannot be compared.
+    """
+    points = training_points(clean, Scratch.until_exit(clean.sparkSession))
+
+    def clusters(scaling: str, space: FeatureSpace) -> DataFrame:
+        model = train_kmeans(Points(space, points.rows), CLUSTERS, seed)
+        blind = replace(model, space=replace(space, categories=()), centres=model.centres[:, :1])
+        placed = assign_clusters(assign_clusters(points.rows, model), blind, "by_amount")
+        return placed.groupBy(F.lit(scaling).alias("scaling"), "cluster_id").agg(
+            F.sum("weight").alias("transaction_count"),
+            F.min("amount").alias("min_amount"),
+            F.max("amount").alias("max_amount"),
+            F.expr("sum(if(cluster_id = by_amount, 0, weight)) AS category_decided_rows"),
+        )
+
+    spaces = {"standardised": points.space, "unscaled": points.space.unscaled()}
+    return union_all(clusters(scaling, space) for scaling, space in spaces.items())
+
+
 def segment_customers(warehouse: Warehouse, clean: DataFrame, seed: int = 0) -> None:
     """Cluster customers by their average transaction; save that model and publish its table."""
     enforce("training_gate", feature_gate(clean))
@@ -120,13 +148,7 @@ def segment_customers(warehouse: Warehouse, clean: DataFrame, seed: int = 0) ->
             "amount AS mean_amount",
             "bigint(place + 1) AS cluster_id",
         )
-        checks = [expect_unique("id_unique", "customer_id"), expect_not_null("assigned", ["cluster_id"])]
-        publish_gated(
-            warehouse,
-            {CUSTOMER_SEGMENTS: customers},
-            "customer_gate",
-            lambda written: run_checks(written, checks),
-        )
+        publish_gated(warehouse, {CUSTOMER_SEGMENTS: customers}, "customer_gate", customer_gate)
 
 
 def _complete_vectors(clean: DataFrame) -> DataFrame:

@@ -1,27 +1,16 @@
 """Ways of publishing that the jobs share: behind a gate, by merging, and as reports."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 
 from tillsift.operators.checks import enforce
-from tillsift.operators.frames import latest_per_key, union_all
+from tillsift.operators.frames import union_all
+from tillsift.operators.versions import merge_rows
 from tillsift.retail.tables import REPORTS
+from tillsift.sources.scratch import Scratch
 from tillsift.sources.tables import Layout, Table
-from tillsift.sources.warehouse import Draft, Warehouse
-
-
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
-    """Submit independent actions together, so that small ones do not leave the cluster idle.
-
-    Returns their results. All of them end before the first error, if any, is raised.
-    """
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+from tillsift.sources.warehouse import Draft, Marks, Warehouse
 
 
 def publish_gated(
@@ -31,7 +20,7 @@ def publish_gated(
     checks: Callable[..., DataFrame],
     layouts: Mapping[Table, Layout | None] | None = None,
     together: bool = False,
-    marks: Mapping[str, int | str] | None = None,
+    marks: Marks | None = None,
 ) -> list[Row]:
     """Replace tables only if the very files that were written pass a gate. Returns its report.
 
@@ -39,10 +28,8 @@ def publish_gated(
     that order, each all at once, or as one change if `together`. A `GateFailure` leaves them all
     as they were.
     """
-    layouts = layouts or {}
     with warehouse.draft() as draft:
-        writes = (partial(draft.replace, t, rows, layouts.get(t)) for t, rows in outputs.items())
-        concurrently(warehouse.spark, writes)
+        draft.replace_each(outputs, layouts)
         report = enforce(suite, checks(*map(draft.written, outputs)))
         for tables in [outputs] if together else [[table] for table in outputs]:
             draft.publish(*tables, marks=marks)
@@ -51,40 +38,33 @@ def publish_gated(
 
 def publish_reports(warehouse: Warehouse, reports: Mapping[str, DataFrame]) -> None:
     """Compute reports and publish each as the table of its name in the reports layer."""
-    writes = []
-    for name, rows in reports.items():
-        table = Table(REPORTS, name, f"The latest {name.replace('_', ' ')}.", rows.schema)
-        writes.append(partial(warehouse.replace, table, rows))
-    concurrently(warehouse.spark, writes)
+    outputs = {
+        Table(REPORTS, name, f"The latest {name.replace('_', ' ')}.", rows.schema): rows
+        for name, rows in reports.items()
+    }
+    with warehouse.draft() as draft:
+        draft.replace_each(outputs)
+        draft.publish()
 
 
 def upsert(
     draft: Draft, table: Table, changes: DataFrame, key: str, order: Sequence[str] = ()
 ) -> list[str] | None:
-    """Merge rows that are unique by `key` into a table that is too.
-
-    A change replaces the row with its key, or is added. With `order`, it does so only if it comes
-    later. `changes` is read more than once, so it should be a snapshot.
+    """Write a table with `changes` merged into it, as `merge_rows` does.
 
     Of a partitioned table only the partitions that gain or lose a row are rewritten, and those are
     returned. There is at most one per calendar day.
     """
-    keys = changes.select(key)
-
-    def merged(current: DataFrame) -> DataFrame:
-        winners = changes
-        if order:
-            rivals = current.join(keys, key, "left_semi")
-            winners = latest_per_key(changes.unionByName(rivals), key, order)
-        return current.join(keys, key, "left_anti").unionByName(winners).select(*current.columns)
-
     layout = draft.stored(table).layout
-    if layout is None:
-        draft.replace(table, merged(draft.read(table)))
-        return None
-    replaced = draft.read(table).join(keys, key, "left_semi")
-    partition = layout.partition().cast("string").alias("partition")
-    touched = union_all(rows.select(partition) for rows in (changes, replaced)).distinct()
-    partitions = {row.partition for row in touched.collect()}
-    draft.replace_partitions(table, merged(draft.read(table, partitions)), partitions)
-    return sorted(partitions)
+    with Scratch(draft.warehouse.spark) as scratch:
+        changes = scratch.snapshot(changes)
+        if layout is None:
+            draft.replace(table, merge_rows(draft.read(table), changes, key, order))
+            return None
+        replaced = draft.read(table).join(changes.select(key), key, "left_semi")
+        partition = layout.partition().cast("string").alias("partition")
+        touched = union_all(rows.select(partition) for rows in (changes, replaced)).distinct()
+        partitions = sorted(row.partition for row in touched.collect())
+        merged = merge_rows(draft.read(table, partitions), changes, key, order)
+        draft.replace_partitions(table, merged, partitions)
+    return partitions

@@ -8,15 +8,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from tillsift.operators.checks import GateFailure, enforce
+from tillsift.operators.checks import GateFailure
 from tillsift.operators.frames import small_frame
-from tillsift.plans.bronze import load_snapshot
+from tillsift.plans.bronze import audit_bronze, load_snapshot
 from tillsift.plans.gold import gold_reports, rebuild_gold, scoring_model
 from tillsift.plans.publishing import publish_reports
 from tillsift.plans.silver import audit_silver, build_silver, read_pair
 from tillsift.reports.bronze import bronze_profile
 from tillsift.reports.silver import reason_counts, silver_profile
-from tillsift.retail.suites import bronze_source_contract
 from tillsift.retail.tables import CLEAN, RAW, SEGMENTS
 from tillsift.sources.tables import Layout, Table
 from tillsift.sources.warehouse import Warehouse
@@ -67,14 +66,14 @@ class Refresh:
         self._profile()
 
     def _marker(self, output: Table) -> str:
-        """A stage counts as finished only while the release that it made is still the current one."""
+        """A stage counts as finished only while the release that it made is the current one."""
         release = self.warehouse.release(output.group).number
         return f"{self.warehouse.root}/_runs/{quote(self.run_id, safe='')}/{output}.{release}.done"
 
     def _bronze(self, load: Callable[[], None]) -> None:
         load()
         try:
-            enforce("bronze_source_contract", bronze_source_contract(self.warehouse.read(RAW)))
+            audit_bronze(self.warehouse)
         except GateFailure as failure:
             if self.strict_source:
                 raise
@@ -100,4 +99,4 @@ class Refresh:
 
     def _report(self, failure: GateFailure) -> None:
         report = small_frame(self.warehouse.spark, failure.report, failure.schema)
-        publish_reports(self.warehouse, {f"{failure.suite}_failure": report.coalesce(1)})
+        publish_reports(self.warehouse, {f"{failure.suite}_failure": report})

@@ -5,11 +5,20 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 
 from tillsift.operators.checks import enforce
-from tillsift.operators.frames import latest_per_key
-from tillsift.plans.publishing import concurrently, publish_gated, upsert
+from tillsift.operators.versions import latest_per_key
+from tillsift.plans.publishing import publish_gated, upsert
 from tillsift.retail.cleansing import route
 from tillsift.retail.suites import silver_audit, silver_gate, silver_merge_gate
-from tillsift.retail.tables import CLEAN, CLEAN_NAMES, FEED_REJECTED, KEY, RAW, REJECTED, VERSION_ORDER
+from tillsift.retail.tables import (
+    CLEAN,
+    CLEAN_NAMES,
+    FEED_REJECTED,
+    KEY,
+    RAW,
+    REJECTED,
+    VERSION_ORDER,
+)
+from tillsift.session import concurrently
 from tillsift.sources.scratch import Scratch
 from tillsift.sources.tables import Layout, Table
 from tillsift.sources.warehouse import Draft, Warehouse
@@ -38,9 +47,10 @@ def publish_pair(
     The rejected table is replaced first, so that clean rows never appear without the account of
     those left out. With `together` both change at once.
     """
+    judged = raw if validated is None else validated
 
     def checks(written_rejected: DataFrame, written_clean: DataFrame) -> DataFrame:
-        return silver_gate(raw, raw if validated is None else validated, written_clean, written_rejected)
+        return silver_gate(raw, judged, written_clean, written_rejected)
 
     outputs = {REJECTED: rejected, CLEAN: clean}
     return publish_gated(warehouse, outputs, "silver_gate", checks, {CLEAN: layout}, together)
@@ -54,7 +64,8 @@ def read_pair(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
 
 def audit_silver(warehouse: Warehouse) -> None:
     """Raise unless the published Silver pair matches the published Bronze table."""
-    enforce("silver_audit", silver_audit(warehouse.read(RAW), *read_pair(warehouse)))
+    report = silver_audit(warehouse.read(RAW), *read_pair(warehouse), by_checksum=True)
+    enforce("silver_audit", report)
 
 
 def latest_transactions(clean_records: DataFrame) -> DataFrame:
@@ -78,13 +89,10 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame) -> list[str] | None:
     """
     with Scratch(warehouse.spark) as scratch, warehouse.draft() as draft:
         _, clean, rejected = route(feed, scratch)
-
-        def merge() -> list[str] | None:
-            changes = scratch.snapshot(latest_transactions(clean).select(*CLEAN_NAMES))
-            return upsert(draft, CLEAN, changes, KEY)
-
+        merge = partial(upsert, draft, CLEAN, latest_transactions(clean).select(CLEAN_NAMES), KEY)
         set_aside = partial(quarantine_once, draft, FEED_REJECTED, rejected)
         partitions, _ = concurrently(warehouse.spark, [merge, set_aside])
+        # Every partition that held one of the feed's ids was rewritten, so no other can clash.
         enforce("silver_merge_gate", silver_merge_gate(draft.written(CLEAN)))
         draft.publish()
     return partitions

@@ -79,3 +79,8 @@ def layer_key_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_reason_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The stored quarantine as one row per rejected row and reason, for triage."""
     return explode_reasons(table(spark, folder, "legacy_rejected").select(*SOURCE_NAMES, REASONS))
+
+
+def quarantine_revalidation(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantined rows whose stored reasons are out of date, marking those that now pass."""
+    return silver.revalidate(table(spark, folder, "legacy_rejected"))

@@ -199,3 +199,10 @@ SELECT {SOURCE}, generate_subscripts(rejection_reasons, 1) - 1 AS reason_offset,
     unnest(rejection_reasons) AS rejection_reason
 FROM legacy_rejected
 """
+
+QUARANTINE_REVALIDATION = f"""
+SELECT {", ".join(f"raw_{name} AS {name}" for name in SOURCE_COLUMNS)},
+    stored_reasons, rejection_reasons AS current_reasons, valid AS is_releasable
+FROM {validated(f"(SELECT {SOURCE}, rejection_reasons AS stored_reasons FROM legacy_rejected)")}
+WHERE stored_reasons IS DISTINCT FROM rejection_reasons
+"""

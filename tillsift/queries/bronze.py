@@ -78,6 +78,11 @@ def category_profile(spark: SparkSession, folder: str) -> DataFrame:
     return bronze.category_profile(_raw(spark, folder))
 
 
+def negative_amount_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category, how many negative amounts mirror a purchase, as refunds would."""
+    return bronze.negative_amount_matches(_raw(spark, folder))
+
+
 def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of each column's distinct values, without shuffling any of them."""
     return profiling.distinct_profile(_raw(spark, folder))

@@ -179,3 +179,19 @@ SELECT item_category, count(*) AS bronze_rows, count(*) FILTER (valid) AS valid_
     {rounded_mean("if(valid, amount, NULL)")} AS mean_valid_amount
 FROM {_JUDGED} GROUP BY item_category
 """
+
+NEGATIVE_AMOUNT_MATCHES = f"""
+WITH numbered AS (
+    SELECT item_category, customer_id, amount, valid,
+        row_number() OVER (PARTITION BY item_category, customer_id, amount, valid) AS turn
+    FROM {_JUDGED}
+),
+mirrored AS (
+    SELECT item_category, customer_id, -amount AS amount, turn, true AS found
+    FROM numbered WHERE valid
+)
+SELECT item_category, count(*) AS negative_rows, count(found) AS matched_rows,
+    matched_rows / negative_rows AS matched_share
+FROM numbered LEFT JOIN mirrored USING (item_category, customer_id, amount, turn)
+WHERE amount < 0 GROUP BY item_category
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsift.operators.frames import side_by_side
+from tillsift.operators.frames import nested_literal, side_by_side
 from tillsift.plans.gold import merge_feed_into_gold, publish_segments
 from tillsift.plans.silver import merge_feed
 from tillsift.queries.inputs import new_warehouse, saved_model, table
@@ -35,6 +35,12 @@ def quarantine_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return feed.quarantine_recovery(_feed(spark, folder))
 
 
+def feed_correction_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of stored transactions the feed would change, and how often: a dry run."""
+    clean = table(spark, folder, "cleaned_transactions")
+    return feed.correction_profile(_feed(spark, folder), clean)
+
+
 def silver_merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the clean transactions, merge the feed into them, and return the table."""
     warehouse = new_warehouse(spark)
@@ -49,12 +55,11 @@ def silver_partition_replace(spark: SparkSession, folder: str) -> DataFrame:
     start = table(spark, folder, "cleaned_transactions")
     warehouse.replace(CLEAN, start, BY_DAY)
     dates = merge_feed(warehouse, _feed(spark, folder))
-    rewritten = F.col("purchase_date").cast("string").isin(dates)
-    before = start.where(rewritten).groupBy("purchase_date").agg(F.count("*").alias("rows_before"))
-    after = warehouse.read(CLEAN).where(rewritten).groupBy("purchase_date").agg(
-        F.count("*").alias("rows_after"), F.sum("amount").alias("total_amount")
-    )
-    return side_by_side([before, after], by=["purchase_date"]).fillna(0)
+    is_rewritten = F.array_contains(nested_literal(dates, "array<date>"), F.col("purchase_date"))
+    before = start.groupBy("purchase_date").agg(F.count("*").alias("rows_before"))
+    rewritten = warehouse.read_partitions(CLEAN, dates).groupBy("purchase_date")
+    after = rewritten.agg(F.count("*").alias("rows_after"), F.sum("amount").alias("total_amount"))
+    return side_by_side([before.where(is_rewritten), after], by=["purchase_date"]).fillna(0)
 
 
 def gold_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from tillsift.queries.shared_sql import (
     CLEAN,
+    CLEAN_COLUMNS,
     FEED_RECORDS,
     LATEST_VALID_RECORDS,
     MERGED_TRANSACTIONS,
@@ -59,6 +60,14 @@ FROM (
 WHERE NOT valid
 """
 
+FEED_CORRECTION_PROFILE = f"WITH changes AS {LATEST_VALID_RECORDS}" + " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, count(*) AS resent_transactions,
+        count(*) FILTER (stored.{name} != changes.{name}) AS changed_transactions
+    FROM cleaned_transactions AS stored JOIN changes USING (transaction_id)"""
+    for name in CLEAN_COLUMNS[1:]
+)
+
 SILVER_MERGE_UPSERT = f"SELECT * FROM {MERGED_TRANSACTIONS}"
 
 SILVER_PARTITION_REPLACE = f"""

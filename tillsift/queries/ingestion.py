@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsift.plans.bronze import append_landing, load_snapshot
-from tillsift.queries.inputs import new_warehouse, table
+from tillsift.queries.inputs import new_warehouse, stream_table, table
 from tillsift.retail.tables import LANDED, MANIFEST, RAW, SOURCE_NAMES
 from tillsift.sources.csv import check_csv_header, inspect_csv
 from tillsift.streaming.bronze import load_files
-from tillsift.streaming.replay import replay
 
 
 def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,7 +20,7 @@ def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
 def csv_structure_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each landed file's bytes, line ends and records, and where it is first malformed."""
     files = table(spark, folder, "landing_files").select("file_name", "content")
-    return inspect_csv(files, RAW.schema).drop("status")
+    return inspect_csv(files, RAW.schema).drop("checksum", "status")
 
 
 def bronze_load_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,8 +43,9 @@ def bronze_append_landing(spark: SparkSession, folder: str) -> DataFrame:
     The first run sees what had landed by half time. The second sees every file, old ones too.
     """
     warehouse, files = new_warehouse(spark), table(spark, folder, "landing_files")
-    half_time = files.agg(F.percentile_approx("received_at", 0.5).cast("string")).first()[0]
-    append_landing(warehouse, files.where(F.col("received_at") <= F.to_timestamp_ntz(F.lit(half_time))))
+    median = files.agg(F.percentile_approx("received_at", 0.5).cast("string")).first()[0]
+    half_time = F.lit(median).cast("timestamp_ntz")
+    append_landing(warehouse, files.where(F.col("received_at") <= half_time))
     append_landing(warehouse, files)
     return warehouse.read(LANDED)
 
@@ -53,5 +53,5 @@ def bronze_append_landing(spark: SparkSession, folder: str) -> DataFrame:
 def stream_bronze_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed files as a stream, and return the records of each distinct sound file."""
     warehouse = new_warehouse(spark)
-    replay(table(spark, folder, "landing_files"), partial(load_files, warehouse))
+    stream_table(spark, folder, "landing_files", partial(load_files, warehouse))
     return warehouse.read(LANDED).select(*SOURCE_NAMES)

@@ -1,11 +1,22 @@
 """Reading a folder of input tables, and finding a place to publish to."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tillsift.clustering.model import KMeansModel
 from tillsift.retail.segmentation import CENTROID_SCHEMA, MODEL_SCHEMA, Version, read_model
+from tillsift.retail.tables import CLEAN, FEED_SCHEMA, FILES_SCHEMA
 from tillsift.sources.scratch import Scratch
 from tillsift.sources.warehouse import Warehouse
+from tillsift.streaming.backfill import backfill
+
+_STREAM_SCHEMAS = {
+    "landing_files": FILES_SCHEMA,
+    "transaction_feed": FEED_SCHEMA,
+    "cleaned_transactions": CLEAN.schema,
+}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,6 +24,13 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def stream_table(
+    spark: SparkSession, folder: str, name: str, start: Callable[[DataFrame], StreamingQuery]
+) -> None:
+    """Run the job that `start` starts over a stream of a whole input table."""
+    backfill(spark, f"{folder}/{name}.parquet", _STREAM_SCHEMAS[name], start)
+
+
 def legacy_tables(spark: SparkSession, folder: str, *layers: str) -> list[DataFrame]:
     """Layers of an earlier load that is to be audited: raw, cleaned, rejected or segments."""
     return [table(spark, folder, f"legacy_{layer}") for layer in layers]

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tillsift.functions.parsing import MONEY
 from tillsift.operators.checks import GateFailure
 from tillsift.operators.frames import union_all
-from tillsift.plans.publishing import concurrently
 from tillsift.plans.refresh import Refresh
 from tillsift.queries.inputs import legacy_tables, new_warehouse, table
 from tillsift.retail.segmentation import TRANSACTION_MODEL
@@ -70,7 +69,7 @@ def retail_refresh_halted(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     stored = legacy_tables(spark, folder, "raw", "rejected", "cleaned", "segments")
     with warehouse.draft() as draft:
-        concurrently(spark, [partial(draft.replace, *pair) for pair in zip(_LAYERS.values(), stored)])
+        draft.replace_each(dict(zip(_LAYERS.values(), stored)))
         draft.publish()
 
     replaced, stopped_at = set(), None

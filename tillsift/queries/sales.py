@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsift.operators.profiling import join_fanout
+from tillsift.operators.profiling import join_fanout, spelling_variants
 from tillsift.operators.sketches import quantile_boundaries
 from tillsift.queries.inputs import table
 from tillsift.reports import silver
 from tillsift.retail.segmentation import FEATURES
+from tillsift.retail.tables import KEY
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,10 +31,15 @@ def customer_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_fanout_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How many extra rows joining predictions back on id, customer or features would create."""
-    keys = {"transaction_id": ["transaction_id"], "customer_id": ["customer_id"], "features": FEATURES}
+    keys = {KEY: [KEY], "customer_id": ["customer_id"], "features": FEATURES}
     return join_fanout(_clean(spark, folder), keys)
 
 
+def category_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The categories that the model takes for different, though only their spelling is."""
+    return spelling_variants(_clean(spark, folder), "item_category")
+
+
 def approx_amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated percentiles 0 to 100 of the amount in each category."""
     return quantile_boundaries(_clean(spark, folder), "item_category", "amount")

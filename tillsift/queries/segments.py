@@ -90,6 +90,11 @@ def segment_monthly_drift(spark: SparkSession, folder: str) -> DataFrame:
     return segments.monthly_drift(_clean(spark, folder), saved_model(spark, folder))
 
 
+def segment_assignment_margins(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each cluster's transactions lie from its borders, and how many lie right on one."""
+    return segments.assignment_margins(_clean(spark, folder), saved_model(spark, folder))
+
+
 def customer_segment_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Over how many clusters each customer's transactions spread, and which one leads."""
     scored = scoring.assign_clusters(_clean(spark, folder), saved_model(spark, folder))

@@ -89,6 +89,17 @@ SELECT date_trunc('month', purchase_date)::DATE AS purchase_month, cluster_id,
 FROM {_SCORED} GROUP BY purchase_month, cluster_id
 """
 
+SEGMENT_ASSIGNMENT_MARGINS = f"""
+SELECT cluster_id, count(*) AS transaction_count, avg(margin) AS mean_margin,
+    count(*) FILTER (margin < 0.05) AS borderline_rows
+FROM (
+    SELECT nearest[1].id AS cluster_id,
+        coalesce(1 - sqrt(nearest[1].squared / nullif(nearest[2].squared, 0)), 0) AS margin
+    FROM {ranked_centroids("cleaned_transactions")}
+)
+GROUP BY cluster_id
+"""
+
 CUSTOMER_SEGMENT_SPREAD = f"""
 SELECT customer_id, sum(n)::BIGINT AS transaction_count, count(*) AS cluster_count,
     first(cluster_id ORDER BY n DESC, cluster_id) AS main_cluster_id,

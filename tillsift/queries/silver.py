@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 
 from tillsift.operators.checks import GateFailure
 from tillsift.operators.frames import side_by_side, small_frame, union_all
-from tillsift.plans.publishing import concurrently
 from tillsift.plans.silver import build_silver, publish_pair, read_pair
 from tillsift.queries.inputs import legacy_tables, new_warehouse, table
-from tillsift.reports.silver import reason_counts
+from tillsift.reports.silver import reason_combinations, reason_counts
 from tillsift.retail.cleansing import validated
 from tillsift.retail.tables import BY_DAY, CLEAN, RAW, REJECTED, SEGMENTS
 from tillsift.sources.catalog import table_columns
 
 
 def validate_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every Bronze row with its raw text, typed values, flags and rejection reasons side by side."""
+    """Every Bronze row with its raw text, typed values, flags and reasons side by side."""
     return validated(table(spark, folder, "raw_transactions"))
 
 
@@ -28,6 +27,11 @@ def silver_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reason_counts(validate_transactions(spark, folder))
 
 
+def silver_reason_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Which rejection reasons come together, and which stand alone."""
+    return reason_combinations(validate_transactions(spark, folder))
+
+
 def silver_transform(spark: SparkSession, folder: str) -> DataFrame:
     """Cleanse Bronze, publish both Silver tables behind their gate, and return the clean one."""
     warehouse = new_warehouse(spark)
@@ -56,15 +60,14 @@ def silver_gated_publish(spark: SparkSession, folder: str) -> DataFrame:
         except GateFailure as refusal:
             report, published = refusal.report, False
         found = {row.check_name: row.violations for row in report}
+        faults = (found[name] for name in ("rows_routed", "clean_populated", "clean_rules"))
         verdict = small_frame(
             spark,
-            [(number, found["rows_routed"], found["clean_populated"], found["clean_rules"], published)],
+            [(number, *faults, published)],
             "attempt bigint, unrouted_rows bigint, unpopulated_rows bigint, "
             "rule_breaking_rows bigint, published boolean",
         )
-        clean, rejected = read_pair(warehouse)
-        sizes = clean.selectExpr("count(*) AS clean_rows"), rejected.selectExpr("count(*) AS rejected_rows")
-        return side_by_side([verdict, *sizes])
+        return side_by_side([verdict, *_sizes(*read_pair(warehouse))])
 
     raw = table(spark, folder, "raw_transactions")
     legacy = legacy_tables(spark, folder, "raw", "cleaned", "rejected")
@@ -88,19 +91,22 @@ def silver_atomic_pair_publish(spark: SparkSession, folder: str) -> DataFrame:
     look()
     warehouse.on_publish = look
     build_silver(warehouse, raw, together=True)
-    states = union_all(
-        side_by_side(
-            [
-                raw.selectExpr(f"bigint({release}) AS release", "count(*) AS source_rows"),
-                clean.selectExpr("count(*) AS clean_rows"),
-                rejected.selectExpr("count(*) AS rejected_rows"),
-            ]
-        )
-        for release, (clean, rejected) in seen.items()
-    )
+
+    def state(release: int) -> DataFrame:
+        source = raw.selectExpr(f"bigint({release}) AS release", "count(*) AS source_rows")
+        return side_by_side([source, *_sizes(*seen[release])])
+
+    states = union_all(map(state, seen))
     return states.withColumn("consistent", F.expr("clean_rows + rejected_rows IN (0, source_rows)"))
 
 
+def _sizes(clean: DataFrame, rejected: DataFrame) -> list[DataFrame]:
+    return [
+        clean.selectExpr("count(*) AS clean_rows"),
+        rejected.selectExpr("count(*) AS rejected_rows"),
+    ]
+
+
 def silver_date_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Publish Silver by purchase date, clustered by customer and category; return daily totals."""
     warehouse = new_warehouse(spark)
@@ -116,8 +122,9 @@ def silver_date_layout(spark: SparkSession, folder: str) -> DataFrame:
 def published_column_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Publish one input of each kind, and list the columns and descriptions that were stored."""
     warehouse = new_warehouse(spark)
-    tables = [RAW, CLEAN, replace(REJECTED, name="legacy_rejected"), replace(SEGMENTS, name="legacy_segments")]
+    legacy = replace(REJECTED, name="legacy_rejected"), replace(SEGMENTS, name="legacy_segments")
+    tables = [RAW, CLEAN, *legacy]
     with warehouse.draft() as draft:
-        concurrently(spark, [partial(draft.replace, t, table(spark, folder, t.name)) for t in tables])
+        draft.replace_each({declared: table(spark, folder, declared.name) for declared in tables})
         draft.publish()
     return table_columns(warehouse, tables)

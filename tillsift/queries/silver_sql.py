@@ -25,6 +25,18 @@ FROM (SELECT unnest(rejection_reasons) AS rejection_reason FROM {validated("raw_
 GROUP BY rejection_reason ORDER BY rejected_rows DESC, rejection_reason
 """
 
+SILVER_REASON_COMBINATIONS = f"""
+SELECT rejection_reasons, count(*) AS rejected_rows
+FROM {validated("raw_transactions")} WHERE NOT valid
+GROUP BY rejection_reasons ORDER BY rejected_rows DESC, rejection_reasons
+"""
+
+SILVER_DATE_LAYOUT = """
+SELECT purchase_date, count(*) AS row_count, count(DISTINCT customer_id) AS customer_count,
+    sum(amount) AS total_amount
+FROM cleaned_transactions GROUP BY purchase_date
+"""
+
 
 def _offer(attempt: int, source: str, clean: str, rejected: str) -> str:
     return f"""

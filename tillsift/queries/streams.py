@@ -1,4 +1,4 @@
-"""The streaming jobs, each run to the end of a stored table that is replayed in several batches."""
+"""The streaming jobs, each run over a whole stored table in several batches."""
 
 from functools import partial
 
@@ -6,27 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsift.operators.cleanse import REASONS
 from tillsift.operators.frames import union_all
-from tillsift.queries.inputs import model_tables, new_warehouse, saved_model, table
+from tillsift.queries.inputs import model_tables, new_warehouse, saved_model, stream_table
 from tillsift.retail.cleansing import TRANSACTIONS
 from tillsift.retail.segmentation import TRANSACTION_MODEL, centroid_rows
 from tillsift.retail.tables import CLEAN_NAMES, KEY
 from tillsift.streaming import bronze, gold, silver, tables
-from tillsift.streaming.replay import replay
 
 
 def stream_replay_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every feed record once, however late its redeliveries come."""
     warehouse = new_warehouse(spark)
-    replay(table(spark, folder, "transaction_feed"), partial(bronze.store_records, warehouse))
+    stream_table(spark, folder, "transaction_feed", partial(bronze.store_records, warehouse))
     return warehouse.read(tables.FEED_RECORDS)
 
 
 def stream_silver_routing(spark: SparkSession, folder: str) -> DataFrame:
     """Route every feed row to the clean or the rejected table, and return both with the `route`."""
     warehouse = new_warehouse(spark)
-    replay(table(spark, folder, "transaction_feed"), partial(silver.route_records, warehouse))
+    stream_table(spark, folder, "transaction_feed", partial(silver.route_records, warehouse))
     clean = warehouse.read(tables.ROUTED_CLEAN).selectExpr(
-        "record_id", "'clean' AS route", *CLEAN_NAMES, f"cast(array() AS array<string>) AS {REASONS}"
+        "record_id", "'clean' AS route", *CLEAN_NAMES, f"array()::array<string> AS {REASONS}"
     )
     rejected = warehouse.read(tables.ROUTED_REJECTED).selectExpr(
         "record_id", "'rejected' AS route", KEY, *TRANSACTIONS.flag_names, REASONS
@@ -37,36 +36,36 @@ def stream_silver_routing(spark: SparkSession, folder: str) -> DataFrame:
 def stream_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The latest valid version of each transaction, from a feed that arrives out of order."""
     warehouse = new_warehouse(spark)
-    replay(table(spark, folder, "transaction_feed"), partial(silver.keep_current, warehouse))
+    stream_table(spark, folder, "transaction_feed", partial(silver.keep_current, warehouse))
     return warehouse.read(tables.CURRENT)
 
 
 def stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Totals per purchase date and category, after all late rows and corrections."""
     warehouse = new_warehouse(spark)
-    replay(table(spark, folder, "transaction_feed"), partial(silver.keep_daily_totals, warehouse))
+    stream_table(spark, folder, "transaction_feed", partial(silver.keep_daily_totals, warehouse))
     return warehouse.read(tables.DAILY_TOTALS)
 
 
 def stream_rejection_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The count and share of each rejection reason per day of ingestion."""
     warehouse = new_warehouse(spark)
-    replay(table(spark, folder, "transaction_feed"), partial(silver.count_rejections, warehouse))
+    stream_table(spark, folder, "transaction_feed", partial(silver.count_rejections, warehouse))
     return warehouse.read(tables.REJECTION_WINDOWS)
 
 
 def stream_segment_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid feed record once, in clean form, with its cluster under the current model."""
     warehouse, model = new_warehouse(spark), saved_model(spark, folder)
-    replay(table(spark, folder, "transaction_feed"), partial(gold.score_records, warehouse, model))
+    stream_table(spark, folder, "transaction_feed", partial(gold.score_records, warehouse, model))
     return warehouse.read(tables.SCORED)
 
 
 def stream_cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The running profile of each cluster once all clean transactions have arrived."""
     warehouse, model = new_warehouse(spark), saved_model(spark, folder)
-    clean = table(spark, folder, "cleaned_transactions")
-    replay(clean, partial(gold.profile_clusters, warehouse, model))
+    start = partial(gold.profile_clusters, warehouse, model)
+    stream_table(spark, folder, "cleaned_transactions", start)
     return warehouse.read(tables.RUNNING_PROFILE)
 
 
@@ -74,7 +73,7 @@ def stream_centroid_update(spark: SparkSession, folder: str) -> DataFrame:
     """The current centroids after absorbing all clean transactions, batch by batch."""
     warehouse = new_warehouse(spark)
     TRANSACTION_MODEL.adopt(warehouse, *model_tables(spark, folder))
-    replay(table(spark, folder, "cleaned_transactions"), partial(gold.adapt_centroids, warehouse))
+    stream_table(spark, folder, "cleaned_transactions", partial(gold.adapt_centroids, warehouse))
     return centroid_rows(spark, [TRANSACTION_MODEL.load(warehouse)]).selectExpr(
         "centroid_id", "zeroifnull(row_count) AS absorbed_rows", "amount_z", "category_weights"
     )

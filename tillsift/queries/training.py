@@ -9,7 +9,6 @@ from tillsift.plans.gold import refresh_gold, train_model
 from tillsift.queries.inputs import model_tables, new_warehouse, table
 from tillsift.retail.segmentation import TRANSACTION_MODEL
 from tillsift.retail.tables import CUSTOMER_SEGMENTS, KEY, SEGMENTS
-from tillsift.sources.scratch import Scratch
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,11 +30,9 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
     The second run replaces both the model and the table, and leaves them aligned.
     """
-    warehouse = new_warehouse(spark)
-    with Scratch(spark) as scratch:
-        source = scratch.snapshot(_clean(spark, folder))
-        for seed in (1, 2):
-            refresh_gold(warehouse, source, seed)
+    warehouse, clean = new_warehouse(spark), _clean(spark, folder)
+    for seed in (1, 2):
+        refresh_gold(warehouse, clean, seed)
     return warehouse.read(SEGMENTS)
 
 
@@ -43,7 +40,8 @@ def kmeans_fixed_starts(spark: SparkSession, folder: str) -> DataFrame:
     """Train from fixed starts, and return each transaction's reproducible cluster and distance."""
     clean = _clean(spark, folder)
     model = modelling.train_from_fixed_starts(new_warehouse(spark), clean)
-    return measure_fit(clean, model).select(KEY, "cluster_id", F.sqrt("squared_distance").alias("distance"))
+    distance = F.sqrt("squared_distance").alias("distance")
+    return measure_fit(clean, model).select(KEY, "cluster_id", distance)
 
 
 def kmeans_warm_start(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +61,11 @@ def kmeans_retrain_stability(spark: SparkSession, folder: str) -> DataFrame:
     return modelling.measure_stability(_clean(spark, folder))
 
 
+def kmeans_scaling_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """The clusters with and without a standardised amount, and how far the category shapes them."""
+    return modelling.compare_scalings(_clean(spark, folder))
+
+
 def customer_grain_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster customers rather than transactions, and return the published table of them."""
     warehouse = new_warehouse(spark)

@@ -7,13 +7,13 @@ from tillsift.functions.aggregates import rounded_mean
 from tillsift.functions.parsing import MONEY
 from tillsift.functions.text import MISSING_MARKER, normalize_required, trim_whitespace
 from tillsift.operators.cleanse import is_valid
-from tillsift.operators.frames import filter_computed, side_by_side
+from tillsift.operators.frames import side_by_side, summary_rows
 from tillsift.operators.ordered import exact_quantile, missing_runs, range_blocks, running_totals
-from tillsift.operators.profiling import by_scope, entity_grain
+from tillsift.operators.profiling import entity_grain
 from tillsift.operators.sketches import heavy_hitters
+from tillsift.operators.skew import mark_repeated
 from tillsift.retail.cleansing import cleaned, validated
 from tillsift.retail.tables import KEY
-from tillsift.sources.scratch import snapshot
 
 
 def bronze_profile(raw: DataFrame) -> DataFrame:
@@ -38,8 +38,7 @@ def duplicate_ids(raw: DataFrame) -> DataFrame:
     """
     keyed = raw.withColumn("id", normalize_required(F.col(KEY)))
     # Few ids repeat. Finding them first spares the other rows validation and two more shuffles.
-    repeated = snapshot(keyed.groupBy("id").agg(F.count("id").alias("rows")).where("rows > 1"))
-    suspects = keyed.join(repeated, "id", "left_semi")
+    suspects = mark_repeated(keyed, "id", "is_repeated").where("is_repeated")
     versions = validated(suspects.groupBy(*raw.columns).agg(F.count("*").alias("copies")))
     return versions.groupBy(KEY).agg(
         F.sum("copies").alias("row_count"),
@@ -60,7 +59,8 @@ def id_gaps(raw: DataFrame, prefix: str = "T") -> DataFrame:
 def customer_grain_profile(raw: DataFrame) -> DataFrame:
     """Over all rows and over valid ones: how far the feed is from one row per customer."""
     scopes = {"all": F.lit(True), "valid": is_valid()}
-    customers = entity_grain(validated(raw), "customer_id", ["signup_date", "item_category"], scopes)
+    attributes = ["signup_date", "item_category"]
+    customers = entity_grain(validated(raw), "customer_id", attributes, scopes)
 
     def measures(scope: str) -> list[Column]:
         return [
@@ -72,7 +72,7 @@ def customer_grain_profile(raw: DataFrame) -> DataFrame:
             F.expr(f"count_if({scope}_item_category > 1) AS multi_category_customers"),
         ]
 
-    return by_scope(customers, scopes, measures)
+    return summary_rows(customers, "scope", {scope: measures(scope) for scope in scopes})
 
 
 def missingness_profile(raw: DataFrame) -> DataFrame:
@@ -95,11 +95,11 @@ def missingness_profile(raw: DataFrame) -> DataFrame:
 
     def measures(scope: str) -> list[Column]:
         return [
-            F.expr(f"zeroifnull(sum(count) FILTER (WHERE {scopes[scope]} AND {condition})) AS {name}")
-            for name, condition in conditions.items()
+            F.expr(f"zeroifnull(sum(count) FILTER (WHERE {scopes[scope]} AND {holds})) AS {name}")
+            for name, holds in conditions.items()
         ]
 
-    return by_scope(kinds.count(), scopes, measures)
+    return summary_rows(kinds.count(), "scope", {scope: measures(scope) for scope in scopes})
 
 
 def distribution_profile(raw: DataFrame) -> DataFrame:
@@ -125,7 +125,8 @@ def distribution_profile(raw: DataFrame) -> DataFrame:
             F.max("signup").alias("last_signup"),
         )
     )
-    ranked = running_totals(range_blocks(counts, ["measure", "value"]), "value", ["rows"], ["measure"])
+    blocks = range_blocks(counts, ["measure", "value"])
+    ranked = running_totals(blocks, "value", ["rows"], by=["measure"])
     amount = F.expr("if(measure = 'amount', value, NULL)")
     gap = F.expr("if(measure = 'gap', try_cast(value AS bigint), NULL)")
     rows, observed = F.col("rows"), F.col("observed")
@@ -150,7 +151,7 @@ def distribution_profile(raw: DataFrame) -> DataFrame:
 
 def category_profile(raw: DataFrame) -> DataFrame:
     """For each trimmed category: its rows, its valid rows and their mean amount."""
-    amounts = validated(raw).select("item_category", F.when(is_valid(), F.col("amount")).alias("paid"))
+    amounts = validated(raw).withColumn("paid", F.when(is_valid(), F.col("amount")))
     return amounts.groupBy("item_category").agg(
         F.count("*").alias("bronze_rows"),
         F.count("paid").alias("valid_rows"),
@@ -158,6 +159,25 @@ def category_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def negative_amount_matches(raw: DataFrame) -> DataFrame:
+    """For each category with negative amounts, how many of them could be refunds.
+
+    One could if a valid purchase has its customer, category and size, and each purchase accounts
+    for at most one. If few could, the negative amounts are more likely errors of sign.
+    """
+    rows = validated(raw).select(
+        "customer_id", "item_category", "amount", is_valid().alias("is_purchase")
+    )
+    sizes = rows.groupBy("item_category", "customer_id", F.abs("amount")).agg(
+        F.expr("count_if(amount < 0) AS negatives"), F.expr("count_if(is_purchase) AS purchases")
+    )
+    categories = sizes.where("negatives > 0").groupBy("item_category")
+    return categories.agg(
+        F.expr("sum(negatives) AS negative_rows"),
+        F.expr("sum(least(negatives, purchases)) AS matched_rows"),
+    ).withColumn("matched_share", F.expr("matched_rows / negative_rows"))
+
+
 def hot_customers(raw: DataFrame, share: float = 0.002) -> DataFrame:
     """The customers with so many rows that a join on them would multiply the table."""
     customers = raw.select(normalize_required(F.col("customer_id")).alias("customer_id"))

@@ -4,23 +4,26 @@ A redelivered record repeats in every column, so each report drops redeliveries
 rows to the columns that it needs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.functions.text import normalize_required
 from tillsift.operators.cleanse import REASONS, is_valid
-from tillsift.operators.frames import filter_computed, latest_per_key
+from tillsift.operators.frames import filter_computed, summary_rows
 from tillsift.operators.ordered import next_match
+from tillsift.operators.versions import latest_per_key
 from tillsift.retail.cleansing import TRANSACTIONS, cleaned, validated
-from tillsift.retail.tables import KEY, VERSION_ORDER
+from tillsift.retail.tables import CLEAN_NAMES, KEY, VERSION_ORDER
 
 
 def latest_versions(feed: DataFrame) -> DataFrame:
-    """For each trimmed id, its latest record as delivered, valid or not, and its `version_count`."""
+    """Each trimmed id's latest record as delivered, valid or not, and its `version_count`."""
     keyed = feed.select(normalize_required(F.col(KEY)).alias("business_key"), "*")
     identified = filter_computed(keyed, F.isnotnull("business_key"))
+    # Counted beside the latest record, the versions would take whole rows through two shuffles.
     versions = F.count_distinct("record_id").alias("version_count")
-    return latest_per_key(identified, "business_key", VERSION_ORDER, versions)
+    counts = identified.groupBy("business_key").agg(versions)
+    return latest_per_key(identified, "business_key", VERSION_ORDER).join(counts, "business_key")
 
 
 def late_arrivals(feed: DataFrame) -> DataFrame:
@@ -44,7 +47,7 @@ def load_quality(feed: DataFrame) -> DataFrame:
     """For each delivery, its redelivered, valid and rejected records, and the main cause."""
     records = validated(feed).groupBy("record_id", "source_file", "ingested_at", REASONS).count()
     tallies = ", ".join(
-        f"struct(-count_if(array_contains({REASONS}, '{rule.code}')) AS rank, '{rule.code}' AS code)"
+        f"struct(-count_if(array_contains({REASONS}, '{rule.code}')), '{rule.code}' AS code)"
         for rule in TRANSACTIONS.rules
     )
     rejected = F.count_if(~is_valid())
@@ -70,3 +73,16 @@ def quarantine_recovery(feed: DataFrame) -> DataFrame:
         "next_record_id AS corrected_by",
         "next_ingested_at AS corrected_at",
     )
+
+
+def correction_profile(feed: DataFrame, clean: DataFrame) -> DataFrame:
+    """For each clean column, in how many stored transactions merging the feed would change it."""
+    latest = latest_per_key(cleaned(feed).drop("source_file"), KEY, VERSION_ORDER)
+    pairs = clean.alias("old").join(latest.alias("new"), KEY)
+
+    def measures(name: str) -> list[Column]:
+        changed = F.expr(f"count_if(old.{name} IS DISTINCT FROM new.{name})")
+        return [F.count("*").alias("resent_transactions"), changed.alias("changed_transactions")]
+
+    compared = [name for name in CLEAN_NAMES if name != KEY]
+    return summary_rows(pairs, "column_name", {name: measures(name) for name in compared})

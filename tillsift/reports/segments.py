@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsift.clustering.model import KMeansModel
-from tillsift.clustering.scoring import assign_clusters, measure_fit
+from tillsift.clustering.scoring import assign_clusters, measure_fit, with_runner_up
 from tillsift.functions.aggregates import approx_median, rounded_mean
 from tillsift.operators.frames import filter_computed, side_by_side, top_per_group
+from tillsift.operators.sketches import restore_digits
 from tillsift.reports.silver import purchase_month, return_rates
 from tillsift.retail.tables import KEY
 
@@ -24,9 +25,9 @@ def cluster_totals(gold: DataFrame) -> DataFrame:
 def cluster_profile(gold: DataFrame) -> DataFrame:
     """`cluster_totals` with the approximate median amount, in cluster order."""
     # Beside a distinct count, Spark would keep a median sketch for every customer.
-    median = approx_median(F.col("amount")).alias("median_amount")
-    parts = [cluster_totals(gold), gold.groupBy("cluster_id").agg(median)]
-    profile = side_by_side(parts, by=["cluster_id"]).select(
+    medians = gold.groupBy("cluster_id").agg(approx_median(F.col("amount")).alias("median_amount"))
+    medians = restore_digits(medians, "median_amount", gold, "cluster_id", "amount")
+    profile = side_by_side([cluster_totals(gold), medians], by=["cluster_id"]).select(
         "cluster_id",
         "transaction_count",
         "customer_count",
@@ -40,7 +41,8 @@ def cluster_profile(gold: DataFrame) -> DataFrame:
 
 def category_mix(gold: DataFrame) -> DataFrame:
     """The categories of each cluster, largest first, with their share of it."""
-    counts = gold.groupBy("cluster_id", "item_category").agg(F.count("*").alias("transaction_count"))
+    pairs = gold.groupBy("cluster_id", "item_category")
+    counts = pairs.agg(F.count("*").alias("transaction_count"))
     mix = counts.withColumn("share_of_cluster", _share_within("cluster_id"))
     return mix.orderBy("cluster_id", F.desc("transaction_count"), "item_category")
 
@@ -71,11 +73,28 @@ def _share_within(group: str) -> Column:
 def outliers(clean: DataFrame, model: KMeansModel, size: int = 20) -> DataFrame:
     """The transactions of each cluster that lie farthest from its centroid."""
     columns = [KEY, "amount", "item_category"]
-    scored = measure_fit(clean.select(*columns), model).withColumn("distance", F.sqrt("squared_distance"))
+    scored = measure_fit(clean, model).withColumn("distance", F.sqrt("squared_distance"))
     ranked = top_per_group(scored, "cluster_id", [F.desc("distance"), KEY], size, "outlier_rank")
     return ranked.select("cluster_id", "outlier_rank", *columns, "distance")
 
 
+def assignment_margins(clean: DataFrame, model: KMeansModel, narrow: float = 0.05) -> DataFrame:
+    """How firmly each cluster holds its transactions.
+
+    A row's margin is the share by which its own centroid is nearer than the next: 0 on a border,
+    and 1 at the centroid. `borderline_rows`, those with a `narrow` margin, are the ones that are
+    likely to change cluster at the next training.
+    """
+    fits = with_runner_up(clean, model).withColumn(
+        "margin", F.expr("zeroifnull(1 - sqrt(try_divide(squared_distance, runner_up_squared)))")
+    )
+    return fits.groupBy("cluster_id").agg(
+        F.count("*").alias("transaction_count"),
+        F.avg("margin").alias("mean_margin"),
+        F.count_if(F.col("margin") < narrow).alias("borderline_rows"),
+    )
+
+
 def customer_spread(gold: DataFrame) -> DataFrame:
     """Over how many clusters each customer's transactions spread, and which holds the most."""
     pairs = gold.groupBy("customer_id", "cluster_id").agg(F.count("*").alias("rows"))
@@ -89,6 +108,7 @@ def customer_spread(gold: DataFrame) -> DataFrame:
 
 def misassigned(gold: DataFrame, model: KMeansModel) -> DataFrame:
     """The rows whose stored cluster is not the one that the model gives them."""
-    rows = gold.select(KEY, "amount", "item_category", "cluster_id")
-    scored = assign_clusters(rows.dropna(subset=list(model.space.features)), model, "expected_cluster_id")
+    features = list(model.space.features)
+    rows = gold.select(KEY, *features, "cluster_id").dropna(subset=features)
+    scored = assign_clusters(rows, model, "expected_cluster_id")
     return filter_computed(scored, F.expr("cluster_id IS DISTINCT FROM expected_cluster_id"))

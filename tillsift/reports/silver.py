@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.functions.aggregates import approx_distinct, flag_rates
-from tillsift.operators.cleanse import explode_reasons
-from tillsift.operators.frames import side_by_side
+from tillsift.functions.aggregates import distinct_sketch, flag_rates
+from tillsift.functions.dates import day_gap
+from tillsift.operators.cleanse import REASONS, explode_reasons, is_valid
+from tillsift.operators.frames import filter_computed, side_by_side, union_all
 from tillsift.operators.ordered import BLOCK, running_totals
+from tillsift.retail.cleansing import validated
+from tillsift.retail.tables import SOURCE_NAMES
 
 
 def return_rates() -> list[Column]:
@@ -42,13 +45,29 @@ def reason_counts(rows: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("rejected_rows"), "rejection_reason")
 
 
-def daily_totals(clean: DataFrame) -> DataFrame:
-    """Transactions, money and returns per purchase date and category."""
-    return clean.groupBy("purchase_date", "item_category").agg(
-        F.count("*").alias("transaction_count"),
-        F.sum("amount").alias("total_amount"),
-        F.count_if("is_returned").alias("returned_count"),
+def reason_combinations(rows: DataFrame) -> DataFrame:
+    """Rejected rows per whole list of reasons, commonest first.
+
+    A row with one reason is won back by one fix. Many at once point to shifted or cut-off records.
+    """
+    rejected = filter_computed(rows.select(REASONS), ~is_valid())
+    counts = rejected.groupBy(REASONS).agg(F.count("*").alias("rejected_rows"))
+    return counts.orderBy(F.desc("rejected_rows"), REASONS)
+
+
+def revalidate(rejected: DataFrame) -> DataFrame:
+    """The quarantined rows to which today's rules give other reasons than those stored.
+
+    One that `is_releasable` has no reason left, and can be offered to Silver again.
+    """
+    stored = rejected.select(*SOURCE_NAMES, F.col(REASONS).alias("stored_reasons"))
+    judged = validated(stored).select(
+        *(F.col(f"raw_{name}").alias(name) for name in SOURCE_NAMES),
+        "stored_reasons",
+        F.col(REASONS).alias("current_reasons"),
+        is_valid().alias("is_releasable"),
     )
+    return filter_computed(judged, F.expr("stored_reasons IS DISTINCT FROM current_reasons"))
 
 
 def monthly_category_returns(clean: DataFrame) -> DataFrame:
@@ -57,8 +76,8 @@ def monthly_category_returns(clean: DataFrame) -> DataFrame:
     `incomplete_month` marks the months that the extract covers only in part, whose low volume is
     no trend.
     """
-    span = clean.selectExpr("struct(min(purchase_date) AS first, max(purchase_date) AS last)").scalar()
-    month = F.col("purchase_month")
+    ends = clean.selectExpr("struct(min(purchase_date) AS first, max(purchase_date) AS last)")
+    span, month = ends.scalar(), F.col("purchase_month")
     totals = clean.groupBy(purchase_month(), "item_category").agg(
         F.count("*").alias("transaction_count"),
         F.sum("amount").alias("total_amount"),
@@ -70,27 +89,34 @@ def monthly_category_returns(clean: DataFrame) -> DataFrame:
 
 def customer_reach(clean: DataFrame) -> DataFrame:
     """Estimated customers by month and category, with subtotals that count nobody twice."""
-    purchases = clean.select(purchase_month(), "item_category", "customer_id")
-    return purchases.cube("purchase_month", "item_category").agg(
-        F.count("*").alias("transaction_count"),
-        approx_distinct(F.col("customer_id")).alias("approx_customers"),
+    cells = clean.groupBy(purchase_month(), "item_category").agg(
+        F.count("*").alias("rows"), distinct_sketch(F.col("customer_id")).alias("customers")
     )
+    measures = [
+        F.zeroifnull(F.sum("rows")).alias("transaction_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+    ]
+    month, category = cells.columns[:2]
+    groups = cells.groupingSets([(month, category), (month,), (category,)], month, category)
+    # Unlike that of a cube, this total is there even without rows.
+    return union_all([groups.agg(*measures), cells.agg(*measures)])
 
 
 def day_gap_histogram(clean: DataFrame) -> DataFrame:
     """Rows per day gap, with and without the spike at zero that defaulted signups make."""
     gap = "days_to_first_purchase"
     counts = clean.groupBy(gap).agg(
-        F.count("*").alias("rows"),
         F.expr("count_if(NOT signup_date_was_missing) AS observed_rows"),
         F.expr("count_if(signup_date_was_missing) AS imputed_rows"),
     )
-    blocks = counts.withColumn(BLOCK, F.floor(F.col(gap) / 365))
-    return running_totals(blocks, gap, ["rows", "observed_rows"]).selectExpr(
+    # A block that cannot be null attracts no inferred filter, so both its uses share one scan.
+    blocks = counts.withColumn(BLOCK, F.zeroifnull(F.floor(F.col(gap) / 365)))
+    return running_totals(blocks, gap, ["observed_rows", "imputed_rows"]).selectExpr(
         gap,
         "observed_rows",
         "imputed_rows",
-        "running_rows / total_rows AS cumulative_share",
+        """(running_observed_rows + running_imputed_rows)
+            / (total_observed_rows + total_imputed_rows) AS cumulative_share""",
         "try_divide(running_observed_rows, total_observed_rows) AS cumulative_observed_share",
     )
 
@@ -98,7 +124,7 @@ def day_gap_histogram(clean: DataFrame) -> DataFrame:
 def customer_rollup(clean: DataFrame) -> DataFrame:
     """One row per customer, with their true first purchase and how many signup dates they claim."""
     signup = F.expr("if(signup_date_was_missing, NULL, signup_date)")
-    return clean.groupBy("customer_id").agg(
+    customers = clean.groupBy("customer_id").agg(
         F.count("*").alias("transaction_count"),
         F.sum("amount").alias("total_amount"),
         F.count_if("is_returned").alias("returned_count"),
@@ -107,5 +133,5 @@ def customer_rollup(clean: DataFrame) -> DataFrame:
         F.max("purchase_date").alias("last_purchase"),
         F.count_distinct(signup).alias("signup_date_count"),
         F.min(signup).alias("first_signup"),
-        F.datediff(F.min("purchase_date"), F.min(signup)).cast("long").alias("days_to_first_purchase"),
     )
+    return customers.withColumn("days_to_first_purchase", day_gap("first_purchase", "first_signup"))

@@ -1,7 +1,8 @@
 """How a retail transaction is typed, defaulted and judged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from tillsift.functions.dates import day_gap
 from tillsift.functions.parsing import parse_bool, parse_date, parse_decimal
 from tillsift.operators.cleanse import (
     CleansingSpec,
@@ -16,8 +17,11 @@ from tillsift.operators.cleanse import (
 )
 from tillsift.sources.scratch import Scratch
 
-# Days from a row's own signup to its own purchase. It is not a measure of the customer.
-DAY_GAP = "bigint(datediff(purchase_date, signup_date))"
+
+def signup_to_purchase() -> Column:
+    """Days from a row's own signup to its own purchase. It is not a measure of the customer."""
+    return day_gap("purchase_date", "signup_date")
+
 
 TRANSACTIONS = CleansingSpec(
     fields=(
@@ -43,7 +47,7 @@ TRANSACTIONS = CleansingSpec(
         unparseable("is_returned"),
         Rule("signup_date_after_purchase", "signup_date > purchase_date"),
     ),
-    derived={"days_to_first_purchase": DAY_GAP},
+    derived={"days_to_first_purchase": signup_to_purchase},
 )
 
 

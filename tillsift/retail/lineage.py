@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.functions.logic import labels_where
-from tillsift.functions.text import normalize_optional, trim_whitespace
-from tillsift.operators.cleanse import impute_defaults
+from tillsift.functions.text import normalize_optional, normalize_required, trim_whitespace
+from tillsift.operators.cleanse import impute_defaults, rejected_rows
 from tillsift.operators.frames import filter_computed
-from tillsift.operators.reconcile import census, keyed_diff, keyed_diff_summary, row_diff
-from tillsift.retail.cleansing import TRANSACTIONS, validated
+from tillsift.operators.reconcile import (
+    census,
+    is_key,
+    keyed_diff,
+    keyed_diff_summary,
+    row_diff,
+    same_rows,
+    with_keys_of,
+)
+from tillsift.retail.cleansing import TRANSACTIONS, cleaned, validated
 from tillsift.retail.tables import CLEAN_NAMES, KEY, SOURCE_NAMES
 
 # The columns that each layer must carry over from the one before, in the layer's own order.
@@ -27,21 +35,33 @@ GOLD_KEY_PROBLEMS = {
 }
 
 
+def is_faithful_split(raw: DataFrame, clean: DataFrame, rejected: DataFrame) -> bool:
+    """By checksums: Silver is what Bronze cleanses to, and each row has an id fit to trace it."""
+    expected = cleaned(raw), rejected_rows(validated(raw), TRANSACTIONS)
+    plain_id = F.when(F.col(KEY) == normalize_required(F.col(KEY)), F.col(KEY))
+    return same_rows(*zip((clean, rejected), expected)) and is_key(raw, plain_id)
+
+
+def is_faithful_copy(clean: DataFrame, gold: DataFrame) -> bool:
+    """By checksums: Gold has the clean rows and no others, each under an id of its own."""
+    return same_rows((clean.select(CLEAN_NAMES), gold)) and is_key(gold, KEY)
+
+
 def expected_clean(raw: DataFrame) -> DataFrame:
     """What each Bronze row with an id, valid or not, says that its clean row should hold."""
-    typed = impute_defaults(validated(raw), TRANSACTIONS.defaults)
-    texts = {name: trim_whitespace(F.col(f"raw_{name}")) for name in ("customer_id", "item_category")}
-    return filter_computed(typed.withColumns(texts).select(KEY, *SILVER_LINEAGE), F.isnotnull(KEY))
-
-
-def expected_rejected(raw: DataFrame) -> DataFrame:
-    """What each Bronze row says that its rejected row should hold, but for the reasons."""
-    return raw.withColumns(
-        {
-            f"{name}_was_missing": normalize_optional(F.col(name)).isNull()
-            for name in TRANSACTIONS.defaults
-        }
+    typed = impute_defaults(validated(raw), TRANSACTIONS.defaults).withColumns(
+        {name: trim_whitespace(F.col(f"raw_{name}")) for name in ("customer_id", "item_category")}
     )
+    return filter_computed(typed.select(KEY, *SILVER_LINEAGE), F.isnotnull(KEY))
+
+
+def expected_rejected(raw: DataFrame, rejected: DataFrame) -> DataFrame:
+    """What each Bronze row with a rejected id says that the rejected row should hold."""
+    flags = {
+        f"{name}_was_missing": normalize_optional(F.col(name)).isNull()
+        for name in TRANSACTIONS.defaults
+    }
+    return with_keys_of(raw, rejected, KEY).withColumns(flags)
 
 
 def clean_lineage_diff(clean: DataFrame, raw: DataFrame) -> DataFrame:
@@ -51,7 +71,7 @@ def clean_lineage_diff(clean: DataFrame, raw: DataFrame) -> DataFrame:
 
 def rejected_lineage_diff(rejected: DataFrame, raw: DataFrame) -> DataFrame:
     """The ids whose rejected rows no longer hold the Bronze text or flags."""
-    return keyed_diff_summary(rejected, expected_rejected(raw), KEY, SILVER_LINEAGE)
+    return keyed_diff_summary(rejected, expected_rejected(raw, rejected), KEY, SILVER_LINEAGE)
 
 
 def gold_lineage_diff(gold: DataFrame, clean: DataFrame) -> DataFrame:
@@ -64,7 +84,9 @@ def gold_row_diff(clean: DataFrame, gold: DataFrame) -> DataFrame:
     return row_diff(clean, gold, CLEAN_NAMES, sides=("clean_only", "gold_only"))
 
 
-def key_problems(raw: DataFrame, clean: DataFrame, rejected: DataFrame, gold: DataFrame) -> DataFrame:
+def key_problems(
+    raw: DataFrame, clean: DataFrame, rejected: DataFrame, gold: DataFrame
+) -> DataFrame:
     """The ids, as stored, that were lost, invented or routed twice between the layers."""
     ids = census({"raw": raw, "clean": clean, "rejected": rejected, "gold": gold}, [KEY])
     conditions = SILVER_KEY_PROBLEMS | GOLD_KEY_PROBLEMS

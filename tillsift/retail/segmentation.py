@@ -68,7 +68,7 @@ class ModelStore:
     def named(cls, name: str, subject: str) -> Self:
         group = f"{name}_model"
         return cls(
-            Table(GOLD, f"{name}_models", f"Versions of the model of {subject}.", MODEL_SCHEMA, group),
+            Table(GOLD, f"{name}_models", f"Models of {subject}.", MODEL_SCHEMA, group),
             Table(GOLD, f"{name}_centroids", f"Centroids of {subject}.", CENTROID_SCHEMA, group),
         )
 
@@ -91,15 +91,19 @@ class ModelStore:
         saved = replace(model, version=version, inputs=tuple(space.features))
         now = datetime.now(UTC).replace(tzinfo=None)
         header = (version, now, list(saved.inputs), space.mean, space.stddev)
-        draft.append(self.models, small_frame(spark, [header], MODEL_SCHEMA).coalesce(1))
-        draft.append(self.centroids, centroid_rows(spark, [saved]).coalesce(1))
+        draft.append_each(
+            {
+                self.models: small_frame(spark, [header], MODEL_SCHEMA),
+                self.centroids: centroid_rows(spark, [saved]),
+            }
+        )
         return saved
 
     def adopt(self, warehouse: Warehouse, models: DataFrame, centroids: DataFrame) -> None:
         """Replace all versions by ones that were trained elsewhere."""
+        given = {self.models: models, self.centroids: centroids}
         with warehouse.draft() as draft:
-            draft.replace(self.models, conform(models, MODEL_SCHEMA))
-            draft.replace(self.centroids, conform(centroids, CENTROID_SCHEMA))
+            draft.replace_each({t: conform(rows, t.schema) for t, rows in given.items()})
             draft.publish()
 
 
@@ -107,7 +111,9 @@ TRANSACTION_MODEL = ModelStore.named("segment", "transaction clusters")
 CUSTOMER_MODEL = ModelStore.named("customer", "customer clusters")
 
 
-def read_model(models: DataFrame, centroids: DataFrame, version: Version = "highest") -> KMeansModel:
+def read_model(
+    models: DataFrame, centroids: DataFrame, version: Version = "highest"
+) -> KMeansModel:
     """One version of a model, from its two tables."""
     if isinstance(version, int):
         models = models.where(F.col("model_version") == version)

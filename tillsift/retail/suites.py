@@ -2,9 +2,15 @@
 
 Each returns a report with a row for every check, and changes nothing. `enforce` turns a report into
 a gate. A gate runs before a table is published; an audit runs on what was published.
+
+Reconciling two layers shuffles all the rows of both. A job that has just made one from the other
+expects no difference, and passes `by_checksum`. The rows are then reconciled only if the layers'
+checksums differ or an id repeats, so a sound run shuffles nothing but ids.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.clustering.evaluation import check_model
@@ -23,21 +29,20 @@ from tillsift.operators.checks import (
     expect_parseable,
     expect_reasons,
     expect_schema,
+    expect_true,
     expect_unique,
+    expect_zero_sum,
     run_checks,
 )
 from tillsift.operators.cleanse import REASONS
 from tillsift.operators.frames import filter_computed, union_all
 from tillsift.operators.reconcile import census, key_agreement, total_differing_pairs
+from tillsift.operators.skew import mark_repeated
 from tillsift.retail import lineage
-from tillsift.retail.cleansing import DAY_GAP, TRANSACTIONS
+from tillsift.retail.cleansing import TRANSACTIONS, signup_to_purchase
 from tillsift.retail.segmentation import CLUSTERS, FEATURES
 from tillsift.retail.tables import CLEAN, CLEAN_NAMES, KEY, RAW, REJECTED, SEGMENTS, SOURCE_NAMES
-from tillsift.sources.scratch import snapshot
 
-_BREAKS_CLEAN_RULE = (
-    f"amount <= 0 OR signup_date > purchase_date OR days_to_first_purchase != {DAY_GAP}"
-)
 _HAS_BAD_FEATURE = "amount IS NULL OR amount <= 0 OR item_category IS NULL"
 
 
@@ -60,13 +65,10 @@ def bronze_source_contract(raw: DataFrame) -> DataFrame:
 
 def source_violations(raw: DataFrame) -> DataFrame:
     """The rows that break the source contract, each with all its `failed_checks`."""
-    # Written out, the repeated ids have a known size. Spark broadcasts them if they are few, and
-    # otherwise plans a plain shuffle join, in which it splits hot ids.
-    repeated = snapshot(raw.groupBy(KEY).count().where("count > 1"))
     presence, formats = _source_row_checks()
-    unique = expect_no_rows("id_unique", F.isnull(KEY) | F.isnotnull("count"))
+    unique = expect_no_rows("id_unique", F.isnull(KEY) | F.col("is_repeated"))
     checks = [*presence, unique, *formats]
-    judged = raw.join(repeated, KEY, "left").withColumns({c.name: c.offends for c in checks})
+    judged = mark_repeated(raw, KEY, "is_repeated").withColumns({c.name: c.offends for c in checks})
     failed = labels_where({check.name: F.col(check.name) for check in checks})
     listed = judged.select(*raw.columns, failed.alias("failed_checks"))
     return filter_computed(listed, F.size("failed_checks") > 0)
@@ -111,47 +113,55 @@ def _clean_row_checks() -> list[Check]:
     values = [name for name in CLEAN_NAMES if name not in TRANSACTIONS.flag_names]
     return [
         expect_not_null("clean_populated", values),
-        expect_no_rows("clean_rules", F.expr(_BREAKS_CLEAN_RULE)),
+        expect_no_rows("clean_rules", _breaks_clean_rule()),
     ]
 
 
-def silver_audit(raw: DataFrame, clean: DataFrame, rejected: DataFrame) -> DataFrame:
+def _breaks_clean_rule() -> Column:
+    wrong_gap = F.col("days_to_first_purchase") != signup_to_purchase()
+    return F.expr("amount <= 0 OR signup_date > purchase_date") | wrong_gap
+
+
+def silver_audit(
+    raw: DataFrame, clean: DataFrame, rejected: DataFrame, by_checksum: bool = False
+) -> DataFrame:
     """The published Silver pair is a faithful split of Bronze, by count, by id and by value."""
     clean_checks = [
         expect_schema("clean_schema", clean, CLEAN.schema),
         expect_not_null("clean_populated", CLEAN_NAMES),
-        expect_no_rows("clean_rules", F.expr(f"{_BREAKS_CLEAN_RULE} OR days_to_first_purchase < 0")),
+        expect_no_rows("clean_rules", _breaks_clean_rule() | F.expr("days_to_first_purchase < 0")),
     ]
     rejected_checks = [
         expect_schema("rejected_schema", rejected, REJECTED.schema),
         expect_reasons("reasons_present", REASONS),
     ]
-    clean, rejected = conform(clean, CLEAN.schema), conform(rejected, REJECTED.schema)
-
-    ids = census({"raw": raw, "clean": clean, "rejected": rejected}, [KEY])
     problems = lineage.SILVER_KEY_PROBLEMS
     id_checks = [
-        _summed("clean_unique", _surplus("clean")),
-        _summed("rejected_unique", f"if({KEY} IS NULL, 0, {_surplus('rejected')})"),
-        _summed("row_balance", "raw - clean - rejected"),
+        expect_zero_sum("clean_unique", _surplus("clean")),
+        expect_zero_sum("rejected_unique", f"if({KEY} IS NULL, 0, {_surplus('rejected')})"),
+        expect_zero_sum("row_balance", "raw - clean - rejected"),
         expect_no_rows("ids_in_both", F.expr(problems["in_both_outputs"])),
         expect_no_rows("ids_lost", F.expr(problems["lost_in_silver"])),
         expect_no_rows("ids_unknown", F.expr(problems["unknown_in_silver"])),
     ]
+    clean_lineage = Check("clean_lineage", total_differing_pairs())
+    rejected_lineage = expect_no_rows("rejected_lineage", F.col("differing_pairs") > 0)
 
-    compared = lineage.SILVER_LINEAGE
-    clean_ids = key_agreement(clean, lineage.expected_clean(raw), KEY, compared)
-    rejected_ids = key_agreement(rejected, lineage.expected_rejected(raw), KEY, compared)
-    disagrees = F.col("differing_pairs") > 0
-    return union_all(
-        [
-            run_checks(clean, clean_checks),
-            run_checks(rejected, rejected_checks),
+    clean, rejected = conform(clean, CLEAN.schema), conform(rejected, REJECTED.schema)
+    reconciled = []
+    if by_checksum and lineage.is_faithful_split(raw, clean, rejected):
+        clean_checks += _known_to_hold(*id_checks, clean_lineage, rejected_lineage)
+    else:
+        agreement = partial(key_agreement, key=KEY, columns=lineage.SILVER_LINEAGE)
+        expected_rejected = lineage.expected_rejected(raw, rejected)
+        ids = census({"raw": raw, "clean": clean, "rejected": rejected}, [KEY])
+        reconciled = [
             run_checks(ids, id_checks),
-            run_checks(clean_ids, [Check("clean_lineage", total_differing_pairs())]),
-            run_checks(rejected_ids, [expect_no_rows("rejected_lineage", disagrees)]),
+            run_checks(agreement(clean, lineage.expected_clean(raw)), [clean_lineage]),
+            run_checks(agreement(rejected, expected_rejected), [rejected_lineage]),
         ]
-    )
+    rows = [run_checks(clean, clean_checks), run_checks(rejected, rejected_checks)]
+    return union_all(rows + reconciled)
 
 
 def training_gate(vectors: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
@@ -175,12 +185,11 @@ def feature_gate(source: DataFrame) -> DataFrame:
     return run_checks(source, [expect_no_rows("valid_features", F.expr(_HAS_BAD_FEATURE))])
 
 
-def scored_gate(source: DataFrame, scored: DataFrame) -> DataFrame:
+def scored_gate(source: DataFrame, scored: DataFrame, by_checksum: bool = False) -> DataFrame:
     """After scoring: each source row came through once, unchanged, and has a cluster."""
-    ids = key_agreement(source, scored, KEY, lineage.GOLD_LINEAGE)
-    id_checks = [*_same_grain_checks(), _summed("values_preserved", "lone_versions")]
-    assigned = expect_not_null("assigned", [KEY, "cluster_id"])
-    return union_all([run_checks(scored, [assigned]), run_checks(ids, id_checks)])
+    row_checks = [expect_not_null("assigned", [KEY, "cluster_id"])]
+    id_checks = [expect_zero_sum("values_preserved", "lone_versions")]
+    return _check_gold(source, scored, row_checks, id_checks, by_checksum)
 
 
 def prediction_gate(source: DataFrame, scored: DataFrame) -> DataFrame:
@@ -190,44 +199,62 @@ def prediction_gate(source: DataFrame, scored: DataFrame) -> DataFrame:
 
 def gold_merge_gate(merged: DataFrame) -> DataFrame:
     """Before a merge into Gold is published: ids are unique and every row has a cluster."""
-    checks = [expect_unique("id_unique", KEY), expect_not_null("assigned", [KEY, "cluster_id"])]
-    return run_checks(merged, checks)
+    return _check_assigned_once(merged, KEY)
+
+
+def customer_gate(customers: DataFrame) -> DataFrame:
+    """Before customer clusters are published: each customer has one row, and a cluster."""
+    return _check_assigned_once(customers, "customer_id")
+
+
+def _check_assigned_once(rows: DataFrame, key: str) -> DataFrame:
+    checks = [expect_unique("id_unique", key), expect_not_null("assigned", [key, "cluster_id"])]
+    return run_checks(rows, checks)
 
 
 def gold_audit(
-    clean: DataFrame, gold: DataFrame, model: KMeansModel, clusters: int = CLUSTERS
+    clean: DataFrame,
+    gold: DataFrame,
+    model: KMeansModel,
+    clusters: int = CLUSTERS,
+    by_checksum: bool = False,
 ) -> DataFrame:
     """The published Gold table matches both the clean table and the model."""
     row_checks = [
         expect_schema("schema", gold, SEGMENTS.schema),
         expect_not_null("populated", SEGMENTS.schema.names),
     ]
-    gold = conform(gold, SEGMENTS.schema)
     id_checks = [
-        *_same_grain_checks(),
         expect_no_rows("ids_lost", F.col("right_rows") == 0),
         expect_no_rows("ids_unknown", F.col("left_rows") == 0),
         Check("lineage", total_differing_pairs()),
     ]
-    return union_all(
-        [
-            run_checks(gold, row_checks),
-            run_checks(key_agreement(clean, gold, KEY, lineage.GOLD_LINEAGE), id_checks),
-            check_model(model, gold, FEATURES, clusters),
-        ]
-    )
+    gold = conform(gold, SEGMENTS.schema)
+    against_silver = _check_gold(clean, gold, row_checks, id_checks, by_checksum)
+    return union_all([against_silver, check_model(model, gold, FEATURES, clusters)])
 
 
-def _same_grain_checks() -> list[Check]:
-    """Over `key_agreement`: the right table has as many rows as the left, and one per id."""
-    return [
-        _summed("row_balance", "left_rows - right_rows"),
-        _summed("id_unique", _surplus("right_rows")),
+def _check_gold(
+    clean: DataFrame,
+    gold: DataFrame,
+    row_checks: list[Check],
+    id_checks: list[Check],
+    by_checksum: bool,
+) -> DataFrame:
+    """Check Gold's rows, its `key_agreement` with the clean table, and that it keeps the grain."""
+    id_checks = [
+        expect_zero_sum("row_balance", "left_rows - right_rows"),
+        expect_zero_sum("id_unique", _surplus("right_rows")),
+        *id_checks,
     ]
+    if by_checksum and lineage.is_faithful_copy(clean, gold):
+        return run_checks(gold, row_checks + _known_to_hold(*id_checks))
+    ids = key_agreement(clean, gold, KEY, lineage.GOLD_LINEAGE)
+    return union_all([run_checks(gold, row_checks), run_checks(ids, id_checks)])
 
 
-def _summed(name: str, per_id: str) -> Check:
-    return Check(name, F.expr(f"abs(zeroifnull(sum({per_id})))"))
+def _known_to_hold(*checks: Check) -> list[Check]:
+    return [expect_true(check.name, True) for check in checks]
 
 
 def _surplus(rows: str) -> str:

@@ -65,12 +65,14 @@ CLUSTER_ID = described(
 )
 FILE_NAME = described("file_name", TEXT, "Name of the landed file.")
 RECEIVED_AT = described("received_at", TIME, "When the file landed, in UTC.")
+CONTENT = described("content", BinaryType(), "The bytes of the file; null if it was unreadable.")
 RECORD_ID = described("record_id", INTEGER, "Number given to the feed record at ingestion.")
 SOURCE_FILE = described("source_file", TEXT, "Delivery in which the record came.")
 INGESTED_AT = described("ingested_at", TIME, "When the record was ingested, in UTC.")
 
 SOURCE_NAMES = [column.name for column in SOURCE_COLUMNS]
 CLEAN_NAMES = [column.name for column in CLEAN_COLUMNS]
+FILES_SCHEMA = StructType([FILE_NAME, RECEIVED_AT, CONTENT])
 FEED_SCHEMA = StructType([RECORD_ID, SOURCE_FILE, INGESTED_AT, *SOURCE_COLUMNS])
 FEED_REJECTED_SCHEMA = StructType([RECORD_ID, SOURCE_FILE, INGESTED_AT, *REJECTED_COLUMNS])
 
@@ -112,7 +114,7 @@ QUARANTINED_FILES = Table(
             FILE_NAME,
             RECEIVED_AT,
             described("cause", TEXT, "unreadable, bad_header or malformed."),
-            described("content", BinaryType(), "The bytes of the file."),
+            CONTENT,
         ]
     ),
     group="landing",

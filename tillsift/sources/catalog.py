@@ -1,6 +1,7 @@
 """Describing published tables, and offering them to SQL users through Spark's catalog."""
 
 from collections.abc import Iterable
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,9 +48,10 @@ def register_table(warehouse: Warehouse, table: Table) -> None:
         partitions[stored.layout.partition_column] = "date"
     types = {item.name: item.dataType.simpleString() for item in stored.schema} | partitions
 
-    # Every release gets an external table of just its folders; only the view is ever replaced.
-    backing = f"{table}_release_{warehouse.release(table.group).number}"
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {table.layer} LOCATION {_text(warehouse.root)}")
+    # Each set of folders gets an external table of its own; only the view is ever replaced.
+    contents = repr((warehouse.folder(table), stored.folders, types))
+    backing = f"{table}_{sha256(contents.encode()).hexdigest()[:16]}"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {table.layer}")
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {backing} ({", ".join(map(" ".join, types.items()))})
         USING parquet PARTITIONED BY ({", ".join(partitions)})

@@ -8,11 +8,11 @@ Spark's CSV reader cannot hold a file to this: it ignores the header's case and
 mends stray quotes, replaces invalid bytes, and overlooks a short record once columns are pruned.
 So the files are read as lines, and the lines are judged by a pattern.
 
-Files come either as a path, which is read in splits whatever a file's size, or as a DataFrame of
-`file_name` and `content`, such as `read_files` gives.
+Files come either as a path, or as a DataFrame of `file_name` and `content`, such as `read_files`
+gives. Either way a large file is cut at line ends and shared among many tasks.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,16 +20,20 @@ from tillsift.operators.frames import side_by_side, small_frame
 
 OK, UNREADABLE, BAD_HEADER, MALFORMED = "ok", "unreadable", "bad_header", "malformed"
 
+# About how many bytes of a file stay together in one task.
+PIECE_BYTES = 1 << 20
+
+_USUAL_LINE_BYTES = 1 << 14
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _FILES_NAMED_IN_ERROR = 10
 
 
 class UnsoundCsv(ValueError):
-    """A load was refused because it has no files, or one that is not in the format."""
+    """A load was refused because it has no files, or one that lacks the exact header."""
 
 
 def read_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """The files at a path as rows of `file_name`, `received_at` (UTC) and `content`."""
+    """The non-empty files at a path as rows of `file_name`, `received_at` (UTC) and `content`."""
     reader = (spark.readStream if streaming else spark.read).format("binaryFile")
     files = reader.schema("path string, modificationTime timestamp, length long, content binary")
     return files.load(path).selectExpr(
@@ -42,126 +46,122 @@ def read_files(spark: SparkSession, path: str, streaming: bool = False) -> DataF
 
 def check_csv_header(files: DataFrame, schema: StructType) -> DataFrame:
     """Each file's `status` by its first line alone: ok, unreadable or bad_header."""
-    return files.select("file_name", _header_status(schema).alias("status"))
+    return files.select("file_name", _header_status(F.col("content"), schema).alias("status"))
 
 
 def inspect_csv(files: DataFrame, schema: StructType) -> DataFrame:
-    """Each file's other columns, a profile of its bytes and lines, and its `status`.
+    """Each file's other columns, its SHA-256 `checksum`, a profile of it, and its `status`.
 
     The status is unreadable, bad_header, malformed or ok, the first that applies. The profile of
     an unreadable file is null.
     """
-    content = F.col("content")
-    text = content.cast("string")
-    # Latin-1 gives every byte a character, so invalid UTF-8 survives the split into lines.
-    latin1 = F.decode(content, "ISO-8859-1")
-    size = F.length(content)
-    facts = {
-        "byte_count": size.cast("long"),
-        "crlf_lines": (size - F.octet_length(_unix_line_ends(text))).cast("long"),
-        "is_ascii": F.is_valid_utf8(text) & (F.char_length(text) == size),
-        "ends_with_newline": text.endswith("\n"),
-        "_header": _header_status(schema),
-        "_is_utf8": F.is_valid_utf8(text),
-    }
     carried = [name for name in files.columns if name != "content"]
-    lines = files.withColumns(facts).select(
-        *carried, *facts, F.posexplode_outer(_split_lines(latin1)).alias("_place", "line")
-    )
+    text, size = F.col("_bytes").cast("string"), F.length("_bytes")
 
-    line = F.col("line")
-    is_utf8 = F.col("_is_utf8") | F.is_valid_utf8(F.encode(line, "ISO-8859-1").cast("string"))
-    is_record = (F.col("_place") > 0) & (line != "")
-    judged = lines.withColumns(
-        {"_record": is_record, "_malformed": is_record & ~(is_utf8 & _has_fields(line, schema))}
-    )
-    profile = judged.groupBy(*carried, *facts).agg(
-        F.expr("max(if(line = '', _place, _place + 1)) AS _lines"),
-        F.expr("sum(int(_record)) AS record_count"),
-        F.expr("sum(int(_malformed)) AS malformed_records"),
-        F.expr("bigint(min(if(_malformed, _place + 1, NULL))) AS first_malformed_line"),
-    )
-    return profile.selectExpr(
+    def kind(line: Column, place: Column) -> Column:
+        is_sound = _is_utf8(line) & _has_fields(line, schema)
+        return F.when(~_is_record(line, place), "").when(is_sound, OK).otherwise(MALFORMED)
+
+    pieces = _pieces(files).select(
         *carried,
-        "byte_count",
-        "bigint(_lines - int(ends_with_newline OR byte_count = 0)) AS line_count",
-        "crlf_lines",
-        "is_ascii",
-        "ends_with_newline",
-        "record_count",
-        "malformed_records",
-        "first_malformed_line",
-        f"if(_header = '{OK}' AND malformed_records > 0, '{MALFORMED}', _header) AS status",
+        "_offset",
+        "checksum",
+        size.alias("size"),
+        (size - F.octet_length(_unix_line_ends(text))).alias("crlf_lines"),
+        (F.col("_is_utf8") & (F.char_length(text) == size)).alias("is_ascii"),
+        (text.endswith("\n") | (size == 0)).alias("is_closed"),
+        F.when(F.col("_offset") == 0, _header_status(text, schema)).alias("header"),
+        F.transform(_lines(), kind).alias("kinds"),
+    )
+    counted = pieces.selectExpr(
+        "* EXCEPT (kinds)",
+        "array_size(kinds) - 1 - int(is_closed) AS lines",
+        "array_size(array_remove(kinds, '')) AS records",
+        f"array_size(kinds) - array_size(array_remove(kinds, '{MALFORMED}')) AS malformed",
+        f"array_position(kinds, '{MALFORMED}') AS first_malformed",
     )
+    so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("_offset"))
+    numbered = counted.withColumn("lines_before", so_far - F.col("lines"))
+    profile = [
+        "max(checksum) AS checksum",
+        "sum(size) AS byte_count",
+        "sum(lines) AS line_count",
+        "sum(crlf_lines) AS crlf_lines",
+        "bool_and(is_ascii) AS is_ascii",
+        "bool_and(is_closed) AND sum(size) > 0 AS ends_with_newline",
+        "sum(records) AS record_count",
+        "sum(malformed) AS malformed_records",
+        "min(lines_before + first_malformed) FILTER (WHERE malformed > 0) AS first_malformed_line",
+        f"if(max(header) = '{OK}' AND sum(malformed) > 0, '{MALFORMED}', max(header)) AS status",
+    ]
+    return numbered.groupBy(*carried).agg(*map(F.expr, profile))
 
 
 def csv_records(files: DataFrame, schema: StructType) -> DataFrame:
-    """The records of files that are known to be sound, after each file's other columns."""
-    carried = [name for name in files.columns if name != "content"]
-    numbered = F.posexplode(_split_lines(F.col("content").cast("string"))).alias("_place", "line")
-    lines = files.select(*carried, numbered).where("_place > 0 AND line != ''")
-    return _split_fields(lines.drop("_place"), schema)
+    """Each record of some files, after its `file_name`. A malformed one fails the action."""
+    lines = _pieces(files).select("*", F.posexplode(_lines()).alias("_place", "line"))
+    records = lines.where(_is_record(F.col("line"), F.col("_place")))
+    return _fields(records, _is_utf8(F.col("line")), schema)
 
 
 def read_raw_csv(spark: SparkSession, source: str | DataFrame, schema: StructType) -> DataFrame:
-    """Every record of a set of files, once every header and record has been checked.
+    """Every record of a set of files, in the schema's columns.
 
-    Raises `UnsoundCsv` if there are no files or any is unsound, and Spark's own error if the path
-    does not exist.
+    The headers are checked at once: `UnsoundCsv` is raised if there are no files or any header is
+    wrong, and Spark's own error if the path does not exist. The records are checked as they are
+    read: a malformed one fails the action, whichever columns that needs.
     """
     if isinstance(source, DataFrame):
-        _require_sound(inspect_csv(source.select("file_name", "content"), schema))
-        return csv_records(source.select("content"), schema)
+        _require_headers(check_csv_header(source, schema))
+        return csv_records(source, schema).drop("file_name")
 
-    text = spark.read.text(source, lineSep="\n")
-    header = _header_line(schema)
-    inspected = _inspect_text(text, schema)
-    stray_headers = _require_sound(inspected, F.sum("stray_headers").alias("strays")).strays
+    text, header = spark.read.text(source, lineSep="\n"), _header_line(schema)
+    lines = text.withColumns(
+        {"file_name": F.col("_metadata.file_path"), "line": _without_cr(F.col("value"))}
+    )
+    strays = _require_headers(_scan_headers(lines, header), F.sum("strays").alias("strays")).strays
     # A split does not know its line numbers. So all header lines are dropped, and as many are put
     # back as stood below line 1, where they are records.
-    lines = text.select(_without_cr(F.col("value")).alias("line")).where(~F.col("line").isin("", header))
-    if stray_headers:
-        lines = lines.union(spark.range(stray_headers).select(F.lit(header)))
-    return _split_fields(lines, schema)
+    records = lines.where(~F.col("line").isin("", header))
+    names = spark.range(strays).select(*(F.lit(name) for name in schema.names))
+    return _fields(records, F.is_valid_utf8("line"), schema).drop("file_name").union(names)
 
 
-def _inspect_text(text: DataFrame, schema: StructType) -> DataFrame:
-    """Each file's `status` and `stray_headers`, from a scan in splits."""
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file_name"),
+def _scan_headers(lines: DataFrame, header: str) -> DataFrame:
+    """Each file's header `status`, and as `strays` how often the header recurs in it."""
+    is_header = F.col("line") == header
+    places = lines.select(
+        "file_name",
+        is_header.alias("is_header"),
         F.col("_metadata.file_size").alias("size"),
         F.expr("if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place"),
         F.expr("octet_length(value) + 1 AS line_bytes"),
-        _without_cr(F.col("value")).alias("line"),
     )
-    line = F.col("line")
-    is_header = line == _header_line(schema)
-    is_sound = (line == "") | (F.is_valid_utf8(line) & _has_fields(line, schema))
     # The line reader swallows a byte order mark. Its three bytes show in the size, less one if the
     # last line has no LF.
-    has_mark = F.expr("max(size) - sum(line_bytes) IN (2, 3)")
-    starts_well = F.min("place").eqNullSafe(F.min(F.when(is_header, F.col("place")))) & ~has_mark
-    status = F.when(~starts_well, BAD_HEADER).when(F.bool_and(is_sound), OK).otherwise(MALFORMED)
-    scanned = lines.groupBy("file_name").agg(
-        status.alias("status"), (F.count_if(is_header) - 1).alias("stray_headers")
+    starts_well = """min(place) = min(place) FILTER (WHERE is_header)
+        AND max(size) - sum(line_bytes) NOT IN (2, 3)"""
+    scanned = places.groupBy("file_name").agg(
+        F.when(F.expr(starts_well), OK).alias("status"),
+        F.expr("count_if(is_header) - 1 AS strays"),
     )
     # An empty file has no lines, so only the listing knows of it.
-    listed = small_frame(text.sparkSession, zip(text.inputFiles()), "file_name string")
+    listed = small_frame(lines.sparkSession, zip(lines.inputFiles()), "file_name string")
     uri = F.regexp_replace("file_name", ":///", ":/")
-    both = side_by_side([df.withColumn("file_name", uri) for df in (scanned, listed)], ["file_name"])
-    return both.fillna({"status": BAD_HEADER})
+    both = [files.withColumn("file_name", uri) for files in (scanned, listed)]
+    return side_by_side(both, by=["file_name"]).fillna({"status": BAD_HEADER})
 
 
-def _require_sound(inspected: DataFrame, *measures: Column):
-    """Raise unless there are files and all are sound. Returns the `measures` over the files."""
+def _require_headers(headers: DataFrame, *measures: Column) -> Row:
+    """Raise unless there are files and every `status` is ok. Returns the `measures` over them."""
     unsound = F.col("status") != OK
-    totals = inspected.agg(
+    totals = headers.agg(
         F.count("*").alias("files"), F.count_if(unsound).alias("unsound"), *measures
     ).first()
     if totals.files == 0:
         raise UnsoundCsv("the load has no files")
     if totals.unsound:
-        named = inspected.where(unsound).orderBy("file_name").take(_FILES_NAMED_IN_ERROR)
+        named = headers.where(unsound).orderBy("file_name").take(_FILES_NAMED_IN_ERROR)
         causes = ", ".join(f"{row.file_name} ({row.status})" for row in named)
         raise UnsoundCsv(f"{totals.unsound} of {totals.files} files cannot be loaded: {causes}")
     return totals
@@ -171,39 +171,86 @@ def _header_line(schema: StructType) -> str:
     return ",".join(schema.names)
 
 
-def _header_status(schema: StructType) -> Column:
-    text, header = F.col("content").cast("string"), _header_line(schema)
+def _header_status(content: Column, schema: StructType) -> Column:
+    text, header = content.cast("string"), _header_line(schema)
     exact = text.startswith(f"{header}\n") | text.startswith(f"{header}\r\n")
     exact |= text.isin(header, f"{header}\r")
-    return F.when(F.isnull("content"), UNREADABLE).when(exact, OK).otherwise(BAD_HEADER)
+    return F.when(text.isNull(), UNREADABLE).when(exact, OK).otherwise(BAD_HEADER)
 
 
-def _unix_line_ends(text: Column) -> Column:
-    return F.replace(text, F.lit("\r\n"), F.lit("\n"))
+def _pieces(files: DataFrame) -> DataFrame:
+    """Cut each file's content into `_bytes` of whole lines, and spread those over the cluster.
+
+    A piece runs from the first line end at its `_offset` to that at the next piece's. The first
+    piece, which every file has, also carries the `checksum` of the whole.
+    """
 
+    def after_line_end(at: str) -> str:
+        def to_lf(span: str) -> str:
+            return rf"octet_length(substring_index(string(substring(content, {span})), '\n', 1))"
 
-def _split_lines(text: Column) -> Column:
-    """The lines of a file, then an empty item. A last line is closed so that it loses its CR too."""
+        nearby = to_lf(f"int({at} + 1), {_USUAL_LINE_BYTES}")
+        anywhere = to_lf(f"int({at} + 1)")
+        return f"""if({at} >= length(content), length(content),
+            int({at} + 1 + if({nearby} < {_USUAL_LINE_BYTES}, {nearby}, {anywhere})))"""
+
+    offsets = f"explode(sequence(0L, greatest(length(content) - 1, 0), {PIECE_BYTES})) AS _offset"
+    bounds = files.selectExpr("*", offsets).selectExpr(
+        "*",
+        f"if(_offset = 0, 0, {after_line_end('_offset')}) AS _start",
+        f"{after_line_end(f'_offset + {PIECE_BYTES}')} AS _end",
+    )
+    pieces = bounds.selectExpr(
+        "* EXCEPT (content, _start, _end)",
+        "if(_offset = 0, sha2(content, 256), NULL) AS checksum",
+        "substring(content, _start + 1, _end - _start) AS _bytes",
+    )
+    spread = pieces.repartition("file_name", "_offset")
+    return spread.withColumn("_is_utf8", F.expr("is_valid_utf8(string(_bytes))"))
+
+
+def _lines() -> Column:
+    """The lines of a piece, then an empty item. A last line is closed, so that it loses its CR."""
+    # Latin-1 gives every byte a character, so invalid UTF-8 survives the split into lines.
+    text = F.expr("if(_is_utf8, string(_bytes), decode(_bytes, 'ISO-8859-1'))")
     return F.split(_unix_line_ends(F.concat(text, F.lit("\n"))), "\n")
 
 
+def _is_utf8(line: Column) -> Column:
+    """Whether one of the `_lines` was valid UTF-8."""
+    return F.col("_is_utf8") | F.is_valid_utf8(F.encode(line, "ISO-8859-1").cast("string"))
+
+
+def _is_record(line: Column, place: Column) -> Column:
+    return ((F.col("_offset") > 0) | (place > 0)) & (line != "")
+
+
+def _unix_line_ends(text: Column) -> Column:
+    return F.replace(text, F.lit("\r\n"), F.lit("\n"))
+
+
 def _without_cr(line: Column) -> Column:
     shortened = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
     return F.when(line.endswith("\r"), shortened).otherwise(line)
 
 
 def _has_fields(line: Column, schema: StructType) -> Column:
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    fits_pattern = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
+    return F.when(line.contains('"'), fits_pattern).otherwise(commas == len(schema) - 1)
 
 
-def _split_fields(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Replace the column `line`, a sound record, by the schema's columns, filled by position."""
+def _fields(records: DataFrame, is_utf8: Column, schema: StructType) -> DataFrame:
+    """The `file_name`, and the schema's columns filled by position from the record in `line`."""
     line = F.col("line")
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    fields = F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
-    carried = [name for name in lines.columns if name != "line"]
-    placed = lines.withColumn("_fields", fields).selectExpr(
-        *carried, *(f"_fields[{place}] AS {name}" for place, name in enumerate(schema.names))
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    fields = F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    refusal = F.raise_error(F.format_string("%s has a malformed record", "file_name"))
+    checked = F.when(is_utf8 & _has_fields(line, schema), F.array(fields)).otherwise(refusal)
+    # As a generator, the check is never pruned away with the columns.
+    split = records.select("file_name", F.explode(checked).alias("_fields"))
+    placed = split.selectExpr(
+        "file_name", *(f"_fields[{place}] AS {name}" for place, name in enumerate(schema.names))
     )
     unquoted = (
         f"""CASE WHEN startswith({name}, '"')
@@ -211,4 +258,4 @@ def _split_fields(lines: DataFrame, schema: StructType) -> DataFrame:
         WHEN {name} != '' THEN {name} END AS {name}"""
         for name in schema.names
     )
-    return placed.selectExpr(*carried, *unquoted)
+    return placed.selectExpr("file_name", *unquoted)

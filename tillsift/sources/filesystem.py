@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system that holds `root`. It is for names and small texts, never for rows."""
+    """The Hadoop file system that holds `root`. It is for names and small texts, never rows."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path

@@ -10,6 +10,9 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from tillsift.operators.checks import has_schema
 
+# Among how many tasks any partition is shared. Adaptive execution splits a large one further.
+_SALTS = 8
+
 
 class SchemaMismatch(ValueError):
     """Rows do not have the column names, types and order that their table declares."""
@@ -54,7 +57,8 @@ class Layout:
         """Gather each partition into few files, while a large one is still split among tasks."""
         rows = rows.withColumn(self.partition_column, self.partition())
         if not self.cluster_by:
-            return rows.hint("rebalance", self.partition_column)
+            salted = rows.withColumn("_salt", F.pmod(F.xxhash64(rows.columns[0]), F.lit(_SALTS)))
+            return salted.hint("rebalance", self.partition_column, "_salt").drop("_salt")
         order = [self.partition_column, *self.cluster_by]
         return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 

@@ -5,7 +5,7 @@ checked. So every write goes to a new folder, and a small release note then name
 make up the table:
 
     <root>/<layer>/<table>/load=<id>/...      rows, never changed once written
-    <root>/_releases/<group>/<number>.json    the highest number is current
+    <root>/_releases/<group>/<number>.json    numbered from 1 without gaps; the last is current
 
 Readers see only released folders. A DataFrame keeps reading the release that it started from, and
 a job that stops before its note is written has changed nothing.
@@ -16,6 +16,7 @@ import logging
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 from typing import Self
 from uuid import uuid4
 
@@ -23,11 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillsift.operators.frames import small_frame
+from tillsift.session import concurrently
 from tillsift.sources.filesystem import FileSystem
 from tillsift.sources.tables import Layout, Table, with_descriptions
 
 log = logging.getLogger(__name__)
 
+# Facts that must change together with the rows, such as a stream's last batch.
+Marks = Mapping[str, int | str]
+
 
 class TableNotPublished(LookupError):
     """The table is in no release yet."""
@@ -48,7 +53,8 @@ class StoredTable:
 
     def folders_of(self, partitions: Collection[str]) -> list[str]:
         """The folders of the given partitions, each named by its ISO date."""
-        return [folder for folder in self.folders if folder.rpartition("=")[2] in partitions]
+        wanted = set(partitions)
+        return [folder for folder in self.folders if folder.rpartition("=")[2] in wanted]
 
     def to_json(self) -> dict:
         layout = asdict(self.layout) if self.layout else None
@@ -56,21 +62,20 @@ class StoredTable:
 
     @classmethod
     def from_json(cls, note: dict) -> Self:
-        layout = Layout(**note["layout"]) if note["layout"] else None
+        layout = note["layout"]
+        if layout:
+            layout = Layout(layout["date_column"], layout["unit"], tuple(layout["cluster_by"]))
         schema = StructType.fromJson(note["schema"])
         return cls(note["description"], schema, layout, tuple(note["folders"]))
 
 
 @dataclass(frozen=True)
 class Release:
-    """One state of a group of tables. Number 0 is the state before anything is published.
-
-    `marks` are facts that must change together with the rows, such as a stream's last batch.
-    """
+    """One state of a group of tables. Number 0 is the state before anything is published."""
 
     number: int = 0
     tables: Mapping[str, StoredTable] = field(default_factory=dict)
-    marks: Mapping[str, int | str] = field(default_factory=dict)
+    marks: Marks = field(default_factory=dict)
 
 
 class Warehouse:
@@ -107,6 +112,13 @@ class Warehouse:
             for name, stored in self.release(group).tables.items()
         ]
 
+    def table(self, name: str) -> Table:
+        """The published table `<layer>.<table>`."""
+        for table in self.tables():
+            if str(table) == name:
+                return table
+        raise TableNotPublished(f"{name} is not published in {self.root}")
+
     def exists(self, table: Table) -> bool:
         return str(table) in self.release(table.group).tables
 
@@ -122,13 +134,19 @@ class Warehouse:
         stored = self.describe(table, release)
         return self.scan(table, stored.schema, stored.folders)
 
+    def read_partitions(self, table: Table, partitions: Collection[str]) -> DataFrame:
+        """The current rows of some partitions. The files of the others are not even listed."""
+        stored = self.describe(table)
+        return self.scan(table, stored.schema, stored.folders_of(partitions))
+
     def scan(self, table: Table, schema: StructType, folders: Collection[str]) -> DataFrame:
         """The rows in some of a table's folders, with the columns in their declared order."""
         if not folders:
             return small_frame(self.spark, [], schema)
         base = self.folder(table)
         reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*schema.names)
+        # A partition column comes last and without its description, until it is put back.
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).to(schema.toNullable())
 
     def draft(self) -> "Draft":
         """Begin a set of changes, to be checked and then published."""
@@ -220,13 +238,30 @@ class Draft:
         stored = self.stored(table)
         self._write(table, rows, stored.layout, kept=stored.folders)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Write the rows that are to stand in for some partitions. One that gets none is cleared."""
+    def replace_each(
+        self,
+        outputs: Mapping[Table, DataFrame],
+        layouts: Mapping[Table, Layout | None] | None = None,
+    ) -> None:
+        """`replace` for several tables, written side by side."""
+        layouts = layouts or {}
+        writes = (partial(self.replace, t, rows, layouts.get(t)) for t, rows in outputs.items())
+        concurrently(self.warehouse.spark, writes)
+
+    def append_each(self, outputs: Mapping[Table, DataFrame]) -> None:
+        """`append` for several tables, written side by side."""
+        writes = (partial(self.append, table, rows) for table, rows in outputs.items())
+        concurrently(self.warehouse.spark, writes)
+
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, partitions: Collection[str]
+    ) -> None:
+        """Write the rows that are to stand in for some partitions. One with none is cleared."""
         stored = self.stored(table)
         dropped = set(stored.folders_of(partitions))
         self._write(table, rows, stored.layout, [f for f in stored.folders if f not in dropped])
 
-    def publish(self, *tables: Table, marks: Mapping[str, int | str] | None = None) -> None:
+    def publish(self, *tables: Table, marks: Marks | None = None) -> None:
         """Release the given tables, or all that changed. Those of one group change together."""
         tables = tables or tuple(self._changes)
         for group in dict.fromkeys(table.group for table in tables):
@@ -253,7 +288,7 @@ class Draft:
             added = [self._load]
         self._changes[table] = StoredTable(table.description, table.schema, layout, (*kept, *added))
 
-    def _release(self, group: str, tables: list[Table], marks: Mapping[str, int | str]) -> None:
+    def _release(self, group: str, tables: list[Table], marks: Marks) -> None:
         base, files = self.base(group), self.warehouse.files
         changed = {str(table): self._changes.pop(table) for table in tables}
         release = Release(base.number + 1, {**base.tables, **changed}, {**base.marks, **marks})

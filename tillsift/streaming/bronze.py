@@ -24,7 +24,9 @@ def once_per_record(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["record_id"])
 
 
-def store_records(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+def store_records(
+    warehouse: Warehouse, feed: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Append each feed record to Bronze once."""
 
     def write(draft: Draft, batch: DataFrame) -> None:

@@ -1,7 +1,5 @@
 """Streams that apply the segment model, or adapt it."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +9,6 @@ from tillsift.clustering.points import Points
 from tillsift.clustering.scoring import assign_clusters
 from tillsift.clustering.training import absorb
 from tillsift.functions.aggregates import approx_distinct
-from tillsift.plans.publishing import concurrently
 from tillsift.reports.silver import return_rates
 from tillsift.retail.cleansing import route
 from tillsift.retail.segmentation import TRANSACTION_MODEL
@@ -31,8 +28,7 @@ def score_records(
         with Scratch(warehouse.spark) as scratch:
             _, clean, rejected = route(batch, scratch)
             scored = assign_clusters(clean, model).select(*SCORED.schema.names)
-            outputs = {SCORED_REJECTED: rejected, SCORED: scored}
-            concurrently(warehouse.spark, (partial(draft.append, *output) for output in outputs.items()))
+            draft.append_each({SCORED_REJECTED: rejected, SCORED: scored})
 
     return start_stream(once_per_record(feed), warehouse, SCORED.group, write, every)
 
@@ -42,7 +38,8 @@ def profile_clusters(
 ) -> StreamingQuery:
     """Keep a running profile. Its state is a few sums and one sketch per cluster, for ever."""
     _, rate_when_known = return_rates()
-    profile = assign_clusters(clean, model).groupBy("cluster_id").agg(
+    scored = assign_clusters(clean, model)
+    profile = scored.groupBy("cluster_id").agg(
         F.count("*").alias("transaction_count"),
         F.sum("amount").alias("total_amount"),
         rate_when_known,
@@ -55,7 +52,9 @@ def profile_clusters(
     return start_stream(profile, warehouse, RUNNING_PROFILE.group, write, every, "complete")
 
 
-def adapt_centroids(warehouse: Warehouse, clean: DataFrame, every: str | None = None) -> StreamingQuery:
+def adapt_centroids(
+    warehouse: Warehouse, clean: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Let each batch join the current centroids for good, and save the moved ones as a new version.
 
     A centroid stays the mean of all the rows that it stands for. One saved without a row count

@@ -8,77 +8,98 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsift.operators.checks import check_row_count, enforce
 from tillsift.operators.cleanse import REASONS
-from tillsift.plans.publishing import concurrently, upsert
+from tillsift.operators.versions import latest_per_key, signed_changes
+from tillsift.plans.publishing import upsert
 from tillsift.plans.silver import latest_transactions, quarantine_once
-from tillsift.reports.silver import daily_totals
 from tillsift.retail.cleansing import cleaned, route, validated
 from tillsift.retail.tables import BY_MONTH, KEY, VERSION_ORDER
+from tillsift.session import concurrently
 from tillsift.sources.scratch import Scratch
-from tillsift.sources.tables import Table
+from tillsift.sources.tables import Layout
 from tillsift.sources.warehouse import Draft, Warehouse
 from tillsift.streaming.bronze import once_per_record
 from tillsift.streaming.runner import start_stream
 from tillsift.streaming.tables import (
-    COUNTED,
     CURRENT,
     CURRENT_REJECTED,
     DAILY_TOTALS,
     REJECTION_WINDOWS,
     ROUTED_CLEAN,
     ROUTED_REJECTED,
+    TOTALS_LEDGER,
 )
 
 
-def route_records(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+def route_records(
+    warehouse: Warehouse, feed: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Append every feed row to either the clean or the rejected table."""
 
     def write(draft: Draft, batch: DataFrame) -> None:
         with Scratch(warehouse.spark) as scratch:
             judged, clean, rejected = route(batch, scratch)
             enforce("routing_gate", check_row_count("rows_routed", judged, [clean, rejected]))
-            outputs = {ROUTED_REJECTED: rejected, ROUTED_CLEAN: clean.select(*ROUTED_CLEAN.schema.names)}
-            concurrently(warehouse.spark, (partial(draft.append, *output) for output in outputs.items()))
+            clean = clean.select(ROUTED_CLEAN.schema.names)
+            draft.append_each({ROUTED_REJECTED: rejected, ROUTED_CLEAN: clean})
 
     return start_stream(feed, warehouse, ROUTED_CLEAN.group, write, every)
 
 
-def keep_current(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep one row per transaction. An older version that arrives later never replaces a newer."""
+def keep_current(
+    warehouse: Warehouse, feed: DataFrame, every: str | None = None, layout: Layout = BY_MONTH
+) -> StreamingQuery:
+    """Keep one row per transaction. An older version that arrives later never replaces a newer.
+
+    A batch rewrites only the partitions that it touches, so a large table should be laid out by
+    day. The layout is fixed when the table is created.
+    """
 
     def write(draft: Draft, batch: DataFrame) -> None:
         with Scratch(warehouse.spark) as scratch:
             _, clean, rejected = route(batch, scratch)
-            merge = partial(_merge_versions, draft, CURRENT, clean, scratch)
-            concurrently(warehouse.spark, [merge, partial(quarantine_once, draft, CURRENT_REJECTED, rejected)])
+            merge = partial(upsert, draft, CURRENT, latest_transactions(clean), KEY, VERSION_ORDER)
+            set_aside = partial(quarantine_once, draft, CURRENT_REJECTED, rejected)
+            concurrently(warehouse.spark, [merge, set_aside])
 
-    warehouse.create(CURRENT, layout=BY_MONTH)
+    warehouse.create(CURRENT, layout=layout)
     return start_stream(feed, warehouse, CURRENT.group, write, every)
 
 
-def keep_daily_totals(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+def keep_daily_totals(
+    warehouse: Warehouse, feed: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep totals per purchase date and category, with each transaction in its latest version.
 
     A correction can move a transaction to another date or category, which a streaming aggregation
-    cannot take back. So the counted versions are stored, and the months that a batch touches are
-    totalled afresh.
+    cannot take back. So each batch enters in a ledger the versions that it adds and those that it
+    withdraws, and the totals move by just those entries. No stored transaction is rewritten.
     """
+    counted = [name for name in TOTALS_LEDGER.schema.names if name != "sign"]
+    groups, measures = DAILY_TOTALS.schema.names[:2], DAILY_TOTALS.schema.names[2:]
 
     def write(draft: Draft, batch: DataFrame) -> None:
         with Scratch(warehouse.spark) as scratch:
-            months = _merge_versions(draft, COUNTED, cleaned(batch), scratch)
-        draft.replace_partitions(DAILY_TOTALS, daily_totals(draft.written(COUNTED)), months)
+            arrivals = latest_per_key(cleaned(batch).select(counted), KEY, VERSION_ORDER)
+            history = draft.read(TOTALS_LEDGER).where("sign = 1")
+            entries = signed_changes(history, scratch.snapshot(arrivals), KEY, VERSION_ORDER)
+            draft.append(TOTALS_LEDGER, entries)
+        moves = draft.written(TOTALS_LEDGER).selectExpr(
+            *groups,
+            "sign AS transaction_count",
+            "if(sign = 1, amount, -amount) AS total_amount",
+            "if(is_returned, sign, 0) AS returned_count",
+        )
+        days = draft.read(DAILY_TOTALS).unionByName(moves).groupBy(groups)
+        totals = days.agg(*(F.sum(name).alias(name) for name in measures))
+        draft.replace(DAILY_TOTALS, totals.where("transaction_count > 0"))
 
-    warehouse.create(COUNTED, DAILY_TOTALS, layout=BY_MONTH)
     return start_stream(feed, warehouse, DAILY_TOTALS.group, write, every)
 
 
-def _merge_versions(draft: Draft, table: Table, clean: DataFrame, scratch: Scratch) -> list[str]:
-    latest = scratch.snapshot(latest_transactions(clean).select(*table.schema.names))
-    return upsert(draft, table, latest, KEY, VERSION_ORDER)
-
-
-def count_rejections(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Count each rejection reason per day of ingestion. A jump shows that the source has changed."""
+def count_rejections(
+    warehouse: Warehouse, feed: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Count each rejection reason per day of ingestion. A jump shows that the source changed."""
     records = once_per_record(validated(feed).select("record_id", "ingested_at", REASONS))
     # Every record also counts under a null reason, which gives the day's total.
     counts = (

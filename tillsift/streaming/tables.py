@@ -1,6 +1,6 @@
-"""The tables that the streaming jobs keep. Each job has a group of its own, so all can run at once."""
+"""The tables that the streaming jobs keep. Each job has its own group, so all can run at once."""
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from tillsift.functions.parsing import MONEY
 from tillsift.retail.tables import (
@@ -62,11 +62,18 @@ SCORED = Table(
 )
 SCORED_REJECTED = _quarantine("scoring")
 
-COUNTED = Table(
+TOTALS_LEDGER = Table(
     SILVER,
-    "counted_transactions",
-    "The version of each transaction that the daily totals count, so that it can be withdrawn.",
-    StructType([*(CLEAN.schema[name] for name in _TOTALLED), RECORD_ID, INGESTED_AT]),
+    "totals_ledger",
+    "Every version of a transaction that the daily totals have counted, and every one withdrawn.",
+    StructType(
+        [
+            *(CLEAN.schema[name] for name in _TOTALLED),
+            RECORD_ID,
+            INGESTED_AT,
+            described("sign", IntegerType(), "1 when the version was counted, -1 when withdrawn."),
+        ]
+    ),
     group="totals",
 )
 DAILY_TOTALS = Table(
