@@ -12,10 +12,26 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillsift.operators.frames import small_frame
 from tillsift.retail.tables import CLEAN, FEED_SCHEMA, RAW, SOURCE_NAMES
+from tillsift.sources.tables import Table
+from tillsift.sources.warehouse import Warehouse
 
 HEADER = ",".join(SOURCE_NAMES).encode()
 
 
+class Stop(Exception):
+    """Stands in for a crash."""
+
+
+def stop_after(warehouse: Warehouse, last: Table) -> Warehouse:
+    """The same tables, for a job that is to crash once it has published `last`."""
+
+    def on_publish(table: Table) -> None:
+        if table == last:
+            raise Stop
+
+    return Warehouse(warehouse.spark, warehouse.root, on_publish)
+
+
 def raw_row(transaction_id="T1", **changes) -> dict:
     """A valid source row, made up for the tests, with some of its fields changed."""
     return {
