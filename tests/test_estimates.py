@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tests.support import assert_matches, clean_row, connect, frame
-from tillsift.operators.sketches import heavy_hitters, quantile_boundaries
+from tillsift.operators import sketches
 from tillsift.queries import shared_sql
 from tillsift.queries.index import QUERIES
 from tillsift.reports.segments import cluster_profile
@@ -51,7 +51,7 @@ def test_amounts_too_long_for_a_double_come_back_whole(spark):
     rows = [clean_row(amount=amount) | {"cluster_id": None} for amount in amounts]
     gold = frame(spark, SEGMENTS.schema, rows)
     assert cluster_profile(gold).first().median_amount == amounts[3]
-    boundaries = quantile_boundaries(gold, "item_category", "amount").collect()
+    boundaries = sketches.quantile_boundaries(gold, "item_category", "amount").collect()
     assert {row.approx_amount for row in boundaries} == set(amounts)
 
 
@@ -84,10 +84,14 @@ def test_hot_customers_are_all_found(spark, folder):
         assert counts[customer] >= thousandth >= abs(estimate - counts[customer])
 
 
-def test_heavy_hitters_stand_out_from_far_more_values_than_the_sketch_holds(spark):
+@pytest.mark.parametrize("per_merge", [1, 1000])
+def test_sketches_hold_up_among_far_more_values_than_they_keep(spark, monkeypatch, per_merge):
+    monkeypatch.setattr(sketches, "_SKETCHES_PER_MERGE", per_merge)
     value = "CASE WHEN id % 500 = 0 THEN -1 WHEN id % 1100 = 1 THEN -2 ELSE id END AS value"
-    found = dict(heavy_hitters(spark.range(1_000_000).selectExpr(value), "value", 0.002).collect())
+    rows = spark.range(1_000_000).selectExpr(value)
+    found = dict(sketches.heavy_hitters(rows, "value", 0.002).collect())
     assert found == {-1: pytest.approx(2000, abs=400)}
+    assert_about(sketches.distinct_profile(rows).first().approx_distinct, rows.distinct().count())
 
 
 def test_cluster_profile_is_exact_but_for_the_median(spark, folder):

@@ -99,11 +99,11 @@ def test_diff_summary_of_one_huge_key_stays_linear(spark):
     assert summary.collect() == [("hot", 200_000 * 199_999, ["a"])]
 
 
-def test_same_rows_needs_every_pair_to_agree(spark, left, right):
+def test_same_rows_counts_copies_and_ignores_order(spark, left, right):
     shuffled = small_frame(spark, LEFT[::-1], SCHEMA).withColumn("extra", F.lit(1))
-    assert reconcile.same_rows((left, shuffled), (right, right))
-    assert not reconcile.same_rows((left, shuffled), (right, right.distinct()))
-    assert not reconcile.same_rows((left, right), (right, left))
+    assert reconcile.same_rows(left, shuffled)
+    assert not reconcile.same_rows(left, left.distinct())
+    assert not reconcile.same_rows(left.limit(len(RIGHT)), right)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

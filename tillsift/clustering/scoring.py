@@ -96,15 +96,15 @@ def apply_terms(df: DataFrame, terms: Column, models: Sequence[KMeansModel]) ->
     """Turn a row's `z` and `distance_terms` into one row per `model`, counted from 0.
 
     It has the `squared_distances` to the centroids, and the `squared_distance` and `place` of the
-    nearest. The centroids are data rather than part of the expression, so every training round
-    reuses the same generated code.
+    nearest. The centroids are data rather than part of the expression, so every iteration of
+    training reuses the same generated code.
     """
     squares = ", ".join(
         f"(z - _terms[{at}]) * (z - _terms[{at}]) + _terms[{at + 1}]"
         for at in range(0, 2 * _most_centroids(models), 2)
     )
     return (
-        df.select("*", F.posexplode(terms).alias("model", "_terms"))
+        df.select("*", F.posexplode_outer(terms).alias("model", "_terms"))
         .selectExpr("* EXCEPT (_terms)", f"array({squares}) AS squared_distances")
         .selectExpr("*", "array_min(squared_distances) AS squared_distance")
         .selectExpr("*", "int(array_position(squared_distances, squared_distance)) - 1 AS place")

@@ -8,6 +8,7 @@ warm starts and streaming updates all need, and because its result changes with
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import islice
+from typing import Self
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from tillsift.clustering.seeding import Histogram
 
 MAX_ITERATIONS = 100
 
-# Training ends when moving the centroids would lower the loss by less than this share of it.
-MIN_GAIN = 1e-4
+# Training ends with a model that one more iteration improved by less than this share of its loss.
+MIN_GAIN = 1e-3
 
 _DRAWS_PER_START = 16
 _ROUNDING_NOISE = 1e-12
@@ -61,9 +62,13 @@ class Assignment:
         """Whether every centroid is at the mean of its points already."""
         return np.allclose(self.moved().centres, self.model.centres, rtol=0, atol=_ROUNDING_NOISE)
 
-    def has_converged(self) -> bool:
-        gain = self.weights @ ((self.moved().centres - self.model.centres) ** 2).sum(axis=1)
-        return gain <= MIN_GAIN * self.squared_error or self.is_still()
+    def error_about_means(self) -> float:
+        """The squared error of these clusters once their centroids have moved."""
+        shifts = ((self.moved().centres - self.model.centres) ** 2).sum(axis=1)
+        return self.squared_error - self.weights @ shifts
+
+    def improves_on(self, earlier: Self) -> bool:
+        return self.error_about_means() < (1 - MIN_GAIN) * earlier.error_about_means()
 
 
 def assign(points: Points, models: Sequence[KMeansModel]) -> list[Assignment]:
@@ -149,7 +154,7 @@ def train_repeatedly(points: Points, clusters: int, runs: int, seed: int = 0) ->
 
 
 def converge(points: Points, starts: Sequence[np.ndarray]) -> list[Assignment]:
-    """Train from all the starts at once, sharing each scan. Returns each one's last assignment.
+    """Train from all the starts at once, sharing each scan. Returns each one's final assignment.
 
     A centroid that is left without points is moved onto the point that fits worst.
     """
@@ -160,10 +165,10 @@ def converge(points: Points, starts: Sequence[np.ndarray]) -> list[Assignment]:
             moved = active[number] = assignment.moved()
             if not assignment.weights.all():
                 moved.centres[assignment.weights.argmin()] = _uncovered_point(points, moved)
-                continue
-            results[number] = assignment
-            if iteration > 0 and assignment.has_converged():
+            elif number in results and not assignment.improves_on(results[number]):
                 del active[number]
+            elif iteration > 0:
+                results[number] = assignment
         if not active:
             break
     if len(results) < len(starts):

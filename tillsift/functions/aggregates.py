@@ -37,6 +37,11 @@ def distinct_sketch(value: Column) -> Column:
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _LOG2_REGISTERS)
 
 
+def merged_estimate(sketches: str) -> Column:
+    """The distinct values that a column of `distinct_sketch`es stands for, each counted once."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+
+
 def approx_distinct(value: Column) -> Column:
     """An estimate of the number of distinct non-null values."""
     return F.hll_sketch_estimate(distinct_sketch(value))
@@ -54,9 +59,13 @@ def flag_rates(flag: Column, was_missing: Column) -> tuple[Column, Column]:
     )
 
 
-def checksum(columns: Sequence[str]) -> Column:
-    """The number of rows and the sum of their 64-bit hashes. Repeats count; row order does not."""
-    # The hash passes over nulls, so it is also told where they are.
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of some columns. Unlike plain `xxhash64`, it sees where the nulls are."""
     nulls = [f"{name} IS NULL" for name in columns]
-    digest = f"cast(xxhash64({', '.join([*columns, *nulls])}) AS decimal(19))"
-    return F.expr(f"struct(count(*) AS rows, sum({digest}) AS hashes)")
+    return F.expr(f"xxhash64({', '.join([*columns, *nulls])})")
+
+
+def checksum(columns: Sequence[str]) -> Column:
+    """The number of rows and the sum of their hashes. Repeats count; row order does not."""
+    total = F.sum(row_hash(columns).cast(DecimalType(38, 0)))
+    return F.struct(F.count("*").alias("rows"), total.alias("hashes"))

@@ -135,11 +135,16 @@ def impute_defaults(df: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: F.coalesce(name, F.expr(sql)) for name, sql in defaults.items()})
 
 
+def complete(validated: DataFrame, spec: CleansingSpec) -> DataFrame:
+    """Apply the defaults to the typed values, and add the derived columns."""
+    derived = {name: make() for name, make in spec.derived.items()}
+    return impute_defaults(validated, spec.defaults).withColumns(derived)
+
+
 def clean_rows(validated: DataFrame, spec: CleansingSpec) -> DataFrame:
     """The valid rows: typed, trimmed and defaulted, with the derived columns and the flags."""
-    filled = impute_defaults(filter_computed(validated, is_valid()), spec.defaults)
-    derived = [make().alias(name) for name, make in spec.derived.items()]
-    return filled.select(*spec.carried(validated), *spec.names, *derived, *spec.flag_names)
+    clean = complete(filter_computed(validated, is_valid()), spec)
+    return clean.select(*spec.carried(validated), *spec.names, *spec.derived, *spec.flag_names)
 
 
 def rejected_rows(validated: DataFrame, spec: CleansingSpec) -> DataFrame:

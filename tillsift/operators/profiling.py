@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsift.functions.aggregates import approx_distinct
 from tillsift.functions.text import MISSING_MARKER, has_non_ascii, trim_whitespace
 from tillsift.operators.cleanse import CleansingSpec, Field
 from tillsift.operators.frames import filter_computed, summary_rows, top_per_group, union_all
@@ -28,16 +27,6 @@ def text_quality_profile(raw: DataFrame) -> DataFrame:
     return summary_rows(raw, "column_name", {name: measures(F.col(name)) for name in raw.columns})
 
 
-def distinct_profile(df: DataFrame) -> DataFrame:
-    """For each column, its non-null rows and an estimate of its distinct values."""
-
-    def measures(value: Column) -> list[Column]:
-        estimate = approx_distinct(value)
-        return [F.count(value).alias("non_null_rows"), estimate.alias("approx_distinct")]
-
-    return summary_rows(df, "column_name", {name: measures(F.col(name)) for name in df.columns})
-
-
 def cast_outcome_profile(raw: DataFrame, spec: CleansingSpec) -> DataFrame:
     """For each field, its rows by the kinds of absence and corruption that a cast turns to null."""
 

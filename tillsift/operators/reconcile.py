@@ -18,18 +18,15 @@ from tillsift.operators.skew import hot_keys, salted_join
 MAX_PAIRS = 2**63 - 1
 
 
-def same_rows(*pairs: tuple[DataFrame, DataFrame]) -> bool:
-    """Whether the two tables of every pair hold the same rows, equally often, by their checksums.
+def same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether two tables hold the same rows, equally often, going by their checksums.
 
-    Only the first table's columns are compared. No row is shuffled. False is certain, and true is
+    Only the left table's columns are compared. No row is shuffled. False is certain, and true is
     wrong about once in 2^64, so this is the cheap first test for tables that ought to be equal.
     """
-    sums = union_all(
-        table.agg(F.lit(number).alias("pair"), checksum(pair[0].columns).alias("checksum"))
-        for number, pair in enumerate(pairs)
-        for table in pair
-    )
-    return len(set(sums.collect())) == len(pairs)
+    sums = (table.agg(checksum(left.columns).alias("checksum")) for table in (left, right))
+    first, second = union_all(sums).collect()
+    return first == second
 
 
 def is_key(df: DataFrame, key: Column | str) -> bool:

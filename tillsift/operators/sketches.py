@@ -1,14 +1,32 @@
 """Estimates from sketches of fixed size: one scan, and a shuffle of only the sketches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillsift.functions.aggregates import QUANTILE_ACCURACY
-from tillsift.operators.frames import filter_computed
+from tillsift.functions.aggregates import QUANTILE_ACCURACY, distinct_sketch, merged_estimate
+from tillsift.operators.frames import filter_computed, summary_rows
 
 # The significant digits that a double is sure to keep.
 _DOUBLE_DIGITS = 15
 
+_SKETCHES_PER_MERGE = 1000
+
+
+def distinct_profile(df: DataFrame) -> DataFrame:
+    """For each column, its non-null rows and an estimate of its distinct values."""
+    sketches = _by_neighbouring_tasks(df).agg(
+        *(F.count(name).alias(f"{name}_rows") for name in df.columns),
+        *(distinct_sketch(F.col(name)).alias(name) for name in df.columns),
+    )
+    measures = {
+        name: [
+            F.zeroifnull(F.sum(f"{name}_rows")).alias("non_null_rows"),
+            merged_estimate(name).alias("approx_distinct"),
+        ]
+        for name in df.columns
+    }
+    return summary_rows(sketches, "column_name", measures)
+
 
 def quantile_boundaries(df: DataFrame, group: str, value: str, parts: int = 100) -> DataFrame:
     """For each group, the `approx_<value>` at each `boundary` from 0 to `parts`, and `row_count`.
@@ -61,8 +79,17 @@ def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
     """
     # The frequent-items sketch errs by at most 3.5 rows in as many as it tracks values.
     tracked = round(20 / share)
-    sketch = filter_computed(df, F.isnotnull(column)).selectExpr(
-        "count(*) AS total", f"approx_top_k({column}, {tracked // 10}, {tracked}) AS top"
+    sketches = _by_neighbouring_tasks(filter_computed(df, F.isnotnull(column))).agg(
+        F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS items")
     )
-    found = sketch.select("total", F.inline_outer("top").alias(column, "approx_rows"))
+    top = f"approx_top_k_estimate(approx_top_k_combine(items, {tracked}), {tracked // 10}) AS top"
+    # Grouped by a constant, no rows give no result, rather than a sketch of no known type.
+    merged = sketches.groupBy(F.lit(True)).agg(F.sum("rows").alias("total"), F.expr(top))
+    found = merged.select("total", F.inline_outer("top").alias(column, "approx_rows"))
     return found.where(F.col("approx_rows") >= F.col("total") * 0.75 * share).drop("total")
+
+
+def _by_neighbouring_tasks(df: DataFrame) -> GroupedData:
+    """Groups in which to merge sketches first, so that no task has to merge a million of them."""
+    group = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
+    return df.withColumn("_tasks", group).groupBy("_tasks")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.operators.sketches import heavy_hitters
+from tillsift.session import shuffle_partitions
 from tillsift.sources.scratch import snapshot
 
 # A key is hot from this share of the rows, which bounds how many there can be.
@@ -73,8 +74,7 @@ def mark_repeated(df: DataFrame, key: str, name: str) -> DataFrame:
 def _salt(
     dealt: DataFrame, copied: DataFrame, key: str, hot: Collection[int], salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    partitions = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = _SALTS_PER_PARTITION * partitions
+    count = _SALTS_PER_PARTITION * shuffle_partitions(dealt.sparkSession)
     is_hot = F.expr(f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in hot)})")
     # Exact copies differ only in their partition. Unlike a random number, a retry repeats both.
     own = F.pmod(F.xxhash64(F.spark_partition_id(), *dealt.columns), F.lit(count))

@@ -65,9 +65,10 @@ def write_landing(draft: Draft, files: DataFrame) -> None:
 
 def _manifest_rows(arrivals: DataFrame, known: DataFrame) -> DataFrame:
     """Of files with the same bytes, the original is one from an earlier run, else the first."""
+    rivals = known.join(arrivals.select("checksum").distinct(), "checksum", "left_semi")
     candidates = union_all(
         files.selectExpr("checksum", f"struct({run} AS run, received_at, file_name) AS file")
-        for run, files in enumerate([known.where(F.col("status") != REPLAY), arrivals])
+        for run, files in enumerate([rivals.where(F.col("status") != REPLAY), arrivals])
     )
     originals = candidates.groupBy("checksum").agg(F.expr("min(file).file_name AS original"))
     # Joined straight from its aggregation, this side would keep Spark from splitting a hot key.

@@ -76,7 +76,9 @@ def latest_transactions(clean_records: DataFrame) -> DataFrame:
 
 def quarantine_once(draft: Draft, table: Table, rejected: DataFrame) -> None:
     """Add to a quarantine table those of the rejected feed records that it does not hold yet."""
-    held = draft.read(table).select("record_id")
+    # Looking the few new ids up first spares the whole quarantine a shuffle.
+    offered = rejected.select("record_id").distinct()
+    held = draft.read(table).select("record_id").join(offered, "record_id", "left_semi")
     draft.append(table, rejected.distinct().join(held, "record_id", "left_anti"))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsift.operators import profiling
+from tillsift.operators import profiling, sketches
 from tillsift.queries.inputs import table
 from tillsift.reports import bronze
 from tillsift.retail import suites
@@ -85,7 +85,7 @@ def negative_amount_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of each column's distinct values, without shuffling any of them."""
-    return profiling.distinct_profile(_raw(spark, folder))
+    return sketches.distinct_profile(_raw(spark, folder))
 
 
 def approx_hot_customers(spark: SparkSession, folder: str) -> DataFrame:

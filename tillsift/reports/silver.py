@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.functions.aggregates import distinct_sketch, flag_rates
+from tillsift.functions.aggregates import distinct_sketch, flag_rates, merged_estimate
 from tillsift.functions.dates import day_gap
 from tillsift.operators.cleanse import REASONS, explode_reasons, is_valid
 from tillsift.operators.frames import filter_computed, side_by_side, union_all
@@ -94,7 +94,7 @@ def customer_reach(clean: DataFrame) -> DataFrame:
     )
     measures = [
         F.zeroifnull(F.sum("rows")).alias("transaction_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+        merged_estimate("customers").alias("approx_customers"),
     ]
     month, category = cells.columns[:2]
     groups = cells.groupingSets([(month, category), (month,), (category,)], month, category)

@@ -1,12 +1,15 @@
 """Lineage between the layers: did every value and every id come through as it should?"""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.functions.aggregates import row_hash
 from tillsift.functions.logic import labels_where
 from tillsift.functions.text import normalize_optional, normalize_required, trim_whitespace
-from tillsift.operators.cleanse import impute_defaults, rejected_rows
-from tillsift.operators.frames import filter_computed
+from tillsift.operators.cleanse import REASONS, complete, impute_defaults, is_valid
+from tillsift.operators.frames import filter_computed, union_all
 from tillsift.operators.reconcile import (
     census,
     is_key,
@@ -16,8 +19,9 @@ from tillsift.operators.reconcile import (
     same_rows,
     with_keys_of,
 )
-from tillsift.retail.cleansing import TRANSACTIONS, cleaned, validated
+from tillsift.retail.cleansing import TRANSACTIONS, validated
 from tillsift.retail.tables import CLEAN_NAMES, KEY, SOURCE_NAMES
+from tillsift.session import concurrently
 
 # The columns that each layer must carry over from the one before, in the layer's own order.
 GOLD_LINEAGE = [name for name in CLEAN_NAMES if name != KEY]
@@ -37,14 +41,20 @@ GOLD_KEY_PROBLEMS = {
 
 def is_faithful_split(raw: DataFrame, clean: DataFrame, rejected: DataFrame) -> bool:
     """By checksums: Silver is what Bronze cleanses to, and each row has an id fit to trace it."""
-    expected = cleaned(raw), rejected_rows(validated(raw), TRANSACTIONS)
+    # Reduced to hashes, both kinds of row fit one column, so Bronze is validated only once.
+    as_rejected = row_hash([*TRANSACTIONS.raw_names, *TRANSACTIONS.flag_names, REASONS])
+    as_routed = F.when(is_valid(), row_hash(CLEAN_NAMES)).otherwise(as_rejected)
+    expected = complete(validated(raw), TRANSACTIONS).select(as_routed.alias("row"))
+    found = union_all(t.select(row_hash(t.columns).alias("row")) for t in (clean, rejected))
     plain_id = F.when(F.col(KEY) == normalize_required(F.col(KEY)), F.col(KEY))
-    return same_rows(*zip((clean, rejected), expected)) and is_key(raw, plain_id)
+    tests = partial(same_rows, expected, found), partial(is_key, raw, plain_id)
+    return all(concurrently(raw.sparkSession, tests))
 
 
 def is_faithful_copy(clean: DataFrame, gold: DataFrame) -> bool:
     """By checksums: Gold has the clean rows and no others, each under an id of its own."""
-    return same_rows((clean.select(CLEAN_NAMES), gold)) and is_key(gold, KEY)
+    tests = partial(same_rows, clean.select(CLEAN_NAMES), gold), partial(is_key, gold, KEY)
+    return all(concurrently(gold.sparkSession, tests))
 
 
 def expected_clean(raw: DataFrame) -> DataFrame:

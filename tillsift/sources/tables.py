@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tillsift.operators.checks import has_schema
+from tillsift.session import shuffle_partitions
 
 # Among how many tasks any partition is shared. Adaptive execution splits a large one further.
 _SALTS = 8
@@ -60,7 +61,9 @@ class Layout:
             salted = rows.withColumn("_salt", F.pmod(F.xxhash64(rows.columns[0]), F.lit(_SALTS)))
             return salted.hint("rebalance", self.partition_column, "_salt").drop("_salt")
         order = [self.partition_column, *self.cluster_by]
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        # Left to merge small ranges, Spark would have one task open all the files in turn.
+        ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+        return ranges.sortWithinPartitions(*order)
 
 
 def described(name: str, data_type: DataType, description: str) -> StructField:
