@@ -128,6 +128,12 @@ def test_copies_of_one_row_are_spread_when_marked(spark, as_if_large, hot_key):
     assert largest_task_share(marked) < 0.3
 
 
+def test_thinning_keeps_every_key_and_few_copies(spark):
+    rows = spark.range(0, 9000, 1, 3).selectExpr("if(id % 3 = 0, NULL, id + 1e18BD)::bigint AS key")
+    kept = Counter(column_of(skew.thin_copies(rows, "key"), "key"))
+    assert kept == {None: 3, **{10**18 + n: 1 for n in range(9000) if n % 3}}
+
+
 def test_repeated_rows_are_spread(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(frames, "_COPIES_PER_CHUNK", 100)
     rows = small_frame(spark, [("a", 1), ("b", 100), ("c", 10_001)], "id string, n bigint")

@@ -23,6 +23,7 @@ PARSING = [
     "category_profile",
     "clean_lineage_diff",
     "customer_grain_profile",
+    "duplicate_transaction_ids",
     "feed_late_arrivals",
     "feed_load_quality",
     "missingness_profile",

@@ -104,6 +104,19 @@ def test_current_transactions(warehouse, deliver, feed):
     assert column_of(warehouse.read(tables.CURRENT_REJECTED), "record_id") == [3]
 
 
+def test_waiting_versions_are_visible_and_merged_once_there_are_enough(warehouse, deliver, feed):
+    start = partial(silver.keep_current, warehouse, min_merge_rows=4)
+    for delivery, current, merged, waiting in [
+        (feed[0], [1, 2], [], [1, 2]),
+        (feed[1], [1, 5], [1, 5], []),
+        (feed[0], [1, 5], [1, 5], [1, 2]),
+    ]:
+        deliver(start, delivery)
+        assert column_of(silver.read_current(warehouse), "record_id") == current
+        assert column_of(warehouse.read(tables.CURRENT), "record_id") == merged
+        assert column_of(warehouse.read(tables.WAITING), "record_id") == waiting
+
+
 def test_daily_totals(warehouse, deliver, feed):
     deliver(partial(silver.keep_daily_totals, warehouse), *feed)
     assert rows_of(warehouse.read(tables.DAILY_TOTALS)) == [(date(2024, 3, 9), "Garden", 2, 50, 0)]

@@ -108,7 +108,9 @@ def test_one_date_is_read_from_its_own_files_in_customer_order(spark, warehouse)
     warehouse.replace(CLEAN, clean_frame(spark, *rows, clean_row(purchase_date=DAYS[1])), BY_DAY)
     day = warehouse.read(CLEAN).where("purchase_date = DATE '2024-03-09'")
     assert "= 2024-03-09" in plan_of(day).partition("PartitionFilters")[2].partition("Pushed")[0]
-    assert [row.customer_id for row in day.collect()] == [f"C{n}" for n in range(10)]
+    stored = sorted(day.select("_metadata.file_path", "_metadata.row_index", "*").collect())
+    assert all("purchase_date=2024-03-09" in row.file_path for row in stored)
+    assert [row.customer_id for row in stored] == [f"C{n}" for n in range(10)]
 
 
 @pytest.mark.parametrize("layout", [None, BY_DAY, BY_MONTH], ids=["flat", "day", "month"])

@@ -1,11 +1,13 @@
-"""Joins in which a single key may hold a large share of the rows.
+"""Shuffles in which a single key may hold a large share of the rows.
 
-The rows of a hot key are dealt over many salts, and their partners are copied to every salt. The
-result is that of the plain join. Milder skew is left to Spark's adaptive execution.
+In a join, the rows of a hot key are dealt over many salts, and their partners are copied to every
+salt. The result is that of the plain join. Milder skew is left to Spark's adaptive execution.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +73,19 @@ def mark_repeated(df: DataFrame, key: str, name: str) -> DataFrame:
     return joined.select(*df.columns, F.isnotnull("_rows").alias(name))
 
 
+def thin_copies(df: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key from each Arrow batch, so that few copies of a hot row are shuffled.
+
+    A batch `dropDuplicates` combines map-side by itself. A streaming one does not.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return df.mapInArrow(first_of_each, df.schema)
+
+
 def _salt(
     dealt: DataFrame, copied: DataFrame, key: str, hot: Collection[int], salt: str
 ) -> tuple[DataFrame, DataFrame]:

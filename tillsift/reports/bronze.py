@@ -12,7 +12,7 @@ from tillsift.operators.ordered import exact_quantile, missing_runs, range_block
 from tillsift.operators.profiling import entity_grain
 from tillsift.operators.sketches import heavy_hitters
 from tillsift.operators.skew import mark_repeated
-from tillsift.retail.cleansing import cleaned, validated
+from tillsift.retail.cleansing import TRANSACTIONS, cleaned, validated
 from tillsift.retail.tables import KEY
 
 
@@ -39,12 +39,13 @@ def duplicate_ids(raw: DataFrame) -> DataFrame:
     keyed = raw.withColumn("id", normalize_required(F.col(KEY)))
     # Few ids repeat. Finding them first spares the other rows validation and two more shuffles.
     suspects = mark_repeated(keyed, "id", "is_repeated").where("is_repeated")
-    versions = validated(suspects.groupBy(*raw.columns).agg(F.count("*").alias("copies")))
-    return versions.groupBy(KEY).agg(
-        F.sum("copies").alias("row_count"),
+    versions = validated(suspects).groupBy(KEY, *TRANSACTIONS.raw_names, is_valid().alias("valid"))
+    ids = versions.count().groupBy(KEY)
+    return ids.agg(
+        F.sum("count").alias("row_count"),
         F.count_distinct(f"raw_{KEY}").alias("id_spellings"),
         F.count("*").alias("distinct_rows"),
-        F.sum(F.when(is_valid(), F.col("copies")).otherwise(0)).alias("valid_rows"),
+        F.expr("sum(if(valid, count, 0)) AS valid_rows"),
     )
 
 

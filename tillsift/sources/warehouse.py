@@ -233,6 +233,11 @@ class Draft:
         """Write the rows that are to be the whole table."""
         self._write(table, rows, layout, kept=())
 
+    def clear(self, table: Table) -> None:
+        """Leave a table without rows."""
+        layout = self.stored(table).layout
+        self._changes[table] = StoredTable(table.description, table.schema, layout)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Write rows that are to be added. Earlier files stay as they are."""
         stored = self.stored(table)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillsift.operators.skew import thin_copies
 from tillsift.plans.bronze import write_landing
 from tillsift.retail.tables import LANDED
 from tillsift.sources.warehouse import Draft, Warehouse
@@ -21,7 +22,7 @@ def once_per_record(feed: DataFrame) -> DataFrame:
     There is no watermark, since a redelivery may come at any time and a late record must not be
     lost. The state is one number per record, spread evenly; keep it in RocksDB, not on the heap.
     """
-    return feed.dropDuplicates(["record_id"])
+    return thin_copies(feed, "record_id").dropDuplicates(["record_id"])
 
 
 def store_records(
