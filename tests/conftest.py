@@ -15,12 +15,14 @@ from tillsift.sources.warehouse import Warehouse
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "4",
+            # On tables this small, each further task and file is only overhead.
+            "spark.default.parallelism": "2",
+            "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -97,6 +97,14 @@ def test_load_without_files_fails(read):
         read()
 
 
+def test_files_in_subfolders_are_not_passed_over(spark, tmp_path):
+    (tmp_path / "north").mkdir()
+    for folder in (tmp_path, tmp_path / "north"):
+        (folder / "sales.csv").write_bytes(SOUND)
+    assert read_raw_csv(spark, str(tmp_path), RAW.schema).count() == 2
+    assert read_files(spark, str(tmp_path)).count() == 2
+
+
 def test_absent_path_fails(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_raw_csv(spark, str(tmp_path / "absent.csv"), RAW.schema)

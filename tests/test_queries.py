@@ -34,7 +34,7 @@ def comparisons(request, spark):
 
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(t, name): pool.submit(compare, request.getfixturevalue(t), name) for t, name in cases}
     pool.shutdown(cancel_futures=True)
 

@@ -1,7 +1,6 @@
 """Fitting a feature space to rows, and describing or spelling out their features."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +20,14 @@ class TooManyCategories(ValueError):
     """The categorical column is too varied to one-hot encode; it is probably corrupt."""
 
 
-def distinct_vectors(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distinct values of the columns, nulls included, each with its rows as `weight`.
+def distinct_vectors(df: DataFrame, features: Features) -> DataFrame:
+    """The distinct pairs of features, nulls included, each with its rows as `weight`.
 
     Prices repeat, so this is far smaller than a large table, and all that training needs of it.
+    Numbers are told apart exactly and then become doubles, which are cheaper to read many times.
     """
-    return df.groupBy(*columns).agg(F.count("*").alias("weight"))
+    pairs = df.groupBy(*features).agg(F.count("*").alias("weight"))
+    return pairs.withColumn(features.numeric, F.col(features.numeric).cast("double"))
 
 
 def fit_space(rows: DataFrame, features: Features, weight: str | None = None) -> FeatureSpace:

@@ -67,6 +67,11 @@ def expect_true(name: str, holds: Column | bool) -> Check:
     return Check(name, F.when(F.lit(holds), 0).otherwise(1))
 
 
+def expect_min_rows(name: str, rows: int) -> Check:
+    """There are at least so many rows. The violations are the rows that are lacking."""
+    return Check(name, F.greatest(rows - F.count("*"), F.lit(0)))
+
+
 def expect_zero_sum(name: str, per_row: str) -> Check:
     """A SQL expression sums to zero over the rows. The violations are the size of the sum."""
     return Check(name, F.expr(f"abs(zeroifnull(sum({per_row})))"))

@@ -21,7 +21,8 @@ HOT_SHARE = 0.01
 # Fewer rows than this are not worth spreading, whatever their share.
 MIN_HOT_ROWS = 1000
 
-_SALTS_PER_PARTITION = 4
+# Several salts per shuffle partition even them out. The limit keeps the copies small.
+_SALTS_PER_PARTITION, _MAX_SALTS = 4, 4096
 
 # What `xxhash64` gives for null: its seed.
 _NULL_HASH = 42
@@ -89,7 +90,7 @@ def thin_copies(df: DataFrame, key: str) -> DataFrame:
 def _salt(
     dealt: DataFrame, copied: DataFrame, key: str, hot: Collection[int], salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    count = _SALTS_PER_PARTITION * shuffle_partitions(dealt.sparkSession)
+    count = min(_SALTS_PER_PARTITION * shuffle_partitions(dealt.sparkSession), _MAX_SALTS)
     is_hot = F.expr(f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in hot)})")
     # Exact copies differ only in their partition. Unlike a random number, a retry repeats both.
     own = F.pmod(F.xxhash64(F.spark_partition_id(), *dealt.columns), F.lit(count))

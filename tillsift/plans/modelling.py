@@ -20,7 +20,7 @@ from tillsift.clustering.training import (
     train_repeatedly,
     train_until_stalled,
 )
-from tillsift.operators.checks import enforce, expect_true, run_checks
+from tillsift.operators.checks import enforce, expect_min_rows, run_checks
 from tillsift.operators.frames import small_frame, union_all
 from tillsift.plans.gold import training_points
 from tillsift.plans.publishing import publish_gated
@@ -139,7 +139,7 @@ def segment_customers(warehouse: Warehouse, clean: DataFrame, seed: int = 0) ->
     with Scratch(warehouse.spark) as scratch:
         points = MeanPoints.per_entity(clean, "customer_id", fit_space(clean, FEATURES))
         points = replace(points, rows=scratch.snapshot(points.rows))
-        enough = expect_true("enough_rows", F.count("*") >= CLUSTERS)
+        enough = expect_min_rows("enough_rows", CLUSTERS)
         enforce("training_gate", run_checks(points.rows, [enough]))
         model = CUSTOMER_MODEL.save(warehouse, train_kmeans(points, CLUSTERS, seed))
         customers = points.placed([model]).selectExpr(

@@ -36,7 +36,7 @@ def read_files(spark: SparkSession, path: str, streaming: bool = False) -> DataF
     """The non-empty files at a path as rows of `file_name`, `received_at` (UTC) and `content`."""
     reader = (spark.readStream if streaming else spark.read).format("binaryFile")
     files = reader.schema("path string, modificationTime timestamp, length long, content binary")
-    return files.load(path).selectExpr(
+    return files.load(path, recursiveFileLookup=True).selectExpr(
         "path AS file_name",
         "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
         " AS received_at",
@@ -115,7 +115,8 @@ def read_raw_csv(spark: SparkSession, source: str | DataFrame, schema: StructTyp
         _require_headers(check_csv_header(source, schema))
         return csv_records(source, schema).drop("file_name")
 
-    text, header = spark.read.text(source, lineSep="\n"), _header_line(schema)
+    header = _header_line(schema)
+    text = spark.read.text(source, lineSep="\n", recursiveFileLookup=True)
     lines = text.withColumns(
         {"file_name": F.col("_metadata.file_path"), "line": _without_cr(F.col("value"))}
     )
