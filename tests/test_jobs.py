@@ -7,7 +7,6 @@ from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -44,6 +43,7 @@ from tillsift.retail.tables import (
     REJECTED,
     SEGMENTS,
 )
+from tillsift.sources.csv import UnsoundCsv
 
 
 def one_of_each(spark, name: str):
@@ -56,7 +56,7 @@ def test_snapshot_replaces_bronze_unless_a_record_is_malformed(warehouse, tmp_pa
         extract.write_bytes(csv_bytes(raw_row(name)))
         load_snapshot(warehouse, str(extract))
     extract.write_bytes(csv_bytes(raw_row("third")) + b"cut,off")
-    with pytest.raises(SparkRuntimeException, match="malformed record"):
+    with pytest.raises(UnsoundCsv, match=r"extract\.csv has a malformed record$"):
         load_snapshot(warehouse, str(extract))
     assert dicts_of(warehouse.read(RAW)) == [raw_row("second")]
 

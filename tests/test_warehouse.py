@@ -54,6 +54,14 @@ def test_abandoned_draft_leaves_nothing(spark, warehouse):
         warehouse.read(RAW)
 
 
+def test_draft_that_is_reused_cannot_remove_what_it_published(spark, warehouse):
+    with pytest.raises(ValueError, match="already written"), warehouse.draft() as draft:
+        draft.append(RAW, raw_ids(spark, "first"))
+        draft.publish()
+        draft.append(RAW, raw_ids(spark, "second"))
+    assert column_of(warehouse.read(RAW)) == ["first"]
+
+
 def test_slower_of_two_jobs_cannot_undo_the_faster(spark, warehouse):
     with warehouse.draft() as slower:
         slower.append(RAW, raw_ids(spark, "slow"))

@@ -16,7 +16,7 @@ from tillsift.retail.tables import BY_DAY, BY_MONTH, CLEAN, FEED_SCHEMA, RAW, SE
 from tillsift.session import build_session
 from tillsift.sources.catalog import register_table
 from tillsift.sources.csv import UnsoundCsv, read_files
-from tillsift.sources.warehouse import TableNotPublished, Warehouse
+from tillsift.sources.warehouse import ConcurrentPublish, TableNotPublished, Warehouse
 from tillsift.streaming.bronze import load_files, store_records
 from tillsift.streaming.gold import adapt_centroids, profile_clusters, score_records
 from tillsift.streaming.silver import (
@@ -99,7 +99,8 @@ def merge(warehouse: Warehouse, args: Namespace) -> None:
 def stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job over the Parquet files that arrive in a folder."""
     job, schema = _STREAMS[args.job]
-    rows = warehouse.spark.readStream.schema(schema).parquet(args.folder)
+    reader = warehouse.spark.readStream.option("maxBytesPerTrigger", args.batch_bytes)
+    rows = reader.schema(schema).parquet(args.folder)
     job(warehouse, rows, args.every).awaitTermination()
 
 
@@ -146,6 +147,7 @@ def _parser() -> ArgumentParser:
         "name": {"choices": QUERIES, "metavar": "name", "help": "one of `tillsift queries`"},
         "table": {"help": "as <layer>.<table>"},
         "--table": {"help": "as <layer>.<table>"},
+        "--batch-bytes": {"type": int, "default": 2**36, "help": "the most input for one batch"},
         "--every": {"help": 'keep running at this interval, such as "5 minutes"'},
         "--layout": {"choices": _LAYOUTS, "help": "partition by the day or month of purchase"},
         "--lenient": {"action": "store_true", "help": "go on if the source contract is broken"},
@@ -169,7 +171,7 @@ def _parser() -> ArgumentParser:
     add(audit, "warehouse", "layer")
     add(land, "warehouse", "folder", "--every")
     add(merge, "warehouse", "feed")
-    add(stream, "warehouse", "job", "folder", "--every")
+    add(stream, "warehouse", "job", "folder", "--every", "--batch-bytes")
     add(show, "warehouse", "--table", "--rows")
     add(register, "warehouse")
     add(compact, "warehouse", "table")
@@ -191,7 +193,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session()
     try:
         args.run(Warehouse(spark, args.warehouse) if "warehouse" in args else spark, args)
-    except (GateFailure, TableNotPublished, UnsoundCsv) as refusal:
+    except (ConcurrentPublish, GateFailure, TableNotPublished, UnsoundCsv) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0

@@ -136,44 +136,50 @@ def train_kmeans(points: Points, clusters: int, seed: int = 0) -> KMeansModel:
 
 
 def train_each_size(points: Points, sizes: Iterable[int], seed: int = 0) -> list[KMeansModel]:
-    """A model for each number of clusters: the better of a random and a banded start."""
+    """A model for each number of clusters, from the better of a random and a banded start."""
     histogram, random = Histogram.of(points), np.random.default_rng(seed)
     starts = []
     for size in sizes:
         starts.append(histogram.random_start(size, random, _DRAWS_PER_START))
         starts.append(histogram.banded_start(size))
-    results = converge(points, starts)
-    pairs = zip(results[0::2], results[1::2])
-    return [min(pair, key=lambda result: result.squared_error).counted() for pair in pairs]
+    trials = _try_starts(points, starts)
+    pairs = zip(trials[0::2], trials[1::2])
+    better = [min(pair, key=Assignment.error_about_means) for pair in pairs]
+    return [result.counted() for result in converge(points, better)]
 
 
 def train_repeatedly(points: Points, clusters: int, runs: int, seed: int = 0) -> list[Assignment]:
     """Independent runs, each from a single random start, to show how much the start matters."""
     histogram, random = Histogram.of(points), np.random.default_rng(seed)
-    return converge(points, [histogram.random_start(clusters, random) for _ in range(runs)])
+    starts = [histogram.random_start(clusters, random) for _ in range(runs)]
+    return converge(points, _try_starts(points, starts))
 
 
-def converge(points: Points, starts: Sequence[np.ndarray]) -> list[Assignment]:
-    """Train from all the starts at once, sharing each scan. Returns each one's final assignment.
+def converge(points: Points, trials: Sequence[Assignment]) -> list[Assignment]:
+    """Train on from several first assignments, sharing each scan. Returns each one's final one.
 
     A centroid that is left without points is moved onto the point that fits worst.
     """
-    active = {n: KMeansModel.starting_at(points.space, start) for n, start in enumerate(starts)}
+    active = {number: trial.moved() for number, trial in enumerate(trials)}
     results = {}
-    for iteration in range(MAX_ITERATIONS):
+    for _ in range(MAX_ITERATIONS):
         for number, assignment in zip(list(active), assign(points, list(active.values()))):
             moved = active[number] = assignment.moved()
             if not assignment.weights.all():
                 moved.centres[assignment.weights.argmin()] = _uncovered_point(points, moved)
             elif number in results and not assignment.improves_on(results[number]):
                 del active[number]
-            elif iteration > 0:
+            else:
                 results[number] = assignment
         if not active:
             break
-    if len(results) < len(starts):
+    if len(results) < len(trials):
         raise TooFewPoints("a cluster stayed empty throughout training")
-    return [results[number] for number in range(len(starts))]
+    return [results[number] for number in range(len(trials))]
+
+
+def _try_starts(points: Points, starts: Sequence[np.ndarray]) -> list[Assignment]:
+    return assign(points, [KMeansModel.starting_at(points.space, start) for start in starts])
 
 
 def _uncovered_point(points: Points, model: KMeansModel) -> np.ndarray:

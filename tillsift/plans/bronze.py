@@ -1,5 +1,6 @@
 """Loading CSV files into Bronze: a full extract that replaces it, or drops that add to it."""
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +8,7 @@ from tillsift.operators.checks import enforce
 from tillsift.operators.frames import union_all
 from tillsift.retail.suites import bronze_source_contract
 from tillsift.retail.tables import LANDED, MANIFEST, QUARANTINED_FILES, RAW
-from tillsift.sources.csv import OK, csv_records, inspect_csv, read_raw_csv
+from tillsift.sources.csv import OK, UnsoundCsv, csv_records, inspect_csv, read_raw_csv
 from tillsift.sources.scratch import Scratch
 from tillsift.sources.warehouse import Draft, Warehouse
 
@@ -15,11 +16,16 @@ LOADED, REPLAY = "loaded", "replay"
 
 
 def load_snapshot(warehouse: Warehouse, csv: str | DataFrame) -> None:
-    """Replace Bronze by a full extract. One unsound file fails the load and leaves the old rows.
+    """Replace Bronze by a full extract. One bad file raises `UnsoundCsv` and leaves the old rows.
 
     `csv` is a path, or a DataFrame of `file_name` and `content`.
     """
-    warehouse.replace(RAW, read_raw_csv(warehouse.spark, csv, RAW.schema))
+    try:
+        warehouse.replace(RAW, read_raw_csv(warehouse.spark, csv, RAW.schema))
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise UnsoundCsv(error.getMessageParameters()["errorMessage"]) from error
 
 
 def audit_bronze(warehouse: Warehouse) -> None:

@@ -51,6 +51,7 @@ class Refresh:
 
     def _run(self, load: Callable[[], None]) -> None:
         stages = {RAW: lambda: self._bronze(load), CLEAN: self._silver, SEGMENTS: self._gold}
+        log.info("refreshing %s as run %s", self.warehouse.root, self.run_id)
         resuming = True
         for output, stage in stages.items():
             resuming = resuming and self.warehouse.files.exists(self._marker(output))

@@ -283,6 +283,8 @@ class Draft:
         self.base(table.group)
         rows = with_descriptions(rows, table)
         path = f"{self.warehouse.folder(table)}/{self._load}"
+        if self.warehouse.files.exists(path):
+            raise ValueError(f"this draft has already written {table}")
         self._unpublished.add(table)
         if layout:
             layout.arrange(rows).write.partitionBy(layout.partition_column).parquet(path)
