@@ -84,16 +84,20 @@ def test_hot_customers_are_all_found(spark, folder):
         assert counts[customer] >= thousandth >= abs(estimate - counts[customer])
 
 
-@pytest.mark.parametrize("per_merge", [1, 1000])
-def test_sketches_hold_up_among_far_more_values_than_they_keep(spark, monkeypatch, per_merge):
-    monkeypatch.setattr(sketches, "_SKETCHES_PER_MERGE", per_merge)
+@pytest.mark.parametrize("splits", [1, 200])
+def test_sketches_hold_up_among_far_more_values_than_they_keep(spark, splits):
     value = "CASE WHEN id % 500 = 0 THEN -1 WHEN id % 1100 = 1 THEN -2 ELSE id END AS value"
-    rows = spark.range(1_000_000).selectExpr(value)
+    rows = spark.range(0, 1_000_000, numPartitions=splits).selectExpr(value)
     found = dict(sketches.heavy_hitters(rows, "value", 0.002).collect())
     assert found == {-1: pytest.approx(2000, abs=400)}
     assert_about(sketches.distinct_profile(rows).first().approx_distinct, rows.distinct().count())
 
 
+def test_number_of_sketches_does_not_grow_with_the_splits(spark):
+    tasks = sketches.for_sketching(spark.range(0, 1000, numPartitions=1000))
+    assert 1 < tasks.selectExpr("spark_partition_id()").distinct().count() < 10
+
+
 def test_cluster_profile_is_exact_but_for_the_median(spark, folder):
     profile, tables = QUERIES["gold_cluster_profile"](spark, folder), connect(folder)
     exact = f"""SELECT cluster_id, count(*) AS transaction_count,

@@ -148,6 +148,22 @@ def test_centroids(warehouse, model, deliver, purchases):
     assert list(adapted.centres[:, 0]) == pytest.approx([-1.1, 0, 1, 3])
 
 
+def test_job_with_an_interval_keeps_running(spark, warehouse, tmp_path, feed):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    stream = spark.readStream.schema(FEED_SCHEMA).parquet(str(inbox))
+    query = bronze.store_records(warehouse, stream, every="100 milliseconds")
+    try:
+        for delivery, records in zip(feed, (3, 5)):
+            delivery.write.mode("append").parquet(str(inbox))
+            # The first wait can end with a look at the folder that began before the write did.
+            for _ in range(2):
+                query.processAllAvailable()
+            assert warehouse.read(tables.FEED_RECORDS).count() == records
+    finally:
+        query.stop()
+
+
 @pytest.mark.parametrize("files", [1, 4])
 def test_backfill_takes_several_batches_however_the_table_is_stored(
     spark, warehouse, tmp_path, files

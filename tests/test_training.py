@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from tests import dense
@@ -133,7 +134,13 @@ def test_customers_are_clustered_by_their_mean_points(spark, folder, clean):
     dense.assert_good_clusters(points.to_numpy(), found.cluster_id)
 
 
-def test_streamed_centroids_absorb_every_row_once(spark, folder, clean):
+@pytest.mark.parametrize("stored_by", ["transaction_id", "item_category"])
+def test_streamed_centroids_absorb_every_row_once(spark, folder, clean, tmp_path, stored_by):
+    for name in ("segment_models", "model_centroids", "cleaned_transactions"):
+        rows = pq.read_table(f"{folder}/{name}.parquet")
+        ordered = rows.sort_by(stored_by) if stored_by in rows.column_names else rows
+        pq.write_table(ordered, tmp_path / f"{name}.parquet")
+    folder = str(tmp_path)
     start = saved_model(spark, folder)
     centroids = stream_centroid_update(spark, folder).orderBy("centroid_id").collect()
     points, centres = dense.encode(clean, start.space), dense.centres_of(centroids)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillsift.clustering.model import Features, FeatureSpace
 from tillsift.functions.aggregates import approx_median
 from tillsift.operators.frames import lookup, union_all
+from tillsift.operators.sketches import for_sketching
 
 # Every centroid has a coordinate for every category, so a model cannot hold any number of them.
 MAX_CATEGORIES = 100_000
@@ -84,7 +85,7 @@ def feature_info(rows: DataFrame, features: Features) -> DataFrame:
     """One row per input: the spread of the number, the count of categories, and their nulls."""
     numeric, categorical = features
     value = F.col(numeric).cast("double")
-    of_number = rows.agg(
+    of_number = for_sketching(rows).agg(
         F.lit(numeric).alias("input"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),

@@ -48,6 +48,18 @@ def side_by_side(frames: Iterable[DataFrame], by: Sequence[str] = ()) -> DataFra
     )
 
 
+def group_equal_rows(df: DataFrame, columns: Sequence[str], *measures: Column) -> DataFrame:
+    """One row per distinct value of `columns`, followed by the aggregate `measures`.
+
+    Several columns are grouped as one struct, which each step of the aggregation can copy as bytes
+    instead of decoding field by field.
+    """
+    if len(columns) == 1:
+        return df.groupBy(*columns).agg(*measures)
+    groups = df.groupBy(F.struct(*columns).alias("_row")).agg(*measures)
+    return groups.select("_row.*", *groups.columns[1:])
+
+
 def summary_rows(df: DataFrame, label: str, measures: Mapping[str, Sequence[Column]]) -> DataFrame:
     """One row for each entry of `measures`: its name as `label`, then its aggregates of `df`.
 

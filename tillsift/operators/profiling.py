@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tillsift.functions.text import MISSING_MARKER, has_non_ascii, trim_whitespace
 from tillsift.operators.cleanse import CleansingSpec, Field
-from tillsift.operators.frames import filter_computed, summary_rows, top_per_group, union_all
+from tillsift.operators.frames import (
+    filter_computed,
+    group_equal_rows,
+    summary_rows,
+    top_per_group,
+    union_all,
+)
 
 OUTCOMES = ("null", "marker", "blank", "unparseable", "usable")
 
@@ -69,7 +75,7 @@ def top_unparseable_values(raw: DataFrame, spec: CleansingSpec, size: int = 10)
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """The distinct rows that occur more than once, with their `copies`. Null equals null."""
-    return df.groupBy(*df.columns).agg(F.count("*").alias("copies")).where("copies > 1")
+    return group_equal_rows(df, df.columns, F.count("*").alias("copies")).where("copies > 1")
 
 
 def spelling_variants(df: DataFrame, column: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillsift.functions.aggregates import checksum
 from tillsift.functions.logic import any_of, labels_where
-from tillsift.operators.frames import repeat_rows, union_all
+from tillsift.operators.frames import group_equal_rows, repeat_rows, union_all
 from tillsift.operators.skew import hot_keys, salted_join
 
 # Pair counts stop here rather than overflow, which three billion copies on each side would do.
@@ -46,7 +46,7 @@ def census(tables: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame
         for place, table in enumerate(tables.values())
     )
     counts = [F.expr(f"count_if(_table = {place}) AS {name}") for place, name in enumerate(tables)]
-    return stacked.groupBy(*columns).agg(*counts)
+    return group_equal_rows(stacked, columns, *counts)
 
 
 def key_overlap(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -133,7 +133,7 @@ def keyed_diff(left: DataFrame, right: DataFrame, key: str, columns: Sequence[st
     """
 
     def versions(table: DataFrame, side: str) -> DataFrame:
-        counted = table.groupBy(key, *columns).count()
+        counted = group_equal_rows(table, [key, *columns], F.count("*").alias("copies"))
         return counted.toDF(key, *(f"{side}_{name}" for name in columns), f"{side}_copies")
 
     differs = {name: F.expr(f"left_{name} IS DISTINCT FROM right_{name}") for name in columns}

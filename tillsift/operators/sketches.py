@@ -1,31 +1,38 @@
 """Estimates from sketches of fixed size: one scan, and a shuffle of only the sketches."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.functions.aggregates import QUANTILE_ACCURACY, distinct_sketch, merged_estimate
+from tillsift.functions.aggregates import QUANTILE_ACCURACY, approx_distinct
 from tillsift.operators.frames import filter_computed, summary_rows
+from tillsift.session import shuffle_partitions
 
 # The significant digits that a double is sure to keep.
 _DOUBLE_DIGITS = 15
 
-_SKETCHES_PER_MERGE = 1000
+_TASKS_PER_CORE = 3
+
+
+def for_sketching(df: DataFrame) -> DataFrame:
+    """The same rows, read by a few long tasks per core rather than by very many short ones.
+
+    Every task sends a whole sketch per group, and one task merges those of a group. With a task
+    for each split of a huge table, that would cost more than the scan.
+    """
+    spark = df.sparkSession
+    busy = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return df.coalesce(max(busy, shuffle_partitions(spark)))
 
 
 def distinct_profile(df: DataFrame) -> DataFrame:
     """For each column, its non-null rows and an estimate of its distinct values."""
-    sketches = _by_neighbouring_tasks(df).agg(
-        *(F.count(name).alias(f"{name}_rows") for name in df.columns),
-        *(distinct_sketch(F.col(name)).alias(name) for name in df.columns),
-    )
-    measures = {
-        name: [
-            F.zeroifnull(F.sum(f"{name}_rows")).alias("non_null_rows"),
-            merged_estimate(name).alias("approx_distinct"),
-        ]
-        for name in df.columns
-    }
-    return summary_rows(sketches, "column_name", measures)
+
+    def measures(value: Column) -> list[Column]:
+        estimate = approx_distinct(value)
+        return [F.count(value).alias("non_null_rows"), estimate.alias("approx_distinct")]
+
+    columns = {name: measures(F.col(name)) for name in df.columns}
+    return summary_rows(for_sketching(df), "column_name", columns)
 
 
 def quantile_boundaries(df: DataFrame, group: str, value: str, parts: int = 100) -> DataFrame:
@@ -36,7 +43,8 @@ def quantile_boundaries(df: DataFrame, group: str, value: str, parts: int = 100)
     """
     estimate = f"approx_{value}"
     shares = ", ".join(f"{boundary / parts}D" for boundary in range(1, parts))
-    sketches = df.groupBy(group).agg(
+    groups = for_sketching(df).groupBy(group)
+    sketches = groups.agg(
         F.count("*").alias("row_count"),
         F.min(value).alias("low"),
         F.max(value).alias("high"),
@@ -79,17 +87,8 @@ def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
     """
     # The frequent-items sketch errs by at most 3.5 rows in as many as it tracks values.
     tracked = round(20 / share)
-    sketches = _by_neighbouring_tasks(filter_computed(df, F.isnotnull(column))).agg(
-        F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS items")
+    sketch = filter_computed(for_sketching(df), F.isnotnull(column)).selectExpr(
+        "count(*) AS total", f"approx_top_k({column}, {tracked // 10}, {tracked}) AS top"
     )
-    top = f"approx_top_k_estimate(approx_top_k_combine(items, {tracked}), {tracked // 10}) AS top"
-    # Grouped by a constant, no rows give no result, rather than a sketch of no known type.
-    merged = sketches.groupBy(F.lit(True)).agg(F.sum("rows").alias("total"), F.expr(top))
-    found = merged.select("total", F.inline_outer("top").alias(column, "approx_rows"))
+    found = sketch.select("total", F.inline_outer("top").alias(column, "approx_rows"))
     return found.where(F.col("approx_rows") >= F.col("total") * 0.75 * share).drop("total")
-
-
-def _by_neighbouring_tasks(df: DataFrame) -> GroupedData:
-    """Groups in which to merge sketches first, so that no task has to merge a million of them."""
-    group = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
-    return df.withColumn("_tasks", group).groupBy("_tasks")

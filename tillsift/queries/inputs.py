@@ -19,16 +19,20 @@ _STREAM_SCHEMAS = {
 }
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table, with the schema that its files have."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
 
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, start: Callable[[DataFrame], StreamingQuery]
 ) -> None:
     """Run the job that `start` starts over a stream of a whole input table."""
-    backfill(spark, f"{folder}/{name}.parquet", _STREAM_SCHEMAS[name], start)
+    backfill(spark, table_path(folder, name), _STREAM_SCHEMAS[name], start)
 
 
 def legacy_tables(spark: SparkSession, folder: str, *layers: str) -> list[DataFrame]:
@@ -39,8 +43,8 @@ def legacy_tables(spark: SparkSession, folder: str, *layers: str) -> list[DataFr
 def model_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The saved model versions and their centroids."""
     return (
-        spark.read.schema(MODEL_SCHEMA).parquet(f"{folder}/segment_models.parquet"),
-        spark.read.schema(CENTROID_SCHEMA).parquet(f"{folder}/model_centroids.parquet"),
+        spark.read.schema(MODEL_SCHEMA).parquet(table_path(folder, "segment_models")),
+        spark.read.schema(CENTROID_SCHEMA).parquet(table_path(folder, "model_centroids")),
     )
 
 

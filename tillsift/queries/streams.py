@@ -3,14 +3,22 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillsift.operators.cleanse import REASONS
 from tillsift.operators.frames import union_all
-from tillsift.queries.inputs import model_tables, new_warehouse, saved_model, stream_table
+from tillsift.queries.inputs import (
+    model_tables,
+    new_warehouse,
+    saved_model,
+    stream_table,
+    table_path,
+)
 from tillsift.retail.cleansing import TRANSACTIONS
-from tillsift.retail.segmentation import TRANSACTION_MODEL, centroid_rows
-from tillsift.retail.tables import CLEAN_NAMES, KEY
+from tillsift.retail.segmentation import FEATURES, TRANSACTION_MODEL, centroid_rows
+from tillsift.retail.tables import CLEAN, CLEAN_NAMES, KEY
 from tillsift.streaming import bronze, gold, silver, tables
+from tillsift.streaming.backfill import backfill
 
 
 def stream_replay_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +81,9 @@ def stream_centroid_update(spark: SparkSession, folder: str) -> DataFrame:
     """The current centroids after absorbing all clean transactions, batch by batch."""
     warehouse = new_warehouse(spark)
     TRANSACTION_MODEL.adopt(warehouse, *model_tables(spark, folder))
-    stream_table(spark, folder, "cleaned_transactions", partial(gold.adapt_centroids, warehouse))
+    path = table_path(folder, "cleaned_transactions")
+    features = StructType([CLEAN.schema[name] for name in FEATURES])
+    backfill(spark, path, features, partial(gold.adapt_centroids, warehouse), shuffle=True)
     return centroid_rows(spark, [TRANSACTION_MODEL.load(warehouse)]).selectExpr(
         "centroid_id", "zeroifnull(row_count) AS absorbed_rows", "amount_z", "category_weights"
     )

@@ -16,21 +16,27 @@ def backfill(
     schema: StructType,
     start: Callable[[DataFrame], StreamingQuery],
     batches: int = 3,
+    shuffle: bool = False,
 ) -> None:
     """Stream every row of a Parquet table, in several batches, through the job that `start` starts.
 
-    The table's files are streamed where they lie, and a backfill that is run again resumes. A batch
-    cannot hold less than a file, though, so a table of too few is first copied into smaller ones.
-    That copy is dropped afterwards, so such a backfill can only be redone into new tables.
+    The table's files are streamed where they lie, and a backfill that is run again resumes. In two
+    cases they are first copied, and the backfill can then only be redone into new tables. A table
+    of too few files is cut up, since a batch cannot hold less than a file. And `shuffle` makes each
+    batch resemble the whole table, for a job that learns and would be misled by sorted rows.
     """
 
-    def files_in(folder: str) -> int:
-        return len(spark.read.schema(schema).parquet(folder).inputFiles())
+    def read(folder: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(folder)
 
+    table, files = read(path), batches * spark.sparkContext.defaultParallelism
     with Scratch(spark) as scratch:
-        if files_in(path) < batches:
-            table, path = spark.read.schema(schema).parquet(path), scratch.new_path()
-            rows_per_file = ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        reader = spark.readStream.option("maxFilesPerTrigger", ceil(files_in(path) / batches))
-        start(reader.schema(schema).parquet(path)).awaitTermination()
+        if shuffle:
+            path = scratch.new_path()
+            table.repartition(files).write.parquet(path)
+        elif len(table.inputFiles()) < batches:
+            path = scratch.new_path()
+            table.write.option("maxRecordsPerFile", ceil(table.count() / files)).parquet(path)
+        per_batch = ceil(len(read(path).inputFiles()) / batches)
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
+        start(reader.parquet(path)).awaitTermination()
