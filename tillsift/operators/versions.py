@@ -13,9 +13,11 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     versions a key has.
     """
     others = [name for name in df.columns if name != key]
-    latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
-    columns = [name if name == key else f"_latest.{name}" for name in df.columns]
-    return df.groupBy(key).agg(latest).select(*columns)
+    # Packed beforehand, a row goes through the sort and the shuffle as plain bytes.
+    packed = df.select(key, F.struct(*others).alias("_row"))
+    latest = F.max_by("_row", F.struct(*(f"_row.{name}" for name in order))).alias("_row")
+    columns = [name if name == key else f"_row.{name}" for name in df.columns]
+    return packed.groupBy(key).agg(latest).select(*columns)
 
 
 def merge_rows(
