@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.llm.tasks import numbered, ship_library, unused_name
+from tillsift.llm.tasks import numbered, ship_library
 
 
 @dataclass(frozen=True)
@@ -56,27 +56,27 @@ def pack_pieces(
     rows each on their own, and a null length counts as zero. Tied pieces are taken in a
     pseudo-random order, and of tied sequences the oldest. A piece too long for any is an error.
     """
-    row, shard = unused_name(pieces, "_row"), unused_name(pieces, "_shard")
-    stored = numbered(pieces.drop("sequence_id", "offset"), row)
-    length = F.zeroifnull("length")
-    short = length < capacity.tokens
-    count, longest = stored.agg(F.count_if(short), F.max(length)).first()
+    whole = F.struct("*").alias("piece")
+    sized = pieces.drop("sequence_id", "offset").select(whole, F.zeroifnull("length").alias("size"))
+    stored = numbered(sized, "row")
+    short = F.col("size") < capacity.tokens
+    count, longest = stored.agg(F.count_if(short), F.max("size")).first()
     if (longest or 0) > capacity.longest_piece:
         raise ValueError(f"a piece has {longest} tokens, but only {capacity.longest_piece} fit")
 
     def pack_shard(rows: pa.Table) -> pa.Table:
-        order = np.random.default_rng(0).permutation(np.argsort(rows[row].to_numpy()))
-        rows = rows.drop_columns(shard).take(order)
-        opener, offset = best_fit(rows["length"].fill_null(0).to_numpy(), capacity)
-        rows = rows.append_column("sequence_id", rows[row].take(opener))
-        return rows.append_column("offset", pa.array(offset))
+        rows = rows.take(np.random.default_rng(0).permutation(np.argsort(rows["row"].to_numpy())))
+        opener, offset = best_fit(rows["size"].to_numpy(), capacity)
+        sequence_id = rows["row"].take(opener)
+        return pa.table({"piece": rows["piece"], "sequence_id": sequence_id, "offset": offset})
 
     ship_library(pieces.sparkSession)
-    alone = stored.where(~short).selectExpr("*", f"{row} AS sequence_id", "0L AS offset")
+    alone = stored.where(~short).selectExpr("piece", "row AS sequence_id", "0L AS offset")
     shards = max(1, math.ceil(count / shard_pieces))
-    dealt = stored.where(short).withColumn(shard, F.pmod(F.hash(row), F.lit(shards)))
-    packed = dealt.repartitionById(shards, shard).groupBy(shard)
-    return alone.union(packed.applyInArrow(pack_shard, alone.schema)).drop(row)
+    dealt = stored.where(short).withColumn("shard", F.pmod(F.hash("row"), F.lit(shards)))
+    by_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
+    packed = alone.union(by_shard.applyInArrow(pack_shard, alone.schema))
+    return packed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
