@@ -53,7 +53,7 @@ class QualityRules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_char_distance: float = 0.27
+    max_char_distance: float = 0.18
     max_word_distance: float = 0.25
     min_chars: int = 80
     min_terms: int = 20
@@ -75,30 +75,26 @@ def fit_references(
 ) -> list[Reference]:
     """Count the characters and words of all rows by `lang`, exactly and in one scan.
 
+    A character class gets its median share among the texts, which the junk in them cannot shift.
     A language needs `min_lang_share` of all words, which bounds the number of references. Rows
     without a language form a reference only if no language has one. Tied words go by code point.
     """
     partial_counts = rows_from_texts(
         docs.select("text", "lang"),
         _count_by_language,
-        "lang string, char_class int, word string, n long",
+        "lang string, char_class int, permille int, word string, n long",
         batch_bytes=4 << 20,
     )
+    sums = partial_counts.groupBy(partial_counts.columns[:-1]).agg(F.sum("n").alias("n"))
     with Scratch(docs.sparkSession) as scratch:
-        sums = partial_counts.groupBy("lang", "char_class", "word").agg(F.sum("n").alias("n"))
         counts = scratch.snapshot(sums)
-        words = counts.where("word IS NOT NULL")
-        enough = min_lang_share * (words.agg(F.sum("n")).first()[0] or 0)
-        sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
+        sizes = counts.where("word IS NOT NULL").groupBy("lang").agg(F.sum("n").alias("n"))
+        enough = min_lang_share * (sizes.agg(F.sum("n")).first()[0] or 0)
         totals = dict(sizes.where(F.col("n") >= enough).collect())
         named = [lang for lang in totals if lang is not None]
         chosen = F.col("lang").isin(named) if named else F.isnull("lang") & F.lit(bool(totals))
-        top = top_per_group(words.where(chosen), "lang", [F.desc("n"), "word"], common_words, "rank")
-        common, classes = defaultdict(dict), defaultdict(lambda: np.zeros(len(CHARACTER_CLASSES)))
-        for row in sorted(top.collect(), key=lambda row: (row.lang, row.rank)):
-            common[row.lang][row.word] = row.n
-        for row in counts.where(chosen & F.isnull("word")).collect():
-            classes[row.lang][row.char_class] = row.n
+        common = _common_words(counts.where(chosen), common_words)
+        classes = _median_class_shares(counts.where(chosen))
     return [
         Reference(
             lang,
@@ -168,17 +164,23 @@ def _class_histograms(texts: pa.StringArray) -> np.ndarray:
 
 
 def _count_by_language(texts: pa.StringArray, langs: pa.Array) -> Iterator[dict]:
+    """By language: the texts with each share of each character class, and each word's uses."""
     langs = langs.dictionary_encode(null_encoding="encode")
     lang_of_text = langs.indices.to_numpy().astype(np.int64)
 
-    classes = np.zeros((len(langs.dictionary), len(CHARACTER_CLASSES)), np.int64)
-    np.add.at(classes, lang_of_text, _class_histograms(texts))
-    lang, char_class = np.nonzero(classes)
+    classes = _class_histograms(texts)
+    filled = classes.any(axis=1)
+    permilles = np.rint(1000 * _shares(classes[filled])).astype(np.int64)
+    shape = (len(langs.dictionary), len(CHARACTER_CLASSES), 1001)
+    cells = np.ravel_multi_index((lang_of_text[filled, None], np.arange(shape[1]), permilles), shape)
+    cells, counts = np.unique(cells, return_counts=True)
+    lang, char_class, permille = np.unravel_index(cells, shape)
     yield {
         "lang": langs.dictionary.take(lang),
         "char_class": char_class,
-        "word": pa.nulls(len(lang)),
-        "n": classes[lang, char_class],
+        "permille": permille,
+        "word": pa.nulls(len(cells)),
+        "n": counts,
     }
 
     terms = split_terms(texts)
@@ -187,11 +189,28 @@ def _count_by_language(texts: pa.StringArray, langs: pa.Array) -> Iterator[dict]
     yield {
         "lang": langs.dictionary.take(pairs // len(distinct)),
         "char_class": pa.nulls(len(pairs)),
+        "permille": pa.nulls(len(pairs)),
         "word": distinct.take(pairs % len(distinct)),
         "n": counts,
     }
 
 
+def _common_words(counts: DataFrame, size: int) -> dict[str | None, dict[str, int]]:
+    top = top_per_group(counts.where("word IS NOT NULL"), "lang", [F.desc("n"), "word"], size, "rank")
+    uses = defaultdict(dict)
+    for row in sorted(top.collect(), key=lambda row: (row.lang, row.rank)):
+        uses[row.lang][row.word] = row.n
+    return uses
+
+
+def _median_class_shares(counts: DataFrame) -> dict[str | None, np.ndarray]:
+    classes = counts.where("word IS NULL").groupBy("lang", "char_class")
+    shares = defaultdict(lambda: np.zeros(len(CHARACTER_CLASSES)))
+    for lang, char_class, median in classes.agg(F.expr("percentile(permille, 0.5, n)")).collect():
+        shares[lang][char_class] = median
+    return shares
+
+
 def _distances(
     texts: pa.StringArray, references: Sequence[Reference], rules: QualityRules
 ) -> tuple[dict, np.ndarray]:
