@@ -90,9 +90,21 @@ def test_blank_text_is_missing_only_where_a_value_is_required(spark):
         (["-0.01", "-0.02", None], "-0.02"),
         (["0.005"] * 99_999 + ["0.004999999"], "0.00"),
         (["9e28", "9e28"], "9e28"),
+        ([f"{6 * 10**28 + 1}.11", f"{6 * 10**28 + 3}.33", "1"], f"{4 * 10**28 + 1}.81"),
+        (["2e14", "-0.01"], "1e14"),
+        (["-2e14", "0.010000001"], "-99999999999999.99"),
         ([None], None),
     ],
-    ids=["half up", "half down", "just under half", "total overflows", "no values"],
+    ids=[
+        "half up",
+        "half down",
+        "just under half",
+        "total overflows",
+        "cents of a huge total",
+        "mixed signs",
+        "mixed signs, under half",
+        "no values",
+    ],
 )
 def test_mean_is_rounded_once(spark, amounts, expected):
     rows = small_frame(spark, [(a and Decimal(a),) for a in amounts], "amount decimal(38,9)")

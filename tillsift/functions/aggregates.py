@@ -12,18 +12,29 @@ QUANTILE_ACCURACY = 1000
 # Distinct-count sketches have 2^14 registers, for a standard error of 0.8%.
 _LOG2_REGISTERS = 14
 
+# Amounts are summed as their multiples of this and the rest. Neither sum can outgrow a decimal.
+_HIGH_UNIT = 10**14
+
 
 def rounded_mean(amount: Column, places: int = 2) -> Column:
     """The exact mean of a decimal column, rounded once, half away from zero. Null without values.
 
-    `round(avg(...))` rounds twice. Here the total is first cut to a multiple of the count, so
-    the division is exact in the one further place that decides the rounding. Only if the total
-    outgrows a decimal, which two absurd amounts can cause, is the mean taken in floating point.
+    `round(avg(...))` rounds twice, and its total can overflow. This is a long division instead, of
+    the high part of the total and then the rest. It is exact in the one further place that decides
+    the rounding, and a last digit stands for any remainder.
     """
-    total, count = F.try_sum(amount), F.count(amount)
-    remainder = F.try_mod(total, count * F.expr(f"1e-{places + 1}BD"))
-    means = F.try_divide(total - remainder, count), F.avg(amount.cast("double"))
-    return F.coalesce(*(F.round(mean, places).cast(DecimalType(38, places)) for mean in means))
+    unit, step = F.lit(_HIGH_UNIT).cast(DecimalType(15)), F.expr(f"1e-{places + 1}BD")
+    is_high, count = F.abs(amount) >= unit, F.nullif(F.count(amount), F.lit(0))
+    multiples = F.when(is_high, F.call_function("div", amount, unit).cast(DecimalType(20)))
+    high = F.zeroifnull(F.sum(multiples))
+    low = F.sum(F.when(is_high, amount % unit).otherwise(amount))
+
+    rest = ((high % count) * unit).cast(DecimalType(28)) + low.cast(DecimalType(37, 9))
+    remainder = F.pmod(rest, count * step)
+    floor = ((rest - remainder) / count).cast(DecimalType(20 + places, places + 1))
+    whole = (F.call_function("div", high, count) * unit).cast(DecimalType(30))
+    mean = whole + floor + F.when(remainder > 0, F.expr(f"5e-{places + 2}BD")).otherwise(0)
+    return F.round(mean, places).cast(DecimalType(38, places))
 
 
 def approx_median(value: Column) -> Column:
