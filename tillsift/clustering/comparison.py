@@ -5,7 +5,6 @@ Spark counts the shared rows. Only those counts come back, one per pair of centr
 """
 
 from collections.abc import Sequence
-from functools import cache
 from itertools import combinations
 from math import comb
 
@@ -19,9 +18,6 @@ from tillsift.clustering.scoring import assign_clusters
 from tillsift.clustering.training import Assignment
 from tillsift.operators.frames import small_frame
 
-# The exact pairing visits every subset of one model's clusters.
-MAX_PAIRED_CLUSTERS = 16
-
 
 def crosswalk(df: DataFrame, old: KMeansModel, new: KMeansModel) -> DataFrame:
     """The rows that each old cluster shares with each new one, and which pairs are `matched`."""
@@ -70,21 +66,45 @@ def run_agreement(points: Points, runs: Sequence[Assignment]) -> DataFrame:
 def best_pairing(shared: np.ndarray) -> list[tuple[int, int]]:
     """The one-to-one pairing of rows and columns with the greatest total; of equals, the first."""
     size = max(shared.shape)
-    if size > MAX_PAIRED_CLUSTERS:
-        raise ValueError(f"at most {MAX_PAIRED_CLUSTERS} clusters can be paired, not {size}")
     square = np.pad(shared, [(0, size - length) for length in shared.shape]).tolist()
+    # Read as digits, a pairing's columns make a number that is too small to outweigh any total.
+    costs = [
+        [column * size ** (size - 1 - row) - n * size**size for column, n in enumerate(counts)]
+        for row, counts in enumerate(square)
+    ]
+    rows, columns = shared.shape
+    pairs = sorted((row, column) for column, row in enumerate(_cheapest_assignment(costs)))
+    return [(row, column) for row, column in pairs if row < rows and column < columns]
 
-    @cache
-    def best(free: tuple[int, ...]) -> tuple[int, tuple[int, ...]]:
-        options = []
-        for column in free:
-            total, rest = best(tuple(other for other in free if other != column))
-            options.append((total + square[size - len(free)][column], (column, *rest)))
-        return max(options, key=lambda option: option[0], default=(0, ()))
 
-    _, partners = best(tuple(range(size)))
-    rows, columns = shared.shape
-    return [(row, column) for row, column in enumerate(partners[:rows]) if column < columns]
+def _cheapest_assignment(costs: list[list[int]]) -> list[int]:
+    """The row of each column of a square matrix, by the Hungarian method (Kuhn, 1955).
+
+    Rows join one at a time, each along the shortest path of reassignments to a free column. The
+    columns' prices keep every step of such a path from being negative.
+    """
+    size = len(costs)
+    owners: list[int | None] = [None] * size
+    prices = [0] * size
+    for newcomer in range(size):
+        open_columns = {column: costs[newcomer][column] - prices[column] for column in range(size)}
+        reached_from, distances = {}, {}
+        while True:
+            column = min(open_columns, key=open_columns.get)
+            distances[column], row = open_columns.pop(column), owners[column]
+            if row is None:
+                break
+            base = distances[column] - costs[row][column] + prices[column]
+            for other, distance in open_columns.items():
+                if (onward := base + costs[row][other] - prices[other]) < distance:
+                    open_columns[other], reached_from[other] = onward, column
+        for other, distance in distances.items():
+            prices[other] += distance - distances[column]
+        while column in reached_from:
+            owners[column] = owners[reached_from[column]]
+            column = reached_from[column]
+        owners[column] = newcomer
+    return owners
 
 
 def matched_share(shared: np.ndarray) -> float:

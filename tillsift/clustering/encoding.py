@@ -10,17 +10,10 @@ from tillsift.functions.aggregates import approx_median
 from tillsift.operators.frames import lookup, union_all
 from tillsift.operators.sketches import for_sketching
 
-# Every centroid has a coordinate for every category, so a model cannot hold any number of them.
-MAX_CATEGORIES = 100_000
-
 # Large, close numbers lose their variance in a sum of raw squares, and need a second pass.
 _MIN_VARIATION_SHARE = 1e-2
 
 
-class TooManyCategories(ValueError):
-    """The categorical column is too varied to one-hot encode; it is probably corrupt."""
-
-
 def distinct_vectors(df: DataFrame, features: Features) -> DataFrame:
     """The distinct pairs of features, nulls included, each with its rows as `weight`.
 
@@ -32,7 +25,10 @@ def distinct_vectors(df: DataFrame, features: Features) -> DataFrame:
 
 
 def fit_space(rows: DataFrame, features: Features, weight: str | None = None) -> FeatureSpace:
-    """The mean, sample standard deviation and sorted categories of rows with both features."""
+    """The mean, sample standard deviation and sorted categories of rows with both features.
+
+    One row per category comes back, since every centroid has a coordinate for each of them.
+    """
     numeric, categorical = features
     known = rows.dropna(subset=list(features)).selectExpr(
         f"double({numeric}) AS x", f"{categorical} AS category", f"{weight or 1} AS weight"
@@ -43,9 +39,7 @@ def fit_space(rows: DataFrame, features: Features, weight: str | None = None) ->
         F.expr("sum(weight * x * x) AS squares"),
         F.expr("array(min(x), max(x)) AS ends"),
     )
-    groups = sums.orderBy("category").take(MAX_CATEGORIES + 1)
-    if len(groups) > MAX_CATEGORIES:
-        raise TooManyCategories(f"{categorical} has more than {MAX_CATEGORIES} distinct values")
+    groups = sorted(sums.collect())
     categories = tuple(group.category for group in groups)
     ends = {end for group in groups for end in group.ends}
     if len(ends) < 2:
@@ -100,4 +94,4 @@ def feature_info(rows: DataFrame, features: Features) -> DataFrame:
         F.count_distinct(categorical).alias("category_count"),
         F.count_if(F.isnull(categorical)).alias("null_count"),
     )
-    return union_all([of_number, of_category])
+    return union_all([of_number, of_category]).orderBy("input")

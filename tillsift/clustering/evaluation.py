@@ -18,7 +18,13 @@ def evaluate_clusters(df: DataFrame, model: KMeansModel) -> DataFrame:
     Lower is tighter for both. The index (Davies and Bouldin, 1979) is taken over the clusters that
     have rows, and is null with fewer than two.
     """
-    return _cluster_spreads(Points.of(df, model.space), [model]).agg(*_metrics())
+    return evaluate_points(Points.of(df, model.space), model).drop("training_rows")
+
+
+def evaluate_points(points: Points, model: KMeansModel) -> DataFrame:
+    """The same metrics over weighted points, and their whole weight as `training_rows`."""
+    rows = F.expr("zeroifnull(sum(weight)) AS training_rows")
+    return _cluster_spreads(points, [model]).agg(*_metrics(), rows)
 
 
 def evaluate_models(points: Points, models: Sequence[KMeansModel]) -> DataFrame:

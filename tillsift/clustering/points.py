@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillsift.clustering.encoding import with_category_index
@@ -34,22 +34,23 @@ class Points:
         """Share each placed point's `weight` among rows that have one `category_index` each."""
         return placed
 
-    def outline(self) -> DataFrame:
-        """Each point as `z`, `weight` and the `category_index` that it mostly lies in."""
-        indexed = with_category_index(self.rows, self.space)
-        return indexed.select(self.space.z().alias("z"), "weight", "category_index")
+    def position(self) -> Column:
+        """A placed point's `z` and its `shares` of the categories, for `dense` to spell out."""
+        return F.expr("struct(z, array(struct(category_index AS index, 1D AS share)) AS shares)")
 
-    def farthest(self, model: KMeansModel) -> np.ndarray:
-        """The coordinates of the point that fits the model worst."""
-        worst = self.placed([model]).orderBy(F.desc("squared_distance"), "z").limit(1)
-        parts = self.by_category(worst).select("z", "category_index", "weight").collect()
+    def dense(self, position: Row) -> np.ndarray:
+        """All the coordinates of a point."""
         point = np.zeros(1 + len(self.space.categories))
-        point[0] = parts[0].z
-        for part in parts:
-            point[1 + part.category_index] = part.weight
-        point[1:] /= point[1:].sum()
+        point[0] = position.z
+        for index, share in position.shares:
+            point[1 + index] = share
         return point
 
+    def farthest(self, model: KMeansModel) -> np.ndarray:
+        """The coordinates of the point that fits the model worst."""
+        worst_first = self.placed([model]).orderBy(F.desc("squared_distance"), self.position())
+        return self.dense(worst_first.select(self.position()).first()[0])
+
 
 class MeanPoints(Points):
     """One point per entity, the mean of its rows' points, which may lie between categories.
@@ -112,7 +113,5 @@ class MeanPoints(Points):
         parts = placed.select("*", F.inline("shares").alias("category_index", "share"))
         return parts.withColumn("weight", F.expr("weight * share"))
 
-    def outline(self) -> DataFrame:
-        main = "shares[array_position(shares.share, array_max(shares.share)) - 1].index"
-        located = self.rows.withColumn("z", self.space.z())
-        return located.selectExpr("z", "weight", f"{main} AS category_index")
+    def position(self) -> Column:
+        return F.struct("z", "shares")

@@ -1,89 +1,59 @@
-"""Choosing where centroids start, so that training needs few passes over the points.
+"""Choosing where centroids start. Every point takes part, and only the chosen ones come back."""
 
-Spark condenses the points into a histogram of bounded size. Starts are drawn from its cells by
-k-means++ (Arthur and Vassilvitskii, 2007) and settled on them, much as MLlib settles the
-candidates of its own initialisation. The histogram decides only where training begins.
-"""
-
-from dataclasses import dataclass
-from typing import Self
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from tillsift.clustering.model import category_offsets
+from tillsift.clustering.model import KMeansModel
 from tillsift.clustering.points import Points
+from tillsift.operators.frames import nested_literal
 
-MAX_CELLS = 10_000
-
-# Bins per standard deviation around the mean. They widen along the tails.
+# Bins per standard deviation around the mean. They widen along the tails, so that even the whole
+# range of a double has under fifty thousand.
 _BINS_PER_DEVIATION = 32
-_MAX_SETTLING_STEPS = 100
-
-
-@dataclass(frozen=True, eq=False)
-class Histogram:
-    """Cells of like points, by rising `z`: their mean, category and weight."""
-
-    z: np.ndarray
-    category: np.ndarray
-    weight: np.ndarray
-    category_count: int
-
-    @classmethod
-    def of(cls, points: Points) -> Self:
-        cells = (
-            points.outline()
-            .groupBy("category_index", F.floor(F.asinh("z") * _BINS_PER_DEVIATION).alias("bin"))
-            .agg(F.expr("sum(weight * z) / sum(weight) AS z"), F.expr("sum(weight) AS weight"))
-            .orderBy(F.desc("weight"), "bin", "category_index")
-            .take(MAX_CELLS)
-        )
-        cells.sort(key=lambda cell: (cell.bin, cell.category_index))
-        columns = zip(*((cell.z, cell.category_index, cell.weight) for cell in cells))
-        return cls(*map(np.array, columns), len(points.space.categories))
-
-    def random_start(
-        self, clusters: int, random: np.random.Generator, draws: int = 1
-    ) -> np.ndarray:
-        """The best of some k-means++ draws."""
-        starts = [self._settle(self._draw(clusters, random)) for _ in range(draws)]
-        return min(starts, key=lambda centres: self._distances(centres).min(axis=1) @ self.weight)
-
-    def banded_start(self, clusters: int) -> np.ndarray:
-        """A start from bands of equal weight along the number, the model to beat."""
-        middles = (self.weight.cumsum() - self.weight / 2) / self.weight.sum()
-        spare = self._cell_points(np.zeros(clusters, dtype=int))
-        return self._settle(self._means((middles * clusters).astype(int), spare))
-
-    def _draw(self, clusters: int, random: np.random.Generator) -> np.ndarray:
-        chosen, odds = [], self.weight
-        for _ in range(clusters):
-            odds = odds if odds.any() else self.weight
-            chosen.append(random.choice(len(odds), p=odds / odds.sum()))
-            odds = self.weight * self._distances(self._cell_points(chosen)).min(axis=1)
-        return self._cell_points(chosen)
-
-    def _settle(self, centres: np.ndarray) -> np.ndarray:
-        for _ in range(_MAX_SETTLING_STEPS):
-            moved = self._means(self._distances(centres).argmin(axis=1), centres)
-            if np.array_equal(moved, centres):
-                break
-            centres = moved
-        return centres[centres[:, 0].argsort(kind="stable")]
-
-    def _distances(self, centres: np.ndarray) -> np.ndarray:
-        return (self.z[:, None] - centres[:, 0]) ** 2 + category_offsets(centres)[self.category]
 
-    def _means(self, places: np.ndarray, if_empty: np.ndarray) -> np.ndarray:
-        sums = np.zeros_like(if_empty)
-        np.add.at(sums, (places, 0), self.weight * self.z)
-        np.add.at(sums, (places, 1 + self.category), self.weight)
-        weights = sums[:, 1:].sum(axis=1, keepdims=True)
-        return np.divide(sums, weights, out=if_empty.copy(), where=weights > 0)
 
-    def _cell_points(self, cells) -> np.ndarray:
-        points = np.zeros((len(cells), 1 + self.category_count))
-        points[:, 0] = self.z[cells]
-        points[np.arange(len(cells)), 1 + self.category[cells]] = 1
-        return points
+def random_starts(points: Points, clusters: int, draws: int, seed: int) -> list[np.ndarray]:
+    """Independent k-means++ starts (Arthur and Vassilvitskii, 2007), in one scan per centroid.
+
+    The first centroid lies at the mean of the number. Each further one is a point, drawn by its
+    weight times its squared distance to the nearest so far: all points race with exponential times
+    from their hashes, and the fastest wins. A start's first rows are a start for fewer clusters.
+
+    Every second start goes by the number alone. Among many categories nearly all points are equally
+    far from each other in those, which would drown a few far-off numbers.
+    """
+    starts = [np.zeros((1, 1 + len(points.space.categories)))] * draws
+    for step in range(1, clusters):
+        placed = points.placed([KMeansModel.starting_at(points.space, start) for start in starts])
+        # As text, the salt is no part of the generated code, which every step can then reuse.
+        bits = F.xxhash64(F.lit(f"{seed}/{step}"), "model", *points.rows.columns)
+        uniform = (F.shiftrightunsigned(bits, 12) + 0.5) / 2.0**52
+        numbers = nested_literal([start[:, 0].tolist() for start in starts], "array<array<double>>")
+        along_number = (F.col("z") - numbers[F.col("model")][F.col("place")]) ** 2
+        distance = F.when(placed.model % 2 == 0, along_number).otherwise(placed.squared_distance)
+        fastest = F.max_by(points.position(), F.col("weight") * distance / -F.log(uniform))
+        for model, position in placed.groupBy("model").agg(fastest).collect():
+            centre = points.dense(position)
+            centre[1:] *= model % 2
+            starts[model] = np.vstack([starts[model], centre])
+    return starts
+
+
+def banded_starts(points: Points, sizes: Sequence[int]) -> list[np.ndarray]:
+    """For each size, a start from bands of equal weight along the number: the model to beat."""
+    located = points.rows.select(points.space.z().alias("z"), "weight")
+    bins = located.groupBy(F.floor(F.asinh("z") * _BINS_PER_DEVIATION))
+    _, weights, sums = np.transpose(
+        sorted(bins.agg(F.expr("sum(weight)"), F.expr("sum(weight * z)")).collect())
+    )
+    weights_below, sums_below = np.cumsum([[0, *weights], [0, *sums]], axis=1)
+
+    def start(size: int) -> np.ndarray:
+        edges = np.linspace(0, weights_below[-1], size + 1)
+        centres = np.zeros((size, 1 + len(points.space.categories)))
+        centres[:, 0] = np.diff(np.interp(edges, weights_below, sums_below)) / np.diff(edges)
+        return centres
+
+    return [start(size) for size in sizes]

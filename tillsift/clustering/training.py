@@ -5,9 +5,10 @@ category. MLlib's trainer is not used because it takes no starting centroids, wh
 warm starts and streaming updates all need, and because its result changes with the partitioning.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import islice
+from functools import partial
+from itertools import batched, islice
 from typing import Self
 
 import numpy as np
@@ -15,14 +16,15 @@ from pyspark.sql import functions as F
 
 from tillsift.clustering.model import KMeansModel
 from tillsift.clustering.points import Points
-from tillsift.clustering.seeding import Histogram
+from tillsift.clustering.seeding import banded_starts, random_starts
+from tillsift.session import concurrently
 
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 1000
 
 # Training ends with a model that one more iteration improved by less than this share of its loss.
 MIN_GAIN = 1e-3
 
-_DRAWS_PER_START = 16
+_RANDOM_STARTS = 6
 _ROUNDING_NOISE = 1e-12
 
 
@@ -30,6 +32,10 @@ class TooFewPoints(ValueError):
     """There are not enough distinct points to give every cluster one."""
 
 
+class NotConverged(RuntimeError):
+    """Training was still moving after `MAX_ITERATIONS`, so there is no model to rely on."""
+
+
 @dataclass(frozen=True, eq=False)
 class Assignment:
     """The points assigned to a model's centroids: their `weights`, `sums` and `squared_error`."""
@@ -65,7 +71,7 @@ class Assignment:
     def error_about_means(self) -> float:
         """The squared error of these clusters once their centroids have moved."""
         shifts = ((self.moved().centres - self.model.centres) ** 2).sum(axis=1)
-        return self.squared_error - self.weights @ shifts
+        return max(self.squared_error - self.weights @ shifts, 0.0)
 
     def improves_on(self, earlier: Self) -> bool:
         return self.error_about_means() < (1 - MIN_GAIN) * earlier.error_about_means()
@@ -135,24 +141,24 @@ def train_kmeans(points: Points, clusters: int, seed: int = 0) -> KMeansModel:
     return train_each_size(points, [clusters], seed)[0]
 
 
-def train_each_size(points: Points, sizes: Iterable[int], seed: int = 0) -> list[KMeansModel]:
-    """A model for each number of clusters, from the better of a random and a banded start."""
-    histogram, random = Histogram.of(points), np.random.default_rng(seed)
-    starts = []
-    for size in sizes:
-        starts.append(histogram.random_start(size, random, _DRAWS_PER_START))
-        starts.append(histogram.banded_start(size))
-    trials = _try_starts(points, starts)
-    pairs = zip(trials[0::2], trials[1::2])
-    better = [min(pair, key=Assignment.error_about_means) for pair in pairs]
-    return [result.counted() for result in converge(points, better)]
+def train_each_size(points: Points, sizes: Sequence[int], seed: int = 0) -> list[KMeansModel]:
+    """A model for each number of clusters, from the best of a banded and some random starts."""
+    drawn, banded = concurrently(
+        points.rows.sparkSession,
+        [
+            partial(random_starts, points, max(sizes), _RANDOM_STARTS, seed),
+            partial(banded_starts, points, sizes),
+        ],
+    )
+    starts = [start[: len(bands)] for bands in banded for start in (bands, *drawn)]
+    rivals = batched(_try_starts(points, starts), 1 + _RANDOM_STARTS)
+    best = [min(trials, key=Assignment.error_about_means) for trials in rivals]
+    return [result.counted() for result in converge(points, best)]
 
 
 def train_repeatedly(points: Points, clusters: int, runs: int, seed: int = 0) -> list[Assignment]:
     """Independent runs, each from a single random start, to show how much the start matters."""
-    histogram, random = Histogram.of(points), np.random.default_rng(seed)
-    starts = [histogram.random_start(clusters, random) for _ in range(runs)]
-    return converge(points, _try_starts(points, starts))
+    return converge(points, _try_starts(points, random_starts(points, clusters, runs, seed)))
 
 
 def converge(points: Points, trials: Sequence[Assignment]) -> list[Assignment]:
@@ -172,14 +178,14 @@ def converge(points: Points, trials: Sequence[Assignment]) -> list[Assignment]:
             else:
                 results[number] = assignment
         if not active:
-            break
-    if len(results) < len(trials):
-        raise TooFewPoints("a cluster stayed empty throughout training")
-    return [results[number] for number in range(len(trials))]
+            return [results[number] for number in range(len(trials))]
+    raise NotConverged(f"K-means has not settled in {MAX_ITERATIONS} iterations")
 
 
 def _try_starts(points: Points, starts: Sequence[np.ndarray]) -> list[Assignment]:
-    return assign(points, [KMeansModel.starting_at(points.space, start) for start in starts])
+    """The first assignment under each start, with its centroids numbered along the number."""
+    ordered = (start[start[:, 0].argsort(kind="stable")] for start in starts)
+    return assign(points, [KMeansModel.starting_at(points.space, start) for start in ordered])
 
 
 def _uncovered_point(points: Points, model: KMeansModel) -> np.ndarray:

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 # A map literal is searched entry by entry, so larger lookups are joined instead.
 MAX_INLINE_LOOKUP = 128
 
+_MAX_BROADCAST_LOOKUP_BYTES = 64 << 20
+_LOOKUP_SALTS = 256
 _COPIES_PER_CHUNK = 100_000
 
 
@@ -84,7 +86,8 @@ def lookup(
 ) -> DataFrame:
     """Add the column `name`, holding what `values` has for the text in `key`, else `default`.
 
-    A few values are inlined. More are joined, and Spark broadcasts them only if their size allows.
+    A few values are inlined, and more are broadcast if their size allows. Beyond that the join is
+    salted, since one key may have most of the rows.
     """
     fallback = nested_literal([default], f"array<{data_type}>")[0]
     if len(values) <= MAX_INLINE_LOOKUP:
@@ -94,7 +97,13 @@ def lookup(
         )
         return df.withColumn(name, F.coalesce(F.try_element_at(inlined, F.col(key)), fallback))
     table = small_frame(df.sparkSession, values.items(), f"{key} string, {name} {data_type}")
-    return df.join(table, key, "left").select(*df.columns, F.coalesce(name, fallback).alias(name))
+    if len(json.dumps(values)) <= _MAX_BROADCAST_LOOKUP_BYTES:
+        joined = df.join(F.broadcast(table), key, "left")
+    else:
+        dealt = df.withColumn("_salt", F.spark_partition_id() % _LOOKUP_SALTS)
+        copied = table.withColumn("_salt", F.expr(f"explode(sequence(0, {_LOOKUP_SALTS - 1}))"))
+        joined = dealt.join(copied, [key, "_salt"], "left")
+    return joined.select(*df.columns, F.coalesce(name, fallback).alias(name))
 
 
 def top_per_group(

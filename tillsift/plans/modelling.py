@@ -29,6 +29,7 @@ from tillsift.retail.segmentation import (
     CUSTOMER_MODEL,
     FEATURES,
     TRANSACTION_MODEL,
+    Figures,
     centroid_rows,
 )
 from tillsift.retail.suites import customer_gate, feature_gate
@@ -53,8 +54,9 @@ def train_from_fixed_starts(
         starts = np.zeros((len(amount_starts), 1 + len(space.categories)))
         starts[:, 0] = amount_starts
         start = KMeansModel.starting_at(space, starts)
-        model = train_from(Points(space, vectors), start, iterations)
-    return TRANSACTION_MODEL.save(warehouse, model)
+        points = Points(space, vectors)
+        model = train_from(points, start, iterations)
+        return TRANSACTION_MODEL.save(warehouse, model, Figures.measure(model, points, clean))
 
 
 def retrain_from_saved(
@@ -70,7 +72,8 @@ def retrain_from_saved(
         points = Points(current.space, scratch.snapshot(_complete_vectors(clean)))
         start = replace(current, starts=current.centres)
         history = train_until_stalled(points, start, iterations, min_progress)
-    TRANSACTION_MODEL.save(warehouse, history[-1].moved())
+        model = history[-1].moved()
+        TRANSACTION_MODEL.save(warehouse, model, Figures.measure(model, points, clean))
     rows = [
         (iteration, centroid_id, count, z, step.loss)
         for iteration, step in enumerate(history, start=1)
@@ -141,7 +144,8 @@ def segment_customers(warehouse: Warehouse, clean: DataFrame, seed: int = 0) ->
         points = replace(points, rows=scratch.snapshot(points.rows))
         enough = expect_min_rows("enough_rows", CLUSTERS)
         enforce("training_gate", run_checks(points.rows, [enough]))
-        model = CUSTOMER_MODEL.save(warehouse, train_kmeans(points, CLUSTERS, seed))
+        model = train_kmeans(points, CLUSTERS, seed)
+        CUSTOMER_MODEL.save(warehouse, model, Figures.measure(model, points, clean))
         customers = points.placed([model]).selectExpr(
             "customer_id",
             "row_count AS transaction_count",

@@ -1,16 +1,19 @@
-"""The segment model: what it is trained on, and how its versions are kept in two tables."""
+"""The segment model: what it is trained on, and how its versions are kept in tables."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from typing import Literal, Self
+from typing import Literal, NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from tillsift.clustering.encoding import feature_info
+from tillsift.clustering.evaluation import evaluate_points
 from tillsift.clustering.model import Features, FeatureSpace, KMeansModel
+from tillsift.clustering.points import Points
 from tillsift.operators.checks import conform
 from tillsift.operators.frames import small_frame
 from tillsift.retail.tables import GOLD, INTEGER, REAL, TEXT, TIME
@@ -20,9 +23,6 @@ from tillsift.sources.warehouse import Draft, Warehouse
 FEATURES = Features(numeric="amount", categorical="item_category")
 CLUSTERS = 4
 
-# More centroids than this in one saved version mean that the table is corrupt.
-MAX_CENTROIDS = 1000
-
 Version = int | Literal["highest", "lowest"]
 
 _WEIGHTS = ArrayType(StructType([StructField("category", TEXT), StructField("weight", REAL)]))
@@ -48,6 +48,39 @@ CENTROID_SCHEMA = StructType(
         described("start_category_weights", _WEIGHTS, "Its other coordinates before training."),
     ]
 )
+METRICS_SCHEMA = StructType(
+    [
+        _VERSION,
+        described("davies_bouldin_index", REAL, "Spread of the clusters against their separation."),
+        described("mean_squared_distance", REAL, "Mean squared distance to the nearest centroid."),
+        described("training_rows", INTEGER, "Rows that the version was trained and measured on."),
+    ]
+)
+INPUTS_SCHEMA = StructType(
+    [
+        _VERSION,
+        described("input", TEXT, "The input column."),
+        described("min", REAL, "Its least value in training, if it is a number."),
+        described("max", REAL, "Its greatest value."),
+        described("mean", REAL, "Its mean."),
+        described("median", REAL, "Its approximate median."),
+        described("stddev", REAL, "Its sample standard deviation."),
+        described("category_count", INTEGER, "Its distinct values, if it is a category."),
+        described("null_count", INTEGER, "Rows in which it was null."),
+    ]
+)
+
+
+class Figures(NamedTuple):
+    """How well a model fits its training rows, and what those rows were like."""
+
+    metrics: DataFrame
+    inputs: DataFrame
+
+    @classmethod
+    def measure(cls, model: KMeansModel, points: Points, rows: DataFrame) -> Self:
+        """The figures of a model that was trained on `points`, which were made of `rows`."""
+        return cls(evaluate_points(points, model), feature_info(rows, model.space.features))
 
 
 class ModelNotFound(LookupError):
@@ -63,6 +96,8 @@ class ModelStore:
 
     models: Table
     centroids: Table
+    metrics: Table
+    inputs: Table
 
     @classmethod
     def named(cls, name: str, subject: str) -> Self:
@@ -70,6 +105,8 @@ class ModelStore:
         return cls(
             Table(GOLD, f"{name}_models", f"Models of {subject}.", MODEL_SCHEMA, group),
             Table(GOLD, f"{name}_centroids", f"Centroids of {subject}.", CENTROID_SCHEMA, group),
+            Table(GOLD, f"{name}_metrics", f"Training fit of {subject}.", METRICS_SCHEMA, group),
+            Table(GOLD, f"{name}_inputs", f"Training inputs of {subject}.", INPUTS_SCHEMA, group),
         )
 
     def load(self, warehouse: Warehouse, version: Version = "highest") -> KMeansModel:
@@ -77,26 +114,55 @@ class ModelStore:
         tables = (warehouse.read(table, release) for table in (self.models, self.centroids))
         return read_model(*tables, version)
 
-    def save(self, warehouse: Warehouse, model: KMeansModel) -> KMeansModel:
-        """Publish a model as the next version, and return it with that number."""
+    def figures(self, warehouse: Warehouse, version: int) -> Figures:
+        """The figures saved with a version. No transactions are read."""
+        own = F.col("model_version") == version
+        tables = (warehouse.read(table) for table in (self.metrics, self.inputs))
+        return Figures(*(table.where(own).drop("model_version") for table in tables))
+
+    def history(self, warehouse: Warehouse) -> DataFrame:
+        """The centroids of every version that has figures, each with those of its version."""
+        release = warehouse.release(self.models.group)
+        centroids, inputs, metrics = (
+            warehouse.read(table, release) for table in (self.centroids, self.inputs, self.metrics)
+        )
+        statistics = ("min", "max", "mean", "median", "stddev")
+        described_inputs = inputs.groupBy("model_version").agg(
+            *(F.max(name).alias(f"amount_{name}") for name in statistics),
+            F.max("category_count").alias("category_count"),
+        )
+        joined = centroids.join(described_inputs, "model_version").join(metrics, "model_version")
+        return joined.select(
+            *CENTROID_SCHEMA.names[:4],
+            "training_rows",
+            *described_inputs.columns[1:],
+            "mean_squared_distance",
+            "davies_bouldin_index",
+        )
+
+    def save(
+        self, warehouse: Warehouse, model: KMeansModel, figures: Figures | None = None
+    ) -> KMeansModel:
+        """Publish a model and its figures as the next version, and return it with that number."""
         with warehouse.draft() as draft:
-            saved = self.add(draft, model)
+            saved = self.add(draft, model, figures)
             draft.publish()
         return saved
 
-    def add(self, draft: Draft, model: KMeansModel) -> KMeansModel:
+    def add(self, draft: Draft, model: KMeansModel, figures: Figures | None = None) -> KMeansModel:
         """Like `save`, within a draft that the caller publishes."""
         spark, space = draft.warehouse.spark, model.space
         version = (draft.read(self.models).agg(F.max("model_version")).first()[0] or 0) + 1
         saved = replace(model, version=version, inputs=tuple(space.features))
         now = datetime.now(UTC).replace(tzinfo=None)
         header = (version, now, list(saved.inputs), space.mean, space.stddev)
-        draft.append_each(
-            {
-                self.models: small_frame(spark, [header], MODEL_SCHEMA),
-                self.centroids: centroid_rows(spark, [saved]),
-            }
-        )
+        outputs = {
+            self.models: small_frame(spark, [header], MODEL_SCHEMA),
+            self.centroids: centroid_rows(spark, [saved]),
+        }
+        for table, rows in zip((self.metrics, self.inputs), figures or ()):
+            outputs[table] = rows.selectExpr(f"{version}L AS model_version", "*")
+        draft.append_each(outputs)
         return saved
 
     def adopt(self, warehouse: Warehouse, models: DataFrame, centroids: DataFrame) -> None:
@@ -121,9 +187,9 @@ def read_model(
     if header is None:
         raise ModelNotFound(f"no model version is {version}")
     own = conform(centroids, CENTROID_SCHEMA).where(F.col("model_version") == header.model_version)
-    rows = own.orderBy("centroid_id").take(MAX_CENTROIDS + 1)
-    if not 0 < len(rows) <= MAX_CENTROIDS:
-        raise ModelNotFound(f"version {header.model_version} needs 1 to {MAX_CENTROIDS} centroids")
+    rows = sorted(own.collect(), key=lambda row: row.centroid_id)
+    if not rows:
+        raise ModelNotFound(f"version {header.model_version} has no centroids")
 
     categories = tuple(sorted({entry.category for row in rows for entry in row.category_weights}))
     counts = tuple(row.row_count for row in rows)
