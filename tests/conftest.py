@@ -47,14 +47,19 @@ def settings(spark):
 
 
 @pytest.fixture(scope="session")
-def sample() -> str:
+def samples() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR names no sample tables")
+
+
+@pytest.fixture(scope="session")
+def sample(samples) -> str:
     """The smallest of the sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(samples, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def larger_sample() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def larger_sample(samples) -> str:
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")

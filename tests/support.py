@@ -3,6 +3,8 @@
 import math
 from datetime import date, datetime
 from decimal import Decimal
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillsift.operators.frames import small_frame
+from tillsift.queries.index import QUERIES
 from tillsift.retail.tables import CLEAN, FEED_SCHEMA, RAW, SOURCE_NAMES
 from tillsift.sources.tables import Table
 from tillsift.sources.warehouse import Warehouse
@@ -115,6 +118,12 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def sql_of(name: str) -> str | None:
+    """The SQL that states a query's result, if there is any."""
+    module = f"{QUERIES[name].__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), name.upper(), None)
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each table in a folder."""
     connection = duckdb.connect()

@@ -22,13 +22,17 @@ def test_layers_are_built_step_by_step_and_kept_current(spark, warehouse, tmp_pa
         ["merge", feed],
         ["audit", "gold"],
         ["stream", "scoring", feed],
-        ["register"],
         ["show"],
         ["show", "--table", str(SEGMENTS)],
     ]:
         assert main([command, warehouse.root, *arguments]) == 0
     assert column_of(spark.table(str(SEGMENTS))) == [f"T{n}" for n in range(1, 8)]
     assert column_of(warehouse.read(SCORED)) == ["T7"]
+    assert main(["--catalog-prefix", "copy_", "register", warehouse.root]) == 0
+    assert spark.table(f"copy_{SEGMENTS}").count() == 7
+    csv.write_bytes(csv_bytes(raw_row("T8")))
+    assert main(["update", warehouse.root, str(csv)]) == 0
+    assert spark.table(str(SEGMENTS)).count() == 8
     printed = capsys.readouterr().out
     assert SEGMENTS.description in printed and "|T7 " in printed
 

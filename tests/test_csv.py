@@ -5,7 +5,7 @@ from collections import Counter
 from random import Random
 
 import pytest
-from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.awkward import ODD_FILES
@@ -13,7 +13,8 @@ from tests.support import HEADER, csv_bytes, raw_row, rows_of
 from tillsift.operators.frames import small_frame
 from tillsift.retail.tables import RAW, SOURCE_NAMES
 from tillsift.sources import csv
-from tillsift.sources.csv import UnsoundCsv, inspect_csv, read_files, read_raw_csv
+from tillsift.sources.csv import UnsoundCsv, inspect_csv, inspect_pieces, read_pieces, read_raw_csv
+from tillsift.sources.folders import list_files
 
 SOUND = csv_bytes(raw_row())
 RECORD = SOUND.splitlines()[1]
@@ -102,11 +103,21 @@ def test_files_in_subfolders_are_not_passed_over(spark, tmp_path):
     for folder in (tmp_path, tmp_path / "north"):
         (folder / "sales.csv").write_bytes(SOUND)
     assert read_raw_csv(spark, str(tmp_path), RAW.schema).count() == 2
-    assert read_files(spark, str(tmp_path)).count() == 2
+    assert len(list_files(spark, str(tmp_path))) == 2
+
+
+def test_file_that_spark_would_hide_fails_the_load_but_a_marker_does_not(spark, tmp_path):
+    (tmp_path / "_late").mkdir()
+    for name in ("a[1].csv", "_late/{c}.csv", "_SUCCESS"):
+        (tmp_path / name).write_bytes(SOUND)
+    assert read_raw_csv(spark, str(tmp_path), RAW.schema).count() == 2
+    (tmp_path / "_b.csv").write_bytes(SOUND)
+    with pytest.raises(UnsoundCsv, match=r"1 of 3 files.*_b\.csv \(unreadable\)"):
+        read_raw_csv(spark, str(tmp_path), RAW.schema)
 
 
 def test_absent_path_fails(spark, tmp_path):
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="absent.csv"):
         read_raw_csv(spark, str(tmp_path / "absent.csv"), RAW.schema)
 
 
@@ -127,6 +138,20 @@ def test_one_large_file_is_shared_among_tasks(read, tiny_pieces, settings):
 
 def test_files_on_disk_are_read_with_their_bytes(spark, tmp_path):
     (tmp_path / "one.csv").write_bytes(SOUND)
-    (found,) = inspect_csv(read_files(spark, str(tmp_path)), RAW.schema).collect()
+    pieces = read_pieces(spark, list_files(spark, str(tmp_path)))
+    (found,) = inspect_pieces(pieces, RAW.schema).collect()
     assert found.file_name.endswith("/one.csv")
     assert (found.status, found.checksum) == ("ok", hashlib.sha256(SOUND).hexdigest())
+
+
+def test_files_read_by_splits_are_judged_like_whole_ones(spark, tmp_path, tiny_pieces, monkeypatch):
+    for number, content in enumerate([*filter(None, ODD_FILES), csv_bytes(*[raw_row()] * 99)]):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+
+    def verdicts() -> list[tuple]:
+        found = inspect_pieces(read_pieces(spark, list_files(spark, str(tmp_path))), RAW.schema)
+        return rows_of(found.select("file_name", "status", "record_count", "first_malformed_line"))
+
+    whole = verdicts()
+    monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", 10)
+    assert verdicts() == whole

@@ -3,6 +3,7 @@
 The broken files and rows are made up for the tests.
 """
 
+import os
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -27,6 +28,7 @@ from tillsift.operators.checks import GateFailure
 from tillsift.operators.frames import small_frame
 from tillsift.plans import gold
 from tillsift.plans.bronze import append_landing, load_snapshot
+from tillsift.plans.incremental import refresh_from_landing
 from tillsift.plans.silver import build_silver, merge_feed, publish_pair, read_pair
 from tillsift.queries.silver import silver_atomic_pair_publish
 from tillsift.retail.segmentation import TRANSACTION_MODEL
@@ -36,13 +38,16 @@ from tillsift.retail.tables import (
     CLEAN,
     FEED_REJECTED,
     FILES_SCHEMA,
+    FOR_MERGING,
     LANDED,
+    LANDED_REJECTED,
     MANIFEST,
     QUARANTINED_FILES,
     RAW,
     REJECTED,
     SEGMENTS,
 )
+from tillsift.sources import csv
 from tillsift.sources.csv import UnsoundCsv
 
 
@@ -78,8 +83,80 @@ def test_landed_files_load_once_and_bad_ones_are_kept_for_repair(spark, warehous
         ("delayed", "replay", "a", 0),
         ("lost", "unreadable", None, 0),
     ]
-    quarantined = [("cut", late, "malformed", second + b"x"), ("lost", late, "unreadable", None)]
-    assert rows_of(warehouse.read(QUARANTINED_FILES)) == quarantined
+    assert rows_of(warehouse.read(QUARANTINED_FILES)) == [
+        ("cut", late, "malformed", 0, second + b"x"),
+        ("lost", late, "unreadable", 0, None),
+    ]
+
+
+@pytest.mark.parametrize("limit", [10**6, 10], ids=["read whole", "read by splits"])
+def test_every_file_of_a_folder_is_accounted_for(warehouse, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", limit)
+    inbox, first, second = tmp_path / "in box", csv_bytes(raw_row("T1")), csv_bytes(raw_row("T2"))
+    inbox.mkdir()
+    drops = [
+        {"a+1%.csv": first, "_b.csv": second, "cut.csv": second + b"x", "empty.csv": b""},
+        {"cut.csv": second, "again.csv": first, "_SUCCESS": b""},
+        {},
+    ]
+    for time, files in enumerate(drops, start=1):
+        for name, content in files.items():
+            (inbox / name).write_bytes(content)
+            os.utime(inbox / name, (time, time))
+        append_landing(warehouse, str(inbox))
+
+    assert column_of(warehouse.read(LANDED)) == ["T1", "T2"]
+    assert warehouse.release(LANDED.group).number == 2
+    manifest = rows_of(warehouse.read(MANIFEST).select("file_name", "received_at", "status"))
+    assert [(name.rpartition("/")[2], time.second, status) for name, time, status in manifest] == [
+        ("_b.csv", 1, "unreadable"),
+        ("a+1%.csv", 1, "loaded"),
+        ("again.csv", 2, "replay"),
+        ("cut.csv", 1, "malformed"),
+        ("cut.csv", 2, "loaded"),
+        ("empty.csv", 1, "bad_header"),
+    ]
+
+
+@pytest.fixture
+def layers(spark, warehouse, model):
+    """A warehouse in which Silver and Gold hold the transaction T1."""
+    stored = clean_frame(spark, clean_row("T1"))
+    warehouse.replace(CLEAN, stored, FOR_MERGING)
+    gold.publish_segments(warehouse, stored, TRANSACTION_MODEL.save(warehouse, model), FOR_MERGING)
+    return warehouse
+
+
+def test_recurring_job_catches_up_after_a_stop_between_any_two_layers(spark, layers):
+    versions = raw_row("T1", amount="20"), raw_row("T1", amount="39")
+    first = csv_bytes(*versions, raw_row("T3", amount="?"))
+    drops = [
+        [("b", datetime(2024, 3, 2), first)],
+        [("a", datetime(2024, 3, 1), csv_bytes(raw_row("T1", amount="1"), raw_row("T2")))],
+    ]
+    for last, files in zip((LANDED, CLEAN), drops):
+        with pytest.raises(Stop):
+            refresh_from_landing(stop_after(layers, last), small_frame(spark, files, FILES_SCHEMA))
+    assert column_of(layers.read(SEGMENTS)) == ["T1"]
+    for _ in range(2):
+        refresh_from_landing(layers, small_frame(spark, drops[0], FILES_SCHEMA))
+    expected = [clean_row("T1", amount="39", cluster_id=4), clean_row("T2", cluster_id=1)]
+    assert dicts_of(layers.read(SEGMENTS)) == expected
+    assert column_of(layers.read(LANDED_REJECTED)) == ["T3"]
+    assert layers.release(SEGMENTS.group).number == 2
+
+
+@pytest.mark.parametrize("order", [(0, 1, 0), (1, 0)])
+def test_old_version_never_undoes_a_later_one(spark, layers, order):
+    versions = [feed_row(1, hour=1, amount="10"), feed_row(2, hour=2, amount="20")]
+    for number in order:
+        feed = feed_frame(spark, versions[number])
+        rewritten = merge_feed(layers, feed)
+        gold.merge_feed_into_gold(layers, feed, gold.scoring_model(layers))
+        layers.compact(layers.table(str(CLEAN)))
+    assert rewritten == []
+    assert dicts_of(layers.read(CLEAN)) == [clean_row(amount="20")]
+    assert dicts_of(layers.read(SEGMENTS)) == [clean_row(amount="20", cluster_id=2)]
 
 
 def test_refused_pair_leaves_both_silver_tables(spark, warehouse):

@@ -1,16 +1,20 @@
 """The general operators against brute force, on rows with nulls, copies and one hot key."""
 
+import unicodedata
 from collections import Counter
 from itertools import accumulate, pairwise
 from random import Random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import column_of, rows_of
-from tillsift.operators import frames, ordered, reconcile, skew, versions
+from tests.support import column_of, plan_of, rows_of
+from tillsift.operators import frames, ordered, reconcile, sieve, skew, versions
+from tillsift.operators.checks import Check, run_checks
 from tillsift.operators.frames import small_frame
 from tillsift.operators.profiling import spelling_variants
+from tillsift.queries.sales import category_spelling_variants
 
 SCHEMA = "id string, a int, b string"
 
@@ -109,7 +113,8 @@ def test_same_rows_counts_copies_and_ignores_order(spark, left, right):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_gives_the_plain_result(left, right, monkeypatch, as_if_large, how):
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
-    other, hot = right.toDF("id", "c", "d"), skew.hot_keys(left, "id")
+    sizes = left.groupBy("id").count()
+    other, hot = right.toDF("id", "c", "d"), skew.heaviest_keys(sizes, "id", "count")
     assert hot
     salted = skew.salted_join(left, other, "id", how, hot, hot if how == "inner" else ())
     assert counted(salted) == counted(left.join(other, "id", how))
@@ -128,10 +133,32 @@ def test_copies_of_one_row_are_spread_when_marked(spark, as_if_large, hot_key):
     assert largest_task_share(marked) < 0.3
 
 
-def test_thinning_keeps_every_key_and_few_copies(spark):
-    rows = spark.range(0, 9000, 1, 3).selectExpr("if(id % 3 = 0, NULL, id + 1e18BD)::bigint AS key")
-    kept = Counter(column_of(skew.thin_copies(rows, "key"), "key"))
-    assert kept == {None: 3, **{10**18 + n: 1 for n in range(9000) if n % 3}}
+def test_pair_counts_are_exact_beyond_a_bigint_or_else_an_error(spark, monkeypatch, settings):
+    settings({"spark.sql.ansi.enabled": "false"})
+    rows = [("hot", 1, 5 * 10**9, 1), ("hot", 2, 0, 7 * 10**9)]
+    counts = small_frame(spark, rows, "id string, a int, _left long, _right long")
+    monkeypatch.setattr(reconcile, "census", lambda *_: counts)
+    summary = reconcile.keyed_diff_summary(counts, counts, "id", ["a"])
+    assert summary.collect() == [("hot", 35 * 10**18, ["a"])]
+    with pytest.raises(Exception, match="lineage has too many violations"):
+        run_checks(summary, [Check("lineage", reconcile.total_differing_pairs())]).collect()
+
+
+def test_sieve_passes_every_wanted_key_and_few_others(spark):
+    rows, keys = (spark.range(0, 400_000, n).selectExpr("nullif(id, 0) AS key") for n in (1, 4))
+    passed = sieve.likely_with_keys(rows, keys, "key")
+    assert keys.subtract(passed).isEmpty() and passed.count() < 100_100
+
+
+def test_lookup_skips_files_and_shuffles_only_what_the_sieve_passes(spark, tmp_path, as_if_large):
+    spark.range(100_000).write.parquet(str(tmp_path / "history"))
+    history = spark.read.parquet(str(tmp_path / "history"))
+    found = sieve.look_up_keys(history, small_frame(spark, zip([7, 90_000, -1]), "id long"), "id")
+    plan = plan_of(found)
+    assert "PushedFilters: [Or(" in plan
+    assert plan.index("BroadcastHashJoin") < plan.index("FileScan")
+    assert "Exchange" not in plan[plan.index("BroadcastHashJoin") : plan.index("FileScan")]
+    assert column_of(found, "id") == [7, 90_000]
 
 
 def test_repeated_rows_are_spread(spark, as_if_large, monkeypatch):
@@ -142,8 +169,9 @@ def test_repeated_rows_are_spread(spark, as_if_large, monkeypatch):
     assert largest_task_share(repeated) < 0.3
 
 
-@pytest.mark.parametrize("size", [0, 3, frames.MAX_INLINE_LOOKUP + 1])
-def test_lookup_is_the_same_inlined_or_joined(spark, size):
+@pytest.mark.parametrize("size", [0, 3, frames.MAX_INLINE_LOOKUP + 1, 1000])
+def test_lookup_is_the_same_inlined_broadcast_or_salted(spark, monkeypatch, size):
+    monkeypatch.setattr(frames, "_MAX_BROADCAST_LOOKUP_BYTES", 65_000)
     values = {"k" * 60_000 if number == 2 else f'"{number}': number for number in range(size)}
     keys = ['"1', '"1', "k" * 60_000, "other", None]
     rows = frames.lookup(small_frame(spark, zip(keys), "k string"), "k", values, -1, "v", "int")
@@ -185,7 +213,8 @@ def test_merge_keeps_the_later_version(spark):
     changes = small_frame(spark, [(n, key, "new") for n, key in zip((4, 5, 6, 1), "abce")], schema)
 
     def replaced(order) -> list[str]:
-        merged = versions.merge_rows(current, changes, "id", order)
+        later = versions.superseding(current, changes, "id", order).drop("superseded")
+        merged = versions.merge_rows(current, later, "id")
         assert (merged.columns, column_of(merged, "id")) == (current.columns, list("abcde"))
         return column_of(merged.where("v = 'new'"), "id")
 
@@ -203,3 +232,17 @@ def test_spelling_variants_name_the_commonest(spark):
         **dict.fromkeys(["Th\xe9", "Th\u00e9", "THE"], "Th\xe9"),
         **dict.fromkeys("bB", "B"),
     }
+
+
+@pytest.mark.parametrize("tables", ["larger_sample", "awkward", "empty"])
+def test_category_variants_are_those_that_fold_alike(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    uses = Counter(pd.read_parquet(f"{folder}/cleaned_transactions.parquet").item_category)
+
+    def folded(text: str) -> str:
+        return "".join(filter(str.isalnum, unicodedata.normalize("NFKD", text.casefold())))
+
+    groups = {text: [other for other in uses if folded(other) == folded(text)] for text in uses}
+    found = rows_of(category_spelling_variants(spark, folder))
+    assert [row[:2] for row in found] == sorted((t, uses[t]) for t in uses if len(groups[t]) > 1)
+    assert all(uses[main] == max(map(uses.get, groups[text])) for text, _, main in found)

@@ -5,7 +5,10 @@ import re
 import pytest
 
 from tests.support import plan_of
+from tillsift.plans import bronze
 from tillsift.queries.index import QUERIES
+from tillsift.queries.inputs import table
+from tillsift.sources.scratch import Scratch
 
 ROW_BY_ROW = [
     "centroid_distances",
@@ -80,3 +83,19 @@ def test_one_scan_reads_only_what_is_needed(planned, name, columns):
 @pytest.mark.parametrize("name", ["segment_outliers", "top_unparseable_values"])
 def test_top_rows_are_cut_before_the_shuffle(planned, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(planned(name)))
+
+
+def test_silver_audit_reads_bronze_once_and_shuffles_rows_once(planned):
+    plan = plan_of(planned("silver_audit"))
+    assert plan.count("legacy_raw.parquet") == 1 and plan.count("FileScan") <= 6
+    assert plan.count("Exchange hashpartitioning") <= 3
+
+
+def test_no_shuffle_carries_whole_files(spark, sample, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    files = table(spark, sample, "landing_files")
+    with Scratch(spark) as scratch:
+        pieces = bronze._new_pieces(files, files.limit(1), scratch)
+        plan = spark._jvm.PythonSQLUtils.explainString(pieces._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert shuffled and not any("content" in columns for columns in shuffled)

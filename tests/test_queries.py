@@ -1,26 +1,19 @@
 """Every query whose result SQL can state gives that result, on ordinary, odd and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
-from importlib.util import find_spec
 
 import pytest
 
-from tests.support import assert_matches, connect
+from tests.support import assert_matches, connect, sql_of
 from tillsift.operators.checks import GateFailure
 from tillsift.queries.index import QUERIES
 
-
-def sql_of(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__}_sql"
-    return find_spec(module) and getattr(import_module(module), name.upper(), None)
-
-
+NEEDING_ROWS = ("retail_refresh_resume", "published_tables_in_sql")
 CASES = [
     (tables, name)
     for tables in ("sample", "awkward", "empty")
     for name in QUERIES
-    if sql_of(name) and (tables, name) != ("empty", "retail_refresh_resume")
+    if sql_of(name) and not (tables == "empty" and name in NEEDING_ROWS)
 ]
 
 

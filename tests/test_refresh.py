@@ -1,6 +1,9 @@
 """The whole refresh: its order, halts and restarts. The faults are made up for the tests."""
 
+from unittest.mock import Mock
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     Stop,
@@ -19,7 +22,7 @@ from tillsift.retail.segmentation import TRANSACTION_MODEL
 from tillsift.retail.tables import BY_DAY, CLEAN, RAW, REJECTED, REPORTS, SEGMENTS
 
 EXTRACT = [raw_row(f"T{n}", amount=str(n**3)) for n in range(9)]
-MODEL = [TRANSACTION_MODEL.models, TRANSACTION_MODEL.centroids]
+MODEL = list(vars(TRANSACTION_MODEL).values())
 
 
 def report(warehouse, name: str):
@@ -36,14 +39,22 @@ def test_restart_redoes_only_the_stage_that_stopped(spark, warehouse):
     published = []
     warehouse.on_publish = published.append
     Refresh(warehouse, "2024/03/09").from_rows(extract)
-    assert set(published[:2]) == set(MODEL) and published[2] == SEGMENTS
-    assert [table.layer for table in published[3:]] == [REPORTS] * 8
+    assert set(published[:4]) == set(MODEL) and published[4] == SEGMENTS
+    assert [table.layer for table in published[5:]] == [REPORTS] * 8
     releases = [warehouse.release(table.group).number for table in (RAW, CLEAN, MODEL[0], SEGMENTS)]
     assert releases == [1, 3, 2, 1]
     assert rows_of(report(warehouse, "silver_profile")) == [(9, 8, 1, 0, 0)]
     assert column_of(report(warehouse, "cluster_profile"), "cluster_id") == [1, 2, 3, 4]
 
 
+def test_sound_refresh_counts_distinct_ids_only_in_bronze_and_gold(spark, warehouse, monkeypatch):
+    count_distinct = Mock(wraps=F.count_distinct)
+    monkeypatch.setattr(F, "count_distinct", count_distinct)
+    Refresh(warehouse).from_rows(raw_frame(spark, *EXTRACT))
+    assert sum("transaction_id" in str(call) for call in count_distinct.call_args_list) == 2
+    assert rows_of(report(warehouse, "bronze_profile")) == [(9, 9, 0, 0, 0, 0)]
+
+
 def test_restart_reloads_bronze_if_another_job_has_replaced_it(spark, warehouse):
     extract = raw_frame(spark, *EXTRACT)
     with pytest.raises(Stop):

@@ -7,6 +7,7 @@ are made up for the tests.
 
 from datetime import date, datetime
 from functools import partial
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -104,17 +105,16 @@ def test_current_transactions(warehouse, deliver, feed):
     assert column_of(warehouse.read(tables.CURRENT_REJECTED), "record_id") == [3]
 
 
-def test_waiting_versions_are_visible_and_merged_once_there_are_enough(warehouse, deliver, feed):
-    start = partial(silver.keep_current, warehouse, min_merge_rows=4)
-    for delivery, current, merged, waiting in [
-        (feed[0], [1, 2], [], [1, 2]),
-        (feed[1], [1, 5], [1, 5], []),
-        (feed[0], [1, 5], [1, 5], [1, 2]),
-    ]:
-        deliver(start, delivery)
-        assert column_of(silver.read_current(warehouse), "record_id") == current
-        assert column_of(warehouse.read(tables.CURRENT), "record_id") == merged
-        assert column_of(warehouse.read(tables.WAITING), "record_id") == waiting
+def test_batch_rewrites_only_the_days_that_it_changes(spark, warehouse, tmp_path):
+    inbox, files = str(tmp_path / "inbox"), []
+    other_day = feed_row(9, "T9", purchase_date="2024-03-10")
+    for records in ([*FIRST, other_day], [*SECOND, other_day]):
+        feed_frame(spark, *records).write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(FEED_SCHEMA).parquet(inbox)
+        silver.keep_current(warehouse, stream).awaitTermination()
+        files.append(set(warehouse.read(tables.CURRENT).inputFiles()))
+    (untouched,) = files[0] & files[1]
+    assert "2024-03-10" in untouched
 
 
 def test_daily_totals(warehouse, deliver, feed):
@@ -170,6 +170,34 @@ def test_backfill_takes_several_batches_however_the_table_is_stored(
 ):
     path = str(tmp_path / "feed")
     feed_frame(spark, *map(feed_row, range(24))).repartition(files).write.parquet(path)
-    backfill(spark, path, FEED_SCHEMA, partial(bronze.store_records, warehouse))
+    backfill(warehouse, path, FEED_SCHEMA, partial(bronze.store_records, warehouse))
     assert column_of(warehouse.read(tables.FEED_RECORDS), "record_id") == list(range(24))
     assert warehouse.release(tables.FEED_RECORDS.group).number > 1
+
+
+def test_backfill_bounds_its_batches_by_bytes(spark, warehouse, tmp_path):
+    path = str(tmp_path / "feed")
+    feed_frame(spark, *map(feed_row, range(24))).repartition(5).write.parquet(path)
+    backfill(warehouse, path, FEED_SCHEMA, partial(bronze.store_records, warehouse), batch_bytes=1)
+    assert warehouse.release(tables.FEED_RECORDS.group).number == 5
+
+
+def test_backfill_does_not_pass_over_rows_added_since_its_copy(spark, warehouse, tmp_path):
+    path, start = str(tmp_path / "feed"), partial(silver.route_records, warehouse)
+    feed_frame(spark, feed_row(1)).write.parquet(path)
+    backfill(warehouse, path, FEED_SCHEMA, start)
+    feed_frame(spark, feed_row(2)).write.mode("append").parquet(path)
+    with pytest.raises(ValueError, match="has changed"):
+        backfill(warehouse, path, FEED_SCHEMA, start)
+
+
+def test_watched_folder_is_loaded_as_files_land(warehouse, tmp_path):
+    landed = Event()
+    warehouse.on_publish = lambda _: landed.set()
+    (tmp_path / "drop.csv").write_bytes(csv_bytes(raw_row("T1")))
+    query = bronze.watch_folder(warehouse, str(tmp_path / "*.csv"), every="1 minute")
+    try:
+        assert landed.wait(120)
+    finally:
+        query.stop()
+    assert column_of(warehouse.read(LANDED)) == ["T1"]

@@ -58,6 +58,22 @@ def test_refresh_publishes_every_valid_row_in_a_good_cluster(spark, sample, quer
     dense.assert_good_clusters(dense.encode(rows), rows.cluster_id)
 
 
+def test_each_saved_version_describes_its_own_training_rows(spark, folder):
+    history = training.saved_model_history(spark, folder).orderBy("centroid_id").collect()
+    for version, source in enumerate(["cleaned_transactions", cleaned("raw_transactions")], 1):
+        rows = connect(folder).sql(f"SELECT amount, item_category FROM {source}").df()
+        centroids = [row for row in history if row.model_version == version]
+        points, centres = dense.encode(rows), dense.centres_of(centroids)
+        places, squared = dense.nearest(points, centres)
+        dense.assert_good_clusters(points, places + 1)
+        ((count, low, high, mean, median, stddev, *rest),) = {row[4:] for row in centroids}
+        expected = rows.amount.agg(["count", "min", "max", "mean", "std"])
+        assert [count, low, high, mean, stddev] == pytest.approx(list(expected))
+        assert min((rows.amount <= median).mean(), (rows.amount >= median).mean()) >= 0.49
+        fit = squared.mean(), dense.davies_bouldin(points, centres)
+        assert rest == pytest.approx([rows.item_category.nunique(), *fit])
+
+
 def test_fixed_starts_follow_twenty_plain_iterations(spark, folder, clean):
     points = dense.encode(clean)
     centres = np.zeros((4, points.shape[1]))

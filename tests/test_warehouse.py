@@ -1,5 +1,6 @@
 """Tables change all at once or not at all, whatever happens to the job that writes them."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -72,6 +73,26 @@ def test_slower_of_two_jobs_cannot_undo_the_faster(spark, warehouse):
     assert warehouse.unreleased_folders(RAW) == []
 
 
+def test_stray_files_and_lost_old_notes_change_no_read(spark, warehouse):
+    for name in "abc":
+        warehouse.replace(RAW, raw_ids(spark, name))
+    oldest = Path(warehouse.note_path(RAW.group, 1).removeprefix("file:"))
+    oldest.unlink()
+    assert column_of(warehouse.read(RAW)) == ["c"]
+    for stray in ("notes.txt", "9.json", "0000000009.json.bak", "../notes.txt"):
+        (oldest.parent / stray).touch()
+    warehouse.replace(RAW, raw_ids(spark, "d"))
+    assert column_of(warehouse.read(RAW)) == ["d"] and warehouse.tables() == [RAW]
+
+
+def test_only_one_of_many_rivals_publishes_a_note(warehouse):
+    path = warehouse.note_path(RAW.group, 1)
+    with ThreadPoolExecutor(8) as pool:
+        rivals = [pool.submit(warehouse.files.publish_text, path, str(n)) for n in range(8)]
+    winners = [str(n) for n, rival in enumerate(rivals) if rival.exception() is None]
+    assert winners == [warehouse.files.read_text(path)]
+
+
 @pytest.mark.parametrize(
     "change",
     [

@@ -8,16 +8,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tillsift.operators.checks import GateFailure
-from tillsift.plans import bronze, gold, silver
+from tillsift.plans import bronze, gold, incremental, silver
 from tillsift.plans.refresh import Refresh
 from tillsift.queries.index import QUERIES
 from tillsift.retail.segmentation import TRANSACTION_MODEL
-from tillsift.retail.tables import BY_DAY, BY_MONTH, CLEAN, FEED_SCHEMA, RAW, SEGMENTS
+from tillsift.retail.tables import BY_DAY, BY_MONTH, CLEAN, FEED_SCHEMA, FOR_MERGING, RAW, SEGMENTS
 from tillsift.session import build_session
-from tillsift.sources.catalog import register_table
-from tillsift.sources.csv import UnsoundCsv, read_files
+from tillsift.sources.catalog import cataloged_warehouse, register_table
+from tillsift.sources.csv import UnsoundCsv
 from tillsift.sources.warehouse import ConcurrentPublish, TableNotPublished, Warehouse
-from tillsift.streaming.bronze import load_files, store_records
+from tillsift.streaming.backfill import BATCH_BYTES
+from tillsift.streaming.bronze import store_records, watch_folder
 from tillsift.streaming.gold import adapt_centroids, profile_clusters, score_records
 from tillsift.streaming.silver import (
     count_rejections,
@@ -26,7 +27,8 @@ from tillsift.streaming.silver import (
     route_records,
 )
 
-_LAYOUTS = {"day": BY_DAY, "month": BY_MONTH}
+_LAYOUTS = {"day": BY_DAY, "month": BY_MONTH, "merging": FOR_MERGING}
+_REFUSALS = (ConcurrentPublish, FileNotFoundError, GateFailure, TableNotPublished, UnsoundCsv)
 
 
 def _with_current_model(job: Callable) -> Callable:
@@ -84,8 +86,15 @@ def audit(warehouse: Warehouse, args: Namespace) -> None:
 
 def land(warehouse: Warehouse, args: Namespace) -> None:
     """Append the CSV files that have landed in a folder since the last run."""
-    files = read_files(warehouse.spark, args.folder, streaming=True)
-    load_files(warehouse, files, args.every).awaitTermination()
+    if args.every:
+        watch_folder(warehouse, args.folder, args.every).awaitTermination()
+    else:
+        bronze.append_landing(warehouse, args.folder)
+
+
+def update(warehouse: Warehouse, args: Namespace) -> None:
+    """Carry newly landed CSV files through Bronze and Silver into Gold, without retraining."""
+    incremental.refresh_from_landing(warehouse, args.folder)
 
 
 def merge(warehouse: Warehouse, args: Namespace) -> None:
@@ -112,10 +121,10 @@ def show(warehouse: Warehouse, args: Namespace) -> None:
         print(*(f"{table}: {table.description}" for table in warehouse.tables()), sep="\n")
 
 
-def register(warehouse: Warehouse, _: Namespace) -> None:
-    """Point a view in Spark's catalog at the current rows of every published table."""
+def register(warehouse: Warehouse, args: Namespace) -> None:
+    """Offer every published table to a catalog that has not seen it being published."""
     for table in warehouse.tables():
-        register_table(warehouse, table)
+        register_table(warehouse, table, args.catalog_prefix)
 
 
 def compact(warehouse: Warehouse, args: Namespace) -> None:
@@ -136,6 +145,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillsift", description=__doc__)
+    parser.add_argument("--catalog-prefix", default="", help="put before the layers' names in SQL")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     arguments = {
         "warehouse": {"help": "the folder that holds the published tables"},
@@ -147,7 +157,7 @@ def _parser() -> ArgumentParser:
         "name": {"choices": QUERIES, "metavar": "name", "help": "one of `tillsift queries`"},
         "table": {"help": "as <layer>.<table>"},
         "--table": {"help": "as <layer>.<table>"},
-        "--batch-bytes": {"type": int, "default": 2**36, "help": "the most input for one batch"},
+        "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "the most for one batch"},
         "--every": {"help": 'keep running at this interval, such as "5 minutes"'},
         "--layout": {"choices": _LAYOUTS, "help": "partition by the day or month of purchase"},
         "--lenient": {"action": "store_true", "help": "go on if the source contract is broken"},
@@ -170,6 +180,7 @@ def _parser() -> ArgumentParser:
     add(score, "warehouse", "--layout")
     add(audit, "warehouse", "layer")
     add(land, "warehouse", "folder", "--every")
+    add(update, "warehouse", "folder")
     add(merge, "warehouse", "feed")
     add(stream, "warehouse", "job", "folder", "--every", "--batch-bytes")
     add(show, "warehouse", "--table", "--rows")
@@ -192,8 +203,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillsift").setLevel(logging.INFO)
     spark = build_session()
     try:
-        args.run(Warehouse(spark, args.warehouse) if "warehouse" in args else spark, args)
-    except (ConcurrentPublish, GateFailure, TableNotPublished, UnsoundCsv) as refusal:
+        if "warehouse" in args:
+            args.run(cataloged_warehouse(spark, args.warehouse, args.catalog_prefix), args)
+        else:
+            args.run(spark, args)
+    except _REFUSALS as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0

@@ -42,10 +42,12 @@ class GateFailure(Exception):
 
 
 def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Report all the checks from one aggregation of `df`."""
-    totals = df.agg(*(check.violations.cast("long").alias(check.name) for check in checks))
-    report = totals.unpivot([], [check.name for check in checks], "check_name", "violations")
-    return report.withColumn("passed", F.col("violations") == 0)
+    """Report all the checks from one aggregation of `df`. A count beyond a bigint is an error."""
+    totals = df.agg(*(check.violations.alias(check.name) for check in checks))
+    counts = totals.unpivot([], [check.name for check in checks], "check_name", "found")
+    too_many = "raise_error(concat(check_name, ' has too many violations to report: ', found))"
+    violations = f"if(found > {2**63 - 1}, {too_many}, bigint(found))"
+    return counts.selectExpr("check_name", f"{violations} AS violations", "found = 0 AS passed")
 
 
 def enforce(suite: str, report: DataFrame) -> list[Row]:

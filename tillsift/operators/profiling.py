@@ -119,7 +119,7 @@ def entity_grain(
 def join_fanout(df: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """For each candidate key, what a self-join on it would come to. No join is run.
 
-    A size that a bigint cannot hold is null.
+    The sizes are decimals, since one key with a few billion rows outgrows a bigint.
     """
 
     def fanout(name: str, columns: Sequence[str]) -> DataFrame:
@@ -134,8 +134,8 @@ def join_fanout(df: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
         return totals.select(
             F.lit(name).alias("join_key"),
             *totals.columns[:3],
-            F.expr("try_cast(all_rows + extra AS bigint) AS self_join_rows"),
-            F.expr("try_cast(extra AS bigint) AS extra_rows"),
+            F.expr("cast(all_rows + extra AS decimal(38)) AS self_join_rows"),
+            F.expr("cast(extra AS decimal(38)) AS extra_rows"),
         )
 
     return union_all(fanout(name, columns) for name, columns in keys.items())

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from tillsift.functions.aggregates import checksum
 from tillsift.functions.logic import any_of, labels_where
 from tillsift.operators.frames import group_equal_rows, repeat_rows, union_all
-from tillsift.operators.skew import hot_keys, salted_join
-
-# Pair counts stop here rather than overflow, which three billion copies on each side would do.
-MAX_PAIRS = 2**63 - 1
+from tillsift.operators.sieve import likely_with_keys
+from tillsift.operators.skew import heaviest_keys, salted_join
+from tillsift.sources.scratch import snapshot
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
@@ -34,11 +33,6 @@ def is_key(df: DataFrame, key: Column | str) -> bool:
     return df.agg(F.count("*") == F.count_distinct(key)).first()[0]
 
 
-def with_keys_of(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is not null and also occurs in `other`."""
-    return salted_join(df, other.select(key).distinct(), key, "left_semi", hot_keys(df, key))
-
-
 def census(tables: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
     """One row per distinct value of `columns`, and under each table's name its rows with it."""
     stacked = union_all(
@@ -94,20 +88,22 @@ def key_agreement(
         F.expr("sum(_left) AS left_rows"),
         F.expr("sum(_right) AS right_rows"),
         F.expr("count_if(_left = 0 OR _right = 0) AS lone_versions"),
-        F.expr("count(*) AS _versions"),
-        F.expr("try_sum(try_multiply(_left, _right)) AS _equal_pairs"),
+        F.sum(pair_count("_left", "_right")).alias("_equal_pairs"),
         *measures,
     )
-    differing_pairs = F.expr(
-        f"""CASE WHEN {key} IS NULL OR _versions = 1 THEN 0
-        ELSE coalesce(try_multiply(left_rows, right_rows) - _equal_pairs, {MAX_PAIRS}) END"""
-    )
-    return keys.withColumn("differing_pairs", differing_pairs).drop("_versions", "_equal_pairs")
+    differing = pair_count("left_rows", "right_rows") - F.col("_equal_pairs")
+    differing_pairs = F.when(F.isnull(key), 0).otherwise(differing).cast("decimal(38)")
+    return keys.withColumn("differing_pairs", differing_pairs).drop("_equal_pairs")
+
+
+def pair_count(left_rows: str, right_rows: str) -> Column:
+    """The product of two counts as a decimal: three billion rows a side would outgrow a bigint."""
+    return F.expr(f"cast({left_rows} AS decimal(18)) * cast({right_rows} AS decimal(18))")
 
 
 def total_differing_pairs() -> Column:
     """The sum of `differing_pairs` over the rows of `key_agreement`."""
-    return F.expr(f"if(count(*) = 0, 0, coalesce(try_sum(differing_pairs), {MAX_PAIRS}))")
+    return F.expr("zeroifnull(sum(nullif(differing_pairs, 0)))")
 
 
 def keyed_diff_summary(
@@ -127,13 +123,16 @@ def keyed_diff_summary(
 def keyed_diff(left: DataFrame, right: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per pair of rows that share a non-null key but differ, with `differing_columns`.
 
-    Copies are counted first, so equal rows are compared once however many there are, and a key
-    with many versions is salted. The work is then that of writing the result, which is large when
-    a key has many rows in both tables that disagree. `keyed_diff_summary` never is.
+    The keys that disagree are found first, by counting, and only their rows are paired. Equal rows
+    are compared once however many there are, and a key with many rows is salted. The work is then
+    that of writing the result, which is large when a key has many rows in both tables that
+    disagree. `keyed_diff_summary` never is.
     """
+    disputed = snapshot(key_agreement(left, right, key, columns).where("differing_pairs > 0"))
 
     def versions(table: DataFrame, side: str) -> DataFrame:
-        counted = group_equal_rows(table, [key, *columns], F.count("*").alias("copies"))
+        rows = likely_with_keys(table, disputed, key)
+        counted = group_equal_rows(rows, [key, *columns], F.count("*").alias("copies"))
         return counted.toDF(key, *(f"{side}_{name}" for name in columns), f"{side}_copies")
 
     differs = {name: F.expr(f"left_{name} IS DISTINCT FROM right_{name}") for name in columns}
@@ -141,8 +140,8 @@ def keyed_diff(left: DataFrame, right: DataFrame, key: str, columns: Sequence[st
         versions(left, "left"),
         versions(right, "right"),
         key,
-        hot_left=hot_keys(left, key),
-        hot_right=hot_keys(right, key),
+        hot_left=heaviest_keys(disputed, key, "left_rows"),
+        hot_right=heaviest_keys(disputed, key, "right_rows"),
     )
     differing = pairs.where(any_of(differs.values())).select(
         key,

@@ -4,35 +4,32 @@ In a join, the rows of a hot key are dealt over many salts, and their partners a
 salt. The result is that of the plain join. Milder skew is left to Spark's adaptive execution.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.operators.sketches import heavy_hitters
 from tillsift.session import shuffle_partitions
 from tillsift.sources.scratch import snapshot
 
-# A key is hot from this share of the rows, which bounds how many there can be.
-HOT_SHARE = 0.01
+# So many of the largest keys are salted. No other key can hold a hundredth of the rows.
+HOT_KEYS = 100
 
 # Fewer rows than this are not worth spreading, whatever their share.
 MIN_HOT_ROWS = 1000
 
 # Several salts per shuffle partition even them out. The limit keeps the copies small.
 _SALTS_PER_PARTITION, _MAX_SALTS = 4, 4096
+_STREAM_SALTS = 256
 
 # What `xxhash64` gives for null: its seed.
 _NULL_HASH = 42
 
 
-def hot_keys(df: DataFrame, key: str) -> list[int]:
-    """The hashes of the hot keys, from one scan of the key column."""
-    hashes = df.select(F.when(F.isnotnull(key), F.xxhash64(key)).alias("hash"))
-    hot = heavy_hitters(hashes, "hash", HOT_SHARE).where(F.col("approx_rows") >= MIN_HOT_ROWS)
-    return [row.hash for row in hot.collect()]
+def heaviest_keys(counts: DataFrame, key: str, rows: str) -> list[int]:
+    """The hashes of the keys worth salting, from a table of each key's `rows`."""
+    largest = counts.where(F.col(rows) >= MIN_HOT_ROWS).orderBy(F.desc(rows))
+    return [row[0] for row in largest.select(F.xxhash64(key)).take(HOT_KEYS)]
 
 
 def salted_join(
@@ -43,7 +40,7 @@ def salted_join(
     hot_left: Collection[int] = (),
     hot_right: Collection[int] = (),
 ) -> DataFrame:
-    """Join on `key`, spreading each side's `hot_keys`.
+    """Join on `key`, spreading each side's `heaviest_keys`.
 
     `how` is inner or a left join of any kind. Only an inner join may spread its right side.
     """
@@ -67,24 +64,20 @@ def mark_repeated(df: DataFrame, key: str, name: str) -> DataFrame:
     broadcasts them if they are few.
     """
     repeated = snapshot(df.groupBy(key).agg(F.count(key).alias("_rows")).where("_rows > 1"))
-    largest = repeated.where(F.col("_rows") >= MIN_HOT_ROWS).orderBy(F.desc("_rows"))
-    hot = [row[0] for row in largest.select(F.xxhash64(key)).take(round(1 / HOT_SHARE))]
+    hot = heaviest_keys(repeated, key, "_rows")
     # Null keys match nothing, but they too would all meet in one task.
     joined = salted_join(df, repeated, key, "left", [*hot, _NULL_HASH])
     return joined.select(*df.columns, F.isnotnull("_rows").alias(name))
 
 
-def thin_copies(df: DataFrame, key: str) -> DataFrame:
-    """Keep one row per key from each Arrow batch, so that few copies of a hot row are shuffled.
+def once_per_key(stream: DataFrame, key: str) -> DataFrame:
+    """A stream's first row with each key, even if one key has very many.
 
-    A batch `dropDuplicates` combines map-side by itself. A streaming one does not.
+    A batch `dropDuplicates` combines map-side by itself. A streaming one does not, so the copies
+    are first dropped within each of a few salts.
     """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
-
-    return df.mapInArrow(first_of_each, df.schema)
+    salted = stream.withColumn("_salt", F.spark_partition_id() % _STREAM_SALTS)
+    return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])
 
 
 def _salt(

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.operators.sieve import look_up_keys
+
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """For each key, its row that comes last by `order`.
@@ -20,26 +22,33 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return packed.groupBy(key).agg(latest).select(*columns)
 
 
-def merge_rows(
-    current: DataFrame, changes: DataFrame, key: str, order: Sequence[str] = ()
-) -> DataFrame:
+def merge_rows(current: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Let each change replace the row with its key, or add it. Both tables are unique by key.
 
-    With `order`, a change replaces a row only if it comes later. The joins only take rows away,
-    so when the changes are few, their keys are broadcast and the current rows stay in place.
+    The join only takes rows away, so when the changes are few, their keys are broadcast and the
+    current rows stay in place.
     """
-
-    def unbeaten(rows: DataFrame, rivals: DataFrame, beats: str) -> DataFrame:
-        stamps = rivals.select(F.col(key).alias("_key"), F.struct(*order).alias("_order"))
-        beaten = F.expr(f"_key = {key} AND _order {beats} struct({', '.join(order)})")
-        return rows.join(stamps, beaten, "left_anti")
-
-    if order:
-        return unbeaten(current, changes, ">").unionByName(unbeaten(changes, current, ">="))
     kept = current.join(changes.select(key), key, "left_anti").select(current.columns)
     return kept.unionByName(changes)
 
 
+def superseding(
+    history: DataFrame, arrivals: DataFrame, key: str, order: Sequence[str] = ()
+) -> DataFrame:
+    """The `arrivals`, unique by key, that are later than all their key's `history`.
+
+    Each gets the latest row of that history as the struct `superseded`, which is null for a new
+    key. Without `order`, every arrival counts as later. The history is sifted, never shuffled.
+    """
+    rivals = latest_per_key(look_up_keys(history, arrivals, key), key, order)
+    previous = rivals.select(key, F.struct(*history.columns).alias("superseded"))
+    paired = arrivals.join(previous, key, "left").select(*arrivals.columns, "superseded")
+    if not order:
+        return paired
+    is_later = F.struct(*order) > F.struct(*(f"superseded.{name}" for name in order))
+    return paired.where(F.isnull("superseded") | is_later)
+
+
 def signed_changes(
     history: DataFrame, arrivals: DataFrame, key: str, order: Sequence[str]
 ) -> DataFrame:
@@ -49,10 +58,7 @@ def signed_changes(
     supersedes the sign -1. Other arrivals change nothing and give no rows.
     """
     columns = arrivals.columns
-    rivals = history.select(columns).join(arrivals.select(key), key, "left_semi")
-    previous = latest_per_key(rivals, key, order).select(key, F.struct(*columns).alias("_old"))
-    is_later = F.struct(*order) > F.struct(*(f"_old.{name}" for name in order))
-    later = arrivals.join(previous, key, "left").where(F.isnull("_old") | is_later)
-    by_sign = F.create_map(F.lit(1), F.struct(*columns), F.lit(-1), "_old")
+    later = superseding(history.select(columns), arrivals, key, order)
+    by_sign = F.create_map(F.lit(1), F.struct(*columns), F.lit(-1), "superseded")
     signed = later.select(F.explode(by_sign).alias("sign", "row"))
     return signed.where(F.isnotnull("row")).select("row.*", "sign")

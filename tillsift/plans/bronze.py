@@ -5,15 +5,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.operators.checks import enforce
-from tillsift.operators.frames import union_all
+from tillsift.operators.frames import small_frame, union_all
+from tillsift.operators.sieve import likely_with_keys
 from tillsift.retail.suites import bronze_source_contract
 from tillsift.retail.tables import LANDED, MANIFEST, QUARANTINED_FILES, RAW
-from tillsift.sources.csv import OK, UnsoundCsv, csv_records, inspect_csv, read_raw_csv
+from tillsift.sources.csv import (
+    OK,
+    UnsoundCsv,
+    csv_records,
+    cut_files,
+    inspect_pieces,
+    read_pieces,
+    read_raw_csv,
+    spread,
+)
+from tillsift.sources.folders import ListedFile, list_files
 from tillsift.sources.scratch import Scratch
 from tillsift.sources.warehouse import Draft, Warehouse
 
 LOADED, REPLAY = "loaded", "replay"
 
+# What tells landed files apart. A repaired file may come again under its old name.
+_FILE = ["file_name", "received_at"]
+
 
 def load_snapshot(warehouse: Warehouse, csv: str | DataFrame) -> None:
     """Replace Bronze by a full extract. One bad file raises `UnsoundCsv` and leaves the old rows.
@@ -28,12 +42,14 @@ def load_snapshot(warehouse: Warehouse, csv: str | DataFrame) -> None:
         raise UnsoundCsv(error.getMessageParameters()["errorMessage"]) from error
 
 
-def audit_bronze(warehouse: Warehouse) -> None:
-    """Raise unless the published Bronze table keeps the source contract."""
-    enforce("bronze_source_contract", bronze_source_contract(warehouse.read(RAW)))
+def audit_bronze(warehouse: Warehouse) -> int:
+    """Raise unless the published Bronze table keeps the source contract. Returns its release."""
+    release = warehouse.release(RAW.group)
+    enforce("bronze_source_contract", bronze_source_contract(warehouse.read(RAW, release)))
+    return release.number
 
 
-def append_landing(warehouse: Warehouse, files: DataFrame) -> None:
+def append_landing(warehouse: Warehouse, files: str | DataFrame) -> None:
     """Load those of the landed files that are new, sound and no replay; quarantine the unsound.
 
     Bronze, the manifest and the quarantine change as one, so a run may be repeated after a stop.
@@ -43,30 +59,44 @@ def append_landing(warehouse: Warehouse, files: DataFrame) -> None:
         draft.publish()
 
 
-def write_landing(draft: Draft, files: DataFrame) -> None:
+def write_landing(draft: Draft, files: str | DataFrame) -> None:
     """Like `append_landing`, within a draft that the caller publishes.
 
-    `files` has `file_name`, `received_at` and `content`. A name that the manifest holds is passed
-    over. The fate of the others is decided on one narrow row per file, and their bytes are read
-    again only to be loaded or set aside.
+    `files` is a folder, or has `file_name`, `received_at` and `content`. Which are new is decided
+    on their names and times. Only those are read, once, and cut into pieces before any shuffle.
     """
     known = draft.read(MANIFEST)
-    unseen = files.join(known.select("file_name"), "file_name", "left_anti")
-    arrivals = inspect_csv(unseen, RAW.schema).select(
-        "file_name", "received_at", "checksum", "status", "record_count"
-    )
     with Scratch(draft.warehouse.spark) as scratch:
-        draft.append(MANIFEST, _manifest_rows(scratch.snapshot(arrivals), known))
-
-    fates = draft.written(MANIFEST).select("file_name", F.col("status").alias("cause"))
-    sound = files.join(fates.where(F.col("cause") == LOADED), "file_name", "left_semi")
-    unsound = files.join(fates.where(~F.col("cause").isin(LOADED, REPLAY)), "file_name")
-    draft.append_each(
-        {
-            LANDED: csv_records(sound, RAW.schema),
-            QUARANTINED_FILES: unsound.select(QUARANTINED_FILES.schema.names),
-        }
-    )
+        pieces = scratch.snapshot(_new_pieces(files, known, scratch))
+        if pieces.isEmpty():
+            for table in (LANDED, MANIFEST, QUARANTINED_FILES):
+                draft.create(table)
+            return
+        found = inspect_pieces(pieces, RAW.schema)
+        arrivals = scratch.snapshot(found.select(*_FILE, "checksum", "status", "record_count"))
+        draft.append(MANIFEST, _manifest_rows(arrivals, known))
+
+        fates = draft.written(MANIFEST).select(*_FILE, F.col("status").alias("cause"))
+        sound = pieces.join(fates.where(F.col("cause") == LOADED), _FILE, "left_semi")
+        unsound = pieces.join(fates.where(~F.col("cause").isin(LOADED, REPLAY)), _FILE)
+        run = F.lit(draft.base(LANDED.group).number + 1).cast("long")
+        records = csv_records(sound, RAW.schema, inspected=True).withColumn("landing_run", run)
+        kept = unsound.withColumnsRenamed({"_offset": "piece_position", "_bytes": "content"})
+        outputs = {LANDED: records, QUARANTINED_FILES: kept}
+        draft.append_each({t: rows.select(t.schema.names) for t, rows in outputs.items()})
+
+
+def _new_pieces(files: str | DataFrame, known: DataFrame, scratch: Scratch) -> DataFrame:
+    """The pieces of the files that the manifest does not hold."""
+    if isinstance(files, str):
+        spark, schema = known.sparkSession, "file_name string, received_at timestamp_ntz, size long"
+        listed = small_frame(spark, list_files(spark, files), schema)
+        unseen = listed.join(known, _FILE, "left_anti")
+        return spread(read_pieces(spark, [ListedFile(*row) for row in unseen.collect()]))
+    unseen = scratch.snapshot(files.select(_FILE).join(known, _FILE, "left_anti").distinct())
+    likely = likely_with_keys(files.select(*_FILE, "content"), unseen, *_FILE)
+    # Catalyst would move a semi join below the cut, where it carries whole files.
+    return spread(cut_files(likely).join(unseen, _FILE))
 
 
 def _manifest_rows(arrivals: DataFrame, known: DataFrame) -> DataFrame:
@@ -76,16 +106,17 @@ def _manifest_rows(arrivals: DataFrame, known: DataFrame) -> DataFrame:
         files.selectExpr("checksum", f"struct({run} AS run, received_at, file_name) AS file")
         for run, files in enumerate([rivals.where(F.col("status") != REPLAY), arrivals])
     )
-    originals = candidates.groupBy("checksum").agg(F.expr("min(file).file_name AS original"))
+    originals = candidates.groupBy("checksum").agg(F.min("file").alias("original"))
     # Joined straight from its aggregation, this side would keep Spark from splitting a hot key.
     traced = arrivals.join(originals.hint("rebalance"), "checksum", "left")
-    status = f"""CASE WHEN original != file_name THEN '{REPLAY}'
+    is_replay = "original.file_name != file_name OR original.received_at != received_at"
+    status = f"""CASE WHEN {is_replay} THEN '{REPLAY}'
         WHEN status = '{OK}' THEN '{LOADED}' ELSE status END"""
     return traced.withColumn("status", F.expr(status)).selectExpr(
         "file_name",
         "received_at",
         "checksum",
         "status",
-        "nullif(original, file_name) AS replay_of",
+        f"if({is_replay}, original.file_name, NULL) AS replay_of",
         f"if(status = '{LOADED}', record_count, 0) AS loaded_rows",
     )

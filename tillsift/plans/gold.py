@@ -4,18 +4,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillsift.clustering.encoding import distinct_vectors, feature_info, fit_space
-from tillsift.clustering.evaluation import centroid_report, evaluate_clusters
+from tillsift.clustering.encoding import distinct_vectors, fit_space
+from tillsift.clustering.evaluation import centroid_report
 from tillsift.clustering.model import KMeansModel
 from tillsift.clustering.points import Points
 from tillsift.clustering.scoring import assign_clusters
 from tillsift.clustering.training import train_kmeans
 from tillsift.operators.checks import enforce
 from tillsift.plans.publishing import publish_gated, publish_reports, upsert
-from tillsift.plans.silver import latest_transactions
+from tillsift.plans.silver import stamped_transactions
 from tillsift.reports.segments import category_mix, cluster_profile
 from tillsift.retail.cleansing import cleaned
-from tillsift.retail.segmentation import CLUSTERS, FEATURES, TRANSACTION_MODEL
+from tillsift.retail.segmentation import CLUSTERS, FEATURES, TRANSACTION_MODEL, Figures
 from tillsift.retail.suites import (
     feature_gate,
     gold_audit,
@@ -23,7 +23,7 @@ from tillsift.retail.suites import (
     scored_gate,
     training_gate,
 )
-from tillsift.retail.tables import CLEAN, CLEAN_NAMES, KEY, SEGMENTS
+from tillsift.retail.tables import CLEAN, KEY, SEGMENTS, STAMP
 from tillsift.sources.scratch import Scratch
 from tillsift.sources.tables import Layout
 from tillsift.sources.warehouse import Warehouse
@@ -40,26 +40,32 @@ def training_points(clean: DataFrame, scratch: Scratch, clusters: int = CLUSTERS
 
 
 def train_model(warehouse: Warehouse, clean: DataFrame, seed: int = 0) -> KMeansModel:
-    """Train on every transaction and make the result the current model."""
+    """Train on every transaction and save the result, with its figures, as the current model."""
     with Scratch(warehouse.spark) as scratch:
-        model = train_kmeans(training_points(clean, scratch), CLUSTERS, seed)
-    return TRANSACTION_MODEL.save(warehouse, model)
+        points = training_points(clean, scratch)
+        model = train_kmeans(points, CLUSTERS, seed)
+        return TRANSACTION_MODEL.save(warehouse, model, Figures.measure(model, points, clean))
 
 
 def publish_segments(
-    warehouse: Warehouse, source: DataFrame, model: KMeansModel, layout: Layout | None = None
+    warehouse: Warehouse,
+    source: DataFrame,
+    model: KMeansModel,
+    layout: Layout | None = None,
+    by_checksum: bool = True,
 ) -> None:
     """Score transactions and replace Gold with them, if they pass the gates on either side.
 
     `source` is read once to be scored and again to be compared, so it must not change in between.
-    A snapshot does not, and nor does a table read from a warehouse.
+    A snapshot does not, and nor does a table read from a warehouse. Without `by_checksum` the rows
+    are always compared outright, in both directions.
     """
     enforce("prediction_gate", feature_gate(source))
     publish_gated(
         warehouse,
         {SEGMENTS: assign_clusters(source, model)},
         "prediction_gate",
-        partial(scored_gate, source, by_checksum=True),
+        partial(scored_gate, source, by_checksum=by_checksum),
         layouts={SEGMENTS: layout},
         marks={SCORED_BY: model.version},
     )
@@ -78,11 +84,10 @@ def scoring_model(warehouse: Warehouse) -> KMeansModel:
     return TRANSACTION_MODEL.load(warehouse, release.marks[SCORED_BY])
 
 
-def audit_gold(warehouse: Warehouse, clean: DataFrame | None = None) -> None:
-    """Raise unless Gold matches its saved model and `clean`, by default the published table."""
-    clean = warehouse.read(CLEAN) if clean is None else clean
-    report = gold_audit(clean, warehouse.read(SEGMENTS), scoring_model(warehouse), by_checksum=True)
-    enforce("gold_audit", report)
+def audit_gold(warehouse: Warehouse) -> None:
+    """Raise unless Gold matches its saved model and the published clean table."""
+    clean, gold = warehouse.read(CLEAN), warehouse.read(SEGMENTS)
+    enforce("gold_audit", gold_audit(clean, gold, scoring_model(warehouse), by_checksum=True))
 
 
 def rebuild_gold(
@@ -91,15 +96,17 @@ def rebuild_gold(
     """Train, score, publish and audit. After any failure, the whole of it is to be run again."""
     model = train_model(warehouse, source, seed)
     publish_segments(warehouse, source, model, layout)
-    audit_gold(warehouse, source)
+    report = gold_audit(source, warehouse.read(SEGMENTS), scoring_model(warehouse), gated=True)
+    enforce("gold_audit", report)
     return model
 
 
-def gold_reports(gold: DataFrame, model: KMeansModel) -> dict[str, DataFrame]:
-    """The evaluation of a model and the profiles of the table that it scored, by name."""
+def gold_reports(warehouse: Warehouse, model: KMeansModel) -> dict[str, DataFrame]:
+    """The saved figures of a model and the profiles of the Gold table that it scored, by name."""
+    gold, figures = warehouse.read(SEGMENTS), TRANSACTION_MODEL.figures(warehouse, model.version)
     return {
-        "model_evaluation": evaluate_clusters(gold, model),
-        "feature_info": feature_info(gold, FEATURES),
+        "model_evaluation": figures.metrics,
+        "feature_info": figures.inputs,
         "centroids": centroid_report(gold.sparkSession, model),
         "cluster_profile": cluster_profile(gold),
         "category_mix": category_mix(gold),
@@ -109,19 +116,20 @@ def gold_reports(gold: DataFrame, model: KMeansModel) -> dict[str, DataFrame]:
 def refresh_gold(warehouse: Warehouse, source: DataFrame, seed: int = 0) -> None:
     """`rebuild_gold`, and once its audit has passed, the reports."""
     model = rebuild_gold(warehouse, source, seed)
-    publish_reports(warehouse, gold_reports(warehouse.read(SEGMENTS), model))
+    publish_reports(warehouse, gold_reports(warehouse, model))
 
 
 def merge_feed_into_gold(warehouse: Warehouse, feed: DataFrame, model: KMeansModel) -> None:
     """Score only the feed's new and corrected transactions, and merge them into Gold.
 
+    As in Silver, an old version that is delivered again never replaces a later one.
     Cluster ids of two models must not mix, so `model` has to be the one that scored the table.
     """
     with warehouse.draft() as draft:
         version = draft.base(SEGMENTS.group).marks.get(SCORED_BY, model.version)
         if version != model.version:
             raise ValueError(f"Gold was scored by model version {version}, not {model.version}")
-        latest = latest_transactions(cleaned(feed)).select(*CLEAN_NAMES)
-        upsert(draft, SEGMENTS, assign_clusters(latest, model), KEY)
+        scored = assign_clusters(stamped_transactions(cleaned(feed)), model)
+        upsert(draft, SEGMENTS, scored, KEY, [STAMP])
         enforce("gold_merge_gate", gold_merge_gate(draft.written(SEGMENTS)))
         draft.publish(marks={SCORED_BY: model.version})

@@ -3,10 +3,10 @@
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tillsift.operators.checks import enforce
-from tillsift.operators.frames import union_all
-from tillsift.operators.versions import merge_rows
+from tillsift.operators.versions import merge_rows, superseding
 from tillsift.retail.tables import REPORTS
 from tillsift.sources.scratch import Scratch
 from tillsift.sources.tables import Layout, Table
@@ -50,21 +50,24 @@ def publish_reports(warehouse: Warehouse, reports: Mapping[str, DataFrame]) -> N
 def upsert(
     draft: Draft, table: Table, changes: DataFrame, key: str, order: Sequence[str] = ()
 ) -> list[str] | None:
-    """Write a table with `changes` merged into it, as `merge_rows` does.
+    """Write a table in which each change, unique by key, replaces the row with its key or is added.
 
-    Of a partitioned table only the partitions that gain or lose a row are rewritten, and those are
-    returned. There is at most one per calendar day.
+    With `order`, a change replaces a row only if it comes later. Of a partitioned table only the
+    partitions that gain or lose a row are rewritten, and those are returned. There is at most one
+    per calendar day.
     """
     layout = draft.stored(table).layout
+    partition = (layout.partition() if layout else F.lit(None)).cast("string")
+    current = draft.read(table)
     with Scratch(draft.warehouse.spark) as scratch:
-        changes = scratch.snapshot(changes)
+        held = current.select(key, *order, partition.alias("partition"))
+        effective = scratch.snapshot(superseding(held, scratch.snapshot(changes), key, order))
+        changes = effective.drop("superseded")
         if layout is None:
-            draft.replace(table, merge_rows(draft.read(table), changes, key, order))
+            draft.replace(table, merge_rows(current, changes, key))
             return None
-        replaced = draft.read(table).join(changes.select(key), key, "left_semi")
-        partition = layout.partition().cast("string").alias("partition")
-        touched = union_all(rows.select(partition) for rows in (changes, replaced)).distinct()
-        partitions = sorted(row.partition for row in touched.collect())
-        merged = merge_rows(draft.read(table, partitions), changes, key, order)
+        touched = effective.select(F.explode(F.array(partition, "superseded.partition")))
+        partitions = sorted(name for (name,) in touched.dropna().distinct().collect())
+        merged = merge_rows(draft.read(table, partitions), changes, key)
         draft.replace_partitions(table, merged, partitions)
     return partitions

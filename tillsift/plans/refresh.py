@@ -40,6 +40,8 @@ class Refresh:
     strict_source: bool = True
     layout: Layout | None = None
     seed: int = 0
+    # The Bronze release that kept the source contract in this run. Its ids are then unique.
+    _sound_release: int | None = field(default=None, init=False)
 
     def from_csv(self, csv: str | DataFrame) -> None:
         """Refresh from CSV files: a path, or a DataFrame of `file_name` and `content`."""
@@ -74,7 +76,7 @@ class Refresh:
     def _bronze(self, load: Callable[[], None]) -> None:
         load()
         try:
-            audit_bronze(self.warehouse)
+            self._sound_release = audit_bronze(self.warehouse)
         except GateFailure as failure:
             if self.strict_source:
                 raise
@@ -83,18 +85,19 @@ class Refresh:
 
     def _silver(self) -> None:
         build_silver(self.warehouse, self.warehouse.read(RAW), self.layout)
-        audit_silver(self.warehouse)
+        audit_silver(self.warehouse, self._sound_release)
 
     def _gold(self) -> None:
         rebuild_gold(self.warehouse, self.warehouse.read(CLEAN), self.seed, self.layout)
 
     def _profile(self) -> None:
-        raw, (clean, rejected) = self.warehouse.read(RAW), read_pair(self.warehouse)
+        release = self.warehouse.release(RAW.group)
+        raw, (clean, rejected) = self.warehouse.read(RAW, release), read_pair(self.warehouse)
         reports = {
-            "bronze_profile": bronze_profile(raw),
+            "bronze_profile": bronze_profile(raw, release.number == self._sound_release),
             "silver_profile": silver_profile(raw, clean, rejected),
             "reason_counts": reason_counts(rejected),
-            **gold_reports(self.warehouse.read(SEGMENTS), scoring_model(self.warehouse)),
+            **gold_reports(self.warehouse, scoring_model(self.warehouse)),
         }
         publish_reports(self.warehouse, reports)
 

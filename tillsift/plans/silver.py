@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 
 from tillsift.operators.checks import enforce
+from tillsift.operators.sieve import look_up_keys
 from tillsift.operators.versions import latest_per_key
 from tillsift.plans.publishing import publish_gated, upsert
 from tillsift.retail.cleansing import route
@@ -16,7 +17,9 @@ from tillsift.retail.tables import (
     KEY,
     RAW,
     REJECTED,
+    STAMP,
     VERSION_ORDER,
+    version_stamp,
 )
 from tillsift.session import concurrently
 from tillsift.sources.scratch import Scratch
@@ -62,9 +65,14 @@ def read_pair(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     return warehouse.read(CLEAN, release), warehouse.read(REJECTED, release)
 
 
-def audit_silver(warehouse: Warehouse) -> None:
-    """Raise unless the published Silver pair matches the published Bronze table."""
-    report = silver_audit(warehouse.read(RAW), *read_pair(warehouse), by_checksum=True)
+def audit_silver(warehouse: Warehouse, sound_release: int | None = None) -> None:
+    """Raise unless the published Silver pair matches the published Bronze table.
+
+    `sound_release` is a release of Bronze that is known to keep the source contract.
+    """
+    release = warehouse.release(RAW.group)
+    raw, unique_ids = warehouse.read(RAW, release), release.number == sound_release
+    report = silver_audit(raw, *read_pair(warehouse), by_checksum=True, unique_ids=unique_ids)
     enforce("silver_audit", report)
 
 
@@ -74,24 +82,26 @@ def latest_transactions(clean_records: DataFrame) -> DataFrame:
     return latest_per_key(versions, KEY, VERSION_ORDER)
 
 
+def stamped_transactions(clean_records: DataFrame) -> DataFrame:
+    """`latest_transactions` with their stamps, to be merged into Silver or Gold."""
+    return latest_transactions(clean_records).select(*CLEAN_NAMES, version_stamp(*VERSION_ORDER))
+
+
 def quarantine_once(draft: Draft, table: Table, rejected: DataFrame) -> None:
     """Add to a quarantine table those of the rejected feed records that it does not hold yet."""
-    # Looking the few new ids up first spares the whole quarantine a shuffle.
-    offered = rejected.select("record_id").distinct()
-    held = draft.read(table).select("record_id").join(offered, "record_id", "left_semi")
+    held = look_up_keys(draft.read(table).select("record_id"), rejected, "record_id")
     draft.append(table, rejected.distinct().join(held, "record_id", "left_anti"))
 
 
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> list[str] | None:
     """Apply new and corrected transactions to the clean table, and quarantine rejected records.
 
-    Nothing is deleted, and the same feed applied again changes nothing. The clean table does not
-    remember versions, so successive parts of a feed must be applied in order. Returns the
-    partitions that were rewritten, if the table has any.
+    Nothing is deleted. Each merged row remembers its version, so parts of a feed may be applied in
+    any order and any number of times. Returns the partitions that were rewritten, if there are any.
     """
     with Scratch(warehouse.spark) as scratch, warehouse.draft() as draft:
         _, clean, rejected = route(feed, scratch)
-        merge = partial(upsert, draft, CLEAN, latest_transactions(clean).select(CLEAN_NAMES), KEY)
+        merge = partial(upsert, draft, CLEAN, stamped_transactions(clean), KEY, [STAMP])
         set_aside = partial(quarantine_once, draft, FEED_REJECTED, rejected)
         partitions, _ = concurrently(warehouse.spark, [merge, set_aside])
         # Every partition that held one of the feed's ids was rewritten, so no other can clash.

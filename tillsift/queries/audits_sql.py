@@ -85,7 +85,7 @@ REJECTED_LINEAGE_DIFF = f"""
 SELECT transaction_id, differing_pairs,
     [name FOR name IN {_SILVER_COMPARED} IF name IN named] AS differing_columns
 FROM (
-    SELECT transaction_id, count(*) AS differing_pairs,
+    SELECT transaction_id, count(*)::DECIMAL(38, 0) AS differing_pairs,
         flatten(list(DISTINCT differing_columns)) AS named
     FROM ({_differing_pairs("legacy_rejected", _FLAGGED_RAW, _SILVER_COMPARED)})
     GROUP BY transaction_id

@@ -8,7 +8,7 @@ from tillsift.plans.gold import merge_feed_into_gold, publish_segments
 from tillsift.plans.silver import merge_feed
 from tillsift.queries.inputs import new_warehouse, saved_model, table
 from tillsift.reports import feed
-from tillsift.retail.tables import BY_DAY, BY_MONTH, CLEAN, SEGMENTS
+from tillsift.retail.tables import CLEAN, FOR_MERGING, SEGMENTS
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +44,7 @@ def feed_correction_profile(spark: SparkSession, folder: str) -> DataFrame:
 def silver_merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the clean transactions, merge the feed into them, and return the table."""
     warehouse = new_warehouse(spark)
-    warehouse.replace(CLEAN, table(spark, folder, "cleaned_transactions"), BY_MONTH)
+    warehouse.replace(CLEAN, table(spark, folder, "cleaned_transactions"), FOR_MERGING)
     merge_feed(warehouse, _feed(spark, folder))
     return warehouse.read(CLEAN)
 
@@ -53,7 +53,7 @@ def silver_partition_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed into a table stored by date; return each rewritten date before and after."""
     warehouse = new_warehouse(spark)
     start = table(spark, folder, "cleaned_transactions")
-    warehouse.replace(CLEAN, start, BY_DAY)
+    warehouse.replace(CLEAN, start, FOR_MERGING)
     dates = merge_feed(warehouse, _feed(spark, folder))
     is_rewritten = F.array_contains(nested_literal(dates, "array<date>"), F.col("purchase_date"))
     before = start.groupBy("purchase_date").agg(F.count("*").alias("rows_before"))
@@ -65,6 +65,6 @@ def silver_partition_replace(spark: SparkSession, folder: str) -> DataFrame:
 def gold_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Publish Gold, then bring it up to date by scoring only the feed; return the table."""
     warehouse, model = new_warehouse(spark), saved_model(spark, folder)
-    publish_segments(warehouse, table(spark, folder, "cleaned_transactions"), model, BY_MONTH)
+    publish_segments(warehouse, table(spark, folder, "cleaned_transactions"), model, FOR_MERGING)
     merge_feed_into_gold(warehouse, _feed(spark, folder), model)
     return warehouse.read(SEGMENTS)

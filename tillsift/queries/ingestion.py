@@ -1,12 +1,9 @@
 """From CSV files to Bronze."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillsift.plans.bronze import append_landing, load_snapshot
-from tillsift.queries.inputs import new_warehouse, stream_table, table
+from tillsift.queries.inputs import landing_runs, new_warehouse, stream_table, table
 from tillsift.retail.tables import LANDED, MANIFEST, RAW, SOURCE_NAMES
 from tillsift.sources.csv import check_csv_header, inspect_csv
 from tillsift.streaming.bronze import load_files
@@ -42,16 +39,14 @@ def bronze_append_landing(spark: SparkSession, folder: str) -> DataFrame:
 
     The first run sees what had landed by half time. The second sees every file, old ones too.
     """
-    warehouse, files = new_warehouse(spark), table(spark, folder, "landing_files")
-    median = files.agg(F.percentile_approx("received_at", 0.5).cast("string")).first()[0]
-    half_time = F.lit(median).cast("timestamp_ntz")
-    append_landing(warehouse, files.where(F.col("received_at") <= half_time))
-    append_landing(warehouse, files)
-    return warehouse.read(LANDED)
+    warehouse = new_warehouse(spark)
+    for files in landing_runs(spark, folder, runs=2):
+        append_landing(warehouse, files)
+    return warehouse.read(LANDED).select("file_name", *SOURCE_NAMES)
 
 
 def stream_bronze_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed files as a stream, and return the records of each distinct sound file."""
     warehouse = new_warehouse(spark)
-    stream_table(spark, folder, "landing_files", partial(load_files, warehouse))
+    stream_table(warehouse, folder, "landing_files", load_files)
     return warehouse.read(LANDED).select(*SOURCE_NAMES)

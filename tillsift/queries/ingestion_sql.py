@@ -47,11 +47,11 @@ FROM (
 LEFT JOIN {_FILE_PROFILES} USING (file_name)
 """
 
-_LOADED_FILES = f"""(
+LOADED_FILES = f"""(
     SELECT * FROM landing_files
     WHERE file_name IN (SELECT file_name FROM ({LANDING_LOAD_MANIFEST}) WHERE status = 'loaded')
 )"""
 
-BRONZE_APPEND_LANDING = f"SELECT * FROM {csv_records(_LOADED_FILES)}"
+BRONZE_APPEND_LANDING = f"SELECT file_name, {SOURCE} FROM {csv_records(LOADED_FILES)}"
 
-STREAM_BRONZE_FILES = f"SELECT {SOURCE} FROM {csv_records(_LOADED_FILES)}"
+STREAM_BRONZE_FILES = f"SELECT {SOURCE} FROM {csv_records(LOADED_FILES)}"

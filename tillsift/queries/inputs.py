@@ -1,8 +1,10 @@
 """Reading a folder of input tables, and finding a place to publish to."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsift.clustering.model import KMeansModel
@@ -29,10 +31,20 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, start: Callable[[DataFrame], StreamingQuery]
+    warehouse: Warehouse, folder: str, name: str, job: Callable[..., StreamingQuery], *arguments
 ) -> None:
-    """Run the job that `start` starts over a stream of a whole input table."""
-    backfill(spark, table_path(folder, name), _STREAM_SCHEMAS[name], start)
+    """Run or resume `job(warehouse, *arguments, rows)` over a stream of a whole input table."""
+    start = partial(job, warehouse, *arguments)
+    backfill(warehouse, table_path(folder, name), _STREAM_SCHEMAS[name], start)
+
+
+def landing_runs(spark: SparkSession, folder: str, runs: int) -> list[DataFrame]:
+    """What each of several evenly spaced runs finds: all that has landed by then, old files too."""
+    files = table(spark, folder, "landing_files")
+    shares = [run / runs for run in range(1, runs)]
+    cuts = files.agg(*(F.percentile_approx("received_at", at).cast("string") for at in shares))
+    times = (F.lit(cut).cast("timestamp_ntz") for cut in cuts.first())
+    return [*(files.where(F.col("received_at") <= time) for time in times), files]
 
 
 def legacy_tables(spark: SparkSession, folder: str, *layers: str) -> list[DataFrame]:

@@ -1,18 +1,23 @@
-"""The whole refresh, and two rehearsals of it going wrong."""
+"""The whole refresh and the recurring one, and two rehearsals of a refresh going wrong."""
 
 from contextlib import suppress
 from functools import partial
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsift.functions.parsing import MONEY
 from tillsift.operators.checks import GateFailure
 from tillsift.operators.frames import union_all
+from tillsift.plans.gold import publish_segments
+from tillsift.plans.incremental import refresh_from_landing
 from tillsift.plans.refresh import Refresh
-from tillsift.queries.inputs import legacy_tables, new_warehouse, table
+from tillsift.queries.inputs import landing_runs, legacy_tables, model_tables, new_warehouse, table
 from tillsift.retail.segmentation import TRANSACTION_MODEL
-from tillsift.retail.tables import CLEAN, KEY, RAW, REJECTED, SEGMENTS
+from tillsift.retail.tables import CLEAN, FOR_MERGING, KEY, RAW, REJECTED, SEGMENTS
+from tillsift.sources.catalog import cataloged_warehouse
+from tillsift.sources.scratch import snapshot
 from tillsift.sources.tables import Table
 from tillsift.sources.warehouse import Warehouse
 
@@ -30,6 +35,41 @@ def retail_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(SEGMENTS)
 
 
+def retail_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry the landed files through all layers in three runs, and return the Gold table."""
+    warehouse = new_warehouse(spark)
+    TRANSACTION_MODEL.adopt(warehouse, *model_tables(spark, folder))
+    clean = table(spark, folder, "cleaned_transactions")
+    warehouse.replace(CLEAN, clean, FOR_MERGING)
+    publish_segments(warehouse, clean, TRANSACTION_MODEL.load(warehouse), FOR_MERGING)
+    for files in landing_runs(spark, folder, runs=3):
+        refresh_from_landing(warehouse, files)
+    return warehouse.read(SEGMENTS)
+
+
+def published_tables_in_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """What SQL shows under each layer's name after the stored layers, and then after a refresh."""
+    prefix = f"run_{uuid4().hex}_"
+    warehouse = cataloged_warehouse(spark, new_warehouse(spark).root, prefix)
+
+    def seen_in_sql(release: int, published: Table) -> DataFrame:
+        rows = spark.table(f"{prefix}{published}")
+        return rows.agg(
+            F.lit(release).cast("long").alias("release_number"),
+            F.lit(str(published)).alias("table_name"),
+            F.lit(rows.columns).alias("column_names"),
+            *_size_of(published),
+        )
+
+    _publish_stored_layers(warehouse, folder)
+    first = snapshot(union_all(seen_in_sql(1, layer) for layer in _LAYERS.values()))
+    Refresh(warehouse).from_csv(table(spark, folder, "snapshot_files"))
+    second = snapshot(union_all(seen_in_sql(2, layer) for layer in _LAYERS.values()))
+    for layer in {published.layer for published in warehouse.tables()}:
+        spark.sql(f"DROP SCHEMA {prefix}{layer} CASCADE")
+    return first.union(second)
+
+
 def retail_refresh_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Interrupt a refresh twice, resume it to the end, and return the size of each layer.
 
@@ -48,16 +88,10 @@ def retail_refresh_resume(spark: SparkSession, folder: str) -> DataFrame:
             Refresh(doomed, run_id="rehearsal").from_csv(files)
     Refresh(warehouse, run_id="rehearsal").from_csv(files)
 
-    def size(layer: str, published: Table) -> DataFrame:
-        typed = published.schema["amount"].dataType == MONEY
-        return warehouse.read(published).agg(
-            F.lit(layer).alias("layer"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(KEY).alias("distinct_ids"),
-            (F.sum("amount") if typed else F.lit(None).cast(MONEY)).alias("total_amount"),
-        )
-
-    return union_all(size(*layer) for layer in _LAYERS.items())
+    return union_all(
+        warehouse.read(published).agg(F.lit(layer).alias("layer"), *_size_of(published))
+        for layer, published in _LAYERS.items()
+    )
 
 
 def retail_refresh_halted(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,11 +101,7 @@ def retail_refresh_halted(spark: SparkSession, folder: str) -> DataFrame:
     which the run stopped.
     """
     warehouse = new_warehouse(spark)
-    stored = legacy_tables(spark, folder, "raw", "rejected", "cleaned", "segments")
-    with warehouse.draft() as draft:
-        draft.replace_each(dict(zip(_LAYERS.values(), stored)))
-        draft.publish()
-
+    _publish_stored_layers(warehouse, folder)
     replaced, stopped_at = set(), None
     warehouse.on_publish = replaced.add
     try:
@@ -87,3 +117,19 @@ def retail_refresh_halted(spark: SparkSession, folder: str) -> DataFrame:
         )
         for layer, published in _LAYERS.items()
     )
+
+
+def _publish_stored_layers(warehouse: Warehouse, folder: str) -> None:
+    stored = legacy_tables(warehouse.spark, folder, "raw", "rejected", "cleaned", "segments")
+    with warehouse.draft() as draft:
+        draft.replace_each(dict(zip(_LAYERS.values(), stored)))
+        draft.publish()
+
+
+def _size_of(published: Table) -> list[Column]:
+    typed = published.schema["amount"].dataType == MONEY
+    return [
+        F.count("*").alias("row_count"),
+        F.count_distinct(KEY).alias("distinct_ids"),
+        (F.sum("amount") if typed else F.lit(None).cast(MONEY)).alias("total_amount"),
+    ]

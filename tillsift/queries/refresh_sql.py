@@ -1,6 +1,7 @@
 """DuckDB SQL for the layers that a finished refresh leaves."""
 
-from tillsift.queries.shared_sql import csv_records, validated
+from tillsift.queries.ingestion_sql import LOADED_FILES
+from tillsift.queries.shared_sql import CLEAN, cleaned, csv_records, merged, scored, validated
 
 RETAIL_REFRESH_RESUME = f"WITH records AS {validated(csv_records('snapshot_files'))}" + (
     " UNION ALL ".join(
@@ -16,3 +17,33 @@ RETAIL_REFRESH_RESUME = f"WITH records AS {validated(csv_records('snapshot_files
         )
     )
 )
+
+_LANDED_RECORDS = f"""(
+    SELECT * EXCLUDE (content) FROM {csv_records(LOADED_FILES)} JOIN landing_files USING (file_name)
+)"""
+_LAST_LANDED_VERSIONS = f"""(
+    SELECT DISTINCT ON (transaction_id) * FROM {cleaned(_LANDED_RECORDS)}
+    ORDER BY received_at DESC, file_name DESC, number DESC
+)"""
+
+RETAIL_INCREMENTAL_REFRESH = (
+    f"SELECT {CLEAN}, cluster_id FROM {scored(merged(_LAST_LANDED_VERSIONS))}"
+)
+
+PUBLISHED_TABLES_IN_SQL = f"WITH refreshed AS ({RETAIL_REFRESH_RESUME})" + " UNION ALL ".join(
+    f"""
+    SELECT release::BIGINT AS release_number, 'retail_{name}' AS table_name,
+        (SELECT list(column_name) FROM (DESCRIBE legacy_{stored})) AS column_names,
+        row_count, distinct_ids, total_amount
+    FROM (
+        SELECT 2 AS release, * EXCLUDE (layer) FROM refreshed WHERE layer = '{layer}'
+        UNION ALL
+        SELECT 1, count(*), count(DISTINCT transaction_id), {total} FROM legacy_{stored}
+    )"""
+    for layer, name, stored, total in (
+        ("bronze", "bronze.raw_transactions", "raw", "NULL"),
+        ("rejected", "silver.rejected_transactions", "rejected", "NULL"),
+        ("clean", "silver.cleaned_transactions", "cleaned", "sum(amount)"),
+        ("gold", "gold.analytics_customer_segments", "segments", "sum(amount)"),
+    )
+)

@@ -44,8 +44,8 @@ JOIN_FANOUT_PROFILE = " UNION ALL ".join(
     SELECT '{name}' AS join_key, count(*) AS distinct_keys,
         count(*) FILTER (n > 1) AS duplicated_keys,
         coalesce(sum(n) FILTER (n > 1), 0)::BIGINT AS rows_covered,
-        coalesce(sum(n * n), 0)::BIGINT AS self_join_rows,
-        coalesce(sum(n * n - n), 0)::BIGINT AS extra_rows
+        coalesce(sum(n * n), 0)::DECIMAL(38, 0) AS self_join_rows,
+        coalesce(sum(n * n - n), 0)::DECIMAL(38, 0) AS extra_rows
     FROM (SELECT count(*) AS n FROM cleaned_transactions GROUP BY {key})"""
     for name, key in (
         ("transaction_id", "transaction_id"),

@@ -32,7 +32,7 @@ def gold_snapshot_scoring(spark: SparkSession, folder: str) -> DataFrame:
     with Scratch(spark) as scratch:
         source = scratch.snapshot(warehouse.read(CLEAN))
         warehouse.replace(CLEAN, table(spark, folder, "legacy_cleaned"))
-        publish_segments(warehouse, source, saved_model(spark, folder))
+        publish_segments(warehouse, source, saved_model(spark, folder), by_checksum=False)
     return warehouse.read(SEGMENTS).select(KEY, *FEATURES, "cluster_id")
 
 

@@ -146,12 +146,18 @@ LATEST_VALID_RECORDS = f"""(
     ) = 1
 )"""
 
-MERGED_TRANSACTIONS = f"""(
-    WITH changes AS {LATEST_VALID_RECORDS}
-    SELECT {CLEAN} FROM changes
-    UNION ALL
-    SELECT {CLEAN} FROM cleaned_transactions ANTI JOIN changes USING (transaction_id)
-)"""
+
+def merged(changes: str) -> str:
+    """The stored clean transactions, with some rows replaced or added."""
+    return f"""(
+        WITH changes AS {changes}
+        SELECT {CLEAN} FROM changes
+        UNION ALL
+        SELECT {CLEAN} FROM cleaned_transactions ANTI JOIN changes USING (transaction_id)
+    )"""
+
+
+MERGED_TRANSACTIONS = merged(LATEST_VALID_RECORDS)
 
 HEADER = ",".join(SOURCE_COLUMNS)
 _RECORD = ",".join(['("(?:[^"]|"")*"|[^",]*)'] * len(SOURCE_COLUMNS))
@@ -176,16 +182,16 @@ def csv_lines(files: str) -> str:
 
 
 def csv_records(files: str) -> str:
-    """The `file_name` and the fields of every record of files that are sound."""
+    """The `file_name`, line `number` and fields of every record of files that are sound."""
     fields = ", ".join(
         f"""if(field.{name} LIKE '"%', replace(field.{name}[2:-2], '""', '"'),
             nullif(field.{name}, '')) AS {name}"""
         for name in SOURCE_COLUMNS
     )
     return f"""(
-        SELECT file_name, {fields}
+        SELECT file_name, number, {fields}
         FROM (
-            SELECT file_name, regexp_extract(line, '^{_RECORD}$', {SOURCE_COLUMNS}) AS field
+            SELECT *, regexp_extract(line, '^{_RECORD}$', {SOURCE_COLUMNS}) AS field
             FROM {csv_lines(files)} WHERE is_record
         )
     )"""

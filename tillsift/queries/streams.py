@@ -24,14 +24,14 @@ from tillsift.streaming.backfill import backfill
 def stream_replay_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every feed record once, however late its redeliveries come."""
     warehouse = new_warehouse(spark)
-    stream_table(spark, folder, "transaction_feed", partial(bronze.store_records, warehouse))
+    stream_table(warehouse, folder, "transaction_feed", bronze.store_records)
     return warehouse.read(tables.FEED_RECORDS)
 
 
 def stream_silver_routing(spark: SparkSession, folder: str) -> DataFrame:
     """Route every feed row to the clean or the rejected table, and return both with the `route`."""
     warehouse = new_warehouse(spark)
-    stream_table(spark, folder, "transaction_feed", partial(silver.route_records, warehouse))
+    stream_table(warehouse, folder, "transaction_feed", silver.route_records)
     clean = warehouse.read(tables.ROUTED_CLEAN).selectExpr(
         "record_id", "'clean' AS route", *CLEAN_NAMES, f"array()::array<string> AS {REASONS}"
     )
@@ -44,46 +44,46 @@ def stream_silver_routing(spark: SparkSession, folder: str) -> DataFrame:
 def stream_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The latest valid version of each transaction, from a feed that arrives out of order."""
     warehouse = new_warehouse(spark)
-    stream_table(spark, folder, "transaction_feed", partial(silver.keep_current, warehouse))
+    stream_table(warehouse, folder, "transaction_feed", silver.keep_current)
     return warehouse.read(tables.CURRENT)
 
 
 def stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Totals per purchase date and category, after all late rows and corrections."""
     warehouse = new_warehouse(spark)
-    stream_table(spark, folder, "transaction_feed", partial(silver.keep_daily_totals, warehouse))
+    stream_table(warehouse, folder, "transaction_feed", silver.keep_daily_totals)
     return warehouse.read(tables.DAILY_TOTALS)
 
 
 def stream_rejection_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The count and share of each rejection reason per day of ingestion."""
     warehouse = new_warehouse(spark)
-    stream_table(spark, folder, "transaction_feed", partial(silver.count_rejections, warehouse))
+    stream_table(warehouse, folder, "transaction_feed", silver.count_rejections)
     return warehouse.read(tables.REJECTION_WINDOWS)
 
 
 def stream_segment_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid feed record once, in clean form, with its cluster under the current model."""
     warehouse, model = new_warehouse(spark), saved_model(spark, folder)
-    stream_table(spark, folder, "transaction_feed", partial(gold.score_records, warehouse, model))
+    stream_table(warehouse, folder, "transaction_feed", gold.score_records, model)
     return warehouse.read(tables.SCORED)
 
 
 def stream_cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The running profile of each cluster once all clean transactions have arrived."""
     warehouse, model = new_warehouse(spark), saved_model(spark, folder)
-    start = partial(gold.profile_clusters, warehouse, model)
-    stream_table(spark, folder, "cleaned_transactions", start)
+    stream_table(warehouse, folder, "cleaned_transactions", gold.profile_clusters, model)
     return warehouse.read(tables.RUNNING_PROFILE)
 
 
 def stream_centroid_update(spark: SparkSession, folder: str) -> DataFrame:
     """The current centroids after absorbing all clean transactions, batch by batch."""
     warehouse = new_warehouse(spark)
-    TRANSACTION_MODEL.adopt(warehouse, *model_tables(spark, folder))
+    if not warehouse.exists(TRANSACTION_MODEL.models):
+        TRANSACTION_MODEL.adopt(warehouse, *model_tables(spark, folder))
     path = table_path(folder, "cleaned_transactions")
     features = StructType([CLEAN.schema[name] for name in FEATURES])
-    backfill(spark, path, features, partial(gold.adapt_centroids, warehouse), shuffle=True)
+    backfill(warehouse, path, features, partial(gold.adapt_centroids, warehouse), shuffle=True)
     return centroid_rows(spark, [TRANSACTION_MODEL.load(warehouse)]).selectExpr(
         "centroid_id", "zeroifnull(row_count) AS absorbed_rows", "amount_z", "category_weights"
     )

@@ -7,8 +7,9 @@ from tillsift.clustering.scoring import measure_fit
 from tillsift.plans import modelling
 from tillsift.plans.gold import refresh_gold, train_model
 from tillsift.queries.inputs import model_tables, new_warehouse, table
+from tillsift.retail.cleansing import cleaned
 from tillsift.retail.segmentation import TRANSACTION_MODEL
-from tillsift.retail.tables import CUSTOMER_SEGMENTS, KEY, SEGMENTS
+from tillsift.retail.tables import CLEAN, CUSTOMER_SEGMENTS, KEY, SEGMENTS
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,6 +26,15 @@ def gold_train_model(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def saved_model_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on two successive Silver tables, and describe both versions from the models alone."""
+    warehouse = new_warehouse(spark)
+    for clean in (_clean(spark, folder), cleaned(table(spark, folder, "raw_transactions"))):
+        warehouse.replace(CLEAN, clean)
+        train_model(warehouse, warehouse.read(CLEAN))
+    return TRANSACTION_MODEL.history(warehouse)
+
+
 def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Train, score, publish and audit twice, from different starts; return the final Gold table.
 

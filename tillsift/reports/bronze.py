@@ -16,11 +16,13 @@ from tillsift.retail.cleansing import TRANSACTIONS, cleaned, validated
 from tillsift.retail.tables import KEY
 
 
-def bronze_profile(raw: DataFrame) -> DataFrame:
-    """One row: the load's size, its distinct ids, and how its optional values go missing."""
-    size = raw.agg(
-        F.count("*").alias("row_count"), F.count_distinct(KEY).alias("distinct_transaction_ids")
-    )
+def bronze_profile(raw: DataFrame, unique_ids: bool = False) -> DataFrame:
+    """One row: the load's size, its distinct ids, and how its optional values go missing.
+
+    With `unique_ids` each row is known to have an id of its own, and they are not counted again.
+    """
+    ids = F.count(KEY) if unique_ids else F.count_distinct(KEY)
+    size = raw.agg(F.count("*").alias("row_count"), ids.alias("distinct_transaction_ids"))
     absent = raw.selectExpr(
         f"count_if(signup_date = '{MISSING_MARKER}') AS signup_literal_null_rows",
         f"count_if(is_returned = '{MISSING_MARKER}') AS returned_literal_null_rows",

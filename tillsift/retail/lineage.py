@@ -2,23 +2,24 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.functions.aggregates import row_hash
 from tillsift.functions.logic import labels_where
 from tillsift.functions.text import normalize_optional, normalize_required, trim_whitespace
 from tillsift.operators.cleanse import REASONS, complete, impute_defaults, is_valid
-from tillsift.operators.frames import filter_computed, union_all
+from tillsift.operators.frames import filter_computed, group_equal_rows, union_all
 from tillsift.operators.reconcile import (
     census,
     is_key,
     keyed_diff,
     keyed_diff_summary,
+    pair_count,
     row_diff,
     same_rows,
-    with_keys_of,
 )
+from tillsift.operators.sieve import likely_with_keys, mark_likely_keys
 from tillsift.retail.cleansing import TRANSACTIONS, validated
 from tillsift.retail.tables import CLEAN_NAMES, KEY, SOURCE_NAMES
 from tillsift.session import concurrently
@@ -39,16 +40,22 @@ GOLD_KEY_PROBLEMS = {
 }
 
 
-def is_faithful_split(raw: DataFrame, clean: DataFrame, rejected: DataFrame) -> bool:
-    """By checksums: Silver is what Bronze cleanses to, and each row has an id fit to trace it."""
+def is_faithful_split(
+    raw: DataFrame, clean: DataFrame, rejected: DataFrame, unique_ids: bool = False
+) -> bool:
+    """By checksums: Silver is what Bronze cleanses to, and each row has an id fit to trace it.
+
+    With `unique_ids` Bronze has been shown to repeat no id, and that is not tested again.
+    """
     # Reduced to hashes, both kinds of row fit one column, so Bronze is validated only once.
     as_rejected = row_hash([*TRANSACTIONS.raw_names, *TRANSACTIONS.flag_names, REASONS])
     as_routed = F.when(is_valid(), row_hash(CLEAN_NAMES)).otherwise(as_rejected)
     expected = complete(validated(raw), TRANSACTIONS).select(as_routed.alias("row"))
     found = union_all(t.select(row_hash(t.columns).alias("row")) for t in (clean, rejected))
     plain_id = F.when(F.col(KEY) == normalize_required(F.col(KEY)), F.col(KEY))
-    tests = partial(same_rows, expected, found), partial(is_key, raw, plain_id)
-    return all(concurrently(raw.sparkSession, tests))
+    all_plain = raw.where(plain_id.isNull()).isEmpty
+    traceable = all_plain if unique_ids else partial(is_key, raw, plain_id)
+    return all(concurrently(raw.sparkSession, [partial(same_rows, expected, found), traceable]))
 
 
 def is_faithful_copy(clean: DataFrame, gold: DataFrame) -> bool:
@@ -59,19 +66,75 @@ def is_faithful_copy(clean: DataFrame, gold: DataFrame) -> bool:
 
 def expected_clean(raw: DataFrame) -> DataFrame:
     """What each Bronze row with an id, valid or not, says that its clean row should hold."""
-    typed = impute_defaults(validated(raw), TRANSACTIONS.defaults).withColumns(
+    return filter_computed(_with_expected(raw).select(KEY, *SILVER_LINEAGE), F.isnotnull(KEY))
+
+
+def _with_expected(raw: DataFrame) -> DataFrame:
+    return impute_defaults(validated(raw), TRANSACTIONS.defaults).withColumns(
         {name: trim_whitespace(F.col(f"raw_{name}")) for name in ("customer_id", "item_category")}
     )
-    return filter_computed(typed.select(KEY, *SILVER_LINEAGE), F.isnotnull(KEY))
 
 
 def expected_rejected(raw: DataFrame, rejected: DataFrame) -> DataFrame:
-    """What each Bronze row with a rejected id says that the rejected row should hold."""
+    """What the Bronze rows that may have a rejected id say that the rejected row should hold."""
     flags = {
         f"{name}_was_missing": normalize_optional(F.col(name)).isNull()
         for name in TRANSACTIONS.defaults
     }
-    return with_keys_of(raw, rejected, KEY).withColumns(flags)
+    return likely_with_keys(raw, rejected, KEY).withColumns(flags)
+
+
+def silver_agreement(raw: DataFrame, clean: DataFrame, rejected: DataFrame) -> DataFrame:
+    """For each id, its rows in `raw`, `clean` and `rejected`, and its pairs that disagree.
+
+    `differing_pairs` counts those of `clean_lineage_diff`, and `differing_rejects` those of
+    `rejected_lineage_diff`. Bronze is read once. A row of it stands for an `expected` clean row
+    under its trimmed id, and for itself under its id as stored. One tagged row does for both unless
+    the two ids differ or the id may be a rejected one, so little raw text is shuffled.
+    """
+    tags = {"raw": 1, "expected": 2, "clean": 4, "rejected": 8}
+    values = F.struct(*SILVER_LINEAGE)
+    source_text = F.struct(
+        *(F.col(f"raw_{name}").alias(name) for name in SOURCE_NAMES[1:]), *TRANSACTIONS.flag_names
+    )
+    stored_id = F.col(f"raw_{KEY}")
+
+    marked = mark_likely_keys(raw, F.col(KEY), rejected, F.col(KEY), "suspect")
+    judged = _with_expected(marked).select(
+        KEY, stored_id, "suspect", values.alias("typed"), source_text.alias("text")
+    )
+    apart = F.col("suspect") | ~stored_id.eqNullSafe(F.col(KEY))
+    roles = F.when(apart, F.lit([tags["raw"], tags["expected"]]))
+    both = F.lit([tags["raw"] + tags["expected"]])
+    as_stored = F.col("tag") == tags["raw"]
+    from_raw = judged.withColumn("tag", F.explode(roles.otherwise(both))).select(
+        F.when(as_stored, stored_id).otherwise(F.col(KEY)).alias(KEY),
+        F.when(~as_stored, F.col("typed")).alias("typed"),
+        F.when(as_stored, F.col("text")).alias("text"),
+        "tag",
+    )
+    stacked = union_all(
+        [
+            from_raw,
+            clean.select(KEY, values.alias("typed"), F.lit(tags["clean"]).alias("tag")),
+            rejected.select(KEY, values.alias("text"), F.lit(tags["rejected"]).alias("tag")),
+        ]
+    )
+    counts = [F.expr(f"count_if(tag & {bit} > 0) AS {name}") for name, bit in tags.items()]
+    ids = group_equal_rows(stacked, [KEY, "typed", "text"], *counts).groupBy(KEY)
+    totals = ids.agg(
+        *(F.sum(name).alias(name) for name in tags),
+        F.sum(pair_count("expected", "clean")).alias("equal_pairs"),
+        F.sum(pair_count("raw", "rejected")).alias("equal_rejects"),
+    )
+
+    def differing(left: str, right: str, kind: str) -> Column:
+        unequal = pair_count(left, right) - F.col(f"equal_{kind}")
+        return F.when(F.isnull(KEY), 0).otherwise(unequal).alias(f"differing_{kind}")
+
+    return totals.select(
+        KEY, *tags, differing("expected", "clean", "pairs"), differing("raw", "rejected", "rejects")
+    )
 
 
 def clean_lineage_diff(clean: DataFrame, raw: DataFrame) -> DataFrame:

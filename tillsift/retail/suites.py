@@ -8,8 +8,6 @@ expects no difference, and passes `by_checksum`. The rows are then reconciled on
 checksums differ or an id repeats, so a sound run shuffles nothing but ids.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +34,7 @@ from tillsift.operators.checks import (
 )
 from tillsift.operators.cleanse import REASONS
 from tillsift.operators.frames import filter_computed, union_all
-from tillsift.operators.reconcile import census, key_agreement, total_differing_pairs
+from tillsift.operators.reconcile import key_agreement, total_differing_pairs
 from tillsift.operators.skew import mark_repeated
 from tillsift.retail import lineage
 from tillsift.retail.cleansing import TRANSACTIONS, signup_to_purchase
@@ -123,9 +121,16 @@ def _breaks_clean_rule() -> Column:
 
 
 def silver_audit(
-    raw: DataFrame, clean: DataFrame, rejected: DataFrame, by_checksum: bool = False
+    raw: DataFrame,
+    clean: DataFrame,
+    rejected: DataFrame,
+    by_checksum: bool = False,
+    unique_ids: bool = False,
 ) -> DataFrame:
-    """The published Silver pair is a faithful split of Bronze, by count, by id and by value."""
+    """The published Silver pair is a faithful split of Bronze, by count, by id and by value.
+
+    `unique_ids` says that these very Bronze rows have passed the source contract's check of that.
+    """
     clean_checks = [
         expect_schema("clean_schema", clean, CLEAN.schema),
         expect_not_null("clean_populated", CLEAN_NAMES),
@@ -145,21 +150,15 @@ def silver_audit(
         expect_no_rows("ids_unknown", F.expr(problems["unknown_in_silver"])),
     ]
     clean_lineage = Check("clean_lineage", total_differing_pairs())
-    rejected_lineage = expect_no_rows("rejected_lineage", F.col("differing_pairs") > 0)
+    rejected_lineage = expect_no_rows("rejected_lineage", F.col("differing_rejects") > 0)
 
     clean, rejected = conform(clean, CLEAN.schema), conform(rejected, REJECTED.schema)
+    id_checks += [clean_lineage, rejected_lineage]
     reconciled = []
-    if by_checksum and lineage.is_faithful_split(raw, clean, rejected):
-        clean_checks += _known_to_hold(*id_checks, clean_lineage, rejected_lineage)
+    if by_checksum and lineage.is_faithful_split(raw, clean, rejected, unique_ids):
+        clean_checks += _known_to_hold(*id_checks)
     else:
-        agreement = partial(key_agreement, key=KEY, columns=lineage.SILVER_LINEAGE)
-        expected_rejected = lineage.expected_rejected(raw, rejected)
-        ids = census({"raw": raw, "clean": clean, "rejected": rejected}, [KEY])
-        reconciled = [
-            run_checks(ids, id_checks),
-            run_checks(agreement(clean, lineage.expected_clean(raw)), [clean_lineage]),
-            run_checks(agreement(rejected, expected_rejected), [rejected_lineage]),
-        ]
+        reconciled = [run_checks(lineage.silver_agreement(raw, clean, rejected), id_checks)]
     rows = [run_checks(clean, clean_checks), run_checks(rejected, rejected_checks)]
     return union_all(rows + reconciled)
 
@@ -189,7 +188,8 @@ def scored_gate(source: DataFrame, scored: DataFrame, by_checksum: bool = False)
     """After scoring: each source row came through once, unchanged, and has a cluster."""
     row_checks = [expect_not_null("assigned", [KEY, "cluster_id"])]
     id_checks = [expect_zero_sum("values_preserved", "lone_versions")]
-    return _check_gold(source, scored, row_checks, id_checks, by_checksum)
+    faithful = by_checksum and lineage.is_faithful_copy(source, scored)
+    return _check_gold(source, scored, row_checks, id_checks, faithful)
 
 
 def prediction_gate(source: DataFrame, scored: DataFrame) -> DataFrame:
@@ -218,8 +218,12 @@ def gold_audit(
     model: KMeansModel,
     clusters: int = CLUSTERS,
     by_checksum: bool = False,
+    gated: bool = False,
 ) -> DataFrame:
-    """The published Gold table matches both the clean table and the model."""
+    """The published Gold table matches both the clean table and the model.
+
+    `gated` says that these very rows have passed `scored_gate`, whose comparison is not repeated.
+    """
     row_checks = [
         expect_schema("schema", gold, SEGMENTS.schema),
         expect_not_null("populated", SEGMENTS.schema.names),
@@ -230,7 +234,8 @@ def gold_audit(
         Check("lineage", total_differing_pairs()),
     ]
     gold = conform(gold, SEGMENTS.schema)
-    against_silver = _check_gold(clean, gold, row_checks, id_checks, by_checksum)
+    faithful = gated or (by_checksum and lineage.is_faithful_copy(clean, gold))
+    against_silver = _check_gold(clean, gold, row_checks, id_checks, faithful)
     return union_all([against_silver, check_model(model, gold, FEATURES, clusters)])
 
 
@@ -239,7 +244,7 @@ def _check_gold(
     gold: DataFrame,
     row_checks: list[Check],
     id_checks: list[Check],
-    by_checksum: bool,
+    faithful: bool,
 ) -> DataFrame:
     """Check Gold's rows, its `key_agreement` with the clean table, and that it keeps the grain."""
     id_checks = [
@@ -247,7 +252,7 @@ def _check_gold(
         expect_zero_sum("id_unique", _surplus("right_rows")),
         *id_checks,
     ]
-    if by_checksum and lineage.is_faithful_copy(clean, gold):
+    if faithful:
         return run_checks(gold, row_checks + _known_to_hold(*id_checks))
     ids = key_agreement(clean, gold, KEY, lineage.GOLD_LINEAGE)
     return union_all([run_checks(gold, row_checks), run_checks(ids, id_checks)])

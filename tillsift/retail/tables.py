@@ -1,5 +1,7 @@
 """The retail tables of the three layers: source text, cleansed rows and segments."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -28,9 +30,23 @@ VERSION_ORDER = ("ingested_at", "record_id")
 # For reading by date. The id comes last so that even one customer's day can be split into files.
 BY_DAY = Layout("purchase_date", "day", cluster_by=("customer_id", "item_category", KEY))
 
-# For tables that are merged into often: a merge rewrites only the months that it touches.
+# For merging: only the days with a changed id are rewritten, and a lookup by id skips the rest.
+FOR_MERGING = Layout("purchase_date", "day", cluster_by=(KEY,))
+
+# For tables whose days would not fill a file.
 BY_MONTH = Layout("purchase_date", "month")
 
+# The hidden column by which a merged row remembers its version. It is null in rows of an extract.
+STAMP = "version_stamp"
+_STAMP_TYPE = StructType().add("time", TIME).add("file", TEXT).add("position", INTEGER)
+_STAMPED = StructType([described(STAMP, _STAMP_TYPE, "When and where the row's version arrived.")])
+
+
+def version_stamp(time: str, position: str, file: str = "string(NULL)") -> Column:
+    """The stamp of a record, by which a later version is the greater."""
+    return F.expr(f"struct({time} AS time, {file} AS file, {position} AS position) AS {STAMP}")
+
+
 SOURCE_COLUMNS = [
     described("transaction_id", TEXT, "Transaction id, as the source wrote it."),
     described("customer_id", TEXT, "Customer id, as the source wrote it."),
@@ -69,6 +85,12 @@ CONTENT = described("content", BinaryType(), "The bytes of the file; null if it
 RECORD_ID = described("record_id", INTEGER, "Number given to the feed record at ingestion.")
 SOURCE_FILE = described("source_file", TEXT, "Delivery in which the record came.")
 INGESTED_AT = described("ingested_at", TIME, "When the record was ingested, in UTC.")
+LANDING_COLUMNS = [
+    FILE_NAME,
+    RECEIVED_AT,
+    described("record_position", INTEGER, "Rises with the record's line within its file."),
+    described("landing_run", INTEGER, "Number of the run that loaded the file."),
+]
 
 SOURCE_NAMES = [column.name for column in SOURCE_COLUMNS]
 CLEAN_NAMES = [column.name for column in CLEAN_COLUMNS]
@@ -86,7 +108,7 @@ LANDED = Table(
     BRONZE,
     "landed_transactions",
     "The records of every sound file that has landed, with their text untouched.",
-    StructType([FILE_NAME, *SOURCE_COLUMNS]),
+    StructType([*LANDING_COLUMNS, *SOURCE_COLUMNS]),
     group="landing",
 )
 MANIFEST = Table(
@@ -108,13 +130,14 @@ MANIFEST = Table(
 QUARANTINED_FILES = Table(
     BRONZE,
     "quarantined_files",
-    "Landed files that could not be loaded, kept whole for repair.",
+    "Landed files that could not be loaded, kept for repair. A large one has several rows.",
     StructType(
         [
             FILE_NAME,
             RECEIVED_AT,
             described("cause", TEXT, "unreadable, bad_header or malformed."),
-            CONTENT,
+            described("piece_position", INTEGER, "Orders the pieces of one file, from 0."),
+            described("content", BinaryType(), "Whole lines of the file; null if unreadable."),
         ]
     ),
     group="landing",
@@ -125,6 +148,7 @@ CLEAN = Table(
     "Transactions that break no rule, typed and with their defaults applied.",
     StructType(CLEAN_COLUMNS),
     group="silver",
+    hidden=_STAMPED,
 )
 REJECTED = Table(
     SILVER,
@@ -140,11 +164,19 @@ FEED_REJECTED = Table(
     FEED_REJECTED_SCHEMA,
     group="silver",
 )
+LANDED_REJECTED = Table(
+    SILVER,
+    "rejected_landed_records",
+    "Landed records that a merge passed over, with their text and reasons.",
+    StructType([*LANDING_COLUMNS, *REJECTED_COLUMNS]),
+    group="silver",
+)
 SEGMENTS = Table(
     GOLD,
     "analytics_customer_segments",
     "One row per clean transaction, not per customer, with the cluster that it falls in.",
     StructType([*CLEAN_COLUMNS, CLUSTER_ID]),
+    hidden=_STAMPED,
 )
 CUSTOMER_SEGMENTS = Table(
     GOLD,

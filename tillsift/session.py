@@ -11,13 +11,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Streams remember every record id, which is more than a heap should hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A quarantined file is one large value. By default Parquet would buffer a hundred of them.
-    "spark.hadoop.parquet.page.size.row.check.min": "1",
     # A refresh generates more than the default 100 classes, and would compile them over and over.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every Column makes building a plan several times slower.

@@ -1,9 +1,10 @@
 """Describing published tables, and offering them to SQL users through Spark's catalog."""
 
 from collections.abc import Iterable
+from functools import partial
 from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsift.operators.frames import union_all
@@ -37,10 +38,18 @@ def table_columns(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
     return union_all(map(columns, tables))
 
 
-def register_table(warehouse: Warehouse, table: Table) -> None:
-    """Point the catalog view `<layer>.<table>` at the current release, with its descriptions.
+def cataloged_warehouse(spark: SparkSession, root: str, prefix: str = "") -> Warehouse:
+    """A warehouse in which publishing a table also makes its name current in SQL."""
+    warehouse = Warehouse(spark, root)
+    warehouse.on_publish = partial(register_table, warehouse, prefix=prefix)
+    return warehouse
 
-    Call it again after each publish, for example from the warehouse's `on_publish`.
+
+def register_table(warehouse: Warehouse, table: Table, prefix: str = "") -> None:
+    """Point the view `<prefix><layer>.<table>` at the current release, with its descriptions.
+
+    An external table lists the folders of all releases as partitions, and the view picks the
+    current ones. Replacing the view is thus the one step that SQL users can see.
     """
     spark, stored = warehouse.spark, warehouse.describe(table)
     partitions = {"load": "string"}
@@ -48,10 +57,9 @@ def register_table(warehouse: Warehouse, table: Table) -> None:
         partitions[stored.layout.partition_column] = "date"
     types = {item.name: item.dataType.simpleString() for item in stored.schema} | partitions
 
-    # Each set of folders gets an external table of its own; only the view is ever replaced.
-    contents = repr((warehouse.folder(table), stored.folders, types))
-    backing = f"{table}_{sha256(contents.encode()).hexdigest()[:16]}"
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {table.layer}")
+    shape = repr((warehouse.folder(table), types, partitions))
+    backing = f"{prefix}{table}_{sha256(shape.encode()).hexdigest()[:16]}"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{table.layer}")
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {backing} ({", ".join(map(" ".join, types.items()))})
         USING parquet PARTITIONED BY ({", ".join(partitions)})
@@ -61,10 +69,12 @@ def register_table(warehouse: Warehouse, table: Table) -> None:
         specs = " ".join(f"PARTITION ({_partition_spec(folder)})" for folder in stored.folders)
         spark.sql(f"ALTER TABLE {backing} ADD IF NOT EXISTS {specs}")
     comments = (f"{f.name} COMMENT {_text(f.metadata.get('comment', ''))}" for f in stored.schema)
+    folder = " || '/' || ".join(f"'{name}=' || {name}" for name in partitions)
+    current = ", ".join(map(_text, stored.folders)) or "NULL"
     spark.sql(
-        f"""CREATE OR REPLACE VIEW {table} ({", ".join(comments)})
+        f"""CREATE OR REPLACE VIEW {prefix}{table} ({", ".join(comments)})
         COMMENT {_text(stored.description)}
-        AS SELECT {", ".join(stored.schema.names)} FROM {backing}"""
+        AS SELECT {", ".join(stored.schema.names)} FROM {backing} WHERE {folder} IN ({current})"""
     )
 
 

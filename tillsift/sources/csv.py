@@ -8,22 +8,34 @@ Spark's CSV reader cannot hold a file to this: it ignores the header's case and
 mends stray quotes, replaces invalid bytes, and overlooks a short record once columns are pruned.
 So the files are read as lines, and the lines are judged by a pattern.
 
-Files come either as a path, or as a DataFrame of `file_name` and `content`, such as `read_files`
-gives. Either way a large file is cut at line ends and shared among many tasks.
+Files come either as a path, or as a DataFrame of `file_name` and `content`. Either way a large file
+is cut at line ends into pieces, which are shared among many tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillsift.operators.frames import side_by_side, small_frame
+from tillsift.operators.frames import union_all
+from tillsift.sources.folders import ListedFile, exact_paths, file_identity, list_files, read_whole
 
 OK, UNREADABLE, BAD_HEADER, MALFORMED = "ok", "unreadable", "bad_header", "malformed"
 
 # About how many bytes of a file stay together in one task.
 PIECE_BYTES = 1 << 20
 
+# A larger file is read by splits rather than by one task.
+WHOLE_FILE_BYTES = 1 << 28
+
+_PIECE_COLUMNS = ("_offset", "checksum", "_bytes")
 _USUAL_LINE_BYTES = 1 << 14
+
+# The line reader swallows a byte order mark. Its three bytes show in the size, less one if the last
+# line has no LF.
+_HAS_BYTE_ORDER_MARK = "max(size) - sum(line_bytes) IN (2, 3)"
+
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _FILES_NAMED_IN_ERROR = 10
 
@@ -32,18 +44,6 @@ class UnsoundCsv(ValueError):
     """A load was refused because it has no files, or one that is not in the format."""
 
 
-def read_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """The non-empty files at a path as rows of `file_name`, `received_at` (UTC) and `content`."""
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile")
-    files = reader.schema("path string, modificationTime timestamp, length long, content binary")
-    return files.load(path, recursiveFileLookup=True).selectExpr(
-        "path AS file_name",
-        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
-        " AS received_at",
-        "content",
-    )
-
-
 def check_csv_header(files: DataFrame, schema: StructType) -> DataFrame:
     """Each file's `status` by its first line alone: ok, unreadable or bad_header."""
     return files.select("file_name", _header_status(F.col("content"), schema).alias("status"))
@@ -55,14 +55,19 @@ def inspect_csv(files: DataFrame, schema: StructType) -> DataFrame:
     The status is unreadable, bad_header, malformed or ok, the first that applies. The profile of
     an unreadable file is null.
     """
-    carried = [name for name in files.columns if name != "content"]
+    return inspect_pieces(spread(cut_files(files)), schema)
+
+
+def inspect_pieces(pieces: DataFrame, schema: StructType) -> DataFrame:
+    """`inspect_csv` for files that are cut already."""
+    carried = _carried(pieces)
     text, size = F.col("_bytes").cast("string"), F.length("_bytes")
 
     def kind(line: Column, place: Column) -> Column:
         is_sound = _is_utf8(line) & _has_fields(line, schema)
         return F.when(~_is_record(line, place), "").when(is_sound, OK).otherwise(MALFORMED)
 
-    pieces = _pieces(files).select(
+    pieces = _with_validity(pieces).select(
         *carried,
         "_offset",
         "checksum",
@@ -80,7 +85,7 @@ def inspect_csv(files: DataFrame, schema: StructType) -> DataFrame:
         f"array_size(kinds) - array_size(array_remove(kinds, '{MALFORMED}')) AS malformed",
         f"array_position(kinds, '{MALFORMED}') AS first_malformed",
     )
-    so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("_offset"))
+    so_far = F.sum("lines").over(Window.partitionBy(*carried).orderBy("_offset"))
     numbered = counted.withColumn("lines_before", so_far - F.col("lines"))
     profile = [
         "max(checksum) AS checksum",
@@ -97,60 +102,109 @@ def inspect_csv(files: DataFrame, schema: StructType) -> DataFrame:
     return numbered.groupBy(*carried).agg(*map(F.expr, profile))
 
 
-def csv_records(files: DataFrame, schema: StructType) -> DataFrame:
-    """Each record of some files, after its `file_name`. A malformed one fails the action."""
-    lines = _pieces(files).select("*", F.posexplode(_lines()).alias("_place", "line"))
+def csv_records(pieces: DataFrame, schema: StructType, inspected: bool = False) -> DataFrame:
+    """Each record in the pieces of some files, after their columns and its `record_position`.
+
+    A malformed record fails the action. Files that were `inspected` are not checked again.
+    """
+    lines = _with_validity(pieces).select("*", F.posexplode(_lines()).alias("_place", "line"))
     records = lines.where(_is_record(F.col("line"), F.col("_place")))
-    return _fields(records, _is_utf8(F.col("line")), schema)
+    # A line has at least one byte, so a piece's positions end below the next piece's offset.
+    placed = records.withColumn("record_position", F.expr("_offset + _place"))
+    is_sound = _is_utf8(F.col("line")) & _has_fields(F.col("line"), schema)
+    carried = [*_carried(pieces), "record_position"]
+    return _fields(placed, F.lit(inspected) | is_sound, schema, carried)
 
 
 def read_raw_csv(spark: SparkSession, source: str | DataFrame, schema: StructType) -> DataFrame:
     """Every record of a set of files, in the schema's columns.
 
-    The headers are checked at once: `UnsoundCsv` is raised if there are no files or any header is
-    wrong, and Spark's own error if the path does not exist. The records are checked as they are
-    read: a malformed one fails the action, whichever columns that needs.
+    The headers are checked at once: `UnsoundCsv` is raised if there are no files or any is
+    unreadable or has a wrong header, and `FileNotFoundError` if the path is absent. The records
+    are checked as they are read: a malformed one fails the action, whichever columns that needs.
     """
     if isinstance(source, DataFrame):
         _require_headers(check_csv_header(source, schema))
-        return csv_records(source, schema).drop("file_name")
+        return csv_records(spread(cut_files(source)), schema).select(schema.names)
 
+    files = list_files(spark, source)
+    opened = [file for file in files if file.size and not file.is_hidden]
+    headers = check_csv_header(read_whole(spark, set(files) - set(opened)), schema)
+    if not opened:
+        _require_headers(headers)
     header = _header_line(schema)
-    text = spark.read.text(source, lineSep="\n", recursiveFileLookup=True)
-    lines = text.withColumns(
-        {"file_name": F.col("_metadata.file_path"), "line": _without_cr(F.col("value"))}
-    )
-    strays = _require_headers(_scan_headers(lines, header), F.sum("strays").alias("strays")).strays
+    lines = _read_lines(spark, opened).withColumn("line", _without_cr(F.col("value")))
+    headers = union_all([headers, _scan_headers(lines, header)])
+    strays = _require_headers(headers, F.sum("strays").alias("strays")).strays
     # A split does not know its line numbers. So all header lines are dropped, and as many are put
     # back as stood below line 1, where they are records.
     records = lines.where(~F.col("line").isin("", header))
     names = spark.range(strays).select(*(F.lit(name) for name in schema.names))
-    return _fields(records, F.is_valid_utf8("line"), schema).drop("file_name").union(names)
+    is_sound = F.is_valid_utf8("line") & _has_fields(F.col("line"), schema)
+    return _fields(records, is_sound, schema).union(names)
 
 
-def _scan_headers(lines: DataFrame, header: str) -> DataFrame:
-    """Each file's header `status`, and as `strays` how often the header recurs in it."""
-    is_header = F.col("line") == header
-    places = lines.select(
-        "file_name",
-        is_header.alias("is_header"),
+def read_pieces(spark: SparkSession, files: Sequence[ListedFile]) -> DataFrame:
+    """Listed files of any size as pieces, such as `cut_files` gives."""
+    large = [file for file in files if file.size > WHOLE_FILE_BYTES and not file.is_hidden]
+    pieces = cut_files(read_whole(spark, set(files) - set(large)))
+    return pieces.unionByName(_gather_pieces(_read_lines(spark, large))) if large else pieces
+
+
+def _read_lines(spark: SparkSession, files: Sequence[ListedFile]) -> DataFrame:
+    """Each line's `value`, with its file, the `start` of its split and its rising `place` there."""
+    text = spark.read.text(exact_paths(files), lineSep="\n", recursiveFileLookup=True)
+    return text.select(
+        *file_identity(),
+        "value",
         F.col("_metadata.file_size").alias("size"),
-        F.expr("if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"),
         F.expr("octet_length(value) + 1 AS line_bytes"),
     )
-    # The line reader swallows a byte order mark. Its three bytes show in the size, less one if the
-    # last line has no LF.
-    starts_well = """min(place) = min(place) FILTER (WHERE is_header)
-        AND max(size) - sum(line_bytes) NOT IN (2, 3)"""
-    scanned = places.groupBy("file_name").agg(
-        F.when(F.expr(starts_well), OK).alias("status"),
+
+
+def _gather_pieces(lines: DataFrame) -> DataFrame:
+    """Put the lines of files that no task reads whole together as pieces. Line 1 is the first.
+
+    SHA-256 cannot be computed in parts. So the checksum of such a file is that of its size, its
+    first line and sums of hashes of its lines, and the same records in another order are a replay.
+    """
+    file = ["file_name", "received_at"]
+    sums = [f"sum(cast(xxhash64({seed}, value) AS decimal(20)))" for seed in (0, 1)]
+    first_line = "min_by(value, place) FILTER (WHERE start = 0)"
+    mark = f"if({_HAS_BYTE_ORDER_MARK}, X'EFBBBF', X'')"
+    digested = ", ".join(["max(size)", first_line, *sums])
+    heads = lines.groupBy(*file).agg(
+        F.expr("0L AS _offset"),
+        F.expr(f"sha2(concat_ws(' ', {digested}), 256) AS checksum"),
+        F.expr(f"concat({mark}, binary({first_line}), X'0A') AS _bytes"),
+    )
+    in_split = Window.partitionBy(*file, "start").orderBy("place")
+    offset = F.col("start") + F.sum("line_bytes").over(in_split) - F.col("line_bytes")
+    ordered = "sort_array(collect_list(struct(place, value))).value"
+    bodies = (
+        lines.withColumn("offset", offset)
+        .where("offset > 0")
+        .groupBy(*file, "start", F.expr(f"offset div {PIECE_BYTES} AS piece"))
+        .agg(
+            F.expr("min(offset) AS _offset"),
+            F.expr(rf"binary(array_join({ordered}, '\n') || '\n') AS _bytes"),
+        )
+    )
+    return union_all([heads, bodies.drop("start", "piece")])
+
+
+def _scan_headers(lines: DataFrame, header: str) -> DataFrame:
+    """Each file's header `status`, and as `strays` how often the header recurs in it."""
+    first = "min(place) FILTER (WHERE start = 0)"
+    first_header = "min(place) FILTER (WHERE start = 0 AND is_header)"
+    starts_well = F.expr(f"{first} = {first_header} AND NOT {_HAS_BYTE_ORDER_MARK}")
+    files = lines.withColumn("is_header", F.col("line") == header).groupBy("file_name")
+    return files.agg(
+        F.when(starts_well, OK).otherwise(BAD_HEADER).alias("status"),
         F.expr("count_if(is_header) - 1 AS strays"),
     )
-    # An empty file has no lines, so only the listing knows of it.
-    listed = small_frame(lines.sparkSession, zip(lines.inputFiles()), "file_name string")
-    uri = F.regexp_replace("file_name", ":///", ":/")
-    both = [files.withColumn("file_name", uri) for files in (scanned, listed)]
-    return side_by_side(both, by=["file_name"]).fillna({"status": BAD_HEADER})
 
 
 def _require_headers(headers: DataFrame, *measures: Column) -> Row:
@@ -179,8 +233,8 @@ def _header_status(content: Column, schema: StructType) -> Column:
     return F.when(text.isNull(), UNREADABLE).when(exact, OK).otherwise(BAD_HEADER)
 
 
-def _pieces(files: DataFrame) -> DataFrame:
-    """Cut each file's content into `_bytes` of whole lines, and spread those over the cluster.
+def cut_files(files: DataFrame) -> DataFrame:
+    """Cut each file's content into pieces: its other columns, and `_bytes` of whole lines.
 
     A piece runs from the first line end at its `_offset` to that at the next piece's. The first
     piece, which every file has, also carries the `checksum` of the whole.
@@ -201,13 +255,24 @@ def _pieces(files: DataFrame) -> DataFrame:
         f"if(_offset = 0, 0, {after_line_end('_offset')}) AS _start",
         f"{after_line_end(f'_offset + {PIECE_BYTES}')} AS _end",
     )
-    pieces = bounds.selectExpr(
+    return bounds.selectExpr(
         "* EXCEPT (content, _start, _end)",
         "if(_offset = 0, sha2(content, 256), NULL) AS checksum",
         "substring(content, _start + 1, _end - _start) AS _bytes",
     )
-    spread = pieces.repartition("file_name", "_offset")
-    return spread.withColumn("_is_utf8", F.expr("is_valid_utf8(string(_bytes))"))
+
+
+def spread(pieces: DataFrame) -> DataFrame:
+    """Share the pieces of each file among the tasks."""
+    return pieces.repartition("file_name", "_offset")
+
+
+def _carried(pieces: DataFrame) -> list[str]:
+    return [name for name in pieces.columns if name not in _PIECE_COLUMNS]
+
+
+def _with_validity(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumn("_is_utf8", F.expr("is_valid_utf8(string(_bytes))"))
 
 
 def _lines() -> Column:
@@ -241,17 +306,19 @@ def _has_fields(line: Column, schema: StructType) -> Column:
     return F.when(line.contains('"'), fits_pattern).otherwise(commas == len(schema) - 1)
 
 
-def _fields(records: DataFrame, is_utf8: Column, schema: StructType) -> DataFrame:
-    """The `file_name`, and the schema's columns filled by position from the record in `line`."""
+def _fields(
+    records: DataFrame, is_sound: Column, schema: StructType, carried: Sequence[str] = ()
+) -> DataFrame:
+    """The `carried` columns, and the schema's, filled by position from the record in `line`."""
     line = F.col("line")
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     fields = F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
     refusal = F.raise_error(F.format_string("%s has a malformed record", "file_name"))
-    checked = F.when(is_utf8 & _has_fields(line, schema), F.array(fields)).otherwise(refusal)
+    checked = F.when(is_sound, F.array(fields)).otherwise(refusal)
     # As a generator, the check is never pruned away with the columns.
-    split = records.select("file_name", F.explode(checked).alias("_fields"))
+    split = records.select(*carried, F.explode(checked).alias("_fields"))
     placed = split.selectExpr(
-        "file_name", *(f"_fields[{place}] AS {name}" for place, name in enumerate(schema.names))
+        *carried, *(f"_fields[{place}] AS {name}" for place, name in enumerate(schema.names))
     )
     unquoted = (
         f"""CASE WHEN startswith({name}, '"')
@@ -259,4 +326,4 @@ def _fields(records: DataFrame, is_utf8: Column, schema: StructType) -> DataFram
         WHEN {name} != '' THEN {name} END AS {name}"""
         for name in schema.names
     )
-    return placed.selectExpr("file_name", *unquoted)
+    return placed.selectExpr(*carried, *unquoted)

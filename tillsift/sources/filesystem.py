@@ -1,8 +1,18 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+import os
+import re
+from collections.abc import Callable, Iterator
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """A path in a form that Hadoop does not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds `root`. It is for names and small texts, never rows."""
 
@@ -22,14 +32,31 @@ class FileSystem:
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
-        return sorted(entry.getPath().getName() for entry in self._entries(folder))
-
-    def count(self, folder: str) -> int:
-        """How many names a folder holds."""
-        return len(self._entries(folder))
-
-    def _entries(self, folder: str):
-        return self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The greatest name in a folder that a glob pattern matches."""
+        matches = self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def walk(self, pattern: str, skip: Callable[[str], object]) -> Iterator[tuple[str, int, int]]:
+        """Each file at or below a path or glob: its path, its time in milliseconds, and its size.
+
+        Files and folders with a name that `skip` accepts are left out.
+        """
+        pending = list(self._fs.globStatus(self._path(pattern)) or [])
+        if not pending:
+            raise FileNotFoundError(f"nothing is at {pattern}")
+        while pending:
+            entry = pending.pop()
+            path = entry.getPath().toString()
+            if skip(path.rpartition("/")[2]):
+                continue
+            if entry.isDirectory():
+                pending += self._fs.listStatus(entry.getPath())
+            else:
+                yield path, entry.getModificationTime(), entry.getLen()
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -49,13 +76,22 @@ class FileSystem:
         finally:
             stream.close()
 
-    def move(self, source: str, target: str) -> None:
-        """Rename a file or folder. An existing target is an error."""
-        if self.exists(target):
-            raise FileExistsError(target)
-        self._fs.mkdirs(self._path(target).getParent())
-        if not self._fs.rename(self._path(source), self._path(target)):
-            raise OSError(f"cannot rename {source} to {target}")
+    def publish_text(self, path: str, text: str) -> None:
+        """Make a new file appear whole. An existing one is an error, so of two rivals one fails.
+
+        HDFS refuses to rename over a file. A local disk does not, but refuses to link over one.
+        """
+        pending = f"{path}.{uuid4().hex}.pending"
+        self.write_text(pending, text)
+        source, target = self._path(pending), self._path(path)
+        try:
+            if self._fs.getUri().getScheme() == "file":
+                os.link(source.toUri().getPath(), target.toUri().getPath())
+            elif self.exists(path) or not self._fs.rename(source, target):
+                taken = self.exists(pending) and self.exists(path)
+                raise FileExistsError(path) if taken else OSError(f"cannot create {path}")
+        finally:
+            self.remove(pending)
 
     def remove(self, path: str) -> None:
         self._fs.delete(self._path(path), True)

@@ -21,13 +21,17 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class Table:
-    """A published table. Tables of the same `group` can be published together, as one change."""
+    """A published table. Tables of the same `group` can be published together, as one change.
+
+    Its files may also hold the `hidden` columns, which only the jobs that change the table read.
+    """
 
     layer: str
     name: str
     description: str = field(compare=False)
     schema: StructType = field(compare=False)
     group: str = ""
+    hidden: StructType = field(default_factory=StructType, compare=False)
 
     def __post_init__(self) -> None:
         if not self.group:
@@ -73,7 +77,8 @@ def described(name: str, data_type: DataType, description: str) -> StructField:
 
 def with_descriptions(rows: DataFrame, table: Table) -> DataFrame:
     """The rows with the table's column descriptions, which Parquet then stores in every file."""
-    if not has_schema(rows, table.schema):
-        found, declared = rows.schema.simpleString(), table.schema.simpleString()
+    schema = StructType([*table.schema, *(f for f in table.hidden if f.name in rows.columns)])
+    if not has_schema(rows, schema):
+        found, declared = rows.schema.simpleString(), schema.simpleString()
         raise SchemaMismatch(f"{table} is declared as {declared}, but the rows are {found}")
-    return rows.select(*(F.col(f.name).alias(f.name, metadata=f.metadata) for f in table.schema))
+    return rows.select(*(F.col(f.name).alias(f.name, metadata=f.metadata) for f in schema))

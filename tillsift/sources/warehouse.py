@@ -5,7 +5,7 @@ checked. So every write goes to a new folder, and a small release note then name
 make up the table:
 
     <root>/<layer>/<table>/load=<id>/...      rows, never changed once written
-    <root>/_releases/<group>/<number>.json    numbered from 1 without gaps; the last is current
+    <root>/_releases/<group>/<number>.json    numbered from 1; the highest is current
 
 Readers see only released folders. A DataFrame keeps reading the release that it started from, and
 a job that stops before its note is written has changed nothing.
@@ -33,6 +33,9 @@ log = logging.getLogger(__name__)
 # Facts that must change together with the rows, such as a stream's last batch.
 Marks = Mapping[str, int | str]
 
+_NOTE_DIGITS = 10
+_NOTE_PATTERN = "[0-9]" * _NOTE_DIGITS + ".json"
+
 
 class TableNotPublished(LookupError):
     """The table is in no release yet."""
@@ -50,6 +53,11 @@ class StoredTable:
     schema: StructType
     layout: Layout | None = None
     folders: tuple[str, ...] = ()
+    hidden: StructType = field(default_factory=StructType)
+
+    @classmethod
+    def of(cls, table: Table, layout: Layout | None = None, folders: Collection[str] = ()) -> Self:
+        return cls(table.description, table.schema, layout, tuple(folders), table.hidden)
 
     def folders_of(self, partitions: Collection[str]) -> list[str]:
         """The folders of the given partitions, each named by its ISO date."""
@@ -58,7 +66,8 @@ class StoredTable:
 
     def to_json(self) -> dict:
         layout = asdict(self.layout) if self.layout else None
-        return {**vars(self), "schema": self.schema.jsonValue(), "layout": layout}
+        schemas = {"schema": self.schema.jsonValue(), "hidden": self.hidden.jsonValue()}
+        return {**vars(self), **schemas, "layout": layout}
 
     @classmethod
     def from_json(cls, note: dict) -> Self:
@@ -66,7 +75,8 @@ class StoredTable:
         if layout:
             layout = Layout(layout["date_column"], layout["unit"], tuple(layout["cluster_by"]))
         schema = StructType.fromJson(note["schema"])
-        return cls(note["description"], schema, layout, tuple(note["folders"]))
+        hidden = StructType.fromJson(note.get("hidden", {"fields": []}))
+        return cls(note["description"], schema, layout, tuple(note["folders"]), hidden)
 
 
 @dataclass(frozen=True)
@@ -93,13 +103,14 @@ class Warehouse:
         return f"{self.root}/{table.layer}/{table.name}"
 
     def note_path(self, group: str, number: int) -> str:
-        return f"{self.root}/_releases/{group}/{number:010}.json"
+        return f"{self.root}/_releases/{group}/{number:0{_NOTE_DIGITS}}.json"
 
     def release(self, group: str) -> Release:
-        """The current release of a group."""
-        number = self.files.count(f"{self.root}/_releases/{group}")
-        if number == 0:
+        """The current release of a group. Older notes and stray files make no difference."""
+        last = self.files.last_name(f"{self.root}/_releases/{group}", _NOTE_PATTERN)
+        if last is None:
             return Release()
+        number = int(last.removesuffix(".json"))
         note = json.loads(self.files.read_text(self.note_path(group, number)))
         tables = {name: StoredTable.from_json(entry) for name, entry in note["tables"].items()}
         return Release(number, tables, note["marks"])
@@ -107,7 +118,7 @@ class Warehouse:
     def tables(self) -> list[Table]:
         """Every published table."""
         return [
-            Table(*name.split("."), stored.description, stored.schema, group)
+            Table(*name.split("."), stored.description, stored.schema, group, stored.hidden)
             for group in self.files.names(f"{self.root}/_releases")
             for name, stored in self.release(group).tables.items()
         ]
@@ -211,14 +222,13 @@ class Draft:
 
     def stored(self, table: Table) -> StoredTable:
         """A table as it was before this draft. An absent table is an empty one."""
-        absent = StoredTable(table.description, table.schema)
-        return self.base(table.group).tables.get(str(table), absent)
+        return self.base(table.group).tables.get(str(table), StoredTable.of(table))
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows that a table, or some of its partitions, had before this draft."""
+        """The rows that a table, or some of its partitions, had before, with its hidden columns."""
         stored = self.stored(table)
         folders = stored.folders if partitions is None else stored.folders_of(partitions)
-        return self.warehouse.scan(table, stored.schema, folders)
+        return self.warehouse.scan(table, StructType([*stored.schema, *table.hidden]), folders)
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this draft wrote to a table, read back from the files to be published."""
@@ -227,17 +237,12 @@ class Draft:
     def create(self, table: Table, layout: Layout | None = None) -> None:
         """Add a table without rows, unless it exists."""
         if str(table) not in self.base(table.group).tables:
-            self._changes[table] = StoredTable(table.description, table.schema, layout)
+            self._changes[table] = StoredTable.of(table, layout)
 
     def replace(self, table: Table, rows: DataFrame, layout: Layout | None = None) -> None:
         """Write the rows that are to be the whole table."""
         self._write(table, rows, layout, kept=())
 
-    def clear(self, table: Table) -> None:
-        """Leave a table without rows."""
-        layout = self.stored(table).layout
-        self._changes[table] = StoredTable(table.description, table.schema, layout)
-
     def append(self, table: Table, rows: DataFrame) -> None:
         """Write rows that are to be added. Earlier files stay as they are."""
         stored = self.stored(table)
@@ -293,21 +298,19 @@ class Draft:
         else:
             rows.write.parquet(path)
             added = [self._load]
-        self._changes[table] = StoredTable(table.description, table.schema, layout, (*kept, *added))
+        self._changes[table] = StoredTable.of(table, layout, (*kept, *added))
 
     def _release(self, group: str, tables: list[Table], marks: Marks) -> None:
         base, files = self.base(group), self.warehouse.files
         changed = {str(table): self._changes.pop(table) for table in tables}
         release = Release(base.number + 1, {**base.tables, **changed}, {**base.marks, **marks})
         entries = {name: stored.to_json() for name, stored in release.tables.items()}
-        pending = f"{self.warehouse.root}/_pending/{uuid4().hex}.json"
-        files.write_text(pending, json.dumps({"tables": entries, "marks": release.marks}))
+        note = json.dumps({"tables": entries, "marks": release.marks})
         # A rename can succeed and still report an error, so from here the rows must be kept.
         self._unpublished.difference_update(tables)
         try:
-            files.move(pending, self.warehouse.note_path(group, release.number))
+            files.publish_text(self.warehouse.note_path(group, release.number), note)
         except FileExistsError:
             self._unpublished.update(tables)
-            files.remove(pending)
             raise ConcurrentPublish(f"{group} has moved on from release {base.number}") from None
         self._bases[group] = release

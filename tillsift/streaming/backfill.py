@@ -1,42 +1,78 @@
 """Running a streaming job over a stored table, to catch up on history."""
 
+import json
 from collections.abc import Callable
+from hashlib import sha256
 from math import ceil
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillsift.sources.scratch import Scratch
+from tillsift.sources.warehouse import Warehouse
+
+BATCH_BYTES = 1 << 36
+
+_MIN_BATCHES = 3
+_STAGED_FILE_BYTES = 1 << 27
 
 
 def backfill(
-    spark: SparkSession,
+    warehouse: Warehouse,
     path: str,
     schema: StructType,
     start: Callable[[DataFrame], StreamingQuery],
-    batches: int = 3,
     shuffle: bool = False,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
-    """Stream every row of a Parquet table, in several batches, through the job that `start` starts.
+    """Stream every row of a Parquet table through the job that `start` starts, or resume doing so.
 
-    The table's files are streamed where they lie, and a backfill that is run again resumes. In two
-    cases they are first copied, and the backfill can then only be redone into new tables. A table
-    of too few files is cut up, since a batch cannot hold less than a file. And `shuffle` makes each
-    batch resemble the whole table, for a job that learns and would be misled by sorted rows.
+    There are several batches, each of at most `batch_bytes` unless one file is larger. The table's
+    files are streamed where they lie, but in two cases they are first copied. A table of too few
+    files is cut up, since a batch cannot hold less than a file. And `shuffle` makes each batch
+    resemble the whole table, for a job that learns and would be misled by sorted rows.
+
+    The job's checkpoint names the files that it has read. So the copy is made once, beside the
+    checkpoint, and a note written after it tells every later run which files to stream.
     """
+    spark, files = warehouse.spark, warehouse.files
+    identity = repr((path, schema.names, shuffle)).encode()
+    folder = f"{warehouse.root}/_backfills/{sha256(identity).hexdigest()[:16]}"
+    source = _listing(spark, path)
+    if not files.exists(f"{folder}/input.json"):
+        copy = f"{folder}/{uuid4().hex}"
+        needs_copy = shuffle or source.files < _MIN_BATCHES
+        if needs_copy:
+            _copy(spark.read.schema(schema).parquet(path), copy, source.bytes, shuffle)
+        note = {"folder": copy if needs_copy else path, "source": source.digest}
+        files.publish_text(f"{folder}/input.json", json.dumps(note))
+
+    note = json.loads(files.read_text(f"{folder}/input.json"))
+    if note["folder"] != path and note["source"] != source.digest:
+        raise ValueError(f"{path} has changed since it was copied for this backfill")
+    share = ceil(_listing(spark, note["folder"]).bytes / (_MIN_BATCHES - 0.5))
+    reader = spark.readStream.option("maxBytesPerTrigger", max(min(share, batch_bytes), 1))
+    start(reader.schema(schema).parquet(note["folder"])).awaitTermination()
+
+
+def _listing(spark: SparkSession, path: str) -> Row:
+    """How many `files` and `bytes` a table has, and a `digest` of their names and sizes."""
+    return (
+        spark.read.load(path, "binaryFile")
+        .selectExpr(
+            "count(*) AS files",
+            "zeroifnull(sum(length)) AS bytes",
+            "bit_xor(xxhash64(path, length)) AS digest",
+        )
+        .first()
+    )
+
 
-    def read(folder: str) -> DataFrame:
-        return spark.read.schema(schema).parquet(folder)
-
-    table, files = read(path), batches * spark.sparkContext.defaultParallelism
-    with Scratch(spark) as scratch:
-        if shuffle:
-            path = scratch.new_path()
-            table.repartition(files).write.parquet(path)
-        elif len(table.inputFiles()) < batches:
-            path = scratch.new_path()
-            table.write.option("maxRecordsPerFile", ceil(table.count() / files)).parquet(path)
-        per_batch = ceil(len(read(path).inputFiles()) / batches)
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
-        start(reader.parquet(path)).awaitTermination()
+def _copy(table: DataFrame, path: str, size: int, shuffle: bool) -> None:
+    busy = _MIN_BATCHES * table.sparkSession.sparkContext.defaultParallelism
+    files = max(busy, ceil(size / _STAGED_FILE_BYTES))
+    if shuffle:
+        table.repartition(files).write.parquet(path)
+    else:
+        table.write.option("maxRecordsPerFile", ceil(table.count() / files)).parquet(path)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillsift.operators.skew import thin_copies
-from tillsift.plans.bronze import write_landing
+from tillsift.operators.skew import once_per_key
+from tillsift.plans.bronze import append_landing, write_landing
 from tillsift.retail.tables import LANDED
 from tillsift.sources.warehouse import Draft, Warehouse
 from tillsift.streaming.runner import start_stream
@@ -12,17 +12,32 @@ from tillsift.streaming.tables import FEED_RECORDS
 
 
 def load_files(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Load CSV files as they land. The manifest recognises a replay, however late it comes."""
+    """Load a stream of CSV files. The manifest recognises a replay, however late it comes."""
     return start_stream(files, warehouse, LANDED.group, write_landing, every)
 
 
+def watch_folder(warehouse: Warehouse, folder: str, every: str) -> StreamingQuery:
+    """Load what has landed in a folder, at the interval `every`.
+
+    Spark's file stream would miss empty files, and repaired ones under their old names. So this
+    stream is only a clock, and the manifest is what remembers the files.
+    """
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+    return (
+        ticks.writeStream.option("checkpointLocation", f"{warehouse.root}/_streams/landing_clock")
+        .trigger(processingTime=every)
+        .foreachBatch(lambda *_: append_landing(warehouse, folder))
+        .start()
+    )
+
+
 def once_per_record(feed: DataFrame) -> DataFrame:
     """Drop redeliveries.
 
     There is no watermark, since a redelivery may come at any time and a late record must not be
-    lost. The state is one number per record, spread evenly; keep it in RocksDB, not on the heap.
+    lost. The state is the records' ids, spread evenly.
     """
-    return thin_copies(feed, "record_id").dropDuplicates(["record_id"])
+    return once_per_key(feed, "record_id")
 
 
 def store_records(

@@ -7,6 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsift.sources.warehouse import Draft, Warehouse
 
+# Streams remember every record id, which is more than a heap should hold.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_stream(
     rows: DataFrame,
@@ -23,6 +31,7 @@ def start_stream(
 
     The query runs at the interval `every`, such as "1 minute". Without one it handles what has
     arrived and ends, which suits a scheduler. Either way it resumes from its own checkpoint.
+    State is kept in RocksDB, unless the session has chosen another store.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -37,6 +46,9 @@ def start_stream(
                 write(draft, batch)
                 draft.publish(marks={mark: number})
 
+    conf = rows.sparkSession.conf
+    for name, value in _STATE_SETTINGS.items():
+        conf.set(name, conf.get(name, value))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)

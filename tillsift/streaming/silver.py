@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsift.operators.checks import check_row_count, enforce
 from tillsift.operators.cleanse import REASONS
-from tillsift.operators.versions import latest_per_key, merge_rows, signed_changes
+from tillsift.operators.versions import latest_per_key, signed_changes
 from tillsift.plans.publishing import upsert
 from tillsift.plans.silver import latest_transactions, quarantine_once
 from tillsift.retail.cleansing import cleaned, route, validated
-from tillsift.retail.tables import BY_MONTH, KEY, VERSION_ORDER
+from tillsift.retail.tables import FOR_MERGING, KEY, VERSION_ORDER
 from tillsift.session import concurrently
 from tillsift.sources.scratch import Scratch
 from tillsift.sources.tables import Layout
@@ -27,7 +27,6 @@ from tillsift.streaming.tables import (
     ROUTED_CLEAN,
     ROUTED_REJECTED,
     TOTALS_LEDGER,
-    WAITING,
 )
 
 
@@ -47,47 +46,24 @@ def route_records(
 
 
 def keep_current(
-    warehouse: Warehouse,
-    feed: DataFrame,
-    every: str | None = None,
-    layout: Layout = BY_MONTH,
-    min_merge_rows: int = 0,
+    warehouse: Warehouse, feed: DataFrame, every: str | None = None, layout: Layout = FOR_MERGING
 ) -> StreamingQuery:
     """Keep one row per transaction. An older version that arrives later never replaces a newer.
 
-    Each batch is merged into the partitions that it touches. A large table should be laid out by
-    day, which is fixed when the table is created. If even that rewrites too much, set
-    `min_merge_rows`: versions then wait in a table of their own until there are that many, and
-    `read_current` lays them over the merged ones.
+    Each batch rewrites only the partitions that it changes. The layout is fixed by the first run.
     """
 
-    def merge(draft: Draft, clean: DataFrame) -> None:
-        arrivals = clean.select(CURRENT.schema.names)
-        versions = draft.read(WAITING).unionByName(arrivals)
-        if min_merge_rows and versions.count() < min_merge_rows:
-            draft.append(WAITING, arrivals)
-        else:
-            upsert(draft, CURRENT, latest_transactions(versions), KEY, VERSION_ORDER)
-            draft.clear(WAITING)
-
     def write(draft: Draft, batch: DataFrame) -> None:
         with Scratch(warehouse.spark) as scratch:
             _, clean, rejected = route(batch, scratch)
+            merge = partial(upsert, draft, CURRENT, latest_transactions(clean), KEY, VERSION_ORDER)
             set_aside = partial(quarantine_once, draft, CURRENT_REJECTED, rejected)
-            concurrently(warehouse.spark, [partial(merge, draft, clean), set_aside])
+            concurrently(warehouse.spark, [merge, set_aside])
 
-    warehouse.create(WAITING)
     warehouse.create(CURRENT, layout=layout)
     return start_stream(feed, warehouse, CURRENT.group, write, every)
 
 
-def read_current(warehouse: Warehouse) -> DataFrame:
-    """The latest version of each transaction, as of the last batch of `keep_current`."""
-    release = warehouse.release(CURRENT.group)
-    merged, waiting = (warehouse.read(table, release) for table in (CURRENT, WAITING))
-    return merge_rows(merged, latest_transactions(waiting), KEY, VERSION_ORDER)
-
-
 def keep_daily_totals(
     warehouse: Warehouse, feed: DataFrame, every: str | None = None
 ) -> StreamingQuery:
@@ -95,7 +71,8 @@ def keep_daily_totals(
 
     A correction can move a transaction to another date or category, which a streaming aggregation
     cannot take back. So each batch enters in a ledger the versions that it adds and those that it
-    withdraws, and the totals move by just those entries. No stored transaction is rewritten.
+    withdraws, and the totals move by just those entries. The ledger is sorted by id, and a batch
+    looks its own ids up there without shuffling or rewriting any of it.
     """
     counted = [name for name in TOTALS_LEDGER.schema.names if name != "sign"]
     groups, measures = DAILY_TOTALS.schema.names[:2], DAILY_TOTALS.schema.names[2:]
@@ -105,7 +82,7 @@ def keep_daily_totals(
             arrivals = latest_per_key(cleaned(batch).select(counted), KEY, VERSION_ORDER)
             history = draft.read(TOTALS_LEDGER).where("sign = 1")
             entries = signed_changes(history, scratch.snapshot(arrivals), KEY, VERSION_ORDER)
-            draft.append(TOTALS_LEDGER, entries)
+            draft.append(TOTALS_LEDGER, entries.sortWithinPartitions(KEY))
         moves = draft.written(TOTALS_LEDGER).selectExpr(
             *groups,
             "sign AS transaction_count",

@@ -51,13 +51,6 @@ CURRENT = Table(
     StructType([*CLEAN_COLUMNS, RECORD_ID, INGESTED_AT]),
     group="upsert",
 )
-WAITING = Table(
-    SILVER,
-    "waiting_versions",
-    "Valid versions that have arrived, but are not yet merged into the current transactions.",
-    CURRENT.schema,
-    group="upsert",
-)
 CURRENT_REJECTED = _quarantine("upsert")
 
 SCORED = Table(
