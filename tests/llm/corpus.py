@@ -78,8 +78,8 @@ def stored_docs(folder: str) -> list[Doc]:
 
 def with_clashes(df: DataFrame, *results: str) -> DataFrame:
     """Add columns named like some results, like working columns, and awkwardly."""
-    working = "key _KEY row _row _record _shard _spans _pattern _stops _use _redacted pattern draw n"
-    names = [*results, *working.split(), "word", "hash", "original", "a.b `c`"]
+    working = "key _KEY row _row _record _shard _spans _pattern _stops _use _redacted n"
+    names = [*results, *working.split(), "pattern", "draw", "word", "hash", "original", "a.b `c`"]
     return df.select("*", *(F.lit("clash").alias(name) for name in names))
 
 

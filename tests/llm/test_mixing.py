@@ -20,7 +20,7 @@ def plain_targets(sizes: Counter) -> dict:
     while True:
         left = 1.5 * sizes.total() - sum(targets.values())
         shares = {source: left * w / sum(weights.values()) for source, w in weights.items()}
-        full = {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        full = {name: 2 * sizes[name] for name in shares if shares[name] > 2 * sizes[name]}
         if not full:
             return targets | shares
         targets |= full

@@ -68,7 +68,8 @@ def test_each_piece_takes_the_best_sequence_that_it_fits(rule):
     sequences: list[list[int]] = []
 
     def share(members: list[int]) -> np.ndarray:
-        return [lengths[members].sum(), len(members), (lengths[members] ** 2).sum()] / capacity.vector
+        own = lengths[members]
+        return [own.sum(), len(own), (own**2).sum()] / capacity.vector
 
     for piece in sorted(range(len(lengths)), key=lambda piece: -lengths[piece]):
         costs = {

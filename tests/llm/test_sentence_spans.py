@@ -5,7 +5,15 @@ from random import Random
 
 import pytest
 
-from tests.llm.corpus import ODD_DOCS, by_id, prose, stored_docs, texts_frame, with_clashes, words_of
+from tests.llm.corpus import (
+    ODD_DOCS,
+    by_id,
+    prose,
+    stored_docs,
+    texts_frame,
+    with_clashes,
+    words_of,
+)
 from tillsift.llm import tasks
 from tillsift.llm.queries import texts_without_repeats
 from tillsift.llm.sentence_spans import SpanShape, remove_repeated_spans, split_sentences

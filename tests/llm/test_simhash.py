@@ -34,7 +34,8 @@ from tillsift.operators.frames import small_frame
 def plain_fingerprint(text: str | None, width: int = 3) -> int:
     words = lower_words(text)
     starts = range(max(len(words) - width + 1, min(len(words), 1)))
-    hashes = [xxhash.xxh64_intdigest(" ".join(words[at : at + width]).encode(), 42) for at in starts]
+    shingles = (" ".join(words[at : at + width]) for at in starts)
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     bits = np.array(hashes, np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (bits >> bit & 1).sum() > len(hashes))
 

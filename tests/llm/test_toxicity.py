@@ -17,7 +17,7 @@ LABELS = "doc_id long, toxic int"
 
 
 def example(number: int) -> tuple[str, int]:
-    """Toxic by a word, a pair of words or a pair with a gap. The pairs' words alone are harmless."""
+    """Toxic by a word, a pair of words or a pair with a gap. A pair's words alone are harmless."""
     gap = prose(-number, 1 + number % 2)
     phrases = ["Blockhead!", "go away", f"you {gap} stink", "away go", f"stink {gap} you", "", ""]
     return f"{prose(number, 30)} {phrases[number % 7]} {prose(number + 9000, 30)}", number % 7 < 3
@@ -55,7 +55,8 @@ def test_steps_of_one_example_follow_the_published_update():
             sigma = ((n[i] + gradient**2) ** 0.5 - n[i] ** 0.5) / by.alpha
             z[i] += gradient - sigma * weights.get(i, 0)
             n[i] += gradient**2
-        ftrl_step(*state, pa.record_batch({"features": [features], "toxic": [toxic]}), np.ones(5), by)
+        step = pa.record_batch({"features": [features], "toxic": [toxic]})
+        ftrl_step(*state, step, np.ones(5), by)
     np.testing.assert_allclose(state, [z, n])
 
 

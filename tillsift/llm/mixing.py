@@ -94,7 +94,8 @@ def mix_by_source(
     """
     membership = F.array("source")
     units = _units(docs, membership, seed)
-    sizes = units.groupBy(F.col("pattern")[0].alias("source")).agg(F.sum("size").alias("source_size"))
+    by_source = units.groupBy(F.col("pattern")[0].alias("source"))
+    sizes = by_source.agg(F.sum("size").alias("source_size"))
     targets = with_targets(with_cycled_weights(sizes, weights), budget_ratio, max_epochs)
     figures = targets.select(membership.alias("pattern"), "source_size", "target")
     plan = figures.join(_plan(units, targets, max_epochs), "pattern", "left")

@@ -172,8 +172,8 @@ def _count_by_language(texts: pa.StringArray, langs: pa.Array) -> Iterator[dict]
     filled = classes.any(axis=1)
     permilles = np.rint(1000 * _shares(classes[filled])).astype(np.int64)
     shape = (len(langs.dictionary), len(CHARACTER_CLASSES), 1001)
-    cells = np.ravel_multi_index((lang_of_text[filled, None], np.arange(shape[1]), permilles), shape)
-    cells, counts = np.unique(cells, return_counts=True)
+    places = lang_of_text[filled, None], np.arange(len(CHARACTER_CLASSES)), permilles
+    cells, counts = np.unique(np.ravel_multi_index(places, shape), return_counts=True)
     lang, char_class, permille = np.unravel_index(cells, shape)
     yield {
         "lang": langs.dictionary.take(lang),
@@ -196,7 +196,8 @@ def _count_by_language(texts: pa.StringArray, langs: pa.Array) -> Iterator[dict]
 
 
 def _common_words(counts: DataFrame, size: int) -> dict[str | None, dict[str, int]]:
-    top = top_per_group(counts.where("word IS NOT NULL"), "lang", [F.desc("n"), "word"], size, "rank")
+    words = counts.where("word IS NOT NULL")
+    top = top_per_group(words, "lang", [F.desc("n"), "word"], size, "rank")
     uses = defaultdict(dict)
     for row in sorted(top.collect(), key=lambda row: (row.lang, row.rank)):
         uses[row.lang][row.word] = row.n

@@ -72,7 +72,7 @@ def fingerprint_links(distinct: DataFrame, max_distance: int) -> DataFrame:
 
     `distinct` has each fingerprint once, so no variant is shared by more of them than a ball
     holds: 65 for a distance of two. Those that meet are paired with one hub among them, not with
-    each other. For an odd distance the balls are rounded up, and a hub lies within the smaller half.
+    each other. For an odd distance the balls are rounded up, and a hub is within the lesser half.
     """
     masks = [
         sum(1 << bit for bit in flipped)

@@ -21,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.llm.tasks import numbered, rows_from_texts, with_text_results
@@ -161,7 +161,8 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel, head_size: int = 1_000_
         for name in ("n_known", "base_score", "score")
     }
     scored = rows.drop("rest").join(rest, "row", "left").withColumns(sums)
-    return scored.selectExpr("doc_id", "n_tokens", *sums, "pow(10, -score / n_tokens) AS perplexity")
+    perplexity = "pow(10, -score / n_tokens) AS perplexity"
+    return scored.selectExpr("doc_id", "n_tokens", *sums, perplexity)
 
 
 def _candidate_contexts(docs: DataFrame, max_depth: int, min_share: float) -> list[Context]:
@@ -309,16 +310,15 @@ def _score_by_join(tokens: DataFrame, model: SuffixTreeModel) -> DataFrame:
         "state int, least double, terms array<struct<node: int, factor: double>>",
     )
     counted = tokens.join(by_word, "word", "left").join(F.broadcast(states), "state")
-    count = F.zeroifnull(F.try_element_at("counts", F.lit(ROOT)))
-    probability = F.aggregate(
-        "terms",
-        F.col("least"),
-        lambda total, term: total + term.factor * F.zeroifnull(F.try_element_at("counts", term.node)),
-    )
-    uses = F.col("uses")
+
+    def count(node: Column | int) -> Column:
+        return F.zeroifnull(F.try_element_at("counts", F.lit(node)))
+
+    probability = F.aggregate("terms", "least", lambda p, term: p + term.factor * count(term.node))
+    base, uses = (count(ROOT) + 1) * model.unseen_probability, F.col("uses")
     return counted.groupBy("row").agg(
-        F.sum(F.when(count > 0, uses)).alias("rest_n_known"),
-        F.sum(uses * F.log10((count + 1) * model.unseen_probability)).alias("rest_base_score"),
+        F.sum(F.when(count(ROOT) > 0, uses)).alias("rest_n_known"),
+        F.sum(uses * F.log10(base)).alias("rest_base_score"),
         F.sum(uses * F.log10(probability)).alias("rest_score"),
     )
 
