@@ -11,13 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.llm.tasks import (
-    broadcast_if_small,
-    document_key,
-    rows_from_texts,
-    unused_name,
-    with_fields,
-)
+from tillsift.llm.tasks import document_key, rows_from_texts, unused_name, with_fields
 from tillsift.llm.texts import extend_hashes, hash_strings, split_words, struct_of
 from tillsift.sources.scratch import Scratch, snapshot
 
@@ -56,10 +50,10 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     """
     key, spans = unused_name(docs, "_key"), unused_name(docs, "_spans")
     with Scratch(docs.sparkSession) as scratch:
-        later = _later_occurrences(scratch.snapshot(sentence_spans(docs, shape)))
+        later = _later_occurrences(scratch.snapshot(sentence_spans(docs, shape)), scratch)
         by_document = later.groupBy(F.col("key").alias(key))
         repeats = snapshot(by_document.agg(F.collect_set(F.struct("first", "end")).alias(spans)))
-    marked = docs.withColumn(key, document_key()).join(broadcast_if_small(repeats), key, "left")
+    marked = docs.withColumn(key, document_key()).join(repeats, key, "left")
 
     cut = F.arrow_udf(
         _cut_sentences,
@@ -72,7 +66,7 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
 
 
 def sentence_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame:
-    """Every span: its `hash`, its document's `key`, its `first` sentence and its exclusive `end`."""
+    """Every span: its `hash`, its document's `key`, its `first` sentence and exclusive `end`."""
 
     def hash_spans(texts: pa.StringArray, keys: pa.Array) -> Iterator[dict]:
         sentences = pa.array(map(split_sentences, texts.to_pylist()), pa.list_(pa.string()))
@@ -113,16 +107,16 @@ def _run_hashes(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.nd
     return combined
 
 
-def _later_occurrences(spans: DataFrame) -> DataFrame:
+def _later_occurrences(spans: DataFrame, scratch: Scratch) -> DataFrame:
     """The spans that are not the first with their hash.
 
     Counts and minima are combined before each shuffle, and Spark splits the joins' hot partitions,
     so a passage that very many documents share is never gathered in one task.
     """
-    hashes = snapshot(spans.groupBy("hash").count().where("count > 1").select("hash"))
-    repeated = snapshot(spans.join(broadcast_if_small(hashes), "hash", "semi"))
+    hashes = scratch.snapshot(spans.groupBy("hash").count().where("count > 1").select("hash"))
+    repeated = scratch.snapshot(spans.join(hashes, "hash", "semi"))
     place = F.struct("key", "first")
-    origins = snapshot(repeated.groupBy("hash").agg(F.min(place).alias("origin")))
+    origins = scratch.snapshot(repeated.groupBy("hash").agg(F.min(place).alias("origin")))
     return repeated.join(origins, "hash").where(place != F.col("origin"))
 
 
