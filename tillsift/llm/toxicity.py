@@ -1,6 +1,6 @@
 """Toxicity by FTRL-proximal logistic regression (McMahan et al., 2013).
 
-A text's features are the hashes of its words, of its adjacent word pairs, and of the pairs that skip
+A text's features are the hashes of its words, of adjacent word pairs, and of the pairs that skip
 one or two words. They keep all 64 bits: a long text has so many that it would otherwise collide
 with an insult. The L1 penalty leaves few weights, which are broadcast for scoring.
 """
@@ -97,7 +97,7 @@ def fit_toxicity(
     """Learn `labels.toxic` (0 or 1) from the texts of a sample of at most `max_examples` ids.
 
     A label with a null in it is ignored, and an id labelled twice is toxic if either label says
-    so. Of several texts under one id, one is used. The `max_features` features that most toxic
+    so. Every row with such an id is an example. The `max_features` features that most toxic
     examples share are eligible. Without examples the model gives every text one half.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
@@ -105,9 +105,7 @@ def fit_toxicity(
     with Scratch(docs.sparkSession) as scratch:
         sample = by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
         labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-        examples = scratch.snapshot(
-            labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-        )
+        examples = scratch.snapshot(labelled)
         sizes = dict(examples.groupBy("toxic").count().collect())
         toxic_share = (sizes.get(True, 0) + 1) / (sum(sizes.values()) + 2)
         features, values = _telling_features(examples, toxic_share, max_features)
@@ -179,7 +177,7 @@ def _telling_features(
     """The features that toxic examples have more often than chance explains, and their values.
 
     A value is a lower confidence bound of the log-count ratio of Wang and Manning (2012). It lets
-    a rare insult be learnt from a few examples, and keeps common words from adding up in long texts.
+    a rare insult be learnt from few examples, and keeps common words from adding up in long texts.
     """
 
     def count_any(texts: pa.StringArray) -> Iterator[dict]:
@@ -207,24 +205,27 @@ def _telling_features(
     toxic = in_toxic["n"].to_numpy()[order]
     clean = np.bincount(in_clean["feature"].to_numpy(), in_clean["n"].to_numpy(), len(toxic))
 
-    ratio = (toxic / toxic_share + _PRIOR_DOCUMENTS) / (clean / (1 - toxic_share) + _PRIOR_DOCUMENTS)
+    toxic_rate, clean_rate = toxic / toxic_share, clean / (1 - toxic_share)
+    ratio = (toxic_rate + _PRIOR_DOCUMENTS) / (clean_rate + _PRIOR_DOCUMENTS)
     values = np.log(ratio) - 2 * np.sqrt(1 / (toxic + 1) + 1 / (clean + _PRIOR_DOCUMENTS))
     return FeatureSet(hashes[order][values > 0]), values[values > 0]
 
 
 def _encode(examples: DataFrame, features: FeatureSet, shards: int) -> DataFrame:
-    """Each example's `shard`, `draw`, `toxic` and `features`, the constant one last."""
+    """Each distinct example's `shard`, `draw`, `toxic` and `features`, the constant one last."""
 
     def numbers(texts: pa.StringArray) -> pa.StructArray:
         owner, found = features.find(texts)
         return struct_of(features=lists_by_owner(found, owner, len(texts)))
 
-    return with_text_results(examples, numbers, "features array<int>").select(
-        F.pmod(F.hash("doc_id"), F.lit(shards)).alias("shard"),
-        F.xxhash64("doc_id").alias("draw"),
+    draw = F.xxhash64("doc_id", "features")
+    numbered = with_text_results(examples, numbers, "features array<int>")
+    return numbered.select(
+        F.pmod(draw, F.lit(shards)).alias("shard"),
+        draw.alias("draw"),
         "toxic",
         F.array_append("features", len(features.hashes)).alias("features"),
-    )
+    ).distinct()
 
 
 def _train(
