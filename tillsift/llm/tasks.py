@@ -74,6 +74,7 @@ def with_text_results(
         for texts in batches:
             for part in bounded_slices(texts, batch_bytes):
                 yield describe(plain(texts[part])).cast(arrow_type)
+            pa.default_memory_pool().release_unused()
 
     return with_fields(docs, describe_texts("text"))
 
@@ -98,6 +99,7 @@ def rows_from_texts(
                 others = batch[part].drop_columns("text").columns
                 for columns in produce(plain(batch["text"][part]), *others):
                     yield pa.record_batch(columns).cast(arrow_schema)
+            pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(produce_rows, fields)
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -18,8 +19,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
-_BATCH_BYTES = 4 << 20
-_MEMO_BYTES = 40 << 20
+_BATCH_BYTES = 2 << 20
+_MEMO_BYTES = 32 << 20
+_MEMO_SCHEMA = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())})
 
 
 def token_pieces(
@@ -71,7 +73,7 @@ class Encoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._by_word = _cuts_between_words(tokenizer)
-        self._forget()
+        self._memo = _MEMO_SCHEMA.empty_table()
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
@@ -84,24 +86,29 @@ class Encoder:
         id_bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
         return encoded.values.to_numpy().astype(ID_TYPE, copy=False), id_bounds.astype(np.int64)
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
-
     def _look_up(self, words: pa.StringArray) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
-            self._forget()
-        known = len(self._words)
-        places = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = batched(places.dictionary[known:].to_numpy(zero_copy_only=False), 512)
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, new)])
-        self._words = places.dictionary
-        return self._ids.take(places.indices[known:])
-
-    def _encode_words(self, words: tuple[str, ...]) -> pa.ListArray:
+        """The memo is run past the batch's words, so that only those need a hash table."""
+        batch = words.dictionary_encode()
+        places = pc.index_in(self._memo["word"], batch.dictionary)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(batch.dictionary)), known)
+        new_words = batch.dictionary.take(new)
+        encoded = map(self._encode_words, batched(new_words.to_numpy(zero_copy_only=False), 512))
+        learnt = pa.concat_tables([_MEMO_SCHEMA.empty_table(), *encoded]).combine_chunks()
+        ids = pa.concat_tables([self._memo.filter(places.is_valid()), learnt])["ids"]
+        if self._memo.nbytes > _MEMO_BYTES:
+            # The words met first are the commonest, so the later half makes room.
+            self._memo = self._memo[: len(self._memo) // 2].combine_chunks()
+        if len(learnt):
+            self._memo = pa.concat_tables([self._memo, learnt])
+        rows = np.argsort(np.concatenate([known, new]))
+        return ids.combine_chunks().take(rows[batch.indices.to_numpy()])
+
+    def _encode_words(self, words: tuple[str, ...]) -> pa.Table:
         encoding = self._encode_one(words, is_pretokenized=True)
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.ListArray.from_arrays(bounds, pa.array(encoding.ids, pa.uint32()))
+        ids = pa.ListArray.from_arrays(bounds, pa.array(encoding.ids, pa.uint32()))
+        return pa.table([words, ids], schema=_MEMO_SCHEMA)
 
     def _encode_one(self, source: str | tuple[str, ...], **options):
         return self._tokenizer.encode(source, add_special_tokens=False, **options)
