@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsift.llm.tasks import rows_from_texts, with_text_results
@@ -23,7 +23,7 @@ from tillsift.llm.texts import (
     code_points,
     struct_of,
 )
-from tillsift.operators.frames import small_frame, top_per_group
+from tillsift.operators.frames import small_frame
 
 UNDETERMINED = "und"
 MAX_ORDER = 3
@@ -31,6 +31,7 @@ MAX_ORDER = 3
 _BUCKET_BITS = 15
 _BUCKETS = 1 << _BUCKET_BITS
 _CLUSTERING_ROUNDS = 8
+_BANDS_PER_DOUBLING = 32
 
 # Small enough for the caches, and for a text's number to share 32 bits with a bucket.
 _BATCH_BYTES = 128 << 10
@@ -83,8 +84,8 @@ def fit_languages(
     `sample_langs` commonest languages. A centroid's radius is the distance at which the cosine
     falls to `reject_ratio` of its members' median. Without such rows the model knows no language.
     """
-    spark = docs.sparkSession
-    labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select("text", "lang")
+    usable = F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")
+    labelled = docs.where(usable).select("text", "lang")
     idf = _inverse_frequencies(labelled)
 
     def vectorize(texts: pa.StringArray) -> pa.StructArray:
@@ -107,12 +108,7 @@ def fit_languages(
             }
         )
 
-    drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    draws = top_per_group(drawn.drop("text").distinct(), "lang", ["draw"], sample_per_lang, "rank")
-    limits = draws.groupBy("lang").agg(F.max("draw"), F.max("rank").alias("texts"))
-    largest = limits.orderBy(F.desc("texts"), "lang").drop("texts").take(sample_langs)
-    cuts = F.broadcast(small_frame(spark, largest, "lang string, last_draw long"))
-    sample = drawn.join(cuts, "lang").where("draw <= last_draw").dropDuplicates(["lang", "draw"])
+    sample = _sample(labelled, sample_per_lang, sample_langs)
     vectors = with_text_results(
         sample, vectorize, "buckets array<short>, values array<float>", _BATCH_BYTES
     )
@@ -145,6 +141,26 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _sample(docs: DataFrame, per_lang: int, langs: int) -> DataFrame:
+    """The distinct texts with the lowest `draw`, up to `per_lang` in each of the commonest `langs`.
+
+    The draws are counted in narrow bands, and a language takes as many whole bands as fit. So no
+    task has to sort the texts of a language.
+    """
+    drawn = docs.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    banded = drawn.withColumn("band", F.floor(_BANDS_PER_DOUBLING * F.log2(F.col("draw") + 1.0)))
+    bands = banded.groupBy("lang", "band").agg(F.count_distinct("draw").alias("texts"))
+    so_far = F.sum("texts").over(Window.partitionBy("lang").orderBy("band"))
+    limits = (
+        bands.withColumn("fitting", F.when(so_far <= per_lang, F.col("band")))
+        .groupBy("lang")
+        .agg(F.max("fitting"), F.sum("texts").alias("texts"))
+    )
+    commonest = limits.orderBy(F.desc("texts"), "lang").drop("texts").take(langs)
+    cuts = F.broadcast(small_frame(docs.sparkSession, commonest, "lang string, last_band long"))
+    return banded.join(cuts, "lang").where("band <= last_band").dropDuplicates(["lang", "draw"])
+
+
 def _classify(texts: pa.StringArray, model: LanguageModel) -> pa.StructArray:
     vectors = _tf_idf(texts, model.idf)
     no_letter = np.where(np.diff(vectors.bounds) == 0, np.inf, -np.inf)
