@@ -110,7 +110,7 @@ def fit_toxicity(
         toxic_share = (sizes.get(True, 0) + 1) / (sum(sizes.values()) + 2)
         features, values = _telling_features(examples, toxic_share, max_features)
         shards = max(1, math.ceil(sum(sizes.values()) / settings.shard_examples))
-        encoded = scratch.snapshot(_encode(examples, features, shards))
+        encoded = _encode(examples, features, shards)
         weights = _train(encoded, np.append(values, _BIAS_VALUE), shards, settings)
     used = np.flatnonzero(weights[:-1])
     return ToxicityModel(FeatureSet(features.hashes[used]), weights[used], float(weights[-1]))
@@ -212,7 +212,7 @@ def _telling_features(
 
 
 def _encode(examples: DataFrame, features: FeatureSet, shards: int) -> DataFrame:
-    """Each distinct example's `shard`, `draw`, `toxic` and `features`, the constant one last."""
+    """Each example's `shard`, `draw`, `toxic` and `features`, the constant one last."""
 
     def numbers(texts: pa.StringArray) -> pa.StructArray:
         owner, found = features.find(texts)
@@ -221,17 +221,20 @@ def _encode(examples: DataFrame, features: FeatureSet, shards: int) -> DataFrame
     draw = F.xxhash64("doc_id", "features")
     numbered = with_text_results(examples, numbers, "features array<int>")
     return numbered.select(
-        F.pmod(draw, F.lit(shards)).alias("shard"),
+        F.pmod(draw, F.lit(shards)).cast("int").alias("shard"),
         draw.alias("draw"),
         "toxic",
         F.array_append("features", len(features.hashes)).alias("features"),
-    ).distinct()
+    )
 
 
 def _train(
     encoded: DataFrame, values: np.ndarray, shards: int, settings: FtrlSettings
 ) -> np.ndarray:
-    """What the presence of each feature adds to the log odds."""
+    """What the presence of each feature adds to the log odds.
+
+    The distinct examples are dealt out once and cached, so a round moves only the accumulators.
+    """
     state = np.zeros((2, len(values)))
 
     def learn(examples: pa.Table) -> pa.Table:
@@ -243,9 +246,12 @@ def _train(
         changed = np.flatnonzero((z != 0) | (n != 0))
         return pa.table({"feature": changed, "z": z[changed], "n": n[changed]})
 
+    dealt = encoded.repartitionById(shards, "shard").distinct().persist()
+    dealt.count()
     for _ in range(settings.rounds):
-        changes = encoded.groupBy("shard").applyInArrow(learn, "feature long, z double, n double")
+        changes = dealt.groupBy("shard").applyInArrow(learn, "feature long, z double, n double")
         sums = changes.groupBy("feature").sum("z", "n").toArrow()
         feature, *totals = (column.to_numpy() for column in sums.columns)
         state[:, feature] += np.array(totals) / shards
+    dealt.unpersist()
     return settings.weights(*state) * values
