@@ -62,7 +62,7 @@ def nearest_neighbours(
     segments, blocks = _parts(indexed, settings), _parts(asked, settings)
 
     def dealt(df: DataFrame, own: int, others: int, cell: str):
-        spread = df.select(
+        spread = df.distinct().select(
             "*",
             F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(own)).alias("own"),
             F.explode(F.sequence(F.lit(0), F.lit(others - 1).cast("long"))).alias("other"),
@@ -150,7 +150,7 @@ def _usable(df: DataFrame) -> DataFrame:
     return typed.where(
         "vec_id IS NOT NULL AND exists(embedding, x -> x != 0)"
         " AND forall(embedding, x -> abs(x) < double('inf'))"
-    ).distinct()
+    )
 
 
 def _parts(df: DataFrame, settings: ForestSettings) -> int:
