@@ -33,6 +33,9 @@ MAX_SKIP = 2
 _BIAS_VALUE = 3.0
 _PRIOR_DOCUMENTS = 4
 
+# In a large sample even the slightest lean of a common word is beyond chance, yet tells nothing.
+_MIN_RATIO = 2
+
 
 @dataclass(frozen=True)
 class FtrlSettings:
@@ -174,7 +177,7 @@ def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray,
 def _telling_features(
     examples: DataFrame, toxic_share: float, limit: int
 ) -> tuple[FeatureSet, np.ndarray]:
-    """The features that toxic examples have more often than chance explains, and their values.
+    """The features that toxic examples have much more often than others, and their values.
 
     A value is a lower confidence bound of the log-count ratio of Wang and Manning (2012). It lets
     a rare insult be learnt from few examples, and keeps common words from adding up in long texts.
@@ -208,7 +211,8 @@ def _telling_features(
     toxic_rate, clean_rate = toxic / toxic_share, clean / (1 - toxic_share)
     ratio = (toxic_rate + _PRIOR_DOCUMENTS) / (clean_rate + _PRIOR_DOCUMENTS)
     values = np.log(ratio) - 2 * np.sqrt(1 / (toxic + 1) + 1 / (clean + _PRIOR_DOCUMENTS))
-    return FeatureSet(hashes[order][values > 0]), values[values > 0]
+    telling = (values > 0) & (ratio >= _MIN_RATIO)
+    return FeatureSet(hashes[order][telling]), values[telling]
 
 
 def _encode(examples: DataFrame, features: FeatureSet, shards: int) -> DataFrame:
