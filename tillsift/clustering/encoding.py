@@ -94,4 +94,4 @@ def feature_info(rows: DataFrame, features: Features) -> DataFrame:
         F.count_distinct(categorical).alias("category_count"),
         F.count_if(F.isnull(categorical)).alias("null_count"),
     )
-    return union_all([of_number, of_category]).orderBy("input")
+    return union_all([of_number, of_category]).coalesce(1).orderBy("input")

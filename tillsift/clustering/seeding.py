@@ -12,6 +12,7 @@ from tillsift.operators.frames import nested_literal
 # Bins per standard deviation around the mean. They widen along the tails, so that even the whole
 # range of a double has under fifty thousand.
 _BINS_PER_DEVIATION = 32
+_EDGE_MOVES = 50
 
 
 def random_starts(points: Points, clusters: int, draws: int, seed: int) -> list[np.ndarray]:
@@ -42,18 +43,25 @@ def random_starts(points: Points, clusters: int, draws: int, seed: int) -> list[
 
 
 def banded_starts(points: Points, sizes: Sequence[int]) -> list[np.ndarray]:
-    """For each size, a start from bands of equal weight along the number: the model to beat."""
+    """For each size, a start from bands of equal weight along the number: the model to beat.
+
+    Spark sums all points by bins of the number. On those sums the bands' edges are then moved to
+    halfway between their means, which spares training most of its scans.
+    """
     located = points.rows.select(points.space.z().alias("z"), "weight")
     bins = located.groupBy(F.floor(F.asinh("z") * _BINS_PER_DEVIATION))
-    _, weights, sums = np.transpose(
-        sorted(bins.agg(F.expr("sum(weight)"), F.expr("sum(weight * z)")).collect())
-    )
+    totals = sorted(bins.agg(F.expr("sum(weight)"), F.expr("sum(weight * z)")).collect())
+    _, weights, sums = np.transpose(totals)
     weights_below, sums_below = np.cumsum([[0, *weights], [0, *sums]], axis=1)
 
     def start(size: int) -> np.ndarray:
-        edges = np.linspace(0, weights_below[-1], size + 1)
         centres = np.zeros((size, 1 + len(points.space.categories)))
-        centres[:, 0] = np.diff(np.interp(edges, weights_below, sums_below)) / np.diff(edges)
+        means, edges = centres[:, 0], np.linspace(0, weights_below[-1], size + 1)
+        for _ in range(_EDGE_MOVES):
+            within, widths = np.diff(np.interp(edges, weights_below, sums_below)), np.diff(edges)
+            np.divide(within, widths, out=means, where=widths > 0)
+            halfway = (means[:-1] + means[1:]) / 2
+            edges[1:-1] = weights_below[np.searchsorted(sums / weights, halfway)]
         return centres
 
     return [start(size) for size in sizes]

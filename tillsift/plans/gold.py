@@ -24,6 +24,7 @@ from tillsift.retail.suites import (
     training_gate,
 )
 from tillsift.retail.tables import CLEAN, KEY, SEGMENTS, STAMP
+from tillsift.session import concurrently
 from tillsift.sources.scratch import Scratch
 from tillsift.sources.tables import Layout
 from tillsift.sources.warehouse import Warehouse
@@ -35,8 +36,10 @@ SCORED_BY = "model_version"
 def training_points(clean: DataFrame, scratch: Scratch, clusters: int = CLUSTERS) -> Points:
     """Condense transactions to weighted points, in one scan, if they pass the training gate."""
     vectors = scratch.snapshot(distinct_vectors(clean, FEATURES))
-    enforce("training_gate", training_gate(vectors, clusters))
-    return Points(fit_space(vectors, FEATURES, "weight"), vectors)
+    gate = partial(enforce, "training_gate", training_gate(vectors, clusters))
+    fit = partial(fit_space, vectors, FEATURES, "weight")
+    _, space = concurrently(clean.sparkSession, [gate, fit])
+    return Points(space, vectors)
 
 
 def train_model(warehouse: Warehouse, clean: DataFrame, seed: int = 0) -> KMeansModel:
