@@ -27,6 +27,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings that the session has not made itself."""
+    for name, value in settings.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many parts the session cuts a shuffle, before any are merged."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillsift.operators.frames import small_frame
-from tillsift.session import concurrently
+from tillsift.session import concurrently, set_defaults
 from tillsift.sources.filesystem import FileSystem
 from tillsift.sources.tables import Layout, Table, with_descriptions
 
@@ -33,6 +33,7 @@ log = logging.getLogger(__name__)
 # Facts that must change together with the rows, such as a stream's last batch.
 Marks = Mapping[str, int | str]
 
+_LISTING_TASKS_PER_CORE = 2
 _NOTE_DIGITS = 10
 _NOTE_PATTERN = "[0-9]" * _NOTE_DIGITS + ".json"
 
@@ -98,6 +99,9 @@ class Warehouse:
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root)
         self.on_publish = on_publish
+        # Left alone, Spark lists a table that is stored by day with a task for every day.
+        tasks = str(_LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+        set_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
     def folder(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillsift.session import set_defaults
 from tillsift.sources.warehouse import Draft, Warehouse
 
 # Streams remember every record id, which is more than a heap should hold.
@@ -46,9 +47,7 @@ def start_stream(
                 write(draft, batch)
                 draft.publish(marks={mark: number})
 
-    conf = rows.sparkSession.conf
-    for name, value in _STATE_SETTINGS.items():
-        conf.set(name, conf.get(name, value))
+    set_defaults(rows.sparkSession, _STATE_SETTINGS)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)
