@@ -1,6 +1,6 @@
 """The two kinds of point that can be clustered: a row, and the mean of an entity's rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -34,9 +34,13 @@ class Points:
         """Share each placed point's `weight` among rows that have one `category_index` each."""
         return placed
 
-    def position(self) -> Column:
-        """A placed point's `z` and its `shares` of the categories, for `dense` to spell out."""
-        return F.expr("struct(z, array(struct(category_index AS index, 1D AS share)) AS shares)")
+    def position(self, pick: Callable[[str], Column] = F.col) -> Column:
+        """A placed point's `z` and its `shares` of the categories, for `dense` to spell out.
+
+        `pick` may aggregate each column. Picking the whole struct would make Spark sort the rows.
+        """
+        only = F.struct(pick("category_index").alias("index"), F.lit(1.0).alias("share"))
+        return F.struct(pick("z").alias("z"), F.array(only).alias("shares"))
 
     def dense(self, position: Row) -> np.ndarray:
         """All the coordinates of a point."""
@@ -113,5 +117,5 @@ class MeanPoints(Points):
         parts = placed.select("*", F.inline("shares").alias("category_index", "share"))
         return parts.withColumn("weight", F.expr("weight * share"))
 
-    def position(self) -> Column:
-        return F.struct("z", "shares")
+    def position(self, pick: Callable[[str], Column] = F.col) -> Column:
+        return F.struct(pick("z").alias("z"), pick("shares").alias("shares"))

@@ -32,10 +32,11 @@ def random_starts(points: Points, clusters: int, draws: int, seed: int) -> list[
         bits = F.xxhash64(F.lit(f"{seed}/{step}"), "model", *points.rows.columns)
         uniform = (F.shiftrightunsigned(bits, 12) + 0.5) / 2.0**52
         numbers = nested_literal([start[:, 0].tolist() for start in starts], "array<array<double>>")
-        along_number = (F.col("z") - numbers[F.col("model")][F.col("place")]) ** 2
-        distance = F.when(placed.model % 2 == 0, along_number).otherwise(placed.squared_distance)
-        fastest = F.max_by(points.position(), F.col("weight") * distance / -F.log(uniform))
-        for model, position in placed.groupBy("model").agg(fastest).collect():
+        gap = F.col("z") - numbers[F.col("model")][F.col("place")]
+        distance = F.when(F.col("model") % 2 == 0, gap * gap).otherwise(F.col("squared_distance"))
+        racing = placed.withColumn("speed", F.col("weight") * distance / -F.log(uniform))
+        fastest = points.position(lambda name: F.max_by(name, "speed"))
+        for model, position in racing.groupBy("model").agg(fastest).collect():
             centre = points.dense(position)
             centre[1:] *= model % 2
             starts[model] = np.vstack([starts[model], centre])
