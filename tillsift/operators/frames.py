@@ -34,6 +34,14 @@ def nested_literal(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with no column of `df`."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all the frames, matched by column name. Absent columns are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -4,11 +4,12 @@ In a join, the rows of a hot key are dealt over many salts, and their partners a
 salt. The result is that of the plain join. Milder skew is left to Spark's adaptive execution.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.operators.frames import unused_name
 from tillsift.session import shuffle_partitions
 from tillsift.sources.scratch import snapshot
 
@@ -23,7 +24,7 @@ _SALTS_PER_PARTITION, _MAX_SALTS = 4, 4096
 _STREAM_SALTS = 256
 
 # What `xxhash64` gives for null: its seed.
-_NULL_HASH = 42
+NULL_HASH = 42
 
 
 def heaviest_keys(counts: DataFrame, key: str, rows: str) -> list[int]:
@@ -39,20 +40,22 @@ def salted_join(
     how: str = "inner",
     hot_left: Collection[int] = (),
     hot_right: Collection[int] = (),
+    deal_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join on `key`, spreading each side's `heaviest_keys`.
 
-    `how` is inner or a left join of any kind. Only an inner join may spread its right side.
+    `how` is inner or a left join of any kind. Only an inner join may spread its right side. Rows
+    are dealt by a hash of all their columns, or on the left side of just those in `deal_by`.
     """
     if how != "inner" and (hot_right or not how.startswith("left")):
         raise ValueError(f"a salted {how} join would repeat the rows that have no partner")
     salts = []
     if hot_left:
-        salts.append("_left_salt")
-        left, right = _salt(left, right, key, hot_left, salts[-1])
+        salts.append(unused_name(left, "_left_salt"))
+        left, right = _salt(left, right, key, hot_left, salts[-1], deal_by or left.columns)
     if hot_right:
-        salts.append("_right_salt")
-        right, left = _salt(right, left, key, hot_right, salts[-1])
+        salts.append(unused_name(right, "_right_salt"))
+        right, left = _salt(right, left, key, hot_right, salts[-1], right.columns)
     return left.join(right, [key, *salts], how).drop(*salts)
 
 
@@ -66,7 +69,7 @@ def mark_repeated(df: DataFrame, key: str, name: str) -> DataFrame:
     repeated = snapshot(df.groupBy(key).agg(F.count(key).alias("_rows")).where("_rows > 1"))
     hot = heaviest_keys(repeated, key, "_rows")
     # Null keys match nothing, but they too would all meet in one task.
-    joined = salted_join(df, repeated, key, "left", [*hot, _NULL_HASH])
+    joined = salted_join(df, repeated, key, "left", [*hot, NULL_HASH])
     return joined.select(*df.columns, F.isnotnull("_rows").alias(name))
 
 
@@ -81,12 +84,12 @@ def once_per_key(stream: DataFrame, key: str) -> DataFrame:
 
 
 def _salt(
-    dealt: DataFrame, copied: DataFrame, key: str, hot: Collection[int], salt: str
+    dealt: DataFrame, copied: DataFrame, key: str, hot: Collection[int], salt: str, by: Sequence
 ) -> tuple[DataFrame, DataFrame]:
     count = min(_SALTS_PER_PARTITION * shuffle_partitions(dealt.sparkSession), _MAX_SALTS)
     is_hot = F.expr(f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in hot)})")
     # Exact copies differ only in their partition. Unlike a random number, a retry repeats both.
-    own = F.pmod(F.xxhash64(F.spark_partition_id(), *dealt.columns), F.lit(count))
+    own = F.pmod(F.xxhash64(F.spark_partition_id(), *by), F.lit(count))
     every = F.sequence(F.lit(0), F.when(is_hot, count - 1).otherwise(0).cast("long"))
     return (
         dealt.withColumn(salt, F.when(is_hot, own).otherwise(0)),
