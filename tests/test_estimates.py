@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches, clean_row, connect, frame
 from tillsift.operators import sketches
@@ -93,9 +94,12 @@ def test_sketches_hold_up_among_far_more_values_than_they_keep(spark, splits):
     assert_about(sketches.distinct_profile(rows).first().approx_distinct, rows.distinct().count())
 
 
-def test_number_of_sketches_does_not_grow_with_the_splits(spark):
-    tasks = sketches.for_sketching(spark.range(0, 1000, numPartitions=1000))
-    assert 1 < tasks.selectExpr("spark_partition_id()").distinct().count() < 10
+def test_last_merge_does_not_grow_with_the_splits_and_the_scan_keeps_them(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "LANES", 4)
+    rows = spark.range(0, 200_000, numPartitions=40).withColumn("task", F.spark_partition_id())
+    lanes = sketches.in_lanes(rows).agg(F.count_distinct("task").alias("tasks"))
+    assert [lane.tasks for lane in lanes.collect()] == [10] * 4
+    assert sketches.medians(rows, "id").first().median == pytest.approx(100_000, abs=1000)
 
 
 def test_cluster_profile_is_exact_but_for_the_median(spark, folder):

@@ -2,13 +2,12 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.clustering.model import Features, FeatureSpace
-from tillsift.functions.aggregates import approx_median
-from tillsift.operators.frames import lookup, union_all
-from tillsift.operators.sketches import for_sketching
+from tillsift.operators.frames import lookup, side_by_side, summary_rows
+from tillsift.operators.sketches import medians
 
 # Large, close numbers lose their variance in a sum of raw squares, and need a second pass.
 _MIN_VARIATION_SHARE = 1e-2
@@ -79,19 +78,17 @@ def feature_info(rows: DataFrame, features: Features) -> DataFrame:
     """One row per input: the spread of the number, the count of categories, and their nulls."""
     numeric, categorical = features
     value = F.col(numeric).cast("double")
-    of_number = for_sketching(rows).agg(
-        F.lit(numeric).alias("input"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
-        F.avg(value).alias("mean"),
-        approx_median(value).alias("median"),
-        F.stddev_samp(value).alias("stddev"),
-        F.lit(None).cast("long").alias("category_count"),
-        F.count_if(value.isNull()).alias("null_count"),
-    )
-    of_category = rows.agg(
-        F.lit(categorical).alias("input"),
-        F.count_distinct(categorical).alias("category_count"),
-        F.count_if(F.isnull(categorical)).alias("null_count"),
-    )
-    return union_all([of_number, of_category]).coalesce(1).orderBy("input")
+    spread = {"min": F.min, "max": F.max, "mean": F.avg, "stddev": F.stddev_samp}
+
+    def measures(name: str, **figures: Column) -> list[Column]:
+        known = [figures.get(key, F.lit(None)).alias(key) for key in (*spread, "category_count")]
+        return [*known, F.count_if(F.isnull(name)).alias("null_count")]
+
+    exact = {
+        numeric: measures(numeric, **{key: figure(value) for key, figure in spread.items()}),
+        categorical: measures(categorical, category_count=F.count_distinct(categorical)),
+    }
+    median = medians(rows, numeric).withColumn("input", F.lit(numeric))
+    info = side_by_side([summary_rows(rows, "input", exact), median], by=["input"])
+    columns = ("input", "min", "max", "mean", "median", "stddev", "category_count", "null_count")
+    return info.select(*columns).coalesce(1).orderBy("input")

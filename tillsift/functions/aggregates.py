@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Quantile sketches are off by at most one rank in this many.
-QUANTILE_ACCURACY = 1000
+# Quantile sketches of this size are off by under 0.15% in rank, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 2000
 
 # Distinct-count sketches have 2^14 registers, for a standard error of 0.8%.
 _LOG2_REGISTERS = 14
@@ -37,9 +37,24 @@ def rounded_mean(amount: Column, places: int = 2) -> Column:
     return F.round(mean, places).cast(DecimalType(38, places))
 
 
-def approx_median(value: Column) -> Column:
-    """One of the values, to fifteen significant digits, within 0.1% of the middle by rank."""
-    return F.percentile_approx(value, 0.5, QUANTILE_ACCURACY)
+def quantile_sketch(value: Column) -> Column:
+    """A sketch of the non-null values, as doubles. It stays small, and sketches can be merged."""
+    return F.kll_sketch_agg_double(value.cast("double"), _QUANTILE_SKETCH_SIZE)
+
+
+def merged_quantiles(sketches: str, shares: Column) -> Column:
+    """From a column of `quantile_sketch`es, the value at a share, or at each of an array of them.
+
+    It is one of the values, to fifteen significant digits, and null if there are none.
+    """
+    merged = F.kll_merge_agg_double(sketches, _QUANTILE_SKETCH_SIZE)
+    filled = F.kll_sketch_get_n_double(merged) > 0
+    return F.when(filled, F.kll_sketch_get_quantile_double(merged, shares))
+
+
+def approx_median(sketches: str) -> Column:
+    """From a column of `quantile_sketch`es, a value near the middle by rank."""
+    return merged_quantiles(sketches, F.lit(0.5))
 
 
 def distinct_sketch(value: Column) -> Column:

@@ -1,54 +1,74 @@
 """Estimates from sketches of fixed size: one scan, and a shuffle of only the sketches."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillsift.functions.aggregates import QUANTILE_ACCURACY, approx_distinct
+from tillsift.functions.aggregates import (
+    approx_median,
+    distinct_sketch,
+    merged_estimate,
+    merged_quantiles,
+    quantile_sketch,
+)
 from tillsift.operators.frames import filter_computed, summary_rows
-from tillsift.session import shuffle_partitions
+
+LANES = 256
 
 # The significant digits that a double is sure to keep.
 _DOUBLE_DIGITS = 15
 
-_TASKS_PER_CORE = 3
-
 
-def for_sketching(df: DataFrame) -> DataFrame:
-    """The same rows, read by a few long tasks per core rather than by very many short ones.
+def in_lanes(df: DataFrame, *by: Column | str) -> GroupedData:
+    """The groups of `by`, each shared among at most `LANES`, for the first of two merges.
 
-    Every task sends a whole sketch per group, and one task merges those of a group. With a task
-    for each split of a huge table, that would cost more than the scan.
+    Every task sends a whole sketch per group. With a task for each split of a huge table, merging
+    all of a group's sketches in one place would take longer than the scan.
     """
-    spark = df.sparkSession
-    busy = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    return df.coalesce(max(busy, shuffle_partitions(spark)))
+    return df.withColumn("_lane", F.spark_partition_id() % LANES).groupBy(*by, "_lane")
 
 
 def distinct_profile(df: DataFrame) -> DataFrame:
     """For each column, its non-null rows and an estimate of its distinct values."""
 
-    def measures(value: Column) -> list[Column]:
-        estimate = approx_distinct(value)
-        return [F.count(value).alias("non_null_rows"), estimate.alias("approx_distinct")]
+    def summary(name: str) -> Column:
+        sketch = distinct_sketch(F.col(name)).alias("sketch")
+        return F.struct(F.count(name).alias("rows"), sketch).alias(name)
+
+    def measures(name: str) -> list[Column]:
+        return [
+            F.zeroifnull(F.sum(f"{name}.rows")).alias("non_null_rows"),
+            merged_estimate(f"{name}.sketch").alias("approx_distinct"),
+        ]
 
-    columns = {name: measures(F.col(name)) for name in df.columns}
-    return summary_rows(for_sketching(df), "column_name", columns)
+    lanes = in_lanes(df).agg(*map(summary, df.columns))
+    return summary_rows(lanes, "column_name", {name: measures(name) for name in df.columns})
+
+
+def medians(df: DataFrame, value: str, *by: str) -> DataFrame:
+    """The approximate `median` of a column, as a double, for each group or for all rows."""
+    lanes = in_lanes(df, *by).agg(quantile_sketch(F.col(value)).alias("sketch"))
+    return lanes.groupBy(*by).agg(approx_median("sketch").alias("median"))
 
 
 def quantile_boundaries(df: DataFrame, group: str, value: str, parts: int = 100) -> DataFrame:
     """For each group, the `approx_<value>` at each `boundary` from 0 to `parts`, and `row_count`.
 
-    The value is a decimal. The two ends are exact. The others are values of the group, within 0.1%
-    by rank.
+    The value is a decimal. The two ends are exact. The others are values of the group, within about
+    0.15% by rank.
     """
     estimate = f"approx_{value}"
     shares = ", ".join(f"{boundary / parts}D" for boundary in range(1, parts))
-    groups = for_sketching(df).groupBy(group)
-    sketches = groups.agg(
-        F.count("*").alias("row_count"),
+    lanes = in_lanes(df, group).agg(
+        F.count("*").alias("rows"),
         F.min(value).alias("low"),
         F.max(value).alias("high"),
-        F.percentile_approx(value, F.expr(f"array({shares})"), QUANTILE_ACCURACY).alias("inner"),
+        quantile_sketch(F.col(value)).alias("sketch"),
+    )
+    sketches = lanes.groupBy(group).agg(
+        F.sum("rows").alias("row_count"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        merged_quantiles("sketch", F.expr(f"array({shares})")).alias("inner"),
     )
     listed = f"posexplode(concat(array(low), inner, array(high))) AS (place, {estimate})"
     boundaries = restore_digits(sketches.selectExpr("*", listed), estimate, df, group, value)
@@ -68,15 +88,17 @@ def restore_digits(
     A quantile sketch holds doubles, which round a decimal of over fifteen digits. Such values are
     rare, and Parquet statistics let the search for them skip all row groups that have none.
     """
-    longest = 10 ** max(_DOUBLE_DIGITS - df.schema[value].dataType.scale, 0)
+    decimal = df.schema[value].dataType
+    longest = 10 ** max(_DOUBLE_DIGITS - decimal.scale, 0)
     originals = (
         df.where(f"{value} >= {longest} OR {value} <= -{longest}")
         .groupBy(F.col(group).alias("_group"), F.col(value).cast("double").alias("_rounded"))
         .agg(F.min(value).alias("_original"))
     )
-    same = F.expr(f"{group} <=> _group AND double({estimate}) = _rounded")
+    same = F.expr(f"{group} <=> _group AND {estimate} = _rounded")
     matched = estimates.join(originals, same, "left")
-    return matched.withColumn(estimate, F.coalesce("_original", estimate)).select(estimates.columns)
+    restored = F.coalesce("_original", F.col(estimate).try_cast(decimal))
+    return matched.withColumn(estimate, restored).select(estimates.columns)
 
 
 def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
@@ -87,8 +109,11 @@ def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
     """
     # The frequent-items sketch errs by at most 3.5 rows in as many as it tracks values.
     tracked = round(20 / share)
-    sketch = filter_computed(for_sketching(df), F.isnotnull(column)).selectExpr(
-        "count(*) AS total", f"approx_top_k({column}, {tracked // 10}, {tracked}) AS top"
+    lanes = in_lanes(filter_computed(df, F.isnotnull(column))).agg(
+        F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS seen")
     )
+    top = f"approx_top_k_estimate(approx_top_k_combine(seen, {tracked}), {tracked // 10}) AS top"
+    # Grouped by a constant, so that an empty table has no group rather than a merge of nothing.
+    sketch = lanes.groupBy(F.lit(True)).agg(F.sum("rows").alias("total"), F.expr(top))
     found = sketch.select("total", F.inline_outer("top").alias(column, "approx_rows"))
     return found.where(F.col("approx_rows") >= F.col("total") * 0.75 * share).drop("total")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillsift.clustering.model import KMeansModel
 from tillsift.clustering.scoring import assign_clusters, measure_fit, with_runner_up
-from tillsift.functions.aggregates import approx_median, rounded_mean
+from tillsift.functions.aggregates import rounded_mean
 from tillsift.operators.frames import filter_computed, side_by_side, top_per_group
-from tillsift.operators.sketches import for_sketching, restore_digits
+from tillsift.operators.sketches import medians, restore_digits
 from tillsift.reports.silver import purchase_month, return_rates
 from tillsift.retail.tables import KEY
 
@@ -25,10 +25,9 @@ def cluster_totals(gold: DataFrame) -> DataFrame:
 def cluster_profile(gold: DataFrame) -> DataFrame:
     """`cluster_totals` with the approximate median amount, in cluster order."""
     # Beside a distinct count, Spark would keep a median sketch for every customer.
-    median = approx_median(F.col("amount")).alias("median_amount")
-    medians = for_sketching(gold).groupBy("cluster_id").agg(median)
-    medians = restore_digits(medians, "median_amount", gold, "cluster_id", "amount")
-    profile = side_by_side([cluster_totals(gold), medians], by=["cluster_id"]).select(
+    rounded = medians(gold, "amount", "cluster_id").withColumnRenamed("median", "median_amount")
+    middles = restore_digits(rounded, "median_amount", gold, "cluster_id", "amount")
+    profile = side_by_side([cluster_totals(gold), middles], by=["cluster_id"]).select(
         "cluster_id",
         "transaction_count",
         "customer_count",

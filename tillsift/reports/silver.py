@@ -8,7 +8,7 @@ from tillsift.functions.dates import day_gap
 from tillsift.operators.cleanse import REASONS, explode_reasons, is_valid
 from tillsift.operators.frames import filter_computed, side_by_side, union_all
 from tillsift.operators.ordered import BLOCK, running_totals
-from tillsift.operators.sketches import for_sketching
+from tillsift.operators.sketches import in_lanes
 from tillsift.retail.cleansing import validated
 from tillsift.retail.tables import SOURCE_NAMES
 
@@ -90,8 +90,7 @@ def monthly_category_returns(clean: DataFrame) -> DataFrame:
 
 def customer_reach(clean: DataFrame) -> DataFrame:
     """Estimated customers by month and category, with subtotals that count nobody twice."""
-    purchases = for_sketching(clean)
-    cells = purchases.groupBy(purchase_month(), "item_category").agg(
+    cells = in_lanes(clean, purchase_month(), "item_category").agg(
         F.count("*").alias("rows"), distinct_sketch(F.col("customer_id")).alias("customers")
     )
     measures = [
