@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.operators.skew import heaviest_keys, salted_join
 from tillsift.sources.scratch import Scratch, snapshot
 
 
@@ -10,7 +11,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For a table of two integer columns: each `node`, and the least node it reaches as `root`.
 
     Nodes that are their own root get no row. The number of rounds grows with the logarithm of a
-    component's size, the number of edges never grows, and no node's neighbours are gathered.
+    component's size, the number of edges never grows, and nodes with very many are salted.
     """
     left, right = links.columns
     downward = links.select(
@@ -18,29 +19,35 @@ def connected_components(links: DataFrame) -> DataFrame:
     ).where("node > root")
     with Scratch(links.sparkSession) as scratch:
         edges = scratch.snapshot(downward.distinct())
-        while not _only_stars(edges):
-            edges = scratch.snapshot(_small_star(_large_star(edges)))
+        while not _only_stars(nodes := scratch.snapshot(_describe_nodes(edges))):
+            edges = scratch.snapshot(_small_star(_large_star(edges, nodes), nodes))
         return snapshot(edges)
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+def _describe_nodes(edges: DataFrame) -> DataFrame:
+    """For each `id`, how many `lesser` and `greater` neighbours it has, and the `lowest` lesser."""
+    ends = edges.selectExpr("stack(2, node, root, root, NULL) AS (id, below)")
+    return ends.groupBy("id").agg(
+        F.count("below").alias("lesser"),
+        F.count_if(F.isnull("below")).alias("greater"),
+        F.min("below").alias("lowest"),
+    )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours on to its lowest one."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    lowest = nodes.where("lesser > 0 AND greater > 0").selectExpr("id AS root", "lowest")
+    moved = salted_join(edges, lowest, "root", "left", heaviest_keys(nodes, "id", "greater"))
+    return moved.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Attach each node, and its lesser neighbours, to the lowest of them."""
-    moved = edges.join(_lowest_neighbours(edges), "node")
+    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    moved = salted_join(edges, lowest, "node", "inner", heaviest_keys(nodes, "id", "lesser"))
     return moved.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
+def _only_stars(nodes: DataFrame) -> bool:
     """Whether no node has two roots, or both a root and nodes of its own."""
-    ends = edges.selectExpr("stack(2, node, 1, 0, root, 0, 1) AS (id, below, above)")
-    roles = ends.groupBy("id").agg((F.sum("below") + F.max("above")).alias("roles"))
-    return roles.where("roles > 1").count() == 0
+    return nodes.where("lesser + least(greater, 1) > 1").count() == 0

@@ -17,9 +17,11 @@ from pyspark.sql.types import StructType
 
 from tillsift.llm.components import connected_components
 from tillsift.llm.flow import route_tokens
-from tillsift.llm.tasks import broadcast_if_small, ship_library, unused_name, with_text_results
+from tillsift.llm.tasks import fits_broadcast, ship_library, with_text_results
 from tillsift.llm.texts import split_words, struct_of
+from tillsift.operators.frames import unused_name
 from tillsift.operators.ordered import BLOCK, range_blocks, running_totals
+from tillsift.operators.skew import NULL_HASH, heaviest_keys, salted_join
 from tillsift.session import shuffle_partitions
 from tillsift.sources.scratch import snapshot
 
@@ -80,8 +82,8 @@ def mix_sources(
     id, size and sources are used equally often. The result depends on `seed` and the rows alone.
     """
     membership = F.array_sort(F.array_distinct("sources"))
-    plan = _plan(_units(docs, membership, seed), targets, max_epochs)
-    return _follow_plan(docs, membership, plan, seed)
+    units = _units(docs, membership, seed)
+    return _follow_plan(docs, membership, units, _plan(units, targets, max_epochs), seed)
 
 
 def mix_by_source(
@@ -99,7 +101,7 @@ def mix_by_source(
     targets = with_targets(with_cycled_weights(sizes, weights), budget_ratio, max_epochs)
     figures = targets.select(membership.alias("pattern"), "source_size", "target")
     plan = figures.join(_plan(units, targets, max_epochs), "pattern", "left")
-    mixed = _follow_plan(docs, membership, plan, seed)
+    mixed = _follow_plan(docs, membership, units, plan, seed)
     return mixed.withColumn("taken", F.zeroifnull("size") * F.col("copies"))
 
 
@@ -173,7 +175,7 @@ def _plan(units: DataFrame, targets: DataFrame, max_epochs: int) -> DataFrame:
     running = running_totals(blocks, "draw", ["size"], by=["pattern"])
     mostly_within = F.expr("2 * running_size - size < 2 * (end % pool)")
     cuts = (
-        running.join(broadcast_if_small(ends), "pattern")
+        _join_by_pattern(running, ends, "pattern", "inner", units, "draw")
         .groupBy("pattern", "end", F.expr("int(end div pool) AS epoch"), "source")
         .agg(F.max(F.when(mostly_within, F.col("draw"))).alias("last_draw"))
     )
@@ -181,7 +183,20 @@ def _plan(units: DataFrame, targets: DataFrame, max_epochs: int) -> DataFrame:
     return cuts.groupBy("pattern").agg(F.sort_array(stops).alias("stops"))
 
 
-def _follow_plan(docs: DataFrame, membership: Column, plan: DataFrame, seed: int) -> DataFrame:
+def _join_by_pattern(
+    rows: DataFrame, stored: DataFrame, pattern: str, how: str, units: DataFrame, deal_by: str
+) -> DataFrame:
+    """Broadcast a stored table if it is small, and otherwise salt the patterns with most units."""
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), pattern, how)
+    hot = heaviest_keys(units.groupBy("pattern").count(), "pattern", "count")
+    # Rows without any source have no units, but they too would all meet in one task.
+    return salted_join(rows, stored, pattern, how, [*hot, NULL_HASH], deal_by=[deal_by])
+
+
+def _follow_plan(
+    docs: DataFrame, membership: Column, units: DataFrame, plan: DataFrame, seed: int
+) -> DataFrame:
     """Work out each row's uses from its pattern's stops, and add the plan's other columns."""
     pattern, stops = unused_name(docs, "_pattern"), unused_name(docs, "_stops")
     plan = snapshot(plan.withColumnsRenamed({"pattern": pattern, "stops": stops}))
@@ -193,5 +208,6 @@ def _follow_plan(docs: DataFrame, membership: Column, plan: DataFrame, seed: int
     none = F.array().cast("array<string>")
     credits = F.coalesce(F.when(F.col("size") > 0, F.aggregate(stops, none, credit)), none)
     keyed = docs.drop(*plan.columns).withColumn(pattern, membership)
-    credited = keyed.join(broadcast_if_small(plan), pattern, "left").withColumn("credits", credits)
-    return credited.drop(pattern, stops).withColumn("copies", F.size("credits"))
+    planned = _join_by_pattern(keyed, plan, pattern, "left", units, "doc_id")
+    credited = planned.withColumn("credits", credits).drop(pattern, stops)
+    return credited.withColumn("copies", F.size("credits"))

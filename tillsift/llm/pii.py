@@ -13,8 +13,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.llm.tasks import unused_name, with_text_results
+from tillsift.llm.tasks import with_text_results
 from tillsift.llm.texts import struct_of
+from tillsift.operators.frames import unused_name
 
 CONTEXT_CHARS = 48
 CONTEXT_WEIGHT = 0.35

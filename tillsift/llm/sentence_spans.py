@@ -11,8 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.llm.tasks import document_key, rows_from_texts, unused_name, with_fields
+from tillsift.llm.tasks import document_key, rows_from_texts, with_fields
 from tillsift.llm.texts import extend_hashes, hash_strings, split_words, struct_of
+from tillsift.operators.frames import unused_name
+from tillsift.operators.skew import heaviest_keys, salted_join
 from tillsift.sources.scratch import Scratch, snapshot
 
 # A closing mark and white space, a line break, or an ideographic stop.
@@ -110,14 +112,15 @@ def _run_hashes(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.nd
 def _later_occurrences(spans: DataFrame, scratch: Scratch) -> DataFrame:
     """The spans that are not the first with their hash.
 
-    Counts and minima are combined before each shuffle, and Spark splits the joins' hot partitions,
-    so a passage that very many documents share is never gathered in one task.
+    Counts and minima are combined before each shuffle, and the commonest hashes are salted, so a
+    passage that very many documents share is never gathered in one task.
     """
-    hashes = scratch.snapshot(spans.groupBy("hash").count().where("count > 1").select("hash"))
-    repeated = scratch.snapshot(spans.join(hashes, "hash", "semi"))
+    hashes = scratch.snapshot(spans.groupBy("hash").count().where("count > 1"))
+    hot = heaviest_keys(hashes, "hash", "count")
+    repeated = scratch.snapshot(salted_join(spans, hashes.select("hash"), "hash", "left_semi", hot))
     place = F.struct("key", "first")
     origins = scratch.snapshot(repeated.groupBy("hash").agg(F.min(place).alias("origin")))
-    return repeated.join(origins, "hash").where(place != F.col("origin"))
+    return salted_join(repeated, origins, "hash", "inner", hot).where(place != F.col("origin"))
 
 
 def _cut_sentences(texts: pa.Array, spans: pa.Array) -> pa.Array:

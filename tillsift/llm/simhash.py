@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsift.llm.components import connected_components
-from tillsift.llm.tasks import broadcast_if_small, document_key, unused_name, with_text_results
+from tillsift.llm.tasks import document_key, fits_broadcast, with_text_results
 from tillsift.llm.texts import hash_strings, split_words, struct_of
-from tillsift.operators.frames import nested_literal
-from tillsift.sources.scratch import snapshot
+from tillsift.operators.frames import nested_literal, unused_name
+from tillsift.operators.skew import heaviest_keys, salted_join
+from tillsift.sources.scratch import Scratch, snapshot
 
 _BITS = 64
 _BITS_OF_BYTE = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(float)
@@ -48,7 +49,9 @@ def drop_near_duplicates(
     """
     members = _group_members(docs, shingle_words, max_distance).where("group_size > 1")
     tallies = members.groupBy("key", (F.col("key") == F.col("keeper")).alias("stays")).count()
-    surplus = broadcast_if_small(snapshot(tallies.where("NOT stays OR count > 1").drop("count")))
+    surplus = snapshot(tallies.where("NOT stays OR count > 1").drop("count"))
+    if fits_broadcast(surplus):
+        surplus = F.broadcast(surplus)
 
     key = unused_name(docs, "_key")
     keyed, surplus = docs.withColumn(key, document_key()), surplus.withColumnRenamed("key", key)
@@ -95,18 +98,27 @@ def _group_members(docs: DataFrame, shingle_words: int, max_distance: int) -> Da
     """Each row's `key` and `fingerprint`, with the `keeper` and `group_size` of its group."""
     keyed = docs.select(document_key().alias("key"), "text")
     rows = snapshot(with_fingerprint(keyed, shingle_words).drop("text"))
-    distinct = snapshot(
-        rows.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("rows"))
-    )
+    tallies = rows.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("n"))
+    with Scratch(docs.sparkSession) as scratch:
+        distinct = scratch.snapshot(tallies)
+        shared = snapshot(_shared_groups(distinct, max_distance, scratch))
+        hot = heaviest_keys(distinct, "fingerprint", "n")
+    alone = {"keeper": F.coalesce("keeper", "key"), "group_size": F.expr("nvl(group_size, 1)")}
+    return salted_join(rows, shared, "fingerprint", "left", hot).withColumns(alone)
+
+
+def _shared_groups(distinct: DataFrame, max_distance: int, scratch: Scratch) -> DataFrame:
+    """The `keeper` and `group_size` of each fingerprint whose group has more than one row."""
     roots = connected_components(fingerprint_links(distinct, max_distance))
-    rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
-    groups = rooted.groupBy("root").agg(
-        F.min("first").alias("keeper"), F.sum("rows").alias("group_size")
+    linked = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = scratch.snapshot(linked.withColumn("root", F.coalesce("root", "fingerprint")))
+    by_root = rooted.groupBy("root").agg(
+        F.min("first").alias("keeper"), F.sum("n").alias("group_size"), F.count("*").alias("forms")
     )
-    verdicts = snapshot(rooted.join(groups, "root").select("fingerprint", "keeper", "group_size"))
-    return rows.join(verdicts, "fingerprint")
+    groups = scratch.snapshot(by_root.where("group_size > 1"))
+    hot = heaviest_keys(groups, "root", "forms")
+    grouped = salted_join(rooted.select("fingerprint", "root"), groups, "root", "inner", hot)
+    return grouped.select("fingerprint", "keeper", "group_size")
 
 
 def _fingerprints(texts: pa.StringArray, width: int) -> pa.StructArray:

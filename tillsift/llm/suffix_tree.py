@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from tillsift.llm.tasks import numbered, rows_from_texts, with_text_results
 from tillsift.llm.texts import find_sorted, lists_by_owner, places_in, split_words, struct_of
 from tillsift.operators.frames import small_frame
+from tillsift.operators.sketches import heavy_hitters
+from tillsift.operators.skew import HOT_KEYS, heaviest_keys, salted_join
 from tillsift.sources.scratch import Scratch, snapshot
 
 # No word is empty. As the oldest token of a context, this marks the start of a text.
@@ -300,7 +302,12 @@ class _Head:
 
 
 def _score_by_join(tokens: DataFrame, model: SuffixTreeModel) -> DataFrame:
-    """The sums for each `row` over tokens given as `word`, `state` and number of `uses`."""
+    """The sums for each `row` over tokens given as `word`, `state` and number of `uses`.
+
+    A word that the head lacks, being long or rare in training, may still be common here. Such words
+    are found by a sketch and salted.
+    """
+    hot = heaviest_keys(heavy_hitters(tokens, "word", 1 / HOT_KEYS), "word", "approx_rows")
     by_word = model.counts.groupBy("word").agg(
         F.map_from_entries(F.collect_list(F.struct("node", "n"))).alias("counts")
     )
@@ -309,7 +316,7 @@ def _score_by_join(tokens: DataFrame, model: SuffixTreeModel) -> DataFrame:
         (_linear_form(model, state) for state in range(len(model.totals))),
         "state int, least double, terms array<struct<node: int, factor: double>>",
     )
-    counted = tokens.join(by_word, "word", "left").join(F.broadcast(states), "state")
+    counted = salted_join(tokens, by_word, "word", "left", hot).join(F.broadcast(states), "state")
 
     def count(node: Column | int) -> Column:
         return F.zeroifnull(F.try_element_at("counts", F.lit(node)))

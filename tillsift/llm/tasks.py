@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from tillsift.llm.texts import BATCH_BYTES, bounded_slices, plain
+from tillsift.operators.frames import unused_name
 from tillsift.sources.filesystem import FileSystem
 from tillsift.sources.scratch import Scratch, snapshot
 
@@ -40,14 +41,6 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(store.qualified(path))
 
 
-def unused_name(df: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with no column of `df`."""
-    taken = {column.lower() for column in df.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_fields(df: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names.
 
@@ -118,10 +111,7 @@ def document_key() -> Column:
     return F.struct(unnamed, "doc_id", F.xxhash64("text").alias("digest"))
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Have a stored table broadcast if it measures 16 MiB at most, so that texts need not move.
-
-    A larger one is joined by a shuffle, in which Spark splits the partitions of hot keys.
-    """
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table measures 16 MiB at most, so that texts need not move to meet it."""
     size = stored.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
-    return F.broadcast(stored) if (size or 0) <= _BROADCAST_BYTES else stored
+    return (size or 0) <= _BROADCAST_BYTES
