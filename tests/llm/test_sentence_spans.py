@@ -14,7 +14,6 @@ from tests.llm.corpus import (
     with_clashes,
     words_of,
 )
-from tillsift.llm import tasks
 from tillsift.llm.queries import texts_without_repeats
 from tillsift.llm.sentence_spans import SpanShape, remove_repeated_spans, split_sentences
 
@@ -53,14 +52,30 @@ def test_first_occurrence_stays_and_later_ones_are_cut(spark):
     assert rows[1].n_removed_chars == len(texts[1]) - len(rows[1].text)
 
 
+def test_passage_of_over_fifty_words_is_found_without_any_stop(spark):
+    def run_on(seed: int, words: int) -> str:
+        return prose(seed, words).replace(".", "")
+
+    passages = [run_on(seed, 51) for seed in range(100)]
+    texts = [
+        f"{run_on(1000 + n, n % 23)} {passage} {run_on(2000 + n, n % 17)}"
+        for n, passage in enumerate(2 * passages)
+    ]
+    assert all("".join(split_sentences(text)) == text for text in texts)
+    rows = sorted(remove_repeated_spans(texts_frame(spark, *texts)).collect())
+    assert [row.text for row in rows[:100]] == texts[:100]
+    for row, passage in zip(rows[100:], passages, strict=True):
+        (cut,) = (texts[row.doc_id][start:end].strip() for start, end in row.removed)
+        assert cut in passage and len(words_of(cut)) >= 20
+
+
 @pytest.mark.parametrize(
-    ("shape", "broadcast_bytes"),
+    ("shape", "broadcast_limit"),
     [(SpanShape(), 10**6), (SpanShape(2, 1, 10**6), -1)],
     ids=["default, broadcast", "two sentences, shuffled"],
 )
-def test_cuts_are_those_of_a_walk_in_order(spark, settings, monkeypatch, shape, broadcast_bytes):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(tasks, "_BROADCAST_BYTES", broadcast_bytes)
+def test_cuts_are_those_of_a_walk_in_order(spark, settings, shape, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": str(broadcast_limit)})
     random = Random(5)
     stock = [f"{' '.join('w\xe9' * n)}{end}" for n in (1, 2, 4, 11) for end in (". ", "\n")]
     texts = ["".join(random.choices(stock, k=random.randrange(12))) for _ in range(200)]

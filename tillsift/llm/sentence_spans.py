@@ -4,10 +4,12 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ from tillsift.sources.scratch import Scratch, snapshot
 
 # A closing mark and white space, a line break, or an ideographic stop.
 _SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]{0,3}\s+|[\n。！？]\s*""", re.ASCII)
+_WORD = re.compile(r"\S+", re.ASCII)
+
+# A longer sentence is a run-on, and counts as several with at most `_PART_WORDS` words each.
+MAX_SENTENCE_WORDS = 50
+_PART_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -96,9 +103,31 @@ def sentence_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame
 
 
 def split_sentences(text: str) -> list[str]:
-    """The sentences of a text, each with the white space after it, so that they add up to it."""
+    """The sentences of a text, each with the white space after it, so that they add up to it.
+
+    Text that goes on without a stop, such as a transcript, is cut into parts that stand for
+    sentences. With the default shape, any repeat of over 50 words within it holds a whole span.
+    """
     ends = [match.end() for match in _SENTENCE_END.finditer(text)]
-    return [text[start:end] for start, end in pairwise([0, *ends, len(text)]) if end > start]
+    return [part for sentence in _cut_at(text, ends) for part in _run_on_parts(sentence)]
+
+
+def _run_on_parts(sentence: str) -> list[str]:
+    """Cut before the word with the least hash in every window, as in winnowing.
+
+    A cut depends only on the words around it, so a passage is cut alike wherever it stands.
+    """
+    words = sentence.encode().split() if len(sentence) > 2 * MAX_SENTENCE_WORDS else ()
+    if len(words) <= MAX_SENTENCE_WORDS:
+        return [sentence]
+    windows = sliding_window_view(np.fromiter(map(crc32, words), np.uint32), _PART_WORDS)
+    anchors = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    starts = [match.start() for match in _WORD.finditer(sentence)]
+    return _cut_at(sentence, [starts[anchor] for anchor in anchors.tolist() if anchor])
+
+
+def _cut_at(text: str, cuts: list[int]) -> list[str]:
+    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)]) if end > start]
 
 
 def _run_hashes(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
