@@ -21,7 +21,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillsift-"))
+    own = "file:" + tempfile.mkdtemp(prefix="tillsift-")
+    FileSystem(spark, own).remove_at_exit(own)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
