@@ -28,7 +28,7 @@ from tillsift.llm.tasks import numbered, rows_from_texts, with_text_results
 from tillsift.llm.texts import find_sorted, lists_by_owner, places_in, split_words, struct_of
 from tillsift.operators.frames import small_frame
 from tillsift.operators.sketches import heavy_hitters
-from tillsift.operators.skew import HOT_KEYS, heaviest_keys, salted_join
+from tillsift.operators.skew import HOT_KEYS, MIN_HOT_ROWS, salted_join
 from tillsift.sources.scratch import Scratch, snapshot
 
 # No word is empty. As the oldest token of a context, this marks the start of a text.
@@ -307,7 +307,8 @@ def _score_by_join(tokens: DataFrame, model: SuffixTreeModel) -> DataFrame:
     A word that the head lacks, being long or rare in training, may still be common here. Such words
     are found by a sketch and salted.
     """
-    hot = heaviest_keys(heavy_hitters(tokens, "word", 1 / HOT_KEYS), "word", "approx_rows")
+    common = heavy_hitters(tokens.select(F.xxhash64("word").alias("hash")), "hash", 1 / HOT_KEYS)
+    hot = [row.hash for row in common.collect() if row.approx_rows >= MIN_HOT_ROWS]
     by_word = model.counts.groupBy("word").agg(
         F.map_from_entries(F.collect_list(F.struct("node", "n"))).alias("counts")
     )
