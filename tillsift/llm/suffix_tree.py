@@ -268,15 +268,24 @@ class _Head:
         return words * len(self._totals) + nodes
 
     def _count(self, words: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
-        found, places = find_sorted(self._key(words, nodes), self._keys)
+        keys = self._key(words, nodes)
+        # Taken in order, one search finds in the cache what the last one read.
+        order = np.argsort(keys)
+        found, places = find_sorted(keys[order], self._keys)
         counts = np.zeros(len(words))
-        counts[found] = self._counts[places]
+        counts[order[found]] = self._counts[places]
         return counts
 
+    def _places(self, vocabulary: pa.StringArray) -> np.ndarray:
+        """Where a batch's distinct words stand in the head. Only they need a hash table."""
+        places = np.full(len(vocabulary) + 1, len(self._words))
+        places[places_in(self._words, vocabulary)] = np.arange(len(self._words))
+        return places[:-1]
+
     def score(self, texts: pa.StringArray) -> pa.StructArray:
         """Each text's sums over the tokens that the head settles, and the `rest` of its tokens."""
         tokens = Tokens(texts)
-        words = places_in(tokens.vocabulary, self._words)
+        words = self._places(tokens.vocabulary)
         count = self._count(words, ROOT)[tokens.ids]
         base = (count + 1) * self._unseen
         probability, state = base.copy(), np.full(len(base), ROOT)
@@ -322,8 +331,9 @@ def _score_by_join(tokens: DataFrame, model: SuffixTreeModel) -> DataFrame:
     def count(node: Column | int) -> Column:
         return F.zeroifnull(F.try_element_at("counts", F.lit(node)))
 
-    probability = F.aggregate("terms", "least", lambda p, term: p + term.factor * count(term.node))
+    blended = F.aggregate("terms", "least", lambda p, term: p + term.factor * count(term.node))
     base, uses = (count(ROOT) + 1) * model.unseen_probability, F.col("uses")
+    probability = F.when(F.col("state") == ROOT, base).otherwise(blended)
     return counted.groupBy("row").agg(
         F.sum(F.when(count(ROOT) > 0, uses)).alias("rest_n_known"),
         F.sum(uses * F.log10(base)).alias("rest_base_score"),
