@@ -28,6 +28,52 @@ def one_per_day(spark):
     return clean_frame(spark, *(clean_row(f"T{n}", purchase_date=d) for n, d in enumerate(DAYS)))
 
 
+def append(warehouse, table, rows):
+    with warehouse.draft() as draft:
+        draft.append(table, rows)
+        assert draft.written(table).count() == rows.count()
+        draft.publish()
+
+
+@pytest.fixture
+def gathering_threes(monkeypatch):
+    monkeypatch.setattr("tillsift.sources.warehouse.GATHERED_LOADS", 3)
+
+
+@pytest.mark.parametrize("layout", [None, BY_DAY, BY_MONTH], ids=["flat", "day", "month"])
+def test_many_small_appends_leave_few_loads(spark, warehouse, gathering_threes, layout):
+    warehouse.create(CLEAN, layout=layout)
+    rows = [clean_row(f"T{n}", purchase_date=DAYS[n % 3]) for n in range(6)]
+    readers = []
+    for row in rows:
+        append(warehouse, CLEAN, clean_frame(spark, row))
+        readers.append(warehouse.read(CLEAN))
+        assert len(warehouse.describe(CLEAN).loads) <= 3
+    assert sorted(readers[-1].collect()) == sorted(clean_frame(spark, *rows).collect())
+    assert [reader.count() for reader in readers] == [1, 2, 3, 4, 5, 6]
+
+
+def test_appends_never_rewrite_a_large_load(spark, warehouse, gathering_threes, monkeypatch):
+    warehouse.replace(RAW, raw_ids(spark, *(f"T{n**5}" for n in range(5000))))
+    (large,) = warehouse.describe(RAW).loads
+    size = warehouse.files.size(f"{warehouse.folder(RAW)}/{large}")
+    monkeypatch.setattr("tillsift.sources.warehouse.SMALL_LOAD_BYTES", size - 1)
+    for name in "abcd":
+        append(warehouse, RAW, raw_ids(spark, name))
+    first, *later = warehouse.describe(RAW).loads
+    assert (first, len(later), warehouse.read(RAW).count()) == (large, 2, 5004)
+
+
+def test_abandoned_append_leaves_no_gathered_load(spark, warehouse, gathering_threes):
+    for name in "abc":
+        append(warehouse, RAW, raw_ids(spark, name))
+    with warehouse.draft() as draft:
+        draft.append(RAW, raw_ids(spark, "d"))
+        assert len(warehouse.unreleased_folders(RAW)) == 2
+    assert warehouse.unreleased_folders(RAW) == []
+    assert sorted(column_of(warehouse.read(RAW))) == ["a", "b", "c"]
+
+
 def test_reader_keeps_the_rows_it_started_with(spark, warehouse):
     warehouse.replace(RAW, raw_ids(spark, "old"))
     reader = warehouse.read(RAW)

@@ -33,6 +33,10 @@ log = logging.getLogger(__name__)
 # Facts that must change together with the rows, such as a stream's last batch.
 Marks = Mapping[str, int | str]
 
+# So many small loads in a row are rewritten as one by the next append.
+GATHERED_LOADS = 32
+SMALL_LOAD_BYTES = 256 << 20
+
 _LISTING_TASKS_PER_CORE = 2
 _NOTE_DIGITS = 10
 _NOTE_PATTERN = "[0-9]" * _NOTE_DIGITS + ".json"
@@ -60,6 +64,11 @@ class StoredTable:
     def of(cls, table: Table, layout: Layout | None = None, folders: Collection[str] = ()) -> Self:
         return cls(table.description, table.schema, layout, tuple(folders), table.hidden)
 
+    @property
+    def loads(self) -> list[str]:
+        """The loads that hold the folders, oldest first."""
+        return list(dict.fromkeys(folder.partition("/")[0] for folder in self.folders))
+
     def folders_of(self, partitions: Collection[str]) -> list[str]:
         """The folders of the given partitions, each named by its ISO date."""
         wanted = set(partitions)
@@ -192,7 +201,7 @@ class Warehouse:
         They are kept for readers that are still running. A retention job may delete those older
         than the longest job.
         """
-        used = {folder.split("/")[0] for folder in self.describe(table).folders}
+        used = set(self.describe(table).loads)
         base = self.folder(table)
         return [f"{base}/{load}" for load in self.files.names(base) if load not in used]
 
@@ -209,14 +218,14 @@ class Draft:
         self._load = f"load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
         self._bases: dict[str, Release] = {}
         self._changes: dict[Table, StoredTable] = {}
-        self._unpublished: set[Table] = set()
+        self._unpublished: set[tuple[Table, str]] = set()
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception) -> None:
-        for table in self._unpublished:
-            self.warehouse.files.remove(f"{self.warehouse.folder(table)}/{self._load}")
+        for table, load in self._unpublished:
+            self.warehouse.files.remove(f"{self.warehouse.folder(table)}/{load}")
 
     def base(self, group: str) -> Release:
         """The release of a group on which this draft builds."""
@@ -232,7 +241,7 @@ class Draft:
         """The rows that a table, or some of its partitions, had before, with its hidden columns."""
         stored = self.stored(table)
         folders = stored.folders if partitions is None else stored.folders_of(partitions)
-        return self.warehouse.scan(table, StructType([*stored.schema, *table.hidden]), folders)
+        return self._scan(table, folders)
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this draft wrote to a table, read back from the files to be published."""
@@ -248,9 +257,12 @@ class Draft:
         self._write(table, rows, layout, kept=())
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Write rows that are to be added. Earlier files stay as they are."""
-        stored = self.stored(table)
-        self._write(table, rows, stored.layout, kept=stored.folders)
+        """Write rows that are to be added.
+
+        A long run of small earlier loads is copied into one on the way. So the folders that a
+        release lists grow with a table's size, and not with the number of batches that built it.
+        """
+        self._write(table, rows, self.stored(table).layout, kept=self._gather_small_loads(table))
 
     def replace_each(
         self,
@@ -286,23 +298,42 @@ class Draft:
                 if self.warehouse.on_publish:
                     self.warehouse.on_publish(table)
 
+    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+        schema = StructType([*self.stored(table).schema, *table.hidden])
+        return self.warehouse.scan(table, schema, folders)
+
+    def _gather_small_loads(self, table: Table) -> Collection[str]:
+        """A table's folders, with its last `GATHERED_LOADS` loads as one if all are small."""
+        stored, base = self.stored(table), self.warehouse.folder(table)
+        latest = stored.loads[-GATHERED_LOADS:]
+        sizes = (self.warehouse.files.size(f"{base}/{load}") for load in latest)
+        if len(latest) < GATHERED_LOADS or any(size > SMALL_LOAD_BYTES for size in sizes):
+            return stored.folders
+        small = [folder for folder in stored.folders if folder.partition("/")[0] in latest]
+        rows, earlier = self._scan(table, small), stored.folders[: -len(small)]
+        return (*earlier, *self._write_load(table, rows, stored.layout, f"{self._load}-gathered"))
+
     def _write(
         self, table: Table, rows: DataFrame, layout: Layout | None, kept: Collection[str]
     ) -> None:
         self.base(table.group)
+        added = self._write_load(table, rows, layout, self._load)
+        self._changes[table] = StoredTable.of(table, layout, (*kept, *added))
+
+    def _write_load(
+        self, table: Table, rows: DataFrame, layout: Layout | None, load: str
+    ) -> list[str]:
+        """Write rows as a new load, and return its folders."""
         rows = with_descriptions(rows, table)
-        path = f"{self.warehouse.folder(table)}/{self._load}"
+        path = f"{self.warehouse.folder(table)}/{load}"
         if self.warehouse.files.exists(path):
             raise ValueError(f"this draft has already written {table}")
-        self._unpublished.add(table)
-        if layout:
-            layout.arrange(rows).write.partitionBy(layout.partition_column).parquet(path)
-            names = self.warehouse.files.names(path)
-            added = [f"{self._load}/{name}" for name in names if "=" in name]
-        else:
+        self._unpublished.add((table, load))
+        if not layout:
             rows.write.parquet(path)
-            added = [self._load]
-        self._changes[table] = StoredTable.of(table, layout, (*kept, *added))
+            return [load]
+        layout.arrange(rows).write.partitionBy(layout.partition_column).parquet(path)
+        return [f"{load}/{name}" for name in self.warehouse.files.names(path) if "=" in name]
 
     def _release(self, group: str, tables: list[Table], marks: Marks) -> None:
         base, files = self.base(group), self.warehouse.files
@@ -311,10 +342,11 @@ class Draft:
         entries = {name: stored.to_json() for name, stored in release.tables.items()}
         note = json.dumps({"tables": entries, "marks": release.marks})
         # A rename can succeed and still report an error, so from here the rows must be kept.
-        self._unpublished.difference_update(tables)
+        loads = {(table, load) for table, load in self._unpublished if table in tables}
+        self._unpublished -= loads
         try:
             files.publish_text(self.warehouse.note_path(group, release.number), note)
         except FileExistsError:
-            self._unpublished.update(tables)
+            self._unpublished |= loads
             raise ConcurrentPublish(f"{group} has moved on from release {base.number}") from None
         self._bases[group] = release
