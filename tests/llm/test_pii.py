@@ -23,9 +23,15 @@ REDACTIONS = {
     "192.0.2.1 and 192.0.2.256, version 1.2.3.4": "[IP] and 192.0.2.256, version [IP]",
     f"{CARD}, not 4111 1111 1111 1112": "[CARD], not 4111 1111 1111 1112",
     f"card {CARD} 12/30": "card [EMBEDDED_CARD] 12/30",
+    f"card 5001 {CARD}": "card 5001 [EMBEDDED_CARD]",
+    "amex 3782 822463 10005 12/30": "amex [EMBEDDED_CARD] 12/30",
+    "card 2223 0031 2200 3222 12/30": "card [EMBEDDED_CARD] 12/30",
     "+1 (202) 555-0143 or +1 23": "[PHONE] or +1 23",
     "+1 202.55.50.143 x": "[PHONE] x",
     "GB82 WEST 1234 5698 7654 32 or GB82WEST12345698765433": "[IBAN] or GB82WEST12345698765433",
+    "pay BE68 5390 0754 7034 250 EUR": "pay [IBAN] 250 EUR",
+    "ES91 2100 0418 4502 0005 1332 BANK": "[IBAN] BANK",
+    "MU17 BOMM 0101 1010 3030 0200 000M UR.": "[IBAN].",
     "routing 123456780": "routing [ROUTING_NUMBER]",
     "routing 123456781": "routing 123456781",
     "just 123456780": "just 123456780",
@@ -78,7 +84,7 @@ def test_only_nearby_words_move_the_score(spark):
     assert [span.score for n in sorted(found) for span in found[n]] == [0.85, 1, 0.5, 0.85]
 
 
-@pytest.mark.parametrize("run", ["a", "7", "7 ", "7.", "a.", "a@", "+1 (", "a:"])
+@pytest.mark.parametrize("run", ["a", "7", "7 ", "7.", "a.", "a@", "+1 (", "a:", "4000 ", "BE68 "])
 def test_very_long_runs_are_searched_to_their_end(spark, run):
     text = f"{run * 300_000}, ann@example.org 192.0.2.1"
     (row,) = redact_personal_data(texts_frame(spark, text)).collect()

@@ -41,6 +41,7 @@ class Recognizer:
     The leftmost non-overlapping matches of `pattern` that `confirm` accepts start at `score`. A
     word of `supporting` nearby adds `CONTEXT_WEIGHT`, and one of `opposing` takes as much away.
     `trigger` is a simple RE2 pattern that every match contains; texts without it are not searched.
+    With `overlapped`, a match that fails does not hide one that starts within it.
     """
 
     kind: str
@@ -50,9 +51,10 @@ class Recognizer:
     confirm: Callable[[str], bool] = bool
     supporting: str = ""
     opposing: str = ""
+    overlapped: bool = False
 
     def spans(self, text: str) -> Iterator[Span]:
-        for match in regex.finditer(self.pattern, text):
+        for match in regex.finditer(self.pattern, text, overlapped=self.overlapped):
             if self.confirm(match[0]):
                 yield Span(self.kind, *match.span(), self._score_at(text, *match.span()))
 
@@ -119,6 +121,37 @@ _IDENTITY_WORDS = "ssn social security taxpayer"
 _RELEASE_WORDS = "version release build firmware section versión"
 _STOCK_WORDS = "order invoice isbn sku serial tracking bestellung commande pedido"
 
+# The countries whose IBANs have each length (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+    32: "LC",
+}
+# A known length tells an IBAN from an amount or a code after it. Other countries go by shape.
+_IBAN_FORMS = (
+    *(f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in _IBAN_COUNTRIES.items()),
+    "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9][A-Z0-9]{0,2})?)",
+)
+# Cards as they are printed: sixteen digits in fours, or fifteen as four, six and five.
+_CARD_FORMS = (
+    r"(?:2[2-7]|[3-6][0-9])[0-9]{2}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}",
+    r"3[47][0-9]{2}([ -]?)[0-9]{6}\2[0-9]{5}",
+)
+
 # These score so high that no context takes them below the default threshold.
 CORE_RECOGNIZERS = (
     Recognizer(
@@ -163,7 +196,7 @@ RECOGNIZERS = (
     *CORE_RECOGNIZERS,
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9][A-Z0-9]{0,2})?)\b",
+        rf"\b(?:{'|'.join(_IBAN_FORMS)})\b",
         trigger="[A-Z]{2}[0-9]{2}",
         score=0.85,
         confirm=is_iban,
@@ -172,12 +205,13 @@ RECOGNIZERS = (
     # A card number directly beside other digits, such as its expiry date.
     Recognizer(
         "embedded_card",
-        r"(?<![0-9])[3-6][0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])",
+        rf"(?<![0-9])(?:{'|'.join(_CARD_FORMS)})(?![0-9])",
         trigger=r"([0-9][ -]?){12}",
         score=0.4,
         confirm=is_card_number,
         supporting=_CARD_WORDS,
         opposing=_STOCK_WORDS,
+        overlapped=True,
     ),
     Recognizer(
         "routing_number",
