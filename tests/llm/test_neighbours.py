@@ -7,7 +7,15 @@ import pandas as pd
 import pytest
 
 from tests.llm.corpus import with_clashes
-from tillsift.llm.neighbours import STRING_BITS, ForestSettings, PrefixForest, nearest_neighbours
+from tillsift.llm import neighbours
+from tillsift.llm.neighbours import (
+    DEPTHS,
+    STRING_BITS,
+    ForestSettings,
+    PrefixForest,
+    Query,
+    nearest_neighbours,
+)
 from tillsift.llm.queries import nearest_embeddings
 from tillsift.operators.frames import small_frame
 
@@ -56,6 +64,47 @@ def test_ascent_meets_each_row_at_its_longest_common_prefix():
     assert first_met == {row: STRING_BITS - d.bit_length() for row, d in enumerate(differences)}
 
 
+@pytest.mark.parametrize("depth", [1, 12, STRING_BITS])
+def test_sure_cosine_is_missed_as_rarely_as_the_recall_allows(depth):
+    same_bit = 1 - math.acos(ForestSettings(trees=8, recall=0.9).sure_above(depth)) / math.pi
+    assert (1 - same_bit**depth) ** 8 == pytest.approx(0.1)
+
+
+def test_neighbours_found_elsewhere_cut_the_ascent_short(monkeypatch):
+    vectors = unit(np.random.default_rng(0).standard_normal((2000, 64)))
+    forest = PrefixForest(np.arange(2000), vectors, ForestSettings())
+    query = Query(0, vectors[0], forest.hash_strings(vectors[:1])[:, 0])
+    ascent = list(forest._ascend(query.strings))
+
+    def rows_met(floor: float) -> int:
+        steps = iter(ascent)
+        monkeypatch.setattr(forest, "_ascend", lambda *_: steps)
+        forest.nearest(query._replace(floor=floor), DEPTHS, 5)
+        taken = ascent[: len(ascent) - len(list(steps))]
+        return len({row for _, rows in taken for row in rows})
+
+    # A floor of 0.7 stops the ascent at ten bits, where 64 trees offer about a row in sixteen.
+    assert rows_met(0.7) < len(vectors) / 10 and rows_met(-1) > len(vectors) / 2
+
+
+def test_only_queries_without_close_neighbours_search_again(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    vectors = random.standard_normal((1000, 48))
+    vectors[:800] += 4 * np.repeat(random.standard_normal((100, 48)), 8, axis=0)
+    search, asking = neighbours._search_segments, []
+
+    def watched(indexed, segments, asked, *rest):
+        asking.append(sorted(row.vec_id for row in asked.collect()))
+        return search(indexed, segments, asked, *rest)
+
+    monkeypatch.setattr(neighbours, "_search_segments", watched)
+    table = small_frame(spark, enumerate(vectors.tolist()), SCHEMA)
+    queries, settings = table.where("vec_id % 10 = 0"), ForestSettings(segment_rows=100)
+    found = nearest_neighbours(table, queries, 5, settings)
+    assert recall_of(found, vectors, range(0, 1000, 10), 5) >= 0.95
+    assert asking == [list(range(0, 1000, 10)), list(range(800, 1000, 10))]
+
+
 def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
     vectors = np.random.default_rng(0).standard_normal((600, 13))
     vectors[::3] = vectors[0]

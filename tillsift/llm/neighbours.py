@@ -6,12 +6,15 @@ a bit at a time, until a vector nearer than the last one kept is unlikely to hav
 the recall is set rather than the number of candidates, and holds for any size and kind of data.
 
 The vectors are dealt into segments of bounded size, each with its own forest. The queries visit
-every segment in blocks, and the segments' answers are merged.
+every segment in blocks, and the segments' answers are merged. Most segments hold none of a query's
+neighbours, and left to themselves would ascend nearly to the root. So all first stop at a long
+prefix. Only the queries that this leaves in doubt go on, knowing the best found in any segment.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +23,13 @@ from pyspark.sql import functions as F
 
 from tillsift.llm.tasks import ship_library
 from tillsift.operators.frames import top_per_group
+from tillsift.sources.scratch import snapshot
 
 STRING_BITS = 48
+DEPTHS = range(STRING_BITS + 1)
+
+# The first stop of the ascent is where all trees together offer about this share of random vectors.
+_PROBED_SHARE = 1 / 64
 
 _MATCH = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -44,6 +52,27 @@ class ForestSettings:
         if not 0 < self.trees < 1 << (63 - STRING_BITS) or not 0 < self.recall <= 1:
             raise ValueError(f"no forest can have these settings: {self}")
 
+    @property
+    def probe_depth(self) -> int:
+        """The prefix length at which the segments compare what they have found."""
+        return math.ceil(math.log2(self.trees / _PROBED_SHARE))
+
+    def sure_above(self, depth: int) -> float:
+        """The cosine above which some tree shares `depth` bits with the chance `recall`."""
+        if self.recall == 1 or depth == 0:
+            return math.inf if depth else -math.inf
+        same_bit = (1 - (1 - self.recall) ** (1 / self.trees)) ** (1 / depth)
+        return math.cos(math.pi * (1 - same_bit))
+
+
+class Query(NamedTuple):
+    """A unit `vector` with its hash `strings`. Enough vectors are known to reach `floor`."""
+
+    id: int
+    vector: np.ndarray
+    strings: np.ndarray
+    floor: float = -1.0
+
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, settings: ForestSettings = ForestSettings()
@@ -59,29 +88,17 @@ def nearest_neighbours(
     """
     ship_library(vectors.sparkSession)
     indexed, asked = _usable(vectors), _usable(queries)
-    segments, blocks = _parts(indexed, settings), _parts(asked, settings)
+    segments, depth = _parts(indexed, settings), settings.probe_depth
 
-    def dealt(df: DataFrame, own: int, others: int, cell: str):
-        spread = df.distinct().select(
-            "*",
-            F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(own)).alias("own"),
-            F.explode(F.sequence(F.lit(0), F.lit(others - 1).cast("long"))).alias("other"),
-        )
-        cells = spread.selectExpr(f"{cell} AS cell", "size(embedding) AS length", *df.columns)
-        return cells.groupBy("cell", "length")
+    fresh = asked.withColumn("floor", F.lit(-1.0))
+    deep = _search_segments(indexed, segments, fresh, DEPTHS[depth:], k, settings)
+    probed = snapshot(_ranked(deep, k))
 
-    def search(segment: pa.Table, block: pa.Table) -> pa.Table:
-        matches = _search(segment, block, k, settings) if len(segment) and len(block) else []
-        return pa.Table.from_struct_array(pa.array(matches, pa.struct(_MATCH)))
-
-    found = (
-        dealt(indexed, segments, blocks, f"own * {blocks} + other")
-        .cogroup(dealt(asked, blocks, segments, f"other * {blocks} + own"))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-    )
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    ranked = top_per_group(best, "query_id", [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.selectExpr("query_id", "int(rank) AS rank", "vec_id", "score")
+    floors = probed.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    informed = asked.distinct().join(floors, "vec_id", "left").fillna(-1.0, "floor")
+    doubtful = snapshot(informed.where(F.col("floor") <= settings.sure_above(depth)))
+    shallow = _search_segments(indexed, segments, doubtful, DEPTHS[: depth + 1], k, settings)
+    return _ranked(shallow.unionByName(probed.drop("rank")), k)
 
 
 class PrefixForest:
@@ -92,6 +109,7 @@ class PrefixForest:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: ForestSettings):
         self._ids, self._vectors, self._settings = ids, vectors, settings
+        self._rough = vectors.astype(np.float32)
         shape = (settings.trees, vectors.shape[1], STRING_BITS)
         self._planes = np.random.default_rng(settings.seed).standard_normal(shape)
         strings = self.hash_strings(vectors)
@@ -105,44 +123,88 @@ class PrefixForest:
         strings = np.array([(vectors @ planes > 0) @ place_values for planes in self._planes], int)
         return strings | np.arange(len(strings))[:, None] << STRING_BITS
 
-    def nearest(
-        self, own_id: int, query: np.ndarray, strings: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and cosines of the `k` nearest found for a unit vector with its `strings`."""
-        unseen = self._ids != own_id
+    def nearest(self, query: Query, depths: range, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and cosines of the `k` nearest found among prefixes of the lengths `depths`."""
+        unseen, floor = self._ids != query.id, query.floor
         ids, scores = np.empty(0, np.int64), np.empty(0)
-        for depth, rows in self._ascend(strings):
+        for depth, rows in self._ascend(query.strings, depths):
             met = np.zeros_like(unseen)
             met[rows] = True
             rows = np.flatnonzero(met & unseen)
             unseen[rows] = False
-            cosines = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query).clip(-1, 1)
-            good = cosines >= (scores[-1] if len(scores) == k else -1)
+            rows = self._may_reach(rows, query.vector, floor)
+            cosines = np.einsum("ij,j->i", self._vectors[rows], query.vector).clip(-1, 1)
+            good = cosines >= floor
             if good.any():
                 ids, scores = _best(
                     np.append(ids, self._ids[rows[good]]), np.append(scores, cosines[good]), k
                 )
-            if len(ids) == k and self._miss_chance(scores[-1], depth) < 1 - self._settings.recall:
+                floor = scores[-1] if len(ids) == k else floor
+            if floor > self._settings.sure_above(depth):
                 break
         return ids, scores
 
-    def _ascend(self, strings: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """From the longest match in any tree to the root: each depth, and the rows that it adds."""
+    def _may_reach(self, rows: np.ndarray, vector: np.ndarray, floor: float) -> np.ndarray:
+        """The rows whose cosine in single precision, plus its rounding error, reaches `floor`."""
+        error = (len(vector) + 2) * float(np.finfo(np.float32).eps)
+        return rows[self._rough.take(rows, axis=0) @ vector.astype(np.float32) >= floor - error]
+
+    def _ascend(
+        self, strings: np.ndarray, depths: range = DEPTHS
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """From the longest match in any tree upward: the `depths` that add rows, and the rows."""
         low = high = np.searchsorted(self._strings, strings)
-        beside = self._strings.take([low - 1, low], mode="clip")
-        for free_bits in range(int((beside ^ strings).min()).bit_length(), STRING_BITS + 1):
+        depth = depths.stop
+        while True:
+            beside = self._strings.take([low - 1, high], mode="clip")
+            depth = min(depth - 1, STRING_BITS - int((beside ^ strings).min()).bit_length())
+            if depth not in depths:
+                return
+            free_bits = STRING_BITS - depth
             prefixes = strings >> free_bits << free_bits
             wider = np.searchsorted(self._strings, [prefixes, prefixes + (1 << free_bits)])
             starts, ends = np.append(wider[0], high), np.append(low, wider[1])
             totals = np.cumsum(ends - starts)
             places = np.repeat(ends - totals, ends - starts) + np.arange(totals[-1])
-            yield STRING_BITS - free_bits, self._rows[places]
+            yield depth, self._rows[places]
             low, high = wider
 
-    def _miss_chance(self, cosine: float, depth: int) -> float:
-        """How likely a vector at this cosine shares `depth` bits with the query in no tree."""
-        same_bit = 1 - math.acos(cosine) / math.pi
-        return (1 - same_bit**depth) ** self._settings.trees
+
+def _search_segments(
+    indexed: DataFrame,
+    segments: int,
+    asked: DataFrame,
+    depths: range,
+    k: int,
+    settings: ForestSettings,
+) -> DataFrame:
+    """Each segment's best matches for each query, among prefixes of the lengths `depths`."""
+    blocks = _parts(asked, settings)
+
+    def dealt(df: DataFrame, own: int, others: int, cell: str):
+        spread = df.distinct().select(
+            "*",
+            F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(own)).alias("own"),
+            F.explode(F.sequence(F.lit(0), F.lit(others - 1).cast("long"))).alias("other"),
+        )
+        cells = spread.selectExpr(f"{cell} AS cell", "size(embedding) AS length", *df.columns)
+        return cells.groupBy("cell", "length")
+
+    def search(segment: pa.Table, block: pa.Table) -> pa.Table:
+        found = _search(segment, block, depths, k, settings) if len(segment) and len(block) else []
+        return pa.Table.from_struct_array(pa.array(found, pa.struct(_MATCH)))
+
+    return (
+        dealt(indexed, segments, blocks, f"own * {blocks} + other")
+        .cogroup(dealt(asked, blocks, segments, f"other * {blocks} + own"))
+        .applyInArrow(search, "query_id long, vec_id long, score double")
+    )
+
+
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    best = matches.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    ranked = top_per_group(best, "query_id", [F.desc("score"), "vec_id"], k, "rank")
+    return ranked.selectExpr("query_id", "int(rank) AS rank", "vec_id", "score")
 
 
 def _usable(df: DataFrame) -> DataFrame:
@@ -173,11 +235,11 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
 
 
 def _search(
-    segment: pa.Table, block: pa.Table, k: int, settings: ForestSettings
+    segment: pa.Table, block: pa.Table, depths: range, k: int, settings: ForestSettings
 ) -> Iterator[tuple[int, int, float]]:
     forest = PrefixForest(segment["vec_id"].to_numpy(), _unit_vectors(segment), settings)
-    queries = _unit_vectors(block)
-    strings = forest.hash_strings(queries).T
-    for query_id, query, own in zip(block["vec_id"].to_pylist(), queries, strings, strict=True):
-        for vec_id, score in zip(*forest.nearest(query_id, query, own, k), strict=True):
-            yield query_id, vec_id, score
+    ids, vectors = block["vec_id"].to_pylist(), _unit_vectors(block)
+    strings, floors = forest.hash_strings(vectors).T, block["floor"].to_pylist()
+    for query in map(Query, ids, vectors, strings, floors):
+        for vec_id, score in zip(*forest.nearest(query, depths, k), strict=True):
+            yield query.id, vec_id, score
