@@ -6,12 +6,14 @@ from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_DOCS, lower_words, stored_docs, texts_frame, with_clashes
-from tillsift.llm import suffix_tree
+from tillsift.llm import suffix_tree, tasks
 from tillsift.llm.queries import suffix_tree_scores
 from tillsift.llm.suffix_tree import END, fit_suffix_tree, score_texts
+from tillsift.llm.texts import hash_strings
 
 DEPTH = 4
 
@@ -19,14 +21,14 @@ DEPTH = 4
 class PlainTree:
     """The same model by the book: every context counted, and every test done token by token."""
 
-    def __init__(self, texts, min_share: float = 5e-4):
+    def __init__(self, texts, min_count: int = 20):
         self.counts = defaultdict(Counter)
         for text in texts:
             for contexts, token in self.events(text):
                 for context in contexts:
                     self.counts[context][token] += 1
         self.totals = Counter({context: seen.total() for context, seen in self.counts.items()})
-        frequent = [c for c, n in self.totals.items() if c and n >= min_share * self.totals[()]]
+        frequent = [c for c, n in self.totals.items() if c and n >= min_count]
         tested = {context: self.divergence(context) for context in frequent}
         passed = [context for context, (divergence, _) in tested.items() if divergence >= 0.01]
         self.trusts = {c[start:]: tested[c[start:]][1] for c in passed for start in range(len(c))}
@@ -72,6 +74,22 @@ def chained_texts(count: int) -> list[str]:
     return texts
 
 
+def hashed(gram: tuple[str, ...]) -> int:
+    hashes = hash_strings(pa.array(gram)).view(np.int64)
+    while len(hashes) > 1:
+        hashes = suffix_tree._gram(hashes[:-1], hashes[1:])
+    return int(hashes[0])
+
+
+def count_of(share: float, texts) -> int:
+    return math.ceil(share * sum(len(lower_words(text)) + 1 for text in texts))
+
+
+def assert_states(model, plain: PlainTree) -> None:
+    expected = sorted((hashed(context), trust) for context, trust in plain.trusts.items())
+    assert sorted(model.states.select("context", "trust").collect()) == expected
+
+
 def assert_scores(scored, docs, plain: PlainTree) -> None:
     columns = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
     found = sorted((str(doc_id), *rest) for doc_id, *rest in scored.select(columns).collect())
@@ -81,35 +99,64 @@ def assert_scores(scored, docs, plain: PlainTree) -> None:
 
 
 def test_only_contexts_that_matter_are_kept(spark):
-    model = fit_suffix_tree(texts_frame(spark, *chained_texts(500)), min_share=0.02)
-    assert ("a", "b") in model.tree.contexts
-    assert not any(len(context) > 2 or context[1:] == ("c",) for context in model.tree.contexts)
+    texts = chained_texts(500)
+    min_count = count_of(0.02, texts)
+    plain = PlainTree(texts, min_count)
+    assert_states(fit_suffix_tree(texts_frame(spark, *texts), min_count=min_count), plain)
+    assert ("a", "b") in plain.trusts
+    assert not any(len(context) > 2 or context[1:] == ("c",) for context in plain.trusts)
+
+
+def test_telling_context_is_kept_however_small_its_share(spark):
+    texts = [*chained_texts(1000), *["a hong kong b"] * 25]
+    assert count_of(5e-4, texts) > 25
+    model = fit_suffix_tree(texts_frame(spark, *texts))
+    scored = score_texts(texts_frame(spark, "c hong kong b"), model)
+    assert_scores(scored, [(0, "c hong kong b")], PlainTree(texts))
+    assert scored.where("score > base_score + 3").count() == 1
+
+
+def test_full_sieve_changes_no_score(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "_MAX_SIEVE_CELLS", 1)
+    texts = chained_texts(60)
+    docs = texts_frame(spark, *texts)
+    assert_scores(score_texts(docs, fit_suffix_tree(docs), 20), enumerate(texts), PlainTree(texts))
 
 
 @pytest.mark.parametrize("head_size", [0, 20, 10**6])
 def test_scores_are_the_same_by_broadcast_and_by_join(spark, monkeypatch, head_size):
     monkeypatch.setattr(suffix_tree, "_BATCH_BYTES", 2000)
     texts = chained_texts(80)
-    model = fit_suffix_tree(texts_frame(spark, *texts[:60]), min_share=0.004)
-    plain = PlainTree(texts[:60], min_share=0.004)
-    assert set(model.tree.contexts) == {(), *plain.trusts}
+    min_count = count_of(0.004, texts[:60])
+    model = fit_suffix_tree(texts_frame(spark, *texts[:60]), min_count=min_count)
+    plain = PlainTree(texts[:60], min_count)
+    assert_states(model, plain)
     texts += ["A B unseen unseen a b q", None]
     scored = score_texts(texts_frame(spark, *texts), model, head_size)
     assert_scores(scored, enumerate(texts), plain)
 
 
 def test_every_state_has_a_whole_distribution(spark):
-    model = fit_suffix_tree(texts_frame(spark, *chained_texts(60)))
-    for state in range(len(model.totals)):
-        _, least, terms = suffix_tree._linear_form(model, state)
-        counted = sum(factor * model.totals[node] for node, factor in terms)
-        assert counted + least * (model.vocabulary_size + 1) == pytest.approx(1)
+    texts = chained_texts(60)
+    model, plain = fit_suffix_tree(texts_frame(spark, *texts)), PlainTree(texts)
+    assert_states(model, plain)
+    weights = defaultdict(float, model.weights.select("key", "score").collect())
+
+    def probability(state: tuple[str, ...], token: str) -> float:
+        suffixes = [state[start:] for start in range(len(state))]
+        keys = [~hashed(s) for s in suffixes] + [hashed((*s, token)) for s in [*suffixes, ()]]
+        return model.unseen_probability * 10 ** sum(weights[key] for key in keys)
+
+    for state in [(), *plain.trusts]:
+        total = sum(probability(state, token) for token in [*plain.counts[()], "unseen"])
+        assert total == pytest.approx(1)
 
 
 def test_odd_rows(odd_docs):
     docs = with_clashes(odd_docs, "score", "rest", "n_tokens")
-    plain = PlainTree((doc.text for doc in ODD_DOCS), min_share=0.01)
-    assert_scores(score_texts(docs, fit_suffix_tree(docs, min_share=0.01)), ODD_DOCS, plain)
+    min_count = count_of(0.01, (doc.text for doc in ODD_DOCS))
+    plain = PlainTree((doc.text for doc in ODD_DOCS), min_count)
+    assert_scores(score_texts(docs, fit_suffix_tree(docs, min_count=min_count)), ODD_DOCS, plain)
 
 
 def test_empty_table(spark, no_docs):

@@ -1,103 +1,89 @@
 """Language-model scores from a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
 Tokens are words, with A-Z lowered and split at ASCII white space, and then one end token. A state
-of the tree is a context: the last few tokens. It is kept if it is frequent and what follows it
-diverges from what follows its parent, the context without its oldest token. Each token is scored
-in the state of the longest kept suffix of its history:
+of the tree is a context: the last few tokens. It is kept if it was seen often enough and what
+follows it diverges from what follows its parent, the context without its oldest token. Each token
+is scored in the state of the longest kept suffix of its history:
 
     P(token | state) = trust * count(state, token) / count(state)
                        + (1 - trust) * P(token | parent)
     P(token | root)  = (count(token) + 1) / (tokens + distinct tokens + 1)
 
-The frequency test bounds the number of states, so the tree's shape is sent to every task. The
-counts of what follows each state cover the whole vocabulary, and stay in a table.
+The tree grows with the corpus, so it stays in tables. The logarithm of a probability is a sum of
+weights: log(1 - trust) for each kept suffix of the history, and what the token gains by having
+followed that suffix in training. One lookup by key therefore serves all depths.
+
+A run of tokens is a `gram`, known by a 64-bit hash. It is its `context` and one token more, and
+without its oldest token it is the `shorter` gram.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.llm.tasks import numbered, rows_from_texts, with_text_results
-from tillsift.llm.texts import find_sorted, lists_by_owner, places_in, split_words, struct_of
-from tillsift.operators.frames import small_frame
+from tillsift.llm.tasks import HashSieve, numbered, rows_from_texts, with_text_results
+from tillsift.llm.texts import (
+    find_sorted,
+    hash_longs,
+    hash_strings,
+    lists_by_owner,
+    split_words,
+    struct_of,
+)
+from tillsift.operators.frames import small_frame, union_all
 from tillsift.operators.sketches import heavy_hitters
-from tillsift.operators.skew import HOT_KEYS, MIN_HOT_ROWS, salted_join
+from tillsift.operators.skew import HOT_KEYS, MIN_HOT_ROWS, heaviest_keys, salted_join
 from tillsift.sources.scratch import Scratch, snapshot
 
 # No word is empty. As the oldest token of a context, this marks the start of a text.
 END = ""
-ROOT = 0
 
 _TRUSTS = (0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.97)
 _BATCH_BYTES = 4 << 20
-_HEAD_WORD_BYTES = 48
-
-Context = tuple[str, ...]
+_STATES = "context long, parent long, total long, trust double"
 
 
 class Tokens:
-    """The tokens of a batch of texts, end to end, as places in its own `vocabulary`."""
+    """The tokens of a batch of texts, end to end, as the hashes of their `words`."""
 
     def __init__(self, texts: pa.StringArray):
         words = split_words(pc.ascii_lower(texts))
         ids, distinct = words.encode()
-        self.vocabulary = pa.concat_arrays([distinct, pa.array([END])])
-        self.ids = np.insert(ids, words.bounds[1:], len(distinct))
+        ids = np.insert(ids, words.bounds[1:], len(distinct))
+        self.words = hash_strings(pa.concat_arrays([distinct, pa.array([END])])).view(np.int64)[ids]
         self.counts = words.counts + 1
+        self._ends = ids == len(distinct)
 
-    def reaching_back(self, at: np.ndarray, distance: int) -> np.ndarray:
-        """Which of the positions, all with a history of `distance - 1` tokens, have one more."""
-        return (self.ids[at - distance + 1] != len(self.vocabulary) - 1) | (distance == 1)
-
-
-class ContextTree:
-    """Contexts, oldest token first, that include all their suffixes. A node is a place in them."""
-
-    def __init__(self, contexts: Iterable[Context]):
-        self.contexts = sorted({(), *contexts}, key=lambda context: (len(context), context[::-1]))
-        nodes = {context: node for node, context in enumerate(self.contexts)}
-        self.parents = np.array([nodes[context[1:]] for context in self.contexts])
-        oldest = [context[0] for context in self.contexts[1:]]
-        self._alphabet = pa.array(sorted(set(oldest)), pa.string())
-        symbols = places_in(pa.array(oldest, pa.string()), self._alphabet)
-        self._edges = self._edge(self.parents[1:], symbols)
-
-    def _edge(self, parents: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        return parents * (len(self._alphabet) + 1) + symbols
-
-    def descend(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each depth from one, the positions whose history reaches it, and their nodes."""
-        symbols = places_in(tokens.vocabulary, self._alphabet)[tokens.ids]
-        at = np.flatnonzero(np.roll(symbols, 1) < len(self._alphabet))
-        nodes = np.full(len(at), ROOT)
-        for depth in range(1, len(self.contexts[-1]) + 1):
-            deeper = tokens.reaching_back(at, depth)
-            at, nodes = at[deeper], nodes[deeper]
-            found, edges = find_sorted(self._edge(nodes, symbols[at - depth]), self._edges)
-            at, nodes = at[found], edges + 1
-            yield at, nodes
+    def histories(self, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """By depth from one: if each token's history reaches it, its context and shorter gram."""
+        reached, shorter = np.ones(len(self.words), bool), self.words
+        for left in reversed(range(depth)):
+            context = np.roll(shorter, 1)
+            yield reached, context, shorter
+            if left:
+                reached, shorter = np.roll(reached & ~self._ends, 1), _gram(context, shorter)
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted tree. `totals` and `trusts` are by node, and `counts` has `word`, `node`, `n`."""
+    """A fitted tree of at most `depth` levels below its root.
 
-    tree: ContextTree
-    totals: np.ndarray
-    trusts: np.ndarray
-    vocabulary_size: int
-    counts: DataFrame
+    `states` has `context`, `parent`, `total` and `trust`. `weights` has a `key`, which is a gram or
+    the complement of a context, its count `n`, and what it adds to `base_score` and `score`.
+    """
 
-    @property
-    def train_tokens(self) -> int:
-        return int(self.totals[ROOT])
+    states: DataFrame
+    weights: DataFrame
+    depth: int
+    train_tokens: int
+    vocabulary_size: int
 
     @property
     def unseen_probability(self) -> float:
@@ -105,37 +91,44 @@ class SuffixTreeModel:
         return 1 / (self.train_tokens + self.vocabulary_size + 1)
 
 
+@dataclass(frozen=True)
+class _Level:
+    """The `tested` contexts of one depth, the `counts` of their grams, and the keys to salt."""
+
+    tested: DataFrame
+    counts: DataFrame
+    hot: list[int]
+
+
 def fit_suffix_tree(
-    docs: DataFrame, max_depth: int = 4, min_share: float = 5e-4, min_divergence: float = 0.01
+    docs: DataFrame, max_depth: int = 4, min_count: int = 20, min_divergence: float = 0.01
 ) -> SuffixTreeModel:
-    """Learn from every token of every row, in two scans. Repeated rows count each time.
+    """Learn from every token of every row, in one scan a level. Repeated rows count each time.
 
-    A context of up to `max_depth` tokens is kept if it precedes at least `min_share` of all tokens
-    and diverges from its parent by `min_divergence` nats a token, or is a suffix of such a one.
-    Without rows the model is the bare root, which gives every token the probability one.
+    A context of up to `max_depth` tokens is kept if it occurs `min_count` times, however large the
+    corpus, and diverges from its parent by `min_divergence` nats a token, or is a suffix of such a
+    one. Without rows the model is the bare root, which gives every token the probability one.
     """
-    candidates = ContextTree(_candidate_contexts(docs, max_depth, min_share))
-    partial_counts = rows_from_texts(
-        docs.select("text"),
-        partial(_count_followers, tree=candidates),
-        "word string, node int, n long",
-        _BATCH_BYTES,
-    )
-    counts = snapshot(partial_counts.groupBy("word", "node").agg(F.sum("n").alias("n")))
-    totals, followers = np.zeros((2, len(candidates.contexts)), np.int64)
-    for node, total, distinct in counts.groupBy("node").agg(F.sum("n"), F.count("*")).collect():
-        totals[node], followers[node] = total, distinct
-
-    divergences, trusts = _test_divergence(counts, candidates, totals)
-    passed = np.flatnonzero((totals >= min_share * totals[ROOT]) & (divergences >= min_divergence))
-    tree = ContextTree(
-        candidates.contexts[node][start:] for node in passed for start in range(max_depth)
-    )
-    nodes = {context: node for node, context in enumerate(candidates.contexts)}
-    kept = [nodes[context] for context in tree.contexts]
-    renumbering = small_frame(docs.sparkSession, enumerate(kept), "kept int, node int")
-    counts = counts.join(F.broadcast(renumbering), "node").selectExpr("word", "kept AS node", "n")
-    return SuffixTreeModel(tree, totals[kept], trusts[kept], int(followers[ROOT]), counts)
+    with Scratch(docs.sparkSession) as scratch:
+        words = scratch.snapshot(_count_words(docs))
+        tokens, distinct = words.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
+        repeated = words.where("n > 1").selectExpr("*", "0L AS shorter", f"{tokens}L AS shorter_n")
+        levels = []
+        for depth in range(1, max_depth + 1):
+            candidates = repeated.where(F.col("n") >= min_count)
+            if candidates.isEmpty():
+                break
+            hot = heaviest_keys(repeated, "gram", "n")
+            counts = scratch.snapshot(_count_grams(docs, depth, HashSieve(candidates, "gram")))
+            inherited = repeated.selectExpr("gram AS shorter", "n AS shorter_n")
+            compared = salted_join(counts.where("n > 1"), inherited, "shorter", hot_left=hot)
+            repeated = _with_gram(scratch.snapshot(compared))
+            tested = scratch.snapshot(_test_divergence(candidates, repeated, hot))
+            levels.append(_Level(tested, counts, hot))
+        kept = _prune(levels, min_divergence)
+        weights = union_all(list(_weights(words, 1 / (tokens + distinct + 1), levels, kept)))
+    states = union_all([small_frame(docs.sparkSession, [], _STATES), *kept])
+    return SuffixTreeModel(states, weights, len(levels), tokens, distinct)
 
 
 def score_texts(docs: DataFrame, model: SuffixTreeModel, head_size: int = 1_000_000) -> DataFrame:
@@ -145,19 +138,18 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel, head_size: int = 1_000_
     probability under the root alone), `score` (that under the tree) and `perplexity`. A null or
     empty text is its end token.
 
-    At most `head_size` of the greatest counts are broadcast, and settle the common tokens where
-    they are read. The other tokens are joined with the table. The result is the same either way.
+    The weights of at most `head_size` of the commonest contexts and grams are broadcast, and added
+    where the texts are read. The others are joined from the table, with the same result.
     """
     head = docs.sparkSession.sparkContext.broadcast(_Head(model, head_size))
     partly = with_text_results(
         docs.select("doc_id", "text"),
         lambda texts: head.value.score(texts),
-        "n_tokens long, n_known long, base_score double, score double,"
-        " rest array<struct<word: string, state: int, uses: int>>",
+        "n_tokens long, n_known long, base_score double, score double, rest array<long>",
         _BATCH_BYTES,
     )
     rows = numbered(partly.drop("text"), "row")
-    rest = _score_by_join(rows.select("row", F.inline("rest")), model)
+    rest = _score_by_join(rows.select("row", F.explode("rest").alias("key")), model)
     sums = {
         name: F.col(name) + F.zeroifnull(f"rest_{name}")
         for name in ("n_known", "base_score", "score")
@@ -167,186 +159,157 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel, head_size: int = 1_000_
     return scored.selectExpr("doc_id", "n_tokens", *sums, perplexity)
 
 
-def _candidate_contexts(docs: DataFrame, max_depth: int, min_share: float) -> list[Context]:
-    """All contexts with `min_share` of the tokens, and some that have at least half as many.
+def _gram(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    return hash_longs(context) ^ shorter
 
-    A batch reports only the contexts with half that share of its own tokens, so all batches
-    together withhold less than the other half. At each depth at most 2 / `min_share` can qualify.
-    """
-    reported = rows_from_texts(
-        docs.select("text"),
-        partial(_frequent_contexts, max_depth=max_depth, share=min_share / 2),
-        "context array<string>, n long",
-        _BATCH_BYTES,
-    )
-    with Scratch(docs.sparkSession) as scratch:
-        sums = scratch.snapshot(reported.groupBy("context").agg(F.sum("n").alias("n")))
-        tokens = sums.agg(F.max("n")).first()[0] or 0
-        frequent = sums.where(F.col("n") >= tokens * min_share / 2)
-        return [tuple(row.context) for row in frequent.collect()]
-
-
-def _frequent_contexts(texts: pa.StringArray, max_depth: int, share: float) -> Iterator[dict]:
-    tokens = Tokens(texts)
-    yield {"context": pa.array([[]], pa.list_(pa.string())), "n": [len(tokens.ids)]}
-    at = np.arange(len(tokens.ids))
-    groups = np.zeros_like(at)
-    for depth in range(1, max_depth + 1):
-        deeper = tokens.reaching_back(at, depth)
-        at = at[deeper]
-        keys = groups[deeper] * len(tokens.vocabulary) + tokens.ids[at - depth]
-        groups = pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+def _with_gram(counts: DataFrame) -> DataFrame:
+    """Add the hash that `_gram` gives, which is cheaper to compute again than to move."""
+    return counts.withColumn("gram", F.expr("xxhash64(context) ^ shorter"))
+
+
+def _count_words(docs: DataFrame) -> DataFrame:
+    def count(texts: pa.StringArray) -> Iterator[dict]:
+        words, counts = np.unique(Tokens(texts).words, return_counts=True)
+        yield {"gram": words, "n": counts}
+
+    counts = rows_from_texts(docs.select("text"), count, "gram long, n long", _BATCH_BYTES)
+    return counts.groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def _count_grams(docs: DataFrame, depth: int, contexts: HashSieve) -> DataFrame:
+    """How often each token follows each context of `depth` tokens that passes the sieve."""
+    sieve = docs.sparkSession.sparkContext.broadcast(contexts)
+
+    def count(texts: pa.StringArray) -> Iterator[dict]:
+        *_, (reached, context, shorter) = Tokens(texts).histories(depth)
+        at = np.flatnonzero(reached & sieve.value.passes(context))
+        groups = pa.array(_gram(context[at], shorter[at])).dictionary_encode().indices.to_numpy()
         counts = np.bincount(groups)
-        frequent = counts >= share * len(tokens.ids)
         example = np.empty_like(counts)
         example[groups] = at
-        histories = tokens.ids[example[frequent, None] + np.arange(-depth, 0)]
-        words = tokens.vocabulary.take(histories.ravel())
-        yield {"context": pa.FixedSizeListArray.from_arrays(words, depth), "n": counts[frequent]}
-        at, groups = at[frequent[groups]], groups[frequent[groups]]
+        yield {"context": context[example], "shorter": shorter[example], "n": counts}
 
+    schema = "context long, shorter long, n long"
+    counts = rows_from_texts(docs.select("text"), count, schema, _BATCH_BYTES)
+    # Most grams of a batch are in no other batch of its task, so combining them first only spills.
+    dealt = counts.repartition("context", "shorter")
+    return dealt.groupBy("context", "shorter").agg(F.sum("n").alias("n"))
 
-def _count_followers(texts: pa.StringArray, tree: ContextTree) -> Iterator[dict]:
-    tokens, size = Tokens(texts), len(tree.contexts)
-    below_root = (tokens.ids[at] * size + nodes for at, nodes in tree.descend(tokens))
-    pairs, counts = np.unique(np.concatenate([tokens.ids * size, *below_root]), return_counts=True)
-    yield {"word": tokens.vocabulary.take(pairs // size), "node": pairs % size, "n": counts}
 
-
-def _test_divergence(
-    counts: DataFrame, tree: ContextTree, totals: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's Kullback-Leibler divergence from its parent, and the trust that maximises it.
+def _test_divergence(candidates: DataFrame, repeated: DataFrame, hot: list[int]) -> DataFrame:
+    """Each context's Kullback-Leibler divergence from its parent, and the trust that maximises it.
 
     Over a large vocabulary, raw counts always seem to diverge. So each occurrence is judged by the
     counts of the others, which leaves nothing of a divergence that is only chance.
     """
-    families = small_frame(
-        counts.sparkSession,
-        [
-            (node, parent, (totals[parent] - 1) / (totals[node] - 1))
-            for node, parent in enumerate(tree.parents)
-            if node != ROOT and totals[node] > 1
-        ],
-        "node int, parent int, scale double",
+    contexts = candidates.selectExpr(
+        "gram AS context", "shorter AS parent", "n AS total", "(shorter_n - 1) / (n - 1) AS scale"
+    )
+    ratio = F.expr("scale * (n - 1) / (shorter_n - 1)")
+    options = []
+    for trust in (0.0, *_TRUSTS):
+        gain = F.sum(F.col("n") * F.log1p(ratio * (trust / (1 - trust))))
+        divergence = gain / F.col("total") + math.log1p(-trust)
+        options.append(F.struct(divergence.alias("divergence"), F.lit(trust).alias("trust")))
+    compared = salted_join(repeated, contexts, "context", hot_left=hot)
+    best = compared.groupBy("context", "parent", "total").agg(F.greatest(*options).alias("best"))
+    return best.select("context", "parent", "total", "best.*")
+
+
+def _prune(levels: Sequence[_Level], min_divergence: float) -> list[DataFrame]:
+    """The states of each level: the contexts that diverge, and the parents of deeper states."""
+    kept = []
+    for level in reversed(levels):
+        tested, wanted = level.tested, F.col("divergence") >= min_divergence
+        if kept:
+            parents = kept[0].selectExpr("parent AS context", "true AS needed").distinct()
+            tested, wanted = tested.join(parents, "context", "left"), wanted | F.col("needed")
+        kept.insert(0, snapshot(tested.where(wanted).select("context", "parent", "total", "trust")))
+    return kept
+
+
+def _weights(
+    words: DataFrame, unseen: float, levels: Sequence[_Level], kept: Sequence[DataFrame]
+) -> Iterator[DataFrame]:
+    """The weights of the words, and then of each level's states and grams."""
+    grams = snapshot(words).withColumn("p", (F.col("n") + 1) * unseen)
+    yield grams.selectExpr(
+        "gram AS key", "n", "log10(n + 1) AS base_score", "log10(n + 1) AS score"
     )
-    repeated = counts.where("n > 1")
-    inherited = repeated.selectExpr("word", "node AS parent", "n AS parent_n")
-    compared = repeated.join(F.broadcast(families), "node").join(inherited, ["word", "parent"])
-    ratio = F.expr("scale * (n - 1) / (parent_n - 1)")
-    sums = [F.sum(F.col("n") * F.log1p(ratio * trust / (1 - trust))) for trust in _TRUSTS]
-
-    divergences, trusts = np.zeros((2, len(totals)))
-    for node, *gains in compared.groupBy("node").agg(*sums).collect():
-        options = (
-            (gain / totals[node] + math.log1p(-trust), trust)
-            for gain, trust in zip(gains, _TRUSTS, strict=True)
+    for level, states in zip(levels, kept, strict=True):
+        yield states.selectExpr(
+            "~context AS key", "total AS n", "0D AS base_score", "log10(1 - trust) AS score"
         )
-        divergences[node], trusts[node] = max((0, 0), *options)
-    return divergences, trusts
+        join = partial(salted_join, hot_left=level.hot)
+        inherited = grams.selectExpr("gram AS shorter", "p AS shorter_p")
+        joined = _with_gram(join(join(level.counts, states, "context"), inherited, "shorter"))
+        left_over = F.expr("(1 - trust) * shorter_p")
+        p = F.expr("trust * n / total") + left_over
+        gain = F.log10(p / left_over)
+        grams = snapshot(joined.select("gram", "n", p.alias("p"), gain.alias("score")))
+        yield grams.selectExpr("gram AS key", "n", "0D AS base_score", "score")
 
 
 class _Head:
-    """The tree with its greatest counts. With a count it has those of the node's ancestors too."""
+    """The weights with the greatest counts, and a sieve that spares most futile lookups."""
 
     def __init__(self, model: SuffixTreeModel, size: int):
-        self._tree, self._totals, self._trusts = model.tree, model.totals, model.trusts
-        self._unseen = model.unseen_probability
-        short = model.counts.where(F.octet_length("word") <= _HEAD_WORD_BYTES)
+        self._depth, self._least = model.depth, math.log10(model.unseen_probability)
+        self._states = HashSieve(model.states, "context")
         band = F.floor(8 * F.log2("n"))
-        bands = sorted(short.groupBy(band).count().collect(), reverse=True)
+        bands = sorted(model.weights.groupBy(band).count().collect(), reverse=True)
         fitting = np.count_nonzero(np.cumsum([entries for _, entries in bands]) <= size)
-        entries = short.where(band >= bands[fitting - 1][0] if fitting else F.lit(False)).toArrow()
-
-        words = entries["word"].cast(pa.string()).combine_chunks().dictionary_encode()
-        self._words = words.dictionary
-        keys = self._key(words.indices.to_numpy().astype(np.int64), entries["node"].to_numpy())
-        order = np.argsort(keys)
-        self._keys, self._counts = keys[order], entries["n"].to_numpy()[order]
-
-    def _key(self, words: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
-        return words * len(self._totals) + nodes
-
-    def _count(self, words: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
-        keys = self._key(words, nodes)
-        # Taken in order, one search finds in the cache what the last one read.
-        order = np.argsort(keys)
-        found, places = find_sorted(keys[order], self._keys)
-        counts = np.zeros(len(words))
-        counts[order[found]] = self._counts[places]
-        return counts
-
-    def _places(self, vocabulary: pa.StringArray) -> np.ndarray:
-        """Where a batch's distinct words stand in the head. Only they need a hash table."""
-        places = np.full(len(vocabulary) + 1, len(self._words))
-        places[places_in(self._words, vocabulary)] = np.arange(len(self._words))
-        return places[:-1]
+        commonest = model.weights.where(band >= bands[fitting - 1][0] if fitting else F.lit(False))
+        entries = commonest.select("key", "base_score", "score").toArrow().sort_by("key")
+        self._keys, self._bases, self._scores = (column.to_numpy() for column in entries.columns)
+
+    def _lookups(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All keys that may have a weight, each with the number of its text."""
+        owner = np.repeat(np.arange(len(tokens.counts)), tokens.counts)
+        yield tokens.words, owner
+        for reached, context, shorter in tokens.histories(self._depth):
+            at = np.flatnonzero(reached & self._states.passes(context))
+            yield ~context[at], owner[at]
+            yield _gram(context[at], shorter[at]), owner[at]
 
     def score(self, texts: pa.StringArray) -> pa.StructArray:
-        """Each text's sums over the tokens that the head settles, and the `rest` of its tokens."""
+        """Each text's sums over the weights in the head, and the `rest` of its keys."""
         tokens = Tokens(texts)
-        words = self._places(tokens.vocabulary)
-        count = self._count(words, ROOT)[tokens.ids]
-        base = (count + 1) * self._unseen
-        probability, state = base.copy(), np.full(len(base), ROOT)
-        for at, nodes in self._tree.descend(tokens):
-            count[at], state[at] = self._count(words[tokens.ids[at]], nodes), nodes
-            own = count[at] / self._totals[nodes]
-            probability[at] += self._trusts[nodes] * (own - probability[at])
-
-        settled = count > 0
-        owner = np.repeat(np.arange(len(texts)), tokens.counts)
-        shape = (len(texts), len(tokens.vocabulary), len(self._totals))
-        left = np.ravel_multi_index((owner[~settled], tokens.ids[~settled], state[~settled]), shape)
-        left, uses = np.unique(left, return_counts=True)
-        left_owner, left_word, left_state = np.unravel_index(left, shape)
-        rest = struct_of(word=tokens.vocabulary.take(left_word), state=left_state, uses=uses)
+        known = np.zeros(len(texts), np.int64)
+        base, score = np.tile(tokens.counts * self._least, (2, 1))
+        rest = []
+        for keys, owner in self._lookups(tokens):
+            # Taken in order, one search finds in the cache what the last one read.
+            order = np.argsort(keys)
+            keys, owner = keys[order], owner[order]
+            found, places = find_sorted(keys, self._keys)
+            known += np.bincount(owner[found[self._bases[places] > 0]], minlength=len(texts))
+            base += np.bincount(owner[found], self._bases[places], len(texts))
+            score += np.bincount(owner[found], self._scores[places], len(texts))
+            rest.append((np.delete(keys, found), np.delete(owner, found)))
+        keys, owner = map(np.concatenate, zip(*rest))
+        order = np.argsort(owner, kind="stable")
         return struct_of(
             n_tokens=tokens.counts,
-            n_known=np.bincount(owner[settled], minlength=len(texts)),
-            base_score=np.bincount(owner, np.log10(base) * settled),
-            score=np.bincount(owner, np.log10(probability) * settled),
-            rest=lists_by_owner(rest, left_owner, len(texts)),
+            n_known=known,
+            base_score=base,
+            score=score,
+            rest=lists_by_owner(keys[order], owner[order], len(texts)),
         )
 
 
-def _score_by_join(tokens: DataFrame, model: SuffixTreeModel) -> DataFrame:
-    """The sums for each `row` over tokens given as `word`, `state` and number of `uses`.
+def _score_by_join(keys: DataFrame, model: SuffixTreeModel) -> DataFrame:
+    """The sums for each `row` over the weights of its `key`s.
 
-    A word that the head lacks, being long or rare in training, may still be common here. Such words
-    are found by a sketch and salted.
+    A key that the head lacks, being rare in training, may still be common here. Such keys are found
+    by a sketch and salted.
     """
-    common = heavy_hitters(tokens.select(F.xxhash64("word").alias("hash")), "hash", 1 / HOT_KEYS)
+    common = heavy_hitters(keys.select(F.xxhash64("key").alias("hash")), "hash", 1 / HOT_KEYS)
     hot = [row.hash for row in common.collect() if row.approx_rows >= MIN_HOT_ROWS]
-    by_word = model.counts.groupBy("word").agg(
-        F.map_from_entries(F.collect_list(F.struct("node", "n"))).alias("counts")
+    weighted = salted_join(keys, model.weights, "key", "left", hot)
+    return weighted.groupBy("row").agg(
+        F.count_if(F.col("base_score") > 0).alias("rest_n_known"),
+        F.sum("base_score").alias("rest_base_score"),
+        F.sum("score").alias("rest_score"),
     )
-    states = small_frame(
-        tokens.sparkSession,
-        (_linear_form(model, state) for state in range(len(model.totals))),
-        "state int, least double, terms array<struct<node: int, factor: double>>",
-    )
-    counted = salted_join(tokens, by_word, "word", "left", hot).join(F.broadcast(states), "state")
-
-    def count(node: Column | int) -> Column:
-        return F.zeroifnull(F.try_element_at("counts", F.lit(node)))
-
-    blended = F.aggregate("terms", "least", lambda p, term: p + term.factor * count(term.node))
-    base, uses = (count(ROOT) + 1) * model.unseen_probability, F.col("uses")
-    probability = F.when(F.col("state") == ROOT, base).otherwise(blended)
-    return counted.groupBy("row").agg(
-        F.sum(F.when(count(ROOT) > 0, uses)).alias("rest_n_known"),
-        F.sum(uses * F.log10(base)).alias("rest_base_score"),
-        F.sum(uses * F.log10(probability)).alias("rest_score"),
-    )
-
-
-def _linear_form(model: SuffixTreeModel, state: int) -> tuple[int, float, list[tuple[int, float]]]:
-    """A state's probabilities as a constant plus a factor times the count at each ancestor."""
-    terms, weight, node = [], 1.0, state
-    while node != ROOT:
-        terms.append((node, weight * model.trusts[node] / model.totals[node]))
-        weight *= 1 - model.trusts[node]
-        node = model.tree.parents[node]
-    least = weight * model.unseen_probability
-    return state, least, [*terms, (ROOT, least)]

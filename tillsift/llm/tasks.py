@@ -7,6 +7,7 @@ from functools import cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,26 @@ from tillsift.sources.filesystem import FileSystem
 from tillsift.sources.scratch import Scratch, snapshot
 
 _BROADCAST_BYTES = 16 << 20
+_MAX_SIEVE_CELLS = 1 << 21
+
+
+class HashSieve:
+    """A Bloom filter of a column of 64-bit hashes, small enough to broadcast however long that is.
+
+    Every hash of the column passes. So do a few others, which a later join has to drop.
+    """
+
+    def __init__(self, stored: DataFrame, column: str):
+        self._cells = np.zeros(min(1 << stored.count().bit_length(), _MAX_SIEVE_CELLS), np.int64)
+        cell = F.expr(f"shiftright({column}, 12) & {len(self._cells) - 1}")
+        bits = [f"shiftleft(1L, int(shiftright({column}, {by}) & 63))" for by in (0, 6)]
+        filled = stored.groupBy(cell).agg(F.expr(f"bit_or({' | '.join(bits)})")).toArrow()
+        self._cells[filled[0].to_numpy()] = filled[1].to_numpy()
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each signed hash may be in the column."""
+        cells = self._cells[(hashes >> 12) & (len(self._cells) - 1)]
+        return ((cells >> (hashes & 63)) & (cells >> ((hashes >> 6) & 63)) & 1).astype(bool)
 
 
 @cache

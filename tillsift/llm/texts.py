@@ -16,6 +16,13 @@ BATCH_BYTES = 1 << 20
 
 # The seed of Spark's `xxhash64`, so that both give a string the same hash.
 _HASH_SEED = 42
+_HASH_PRIMES = (
+    0x9E3779B185EBCA87,
+    0xC2B2AE3D27D4EB4F,
+    0x165667B19E3779F9,
+    0x85EBCA77C2B2AE63,
+    0x27D4EB2F165667C5,
+)
 
 CHARACTER_CLASSES = ("lower", "upper", "caseless", "digit", "space", "punctuation", "symbol", "odd")
 LETTER_CLASSES = 3
@@ -133,6 +140,21 @@ def hash_strings(strings: pa.StringArray) -> np.ndarray:
     return np.fromiter(hashes, np.uint64, len(strings))
 
 
+def hash_longs(values: np.ndarray) -> np.ndarray:
+    """The XXH64 of each signed 64-bit number, signed as Spark gives it."""
+
+    def rotated(bits: np.ndarray, by: int) -> np.ndarray:
+        return bits << np.uint64(by) | bits >> np.uint64(64 - by)
+
+    first, second, third, fourth, fifth = map(np.uint64, _HASH_PRIMES)
+    mixed = rotated(values.view(np.uint64) * second, 31) * first
+    mixed = rotated(mixed ^ (fifth + np.uint64(_HASH_SEED + 8)), 27) * first + fourth
+    for shift, factor in ((33, second), (29, third)):
+        mixed ^= mixed >> np.uint64(shift)
+        mixed *= factor
+    return (mixed ^ mixed >> np.uint64(32)).view(np.int64)
+
+
 def extend_hashes(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The hashes of sequences that have each grown by one value. All are unsigned 64-bit."""
     mixed = hashes * np.uint64(0x9E3779B97F4A7C15)
