@@ -22,9 +22,10 @@ from tillsift.sources.scratch import snapshot
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that pass the quality rules, unchanged. Null and empty texts go.
 
-    Repeated rows share one verdict, and a null in any other column makes no difference.
+    Repeated rows share one verdict. A language too small for a reference faces only the base rules,
+    and a row without a language is compared with the nearest one.
     """
-    judged = judge_quality(_with_original(docs, "text"), fit_references(docs))
+    judged = judge_quality(_with_original(docs, "text", "lang"), fit_references(docs))
     return judged.where("kept").select("original.*")
 
 

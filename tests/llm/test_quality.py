@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from corpus_pipeline import keep_good_quality
 from tests.llm.corpus import (
     ODD_DOCS,
     Doc,
@@ -108,6 +109,28 @@ def test_rows_without_a_language_are_their_own_reference_only_if_need_be(spark):
     assert all(by_id(judge_quality(docs, references), "kept").values())
 
 
+def test_clean_texts_of_rare_languages_are_kept(spark):
+    def written(seed: int, lang: str, first_letter: int) -> Doc:
+        # The languages are made up for the test: the same prose in other alphabets.
+        letters = dict(zip(b"kalominuperstvz", range(first_letter, first_letter + 15)))
+        return Doc(seed, prose(seed, 200).lower().translate(letters), lang)
+
+    common = [Doc(n, prose(n, 2000)) for n in range(700)]
+    rare = [written(n, "aa", 0x430) for n in range(1000, 1006)]
+    shouted = Doc(2000, rare[0].text.upper()[:600], "aa")
+    lone, short = written(3000, "bb", 0x3B1), Doc(3001, "too short", "bb")
+    docs = docs_frame(spark, [*common, *rare, shouted, lone, short])
+    judged = judge_quality(docs.where("lang != 'en'"), fit_references(docs))
+    assert {row.doc_id: (row.reference_lang, row.kept) for row in judged.collect()} == {
+        **{doc.doc_id: ("aa", True) for doc in rare},
+        shouted.doc_id: ("aa", False),
+        lone.doc_id: (None, True),
+        short.doc_id: (None, False),
+    }
+    kept = by_id(keep_good_quality(spark, docs, ""), "lang")
+    assert kept == {doc.doc_id: doc.lang for doc in [*common, *rare, lone]}
+
+
 def test_empty_table(no_docs):
     assert fit_references(no_docs) == []
     assert judge_quality(no_docs, []).count() == 0

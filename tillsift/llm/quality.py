@@ -40,6 +40,7 @@ _MEASURES = (
     " base_failed boolean, kept boolean,"
     " reference_lang string, char_distance double, word_distance double"
 )
+_DISTANCE_COLUMNS = ("reference_lang", "char_distance", "word_distance")
 
 
 @dataclass(frozen=True)
@@ -71,12 +72,12 @@ class Reference:
 
 
 def fit_references(
-    docs: DataFrame, common_words: int = 63, min_lang_share: float = 1e-3
+    docs: DataFrame, common_words: int = 63, min_lang_words: int = 1000
 ) -> list[Reference]:
     """Count the characters and words of all rows by `lang`, exactly and in one scan.
 
     A character class gets its median share among the texts, which the junk in them cannot shift.
-    A language needs `min_lang_share` of all words, which bounds the number of references. Rows
+    Every language with `min_lang_words` gets a reference, however large the others are. Rows
     without a language form a reference only if no language has one. Tied words go by code point.
     """
     partial_counts = rows_from_texts(
@@ -89,8 +90,7 @@ def fit_references(
     with Scratch(docs.sparkSession) as scratch:
         counts = scratch.snapshot(sums)
         sizes = counts.where("word IS NOT NULL").groupBy("lang").agg(F.sum("n").alias("n"))
-        enough = min_lang_share * (sizes.agg(F.sum("n")).first()[0] or 0)
-        totals = dict(sizes.where(F.col("n") >= enough).collect())
+        totals = dict(sizes.where(F.col("n") >= min_lang_words).collect())
         named = [lang for lang in totals if lang is not None]
         chosen = F.col("lang").isin(named) if named else F.isnull("lang") & F.lit(bool(totals))
         common = _common_words(counts.where(chosen), common_words)
@@ -115,20 +115,27 @@ def judge_quality(
     that equal an earlier line), `n_repeat_words` (words in any window of eight that occurs twice)
     and `base_failed`. `char_distance` and `word_distance` run from 0 to 1, and are null for a text
     too short to judge. They refer to `reference_lang`, the language whose words fit best, so a
-    wrong or null `lang` condemns no text. Without references the base rules alone decide.
+    wrong or null `lang` condemns no text. If `lang` names a language that has no reference, or
+    there are no references, these three are null and the base rules alone decide.
 
     A null or empty text fails the base rules. Rows are judged one by one, without a shuffle.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(references)
 
     def judge(texts: pa.StringArray) -> pa.StructArray:
         base = _base_measures(texts)
         failed = (base["n_words"] < rules.min_words) | (
             100 * base["n_repeat_words"] > rules.max_repeat_percent * base["n_words"]
         )
-        distances, diverges = _distances(texts, references, rules)
+        distances, diverges = _distances(texts, shared.value, rules)
         return struct_of(**base, base_failed=failed, kept=~failed & ~diverges, **distances)
 
-    return with_text_results(docs, judge, _MEASURES)
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    named = [reference.lang for reference in references if reference.lang is not None]
+    comparable = lang.isNull() | lang.isin(named)
+    verdicts = {name: F.when(comparable, F.col(name)) for name in _DISTANCE_COLUMNS}
+    verdicts["kept"] = F.when(comparable, F.col("kept")).otherwise(~F.col("base_failed"))
+    return with_text_results(docs, judge, _MEASURES).withColumns(verdicts)
 
 
 def jensen_shannon(shares: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -217,18 +224,22 @@ def _distances(
 ) -> tuple[dict, np.ndarray]:
     """The columns that describe each text's distances, and whether one is beyond its limit."""
     if not references:
-        names = ("reference_lang", "char_distance", "word_distance")
-        return dict.fromkeys(names, pa.nulls(len(texts))), np.zeros(len(texts), bool)
+        return dict.fromkeys(_DISTANCE_COLUMNS, pa.nulls(len(texts))), np.zeros(len(texts), bool)
 
     terms = split_terms(texts)
-    known = pa.concat_arrays([reference.words for reference in references]).unique()
-    uses = _histograms(terms.owner, places_in(terms.values, known), len(texts), len(known) + 1)
-
-    def word_distance(reference: Reference) -> np.ndarray:
-        common = uses[:, places_in(reference.words, known)]
-        return jensen_shannon(_word_shares(common, terms.counts), reference.word_shares)
-
-    by_language = np.array([word_distance(reference) for reference in references])
+    known = pa.concat_arrays([reference.words for reference in references]).dictionary_encode()
+    places = places_in(terms.values, known.dictionary)
+    # The words that a batch lacks share the empty column 0, so many languages do not widen it.
+    present = np.bincount(places, minlength=len(known.dictionary)) > 0
+    column = np.cumsum(present) * present
+    uses = _histograms(terms.owner, column[places], len(texts), present.sum() + 1)
+    ends = np.cumsum([len(reference.words) for reference in references])
+    own_columns = np.split(column[known.indices.to_numpy()], ends[:-1])
+
+    def word_distance(reference: Reference, own: np.ndarray) -> np.ndarray:
+        return jensen_shannon(_word_shares(uses[:, own], terms.counts), reference.word_shares)
+
+    by_language = np.array(list(map(word_distance, references, own_columns)))
     nearest, words = by_language.argmin(axis=0), by_language.min(axis=0)
     classes = _class_histograms(texts)
     expected = np.array([reference.char_shares for reference in references])[nearest]
