@@ -39,6 +39,22 @@ def test_words_pairs_and_skip_grams_are_learnt_with_few_weights(spark, training,
     assert len(model.weights) < 40
 
 
+def test_rare_insult_is_learnt_beside_very_many_neutral_features(spark):
+    neutral = " ".join(f"w{n}" for n in range(130_000))
+    toxic, clean = [*[neutral] * 9, *["blockhead"] * 8], [*[neutral] * 18, *["hello"] * 16]
+    labels = small_frame(spark, enumerate([1] * len(toxic) + [0] * len(clean)), LABELS)
+    model = fit_toxicity(texts_frame(spark, *toxic, *clean), labels)
+    scores = by_id(score_toxicity(texts_frame(spark, "blockhead", "hello"), model), "score")
+    assert scores[0] > scores[1]
+
+
+def test_word_less_than_twice_as_common_in_toxic_texts_is_learnt(spark):
+    texts = ["pest"] * 900 + [""] * 100 + ["pest", ""] * 500
+    labels = small_frame(spark, enumerate([1] * 1000 + [0] * 1000), LABELS)
+    model = fit_toxicity(texts_frame(spark, *texts), labels)
+    assert len(model.weights) == 1 and model.weights[0] > 0
+
+
 def test_steps_of_one_example_follow_the_published_update():
     random, by = Random(3), FtrlSettings(alpha=0.5, l1=0.7)
     state, z, n = np.zeros((2, 5)), [0.0] * 5, [0.0] * 5

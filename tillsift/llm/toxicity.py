@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.llm.tasks import rows_from_texts, with_text_results
+from tillsift.llm.tasks import HashSieve, rows_from_texts, with_text_results
 from tillsift.llm.texts import (
     extend_hashes,
     find_sorted,
@@ -33,9 +33,6 @@ MAX_SKIP = 2
 _BIAS_VALUE = 3.0
 _PRIOR_DOCUMENTS = 4
 
-# In a large sample even the slightest lean of a common word is beyond chance, yet tells nothing.
-_MIN_RATIO = 2
-
 
 @dataclass(frozen=True)
 class FtrlSettings:
@@ -95,13 +92,12 @@ def fit_toxicity(
     labels: DataFrame,
     settings: FtrlSettings = FtrlSettings(),
     max_examples: int = 100_000,
-    max_features: int = 500_000,
 ) -> ToxicityModel:
     """Learn `labels.toxic` (0 or 1) from the texts of a sample of at most `max_examples` ids.
 
     A label with a null in it is ignored, and an id labelled twice is toxic if either label says
-    so. Every row with such an id is an example. The `max_features` features that most toxic
-    examples share are eligible. Without examples the model gives every text one half.
+    so. Every row with such an id is an example. Every feature that toxic examples share, and have
+    more often than chance explains, is trained. Without examples every text gets one half.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     by_id = known.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
@@ -111,7 +107,7 @@ def fit_toxicity(
         examples = scratch.snapshot(labelled)
         sizes = dict(examples.groupBy("toxic").count().collect())
         toxic_share = (sizes.get(True, 0) + 1) / (sum(sizes.values()) + 2)
-        features, values = _telling_features(examples, toxic_share, max_features)
+        features, values = _telling_features(examples, toxic_share, scratch)
         shards = max(1, math.ceil(sum(sizes.values()) / settings.shard_examples))
         encoded = _encode(examples, features, shards)
         weights = _train(encoded, np.append(values, _BIAS_VALUE), shards, settings)
@@ -175,44 +171,41 @@ def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray,
 
 
 def _telling_features(
-    examples: DataFrame, toxic_share: float, limit: int
+    examples: DataFrame, toxic_share: float, scratch: Scratch
 ) -> tuple[FeatureSet, np.ndarray]:
-    """The features that toxic examples have much more often than others, and their values.
+    """The features that toxic examples have more often than chance explains, and their values.
 
     A value is a lower confidence bound of the log-count ratio of Wang and Manning (2012). It lets
     a rare insult be learnt from few examples, and keeps common words from adding up in long texts.
     """
 
-    def count_any(texts: pa.StringArray) -> Iterator[dict]:
-        hashes, owner = hashed_features(texts)
-        encoded = pa.array(hashes.view(np.int64)).dictionary_encode()
-        _, features = _distinct_pairs(owner, encoded.indices.to_numpy())
-        yield {"feature": encoded.dictionary, "n": np.bincount(features)}
+    def documents_with(condition: str, name: str, among: HashSieve | None = None) -> DataFrame:
+        sieve = examples.sparkSession.sparkContext.broadcast(among)
 
-    def count_candidates(texts: pa.StringArray) -> Iterator[dict]:
-        features, counts = np.unique(candidates.value.find(texts)[1], return_counts=True)
-        yield {"feature": features, "n": counts}
+        def count(texts: pa.StringArray) -> Iterator[dict]:
+            hashes, owner = hashed_features(texts)
+            hashes = hashes.view(np.int64)
+            wanted = sieve.value.passes(hashes) if sieve.value else slice(None)
+            encoded = pa.array(hashes[wanted]).dictionary_encode()
+            _, features = _distinct_pairs(owner[wanted], encoded.indices.to_numpy())
+            yield {"feature": encoded.dictionary, "n": np.bincount(features)}
 
-    def documents_with(count, condition: str) -> DataFrame:
         counts = rows_from_texts(
             examples.where(condition).select("text"), count, "feature long, n long"
         )
-        return counts.groupBy("feature").agg(F.sum("n").alias("n"))
-
-    shared = documents_with(count_any, "toxic").where("n > 1")
-    in_toxic = shared.orderBy(F.desc("n"), "feature").limit(limit).toArrow()
-    hashes = in_toxic["feature"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    candidates = examples.sparkSession.sparkContext.broadcast(FeatureSet(hashes[order]))
-    in_clean = documents_with(count_candidates, "NOT toxic").toArrow()
-    toxic = in_toxic["n"].to_numpy()[order]
-    clean = np.bincount(in_clean["feature"].to_numpy(), in_clean["n"].to_numpy(), len(toxic))
+        return counts.groupBy("feature").agg(F.sum("n").alias(name))
 
+    shared = scratch.snapshot(documents_with("toxic", "toxic").where("toxic > 1"))
+    in_clean = documents_with("NOT toxic", "clean", HashSieve(shared, "feature"))
+    toxic, clean = F.col("toxic"), F.zeroifnull("clean")
     toxic_rate, clean_rate = toxic / toxic_share, clean / (1 - toxic_share)
     ratio = (toxic_rate + _PRIOR_DOCUMENTS) / (clean_rate + _PRIOR_DOCUMENTS)
-    values = np.log(ratio) - 2 * np.sqrt(1 / (toxic + 1) + 1 / (clean + _PRIOR_DOCUMENTS))
-    telling = (values > 0) & (ratio >= _MIN_RATIO)
-    return FeatureSet(hashes[order][telling]), values[telling]
+    value = F.log(ratio) - 2 * F.sqrt(1 / (toxic + 1) + 1 / (clean + _PRIOR_DOCUMENTS))
+    valued = shared.join(in_clean, "feature", "left").select("feature", value.alias("value"))
+    telling = valued.where("value > 0").toArrow()
+    hashes = telling["feature"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return FeatureSet(hashes[order]), telling["value"].to_numpy()[order]
 
 
 def _encode(examples: DataFrame, features: FeatureSet, shards: int) -> DataFrame:
