@@ -67,6 +67,13 @@ def test_model_does_not_depend_on_the_partitioning(training, model):
     np.testing.assert_allclose(again.centroids, model.centroids, atol=1e-6)
 
 
+def test_each_of_hundreds_of_languages_gets_a_centroid(spark):
+    docs = [Doc(n, "".join(chr(0x4E00 + 5 * n + k) for k in range(5)), f"l{n}") for n in range(300)]
+    frame = docs_frame(spark, docs)
+    predicted = by_id(identify_languages(frame, fit_languages(frame)), "lang_pred")
+    assert predicted == {doc.doc_id: doc.lang for doc in docs}
+
+
 def test_odd_rows(odd_docs):
     docs = with_clashes(odd_docs, "score", "lang_pred", "buckets")
     rows = identify_languages(docs, fit_languages(docs)).collect()

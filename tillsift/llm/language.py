@@ -23,7 +23,7 @@ from tillsift.llm.texts import (
     code_points,
     struct_of,
 )
-from tillsift.operators.frames import small_frame
+from tillsift.sources.scratch import snapshot
 
 UNDETERMINED = "und"
 MAX_ORDER = 3
@@ -74,15 +74,14 @@ def fit_languages(
     docs: DataFrame,
     centroids_per_lang: int = 4,
     sample_per_lang: int = 1000,
-    sample_langs: int = 256,
     reject_ratio: float = 0.25,
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of the rows that have a language and a letter.
 
     Document frequencies are counted over all of them. The centroids are fitted to a sample, drawn
-    by a hash of the text, of at most `sample_per_lang` distinct texts for each of the
-    `sample_langs` commonest languages. A centroid's radius is the distance at which the cosine
-    falls to `reject_ratio` of its members' median. Without such rows the model knows no language.
+    by a hash of the text, of at most `sample_per_lang` distinct texts for every language, however
+    rare. A centroid's radius is the distance at which the cosine falls to `reject_ratio` of its
+    members' median. Without such rows the model knows no language.
     """
     usable = F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")
     labelled = docs.where(usable).select("text", "lang")
@@ -108,7 +107,7 @@ def fit_languages(
             }
         )
 
-    sample = _sample(labelled, sample_per_lang, sample_langs)
+    sample = _sample(labelled, sample_per_lang)
     vectors = with_text_results(
         sample, vectorize, "buckets array<short>, values array<float>", _BATCH_BYTES
     )
@@ -141,8 +140,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _sample(docs: DataFrame, per_lang: int, langs: int) -> DataFrame:
-    """The distinct texts with the lowest `draw`, up to `per_lang` in each of the commonest `langs`.
+def _sample(docs: DataFrame, per_lang: int) -> DataFrame:
+    """The distinct texts with the lowest `draw`, up to `per_lang` in each language.
 
     The draws are counted in narrow bands, and a language takes as many whole bands as fit. So no
     task has to sort the texts of a language.
@@ -151,13 +150,8 @@ def _sample(docs: DataFrame, per_lang: int, langs: int) -> DataFrame:
     banded = drawn.withColumn("band", F.floor(_BANDS_PER_DOUBLING * F.log2(F.col("draw") + 1.0)))
     bands = banded.groupBy("lang", "band").agg(F.count_distinct("draw").alias("texts"))
     so_far = F.sum("texts").over(Window.partitionBy("lang").orderBy("band"))
-    limits = (
-        bands.withColumn("fitting", F.when(so_far <= per_lang, F.col("band")))
-        .groupBy("lang")
-        .agg(F.max("fitting"), F.sum("texts").alias("texts"))
-    )
-    commonest = limits.orderBy(F.desc("texts"), "lang").drop("texts").take(langs)
-    cuts = F.broadcast(small_frame(docs.sparkSession, commonest, "lang string, last_band long"))
+    fitting = bands.withColumn("fitting", F.when(so_far <= per_lang, F.col("band")))
+    cuts = F.broadcast(snapshot(fitting.groupBy("lang").agg(F.max("fitting").alias("last_band"))))
     return banded.join(cuts, "lang").where("band <= last_band").dropDuplicates(["lang", "draw"])
 
 
