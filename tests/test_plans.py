@@ -99,3 +99,8 @@ def test_no_shuffle_carries_whole_files(spark, sample, settings):
         plan = spark._jvm.PythonSQLUtils.explainString(pieces._jdf.queryExecution(), "formatted")
     shuffled = re.findall(r"\) Exchange\nInput.*", plan)
     assert shuffled and not any("content" in columns for columns in shuffled)
+
+
+def test_centroid_report_is_built_from_its_tables_within_spark(planned):
+    files = " ".join(planned("gold_centroid_report").inputFiles())
+    assert "segment_models" in files and "model_centroids" in files

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsift.clustering import encoding, scoring
 from tillsift.clustering.comparison import crosswalk
-from tillsift.clustering.evaluation import centroid_report, evaluate_clusters
+from tillsift.clustering.evaluation import evaluate_clusters
 from tillsift.plans.gold import publish_segments, score_external_table
-from tillsift.queries.inputs import new_warehouse, saved_model, table
+from tillsift.queries.inputs import model_tables, new_warehouse, saved_model, table
 from tillsift.reports import segments
 from tillsift.retail.cleansing import cleaned
-from tillsift.retail.segmentation import FEATURES
+from tillsift.retail.segmentation import FEATURES, saved_centroid_report
 from tillsift.retail.tables import CLEAN, KEY, SEGMENTS
 from tillsift.sources.scratch import Scratch
 
@@ -64,7 +64,7 @@ def gold_feature_info(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_centroid_report(spark: SparkSession, folder: str) -> DataFrame:
     """The current model's centroids as amounts of money and mixes of categories."""
-    return centroid_report(spark, saved_model(spark, folder))
+    return saved_centroid_report(*model_tables(spark, folder))
 
 
 def encode_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -204,6 +204,24 @@ def read_model(
     )
 
 
+def saved_centroid_report(models: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Two rows per centroid of the current version: its unscaled amount, and its categories.
+
+    Tables without a version give no rows.
+    """
+    current = models.orderBy(F.desc("model_version")).limit(1)
+    rows = f"""inline(array(
+        named_struct('feature', '{FEATURES.numeric}',
+            'numerical_value', amount_z * amount_stddev + amount_mean,
+            'categorical_value', array()),
+        named_struct('feature', '{FEATURES.categorical}',
+            'numerical_value', double(NULL),
+            'categorical_value', transform(sort_array(category_weights),
+                entry -> named_struct('category', entry.category, 'value', entry.weight)))))"""
+    own = centroids.join(F.broadcast(current), "model_version")
+    return own.selectExpr("centroid_id", rows).orderBy("centroid_id", "feature")
+
+
 def centroid_rows(spark: SparkSession, models: Sequence[KMeansModel]) -> DataFrame:
     """The centroids of some models, in the form in which they are saved."""
 
