@@ -136,6 +136,29 @@ def test_scores_are_the_same_by_broadcast_and_by_join(spark, monkeypatch, head_s
     assert_scores(scored, enumerate(texts), plain)
 
 
+def test_fitting_reads_the_texts_twice_however_deep_the_tree(spark):
+    texts, read = chained_texts(60), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = texts_frame(spark, *texts)
+    assert fit_suffix_tree(docs.mapInArrow(counted, docs.schema)).depth == DEPTH
+    assert read.value == 2 * len(texts)
+
+
+def test_small_buckets_and_words_without_a_rank_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_BUCKET_TOKENS", 300)
+    monkeypatch.setattr(suffix_tree, "_RANKED_WORDS", 5)
+    texts = [*chained_texts(60), *["a hong kong b", "c hong kong d", "e kong a"] * 25]
+    model, plain = fit_suffix_tree(texts_frame(spark, *texts)), PlainTree(texts)
+    assert_states(model, plain)
+    texts += ["hong kong " * 2000, "a hong unseen b"]
+    assert_scores(score_texts(texts_frame(spark, *texts), model), enumerate(texts), plain)
+
+
 def test_every_state_has_a_whole_distribution(spark):
     texts = chained_texts(60)
     model, plain = fit_suffix_tree(texts_frame(spark, *texts)), PlainTree(texts)
