@@ -1,4 +1,8 @@
-"""Document tables that every operator has to cope with."""
+"""Document tables that every operator has to cope with, and a watch on the shuffle files."""
+
+import time
+from collections.abc import Callable
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -17,3 +21,22 @@ def odd_docs(spark, tmp_path_factory) -> DataFrame:
 @pytest.fixture(scope="session")
 def no_docs(spark) -> DataFrame:
     return docs_frame(spark, [])
+
+
+@pytest.fixture
+def shuffle_files_left(spark) -> Callable[[], set[Path]]:
+    """A function that lists this test's shuffle files, once Spark has had time to drop them."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = list(map(Path, disks.localDirsString()))
+
+    def stored() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def left() -> set[Path]:
+        deadline = time.monotonic() + 10
+        while stored() - before and time.monotonic() < deadline:
+            time.sleep(0.1)
+        return stored() - before
+
+    before = stored()
+    return left

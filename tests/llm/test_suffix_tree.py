@@ -159,6 +159,13 @@ def test_small_buckets_and_words_without_a_rank_change_no_score(spark, monkeypat
     assert_scores(score_texts(texts_frame(spark, *texts), model), enumerate(texts), plain)
 
 
+def test_fitting_leaves_no_shuffle_files(spark, shuffle_files_left):
+    before = spark.conf.get(tasks._SHUFFLE_CLEANUP)
+    fit_suffix_tree(texts_frame(spark, *chained_texts(20)), max_depth=2)
+    assert not shuffle_files_left()
+    assert spark.conf.get(tasks._SHUFFLE_CLEANUP) == before
+
+
 def test_every_state_has_a_whole_distribution(spark):
     texts = chained_texts(60)
     model, plain = fit_suffix_tree(texts_frame(spark, *texts)), PlainTree(texts)

@@ -42,7 +42,13 @@ from tillsift.llm.blocks import (
     to_varints,
     unpack,
 )
-from tillsift.llm.tasks import HashSieve, numbered, rows_from_texts, with_text_results
+from tillsift.llm.tasks import (
+    HashSieve,
+    numbered,
+    rows_from_texts,
+    shuffles_released,
+    with_text_results,
+)
 from tillsift.llm.texts import (
     bounded_slices,
     find_sorted,
@@ -203,7 +209,7 @@ def fit_suffix_tree(
     one. Without rows the model is the bare root, which gives every token the probability one.
     """
     spark, least = docs.sparkSession, max(min_count, 2)
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, shuffles_released(spark):
         words = snapshot(_count_words(docs))
         tokens, distinct = words.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
         book = spark.sparkContext.broadcast(_Codebook(words, tokens))

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
@@ -21,6 +22,7 @@ from tillsift.sources.scratch import Scratch, snapshot
 
 _BROADCAST_BYTES = 16 << 20
 _MAX_SIEVE_CELLS = 1 << 21
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class HashSieve:
@@ -62,6 +64,20 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(store.qualified(path))
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops an action's shuffle files as soon as the action ends.
+
+    Otherwise they stay until a garbage collection, and those of successive steps pile up on disk.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def with_fields(df: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names.
 
