@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import LONG_TEXT, ODD_DOCS, by_id, prose, texts_frame, with_clashes
+from tillsift.llm import toxicity
 from tillsift.llm.queries import toxicity_scores
 from tillsift.llm.toxicity import FtrlSettings, fit_toxicity, ftrl_step, score_toxicity
 from tillsift.operators.frames import small_frame
@@ -82,6 +83,28 @@ def test_model_does_not_depend_on_the_partitioning(training):
     np.testing.assert_allclose([one.bias, *one.weights], [many.bias, *many.weights])
 
 
+def test_feature_counts_leave_the_disk_before_training(training, monkeypatch, shuffle_files_left):
+    train, left = toxicity._train, []
+
+    def watched_train(*arguments):
+        left.append(shuffle_files_left())
+        return train(*arguments)
+
+    monkeypatch.setattr(toxicity, "_train", watched_train)
+    fit_toxicity(*training)
+    assert left == [set()]
+
+
+def test_examples_travel_at_a_byte_a_feature(spark):
+    text = prose(1, 200)
+    features = toxicity.FeatureSet(np.unique(toxicity.hashed_features(pa.array([text]))[0]))
+    examples = texts_frame(spark, text, None, text).selectExpr("*", "true AS toxic")
+    encoded, count = toxicity._encode(examples, features, 1).toArrow(), len(features.hashes)
+    assert list(map(len, encoded["gaps"].to_pylist())) == [count, 0, count]
+    decoded = toxicity._decode(encoded.combine_chunks().to_batches()[0], count)
+    assert decoded["features"].to_pylist() == [[*range(count + 1)], [count], [*range(count + 1)]]
+
+
 def test_odd_rows(spark, odd_docs):
     marks = [(1, 0), (2, 1), (3, 0), (4, None), (None, 1), (8, 0), (9, 1), (9, 0), (10, 1), (77, 1)]
     docs = with_clashes(odd_docs, "score", "predicted", "toxic", "features")

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.llm.tasks import HashSieve, rows_from_texts, with_text_results
+from tillsift.llm.blocks import from_varints, to_varints
+from tillsift.llm.tasks import HashSieve, rows_from_texts, shuffles_released, with_text_results
 from tillsift.llm.texts import (
     extend_hashes,
     find_sorted,
@@ -104,10 +105,11 @@ def fit_toxicity(
     with Scratch(docs.sparkSession) as scratch:
         sample = by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
         labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-        examples = scratch.snapshot(labelled)
-        sizes = dict(examples.groupBy("toxic").count().collect())
-        toxic_share = (sizes.get(True, 0) + 1) / (sum(sizes.values()) + 2)
-        features, values = _telling_features(examples, toxic_share, scratch)
+        with shuffles_released(docs.sparkSession):
+            examples = scratch.snapshot(labelled, compression="zstd")
+            sizes = dict(examples.groupBy("toxic").count().collect())
+            toxic_share = (sizes.get(True, 0) + 1) / (sum(sizes.values()) + 2)
+            features, values = _telling_features(examples, toxic_share, scratch)
         shards = max(1, math.ceil(sum(sizes.values()) / settings.shard_examples))
         encoded = _encode(examples, features, shards)
         weights = _train(encoded, np.append(values, _BIAS_VALUE), shards, settings)
@@ -209,22 +211,34 @@ def _telling_features(
 
 
 def _encode(examples: DataFrame, features: FeatureSet, shards: int) -> DataFrame:
-    """Each example's `shard`, `draw`, `toxic` and `features`, the constant one last."""
+    """Each example's `shard`, `draw`, `toxic` and the `gaps` between its features' numbers."""
 
     def numbers(texts: pa.StringArray) -> pa.StructArray:
         owner, found = features.find(texts)
-        return struct_of(features=lists_by_owner(found, owner, len(texts)))
+        listed = lists_by_owner(found, owner, len(texts))
+        gaps = np.where(np.diff(owner, prepend=-1) > 0, found, np.diff(found, prepend=0))
+        return struct_of(features=listed, gaps=to_varints(gaps, listed.offsets.to_numpy()))
 
     draw = F.xxhash64("doc_id", "features")
-    numbered = with_text_results(examples, numbers, "features array<int>")
+    numbered = with_text_results(examples, numbers, "features array<int>, gaps binary")
     return numbered.select(
         F.pmod(draw, F.lit(shards)).cast("int").alias("shard"),
         draw.alias("draw"),
         "toxic",
-        F.array_append("features", len(features.hashes)).alias("features"),
+        "gaps",
     )
 
 
+def _decode(examples: pa.RecordBatch, constant: int) -> pa.RecordBatch:
+    """Each example's `toxic` and `features`, the `constant` one last."""
+    gaps, bounds = from_varints(examples["gaps"])
+    sums = np.concatenate([[0], np.cumsum(gaps)])
+    found = sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds))
+    numbers = np.insert(found, bounds[1:], constant).astype(np.int32)
+    features = pa.ListArray.from_arrays((bounds + np.arange(len(bounds))).astype(np.int32), numbers)
+    return pa.record_batch({"toxic": examples["toxic"], "features": features})
+
+
 def _train(
     encoded: DataFrame, values: np.ndarray, shards: int, settings: FtrlSettings
 ) -> np.ndarray:
@@ -237,7 +251,7 @@ def _train(
     def learn(examples: pa.Table) -> pa.Table:
         own = state.copy()
         steps = examples.sort_by("draw").combine_chunks().to_batches(settings.step_examples)
-        for step in steps * settings.epochs:
+        for step in [_decode(step, len(values) - 1) for step in steps] * settings.epochs:
             ftrl_step(*own, step, values, settings)
         z, n = own - state
         changed = np.flatnonzero((z != 0) | (n != 0))

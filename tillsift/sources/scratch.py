@@ -55,10 +55,10 @@ class Scratch:
         """An unused path within this folder."""
         return f"{self._root}/{uuid4().hex}"
 
-    def snapshot(self, df: DataFrame) -> DataFrame:
+    def snapshot(self, df: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute `df` once, and return a DataFrame that reads exactly those rows."""
         path = self.new_path()
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
