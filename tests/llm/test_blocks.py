@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tillsift.llm.blocks import pack, unpack
+from tillsift.llm.blocks import from_varints, pack, to_varints, unpack
 
 EDGES = [0, 1, 127, 128, 2**14 - 1, 2**14, 2**33, 2**56, 2**63 - 1, -(2**63), -1]
 
@@ -28,3 +28,19 @@ def test_close_numbers_take_a_byte_each():
     numbers = np.arange(10_000)
     blocks = pack(numbers % 4, [2**40 + numbers, 2**50 + numbers % 100])
     assert len(blocks) == 4 and blocks.nbytes < 2.1 * len(numbers)
+
+
+@pytest.mark.parametrize("bits", [0, 7, 8, 21, 22, 28, 29, 56, 57, 64])
+def test_varints_of_every_length_side_by_side(bits):
+    def spelt(number: int) -> bytes:
+        return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + spelt(number >> 7)
+
+    edges = [0, *(number for at in range(bits) for number in (1 << at, (2 << at) - 1))]
+    numbers = np.random.default_rng(1).choice(np.array(edges, np.uint64), 2000)
+    bounds = np.array([0, 0, 1, 700, 700, 2000, 2000])
+    encoded = to_varints(numbers.view(np.int64), bounds)
+    parts = np.split(numbers, bounds[1:-1])
+    assert encoded.to_pylist() == [b"".join(map(spelt, part.tolist())) for part in parts]
+    values, found = from_varints(encoded[2:])
+    assert values.view(np.uint64).tolist() == numbers[1:].tolist()
+    assert found.tolist() == (bounds[2:] - 1).tolist()

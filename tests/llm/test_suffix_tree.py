@@ -98,6 +98,18 @@ def assert_scores(scored, docs, plain: PlainTree) -> None:
     np.testing.assert_allclose([row[3:] for row in found], [row[3:] for row in expected], 1e-9)
 
 
+def most_rows(df) -> int:
+    """Run `df`, and find the most rows that any step of its plan gave."""
+    df.collect()
+    steps, most = [df._jdf.queryExecution().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        steps += map(step.children().apply, range(step.children().size()))
+        rows = step.metrics().get("numOutputRows")
+        most = max(most, rows.get().value() if rows.isDefined() else 0)
+    return most
+
+
 def test_only_contexts_that_matter_are_kept(spark):
     texts = chained_texts(500)
     min_count = count_of(0.02, texts)
@@ -159,6 +171,33 @@ def test_small_buckets_and_words_without_a_rank_change_no_score(spark, monkeypat
     assert_scores(score_texts(texts_frame(spark, *texts), model), enumerate(texts), plain)
 
 
+def test_scoring_makes_few_rows_a_text_however_many_buckets(spark, settings, monkeypatch):
+    texts, rows, store = chained_texts(600), [], suffix_tree.snapshot
+    with monkeypatch.context() as small:
+        small.setattr(suffix_tree, "_BUCKET_TOKENS", 200)
+        model = fit_suffix_tree(texts_frame(spark, *texts[:60]))
+
+    def measured(df):
+        rows.append(most_rows(df))
+        return store(df)
+
+    settings({"spark.sql.adaptive.enabled": "false"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    monkeypatch.setattr(suffix_tree, "_ROWS_PER_RANGE", 64)
+    monkeypatch.setattr(suffix_tree, "snapshot", measured)
+    scored = measured(score_texts(texts_frame(spark, *texts), model))
+    assert_scores(scored, enumerate(texts), PlainTree(texts[:60]))
+    assert len(texts) <= max(rows) <= 4 * len(texts)
+
+
+def test_partial_sums_add_up_across_batches(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    size = suffix_tree._ROWS_PER_RANGE
+    lists = [(0, [0, size - 1], [0.5, -1.0])] * 5 + [(2**30, [7], [3.0])]
+    sums = suffix_tree._add_up_gains(spark.createDataFrame(lists, suffix_tree._PARTIAL_GAINS))
+    assert sorted(sums.collect()) == [(0, 2.5), (size - 1, -5.0), (2**30 * size + 7, 3.0)]
+
+
 def test_fitting_leaves_no_shuffle_files(spark, shuffle_files_left):
     before = spark.conf.get(tasks._SHUFFLE_CLEANUP)
     fit_suffix_tree(texts_frame(spark, *chained_texts(20)), max_depth=2)

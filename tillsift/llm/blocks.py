@@ -22,44 +22,59 @@ BLOCKS = "bucket int, bases array<long>, columns array<binary>"
 
 def to_varints(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """The 64-bit numbers between consecutive `bounds`, at seven bits a byte."""
-    left = values.view(np.uint64)
-    sizes = np.ones(len(left), np.uint8)
-    for bits in range(7, int(left.max(initial=0)).bit_length(), 7):
-        sizes += left >= np.uint64(1 << bits)
-    starts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-    data, at = np.empty(starts[-1], np.uint8), starts[:-1]
-    while len(at):
-        more = left > 127
-        data[at] = left.astype(np.uint8) | more.view(np.uint8) << 7
-        longer = np.flatnonzero(more)
-        at, left = at[longer] + 1, left[longer] >> np.uint64(7)
-    return strings_of(data, starts[bounds]).view(pa.binary())
+    numbers = values.view(np.uint64)
+    if numbers.max(initial=0) < 128:
+        return strings_of(numbers.astype(np.uint8), bounds).view(pa.binary())
+    # Most numbers fit three bytes. Only the others need 64-bit arithmetic.
+    low, wide = numbers.astype(np.uint32), np.flatnonzero(numbers >= np.uint64(1 << 21))
+    low[wide] |= 1 << 21
+    high = numbers[wide] >> np.arange(21, 64, 7, dtype=np.uint64)[:, None]
+    sizes = (low >= 1 << 7).view(np.uint8) + (low >= 1 << 14) + 1
+    sizes[wide] += (high > 0).sum(axis=0, dtype=np.uint8)
+    starts = np.concatenate([[0], sizes], dtype=np.int64)
+    np.cumsum(starts, out=starts)
+    data = np.empty(starts[-1] + 9, np.uint8)
+    # Last bytes first: what lands beyond a number's end is overwritten by the numbers after it.
+    for byte in reversed(range(10)):
+        at, left = (starts[:-1], low >> 7 * byte) if byte < 3 else (starts[wide], high[byte - 3])
+        data[byte:][at] = left.astype(np.uint8) | (left > 127).view(np.uint8) * np.uint8(128)
+    return strings_of(data[: starts[-1]], starts[bounds]).view(pa.binary())
 
 
 def from_varints(encoded: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds that `to_varints` was given."""
     data, bounds = utf8_bytes(encoded.cast(pa.binary()))
-    ends = np.flatnonzero(data < 128)
-    values = data[ends].astype(np.int64)
-    longer = np.flatnonzero(data[ends - 1] > 127)
-    at = ends[longer] - 1
-    while len(at):
-        values[longer] = values[longer] << 7 | data[at] & 127
-        more = np.flatnonzero(data[at - 1] > 127)
-        longer, at = longer[more], at[more] - 1
-    return values, np.searchsorted(ends, bounds)
+    last = data < 128
+    if last.all():
+        return data.astype(np.int64), bounds.astype(np.int64)
+    starts = np.flatnonzero(np.roll(last, 1))
+    padded = np.append(data, np.zeros(3, np.uint8))
+    windows = np.ndarray(len(data), "<u4", padded, strides=1).copy()
+    return _read_varints(windows, starts), np.searchsorted(starts, bounds)
+
+
+def _read_varints(windows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The numbers at `starts`. `windows` has the four bytes from each place on, as one number."""
+    bits = windows.take(starts)
+    stops = ~bits & 0x80808080
+    bits &= stops ^ (stops - 1)
+    bits = bits & 0x007F007F | bits >> 1 & 0x3F803F80
+    values = (bits & 0x3FFF | bits >> 2 & 0x0FFFC000).astype(np.int64)
+    longer = np.flatnonzero(stops == 0)
+    if len(longer):
+        values[longer] |= _read_varints(windows, starts[longer] + 4) << 28
+    return values
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal whole numbers begins."""
+    return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
 
 
 def pack(bucket: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
     """A block for each distinct `bucket`, holding its rows of the 64-bit `columns`."""
-    # Sorting one number made of bucket, first column and place is far faster than an argsort.
-    place_bits = len(bucket).bit_length()
-    lead_bits = 63 - place_bits - int(bucket.max(initial=0)).bit_length()
-    lead = np.minimum(columns[0].view(np.uint64), np.uint64((1 << lead_bits) - 1)).view(np.int64)
-    keys = (bucket.astype(np.int64, copy=False) << lead_bits | lead) << place_bits
-    keys = np.sort(keys | np.arange(len(keys)))
-    bucket, order = keys >> (lead_bits + place_bits), keys & ((1 << place_bits) - 1)
-    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    bucket, order = _block_order(bucket, columns[0].view(np.uint64))
+    starts = run_starts(bucket)
     bounds = np.append(starts, len(bucket))
     bases, encoded = [], []
     for column in columns:
@@ -82,6 +97,22 @@ def pack(bucket: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
     return pa.table({"bucket": buckets, "bases": by_block(bases), "columns": by_block(encoded)})
 
 
+def _block_order(bucket: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets and places of the rows, sorted by bucket and the unsigned `first` column."""
+    place_bits, bucket_bits = len(bucket).bit_length(), int(bucket.max(initial=0)).bit_length()
+    if bucket_bits <= 16 and np.all(first[:-1] <= first[1:]):
+        # NumPy sorts 16-bit numbers in linear time.
+        order = np.argsort(bucket.astype(np.uint16), kind="stable")
+        return bucket[order], order
+    # Sorting one number made of bucket, first column and place is far faster than an argsort.
+    lead_bits = 63 - place_bits - bucket_bits
+    lead = np.minimum(first, np.uint64((1 << lead_bits) - 1)).view(np.int64)
+    keys = (bucket.astype(np.int64, copy=False) << lead_bits | lead) << place_bits
+    keys |= np.arange(len(keys))
+    keys.sort()
+    return keys >> (lead_bits + place_bits), keys & ((1 << place_bits) - 1)
+
+
 def unpack(blocks: pa.Table, width: int) -> list[np.ndarray]:
     """The columns, end to end, of those blocks that have `width` of them."""
     blocks = blocks.filter(pc.equal(pc.list_value_length(blocks["bases"]), width))

@@ -39,6 +39,7 @@ from tillsift.llm.blocks import (
     from_varints,
     map_tables,
     pack,
+    run_starts,
     to_varints,
     unpack,
 )
@@ -72,8 +73,10 @@ _BATCH_BYTES = 4 << 20
 _BUCKET_TOKENS = 750_000
 _RANKED_WORDS = 1_000_000
 _ROWS_PER_RANGE = 1 << 13
+_MAX_WAVES = 4
 _CONTEXTS = "context long, parent long, total long, word long"
 _STATES = f"{_CONTEXTS}, trust double"
+_PARTIAL_GAINS = "range long, place array<short>, gain array<double>"
 
 
 class _Codebook:
@@ -96,6 +99,8 @@ class _Codebook:
         self._sorted = self._hashes[self._ranks]
         partitions = shuffle_partitions(words.sparkSession)
         self.buckets = partitions * math.ceil(self._tokens / partitions / _BUCKET_TOKENS)
+        first, last = self.span(np.arange(self.size))
+        self._only_bucket = np.append(np.where(first == last, first, -1), -1).astype(np.int32)
 
     def codes(self, hashes: np.ndarray) -> np.ndarray:
         # Taken in order, one search finds in the cache what the last one read.
@@ -109,8 +114,9 @@ class _Codebook:
         return np.minimum(codes.view(np.uint64), np.uint64(self.size)).view(np.int64)
 
     def hashes(self, codes: np.ndarray) -> np.ndarray:
-        ranks = self.ranks(codes)
-        return np.where(ranks < self.size, self._hashes[ranks], codes)
+        hashes = self._hashes.take(codes, mode="clip")
+        np.copyto(hashes, codes, where=codes.view(np.uint64) >= self.size)
+        return hashes
 
     def counts(self, codes: np.ndarray) -> np.ndarray:
         """Each word's count, or zero if it has no rank."""
@@ -123,8 +129,11 @@ class _Codebook:
 
     def bucket(self, previous: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """The bucket of the grams that end in each pair of words."""
-        start, length = self._stretch(previous)
-        return self._bucket_at(start + self.hashes(codes) % length)
+        bucket = self._only_bucket.take(self.ranks(previous))
+        at = np.flatnonzero(bucket < 0)
+        start, length = self._stretch(previous[at])
+        bucket[at] = self._bucket_at(start + self.hashes(codes[at]) % length)
+        return bucket
 
     def _stretch(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's part of a line of all tokens. A very common one crosses many buckets."""
@@ -279,20 +288,28 @@ def _columns(table: pa.Table, *names: str) -> list[np.ndarray]:
     return [table[name].to_numpy() for name in names]
 
 
+def _finder(keys: np.ndarray, values: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the value of each wanted key, or zero."""
+    index, padded = pd.Index(keys), np.append(values, 0)
+    return lambda wanted: padded[index.get_indexer(wanted)]
+
+
 def _look_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The value of each wanted key, or zero."""
-    return np.append(values, 0)[pd.Index(keys).get_indexer(wanted)]
+    return _finder(keys, values)(wanted)
 
 
 def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct key, in ascending order, one of its places and the sum of its values."""
     # A fast sort of the high bits, which carry the places along, leaves the argsort little to do.
     low = (1 << len(keys).bit_length()) - 1
-    order = np.sort(keys & ~low | np.arange(len(keys))) & low
-    nearly = keys[order]
-    mended = np.argsort(nearly, kind="stable")
-    order, ordered = order[mended], nearly[mended]
-    starts = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
+    order = keys & ~low | np.arange(len(keys))
+    order.sort()
+    order &= low
+    ordered = keys[order]
+    if np.any(ordered[:-1] > ordered[1:]):
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    starts = run_starts(ordered)
     return order[starts], np.add.reduceat(values[order], starts)
 
 
@@ -577,7 +594,10 @@ def _bucket_copies(rows: DataFrame, book: Broadcast) -> np.ndarray:
 def _score_in_buckets(rows: DataFrame, model: SuffixTreeModel) -> DataFrame:
     """Each `row`'s `gain` over the root: the sum of the weights of its contexts and grams.
 
-    A token goes to its bucket once, with as much of its history as may be a state.
+    A token goes to its bucket once, with as much of its history as may be a state. A bucket gives
+    back one partial sum for each text that it met, so with many buckets there is nearly one a
+    token. The buckets are therefore scored in a few waves, each of which leaves one row a text and
+    drops its shuffle files before the next begins.
     """
     spark, book = rows.sparkSession, model.codebook
     levels, unseen = model.depth, model.unseen_probability
@@ -602,14 +622,19 @@ def _score_in_buckets(rows: DataFrame, model: SuffixTreeModel) -> DataFrame:
     def score(blocks: pa.Table, states: pa.Table) -> pa.Table:
         asked, counts = blocks.filter(blocks["asked"]), blocks.filter(pc.invert(blocks["asked"]))
         weights = _gram_weights(counts, states, book.value, levels, unseen)
-        lookups = []
+        known, trusts = _columns(states, "context", "trust")
+        of_context = _finder(known, np.log10(1 - trusts))
+        of_gram = _finder(*_columns(weights, "key", "score"))
+        partial = []
         for depth in range(1, levels + 1):
             row, *runs = unpack(asked, depth + 2)
-            lookups += [(row, context, gram) for context, _, gram in _suffixes(runs, book.value)]
-        row, context, gram = map(np.concatenate, zip(*lookups))
-        known, trusts = _columns(states, "context", "trust")
-        gain = _look_up(context, known, np.log10(1 - trusts))
-        at, gain = _sum_by(row, gain + _look_up(gram, *_columns(weights, "key", "score")))
+            suffixes = _suffixes(runs, book.value)
+            gain = sum(of_context(context) + of_gram(gram) for context, _, gram in suffixes)
+            # A block holds the tokens of a text side by side.
+            starts = run_starts(row)
+            partial.append((row[starts], np.add.reduceat(gain, starts)))
+        row, gain = map(np.concatenate, zip(*partial))
+        at, gain = _sum_by(row, gain)
         ranges, owner = np.unique(row[at] // _ROWS_PER_RANGE, return_inverse=True)
         place = (row[at] % _ROWS_PER_RANGE).astype(np.int16)
         lists = [lists_by_owner(values, owner, len(ranges)) for values in (place, gain)]
@@ -621,10 +646,32 @@ def _score_in_buckets(rows: DataFrame, model: SuffixTreeModel) -> DataFrame:
         table.join(targets, "bucket").drop("bucket").withColumnRenamed("copy", "bucket")
         for table in (model.counts, _in_buckets(model.states.drop("parent"), book).drop("word"))
     )
-    asked = _from_tokens(rows, book, deal, BLOCKS).withColumn("asked", F.lit(True))
-    blocks = asked.unionByName(counts.withColumn("asked", F.lit(False)))
-    buckets = by_bucket(blocks).cogroup(by_bucket(states))
-    lists = buckets.applyInArrow(score, "range long, place array<short>, gain array<double>")
-    parts = lists.repartition("range").selectExpr("range", "inline(arrays_zip(place, gain))")
-    sums = parts.groupBy("range", "place").agg(F.sum("gain").alias("gain"))
-    return sums.selectExpr(f"range * {_ROWS_PER_RANGE} + place AS row", "gain")
+    partitions = shuffle_partitions(spark)
+    waves, sums = min(max(len(originals) // partitions, 1), _MAX_WAVES), []
+    with Scratch(spark) as scratch, shuffles_released(spark):
+        asked, states = map(scratch.snapshot, (_from_tokens(rows, book, deal, BLOCKS), states))
+        asked = asked.withColumn("asked", F.lit(True))
+        blocks = asked.unionByName(counts.withColumn("asked", F.lit(False)))
+        for wave in range(waves):
+            # Every wave has buckets for all partitions.
+            due = f"(bucket DIV {partitions}) % {waves} = {wave}"
+            buckets = by_bucket(blocks.where(due)).cogroup(by_bucket(states.where(due)))
+            sums.append(snapshot(_add_up_gains(buckets.applyInArrow(score, _PARTIAL_GAINS))))
+    return union_all(sums).groupBy("row").agg(F.sum("gain").alias("gain"))
+
+
+def _add_up_gains(partial: DataFrame) -> DataFrame:
+    """Each `row`'s `gain`, unless zero. A range of rows is summed in one array of fixed size."""
+    size = _ROWS_PER_RANGE
+
+    def add_up(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size)
+        for batch in batches:
+            place, gain = (batch[name].flatten().to_numpy() for name in ("place", "gain"))
+            sums += np.bincount(place, gain, size)
+        at = np.flatnonzero(sums)
+        yield pa.record_batch({"row": key[0].as_py() * size + at, "gain": sums[at]})
+
+    return partial.groupBy("range").applyInArrow(add_up, "row long, gain double")
