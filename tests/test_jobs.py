@@ -6,6 +6,7 @@ The broken files and rows are made up for the tests.
 import os
 from dataclasses import replace
 from datetime import date, datetime
+from unittest.mock import Mock, create_autospec
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,9 +27,10 @@ from tests.support import (
 )
 from tillsift.operators.checks import GateFailure
 from tillsift.operators.frames import small_frame
-from tillsift.plans import gold
+from tillsift.plans import gold, incremental
 from tillsift.plans.bronze import append_landing, load_snapshot
 from tillsift.plans.incremental import refresh_from_landing
+from tillsift.plans.publishing import upsert
 from tillsift.plans.silver import build_silver, merge_feed, publish_pair, read_pair
 from tillsift.queries.silver import silver_atomic_pair_publish
 from tillsift.retail.segmentation import TRANSACTION_MODEL
@@ -39,6 +41,7 @@ from tillsift.retail.tables import (
     FEED_REJECTED,
     FILES_SCHEMA,
     FOR_MERGING,
+    KEY,
     LANDED,
     LANDED_REJECTED,
     MANIFEST,
@@ -49,6 +52,7 @@ from tillsift.retail.tables import (
 )
 from tillsift.sources import csv
 from tillsift.sources.csv import UnsoundCsv
+from tillsift.sources.scratch import Scratch
 
 
 def one_of_each(spark, name: str):
@@ -146,6 +150,57 @@ def test_recurring_job_catches_up_after_a_stop_between_any_two_layers(spark, lay
     assert layers.release(SEGMENTS.group).number == 2
 
 
+def drop_of(spark, day: int, *rows: dict):
+    landed = (f"{day}.csv", datetime(2024, 4, day), csv_bytes(*rows))
+    return small_frame(spark, [landed], FILES_SCHEMA)
+
+
+@pytest.mark.parametrize(
+    ("removed_notes", "days"), [((), {"10", "11"}), ((1,), {"09", "10", "11"})]
+)
+def test_scoring_reads_only_the_days_that_silver_has_rewritten_if_the_notes_tell(
+    spark, layers, monkeypatch, removed_notes, days
+):
+    for day in (10, 11):
+        files = drop_of(spark, day, raw_row(f"T{day}", purchase_date=f"2024-03-{day}"))
+        append_landing(layers, files)
+        incremental.merge_landed(layers)
+    for number in removed_notes:
+        layers.files.remove(layers.note_path(CLEAN.group, number))
+    look_up = Mock(wraps=incremental.look_up_keys)
+    monkeypatch.setattr(incremental, "look_up_keys", look_up)
+    incremental.score_landed(layers)
+    assert {os.path.dirname(file)[-2:] for file in look_up.call_args.args[0].inputFiles()} == days
+    assert column_of(layers.read(SEGMENTS)) == ["T1", "T10", "T11"]
+
+
+@pytest.mark.parametrize("layout", [None, FOR_MERGING], ids=["flat", "day"])
+def test_gold_follows_silver_through_odd_and_empty_drops(spark, warehouse, model, layout):
+    untouched = clean_row("T2", purchase_date=date(2024, 3, 20))
+    stored = clean_frame(spark, clean_row("T1"), untouched)
+    warehouse.replace(CLEAN, stored, FOR_MERGING)
+    gold.publish_segments(warehouse, stored, TRANSACTION_MODEL.save(warehouse, model), layout)
+    refused = raw_row("T2", amount="?"), raw_row(""), raw_row("NULL")
+    moved = raw_row(" T1", purchase_date="2024-05-01")
+    for day, rows in enumerate([(), refused, (raw_row("T1"), moved, moved, *refused)], start=1):
+        refresh_from_landing(warehouse, drop_of(spark, day, *rows))
+    expected = [clean_row("T1", purchase_date=date(2024, 5, 1)), untouched]
+    assert dicts_of(warehouse.read(CLEAN)) == expected
+    assert dicts_of(warehouse.read(SEGMENTS)) == [row | {"cluster_id": 1} for row in expected]
+    assert warehouse.read(LANDED_REJECTED).count() == 6
+
+
+def test_upsert_without_an_order_copies_its_changes_once(spark, layers, monkeypatch):
+    snapshot = create_autospec(Scratch.snapshot, side_effect=Scratch.snapshot)
+    monkeypatch.setattr(Scratch, "snapshot", snapshot)
+    with layers.draft() as draft:
+        moved = draft.read(SEGMENTS).withColumn("purchase_date", F.lit(date(2024, 3, 11)))
+        assert upsert(draft, SEGMENTS, moved, KEY) == ["2024-03-09", "2024-03-11"]
+        draft.publish()
+    assert column_of(layers.read(SEGMENTS), "purchase_date") == [date(2024, 3, 11)]
+    assert snapshot.call_count == 1
+
+
 @pytest.mark.parametrize("order", [(0, 1, 0), (1, 0)])
 def test_old_version_never_undoes_a_later_one(spark, layers, order):
     versions = [feed_row(1, hour=1, amount="10"), feed_row(2, hour=2, amount="20")]

@@ -161,6 +161,17 @@ def test_lookup_skips_files_and_shuffles_only_what_the_sieve_passes(spark, tmp_p
     assert column_of(found, "id") == [7, 90_000]
 
 
+def test_lookup_of_many_keys_needs_one_range_despite_nulls_and_repeats(spark, tmp_path):
+    spark.range(10_000).selectExpr("nullif(id, 0) AS id").write.parquet(str(tmp_path / "history"))
+    history = spark.read.parquet(str(tmp_path / "history"))
+    wanted = list(range(2000, 8000, 3))
+    keys = small_frame(spark, zip([None, *wanted, *wanted]), "id long")
+    found = sieve.look_up_keys(history, keys, "id")
+    assert column_of(found, "id") == wanted
+    assert sieve.look_up_keys(history, keys.where("id IS NULL"), "id").isEmpty()
+    assert "GreaterThanOrEqual(id,2000), LessThanOrEqual(id,7997)" in plan_of(found)
+
+
 def test_repeated_rows_are_spread(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(frames, "_COPIES_PER_CHUNK", 100)
     rows = small_frame(spark, [("a", 1), ("b", 100), ("c", 10_001)], "id string, n bigint")

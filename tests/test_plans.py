@@ -91,6 +91,11 @@ def test_silver_audit_reads_bronze_once_and_shuffles_rows_once(planned):
     assert plan.count("Exchange hashpartitioning") <= 3
 
 
+def test_prediction_gate_leaves_its_row_checks_to_the_parquet_reader(planned):
+    pushed = " ".join(re.findall(r"PushedFilters: \[.*?\]", plan_of(planned("prediction_gate"))))
+    assert "IsNull(item_category)" in pushed and "IsNull(cluster_id)" in pushed
+
+
 def test_no_shuffle_carries_whole_files(spark, sample, settings):
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     files = table(spark, sample, "landing_files")

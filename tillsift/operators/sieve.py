@@ -16,6 +16,10 @@ _BITS_PER_KEY = 3
 
 _KEY_RANGES = 16
 
+# A cut between ranges leaves out only the gap between two neighbouring keys. With more keys than
+# this, the cuts hit under 2% of the gaps, which is not worth sampling and shuffling the keys for.
+_MOST_KEYS_TO_CUT = 1000
+
 
 def mark_likely_keys(
     df: DataFrame, key: Column, keys: DataFrame, other_key: Column, name: str
@@ -52,7 +56,15 @@ def look_up_keys(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     table that is sorted by its key.
     """
     keys = keys.select(key).dropna()
-    blocks = keys.repartitionByRange(_KEY_RANGES, key).groupBy(F.spark_partition_id())
-    ranges = blocks.agg(F.min(key), F.max(key)).collect()
-    nearby = any_of([F.lit(False), *(F.col(key).between(low, high) for _, low, high in ranges)])
+    ranges = _key_ranges(keys, key)
+    nearby = any_of([F.lit(False), *(F.col(key).between(low, high) for low, high in ranges)])
     return likely_with_keys(stored.where(nearby), keys, key).join(keys, key, "left_semi")
+
+
+def _key_ranges(keys: DataFrame, key: str) -> list[tuple]:
+    """Pairs of a lowest and a highest key that together cover all the keys."""
+    count, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
+    if count > _MOST_KEYS_TO_CUT:
+        return [(lowest, highest)]
+    blocks = keys.repartitionByRange(_KEY_RANGES, key).groupBy(F.spark_partition_id())
+    return [(low, high) for _, low, high in blocks.agg(F.min(key), F.max(key)).collect()]

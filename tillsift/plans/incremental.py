@@ -33,7 +33,7 @@ from tillsift.retail.tables import (
 from tillsift.session import concurrently
 from tillsift.sources.scratch import Scratch
 from tillsift.sources.tables import Table
-from tillsift.sources.warehouse import Draft, Warehouse
+from tillsift.sources.warehouse import Draft, Release, Warehouse
 
 LANDED_THROUGH = "landed_through"
 
@@ -74,10 +74,10 @@ def score_landed(warehouse: Warehouse) -> None:
             return
         trimmed_id = normalize_required(F.col(KEY)).alias(KEY)
         ids = scratch.snapshot(_landed_between(draft, done, newest).select(trimmed_id).distinct())
-        source = scratch.snapshot(look_up_keys(draft.read(CLEAN), ids, KEY))
+        source = scratch.snapshot(look_up_keys(_silver_written_after(draft, done), ids, KEY))
         scored = assign_clusters(source, scoring_model(warehouse))
         upsert(draft, SEGMENTS, scored, KEY)
-        written = draft.written(SEGMENTS).join(ids, KEY, "left_semi")
+        written = draft.written(SEGMENTS).join(source.select(KEY), KEY, "left_semi")
         enforce("prediction_gate", prediction_gate(source, written))
         draft.publish(marks={LANDED_THROUGH: newest})
 
@@ -86,5 +86,15 @@ def _taken_in(draft: Draft, table: Table) -> int:
     return draft.base(table.group).marks.get(LANDED_THROUGH, 0)
 
 
+def _silver_written_after(draft: Draft, run: int) -> DataFrame:
+    """The part of Silver that holds every row that a later run than `run` has added or corrected.
+
+    A folder never changes, so those that Silver had before it took in such a run are left out.
+    """
+    releases = draft.warehouse.releases_before(CLEAN.group, draft.base(CLEAN.group).number)
+    unmerged = (release for release in releases if release.marks.get(LANDED_THROUGH, 0) <= run)
+    return draft.read_since(CLEAN, next(unmerged, Release()))
+
+
 def _landed_between(draft: Draft, done: int, newest: int) -> DataFrame:
     return draft.read(LANDED).where(F.col("landing_run").between(done + 1, newest))

@@ -61,8 +61,12 @@ def upsert(
     current = draft.read(table)
     with Scratch(draft.warehouse.spark) as scratch:
         held = current.select(key, *order, partition.alias("partition"))
-        effective = scratch.snapshot(superseding(held, scratch.snapshot(changes), key, order))
-        changes = effective.drop("superseded")
+        changes = scratch.snapshot(changes)
+        effective = superseding(held, changes, key, order)
+        # Without an order every change takes effect, and `effective` only names the partitions.
+        if order:
+            effective = scratch.snapshot(effective)
+            changes = effective.drop("superseded")
         if layout is None:
             draft.replace(table, merge_rows(current, changes, key))
             return None

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillsift.clustering.evaluation import check_model
 from tillsift.clustering.model import KMeansModel
-from tillsift.functions.logic import labels_where
+from tillsift.functions.logic import any_of, labels_where
 from tillsift.functions.parsing import parse_date, parse_decimal
 from tillsift.operators.checks import (
     Check,
@@ -181,7 +181,8 @@ def training_gate(vectors: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
 
 def feature_gate(source: DataFrame) -> DataFrame:
     """Before scoring: every row has a positive amount and a category."""
-    return run_checks(source, [expect_no_rows("valid_features", F.expr(_HAS_BAD_FEATURE))])
+    checks = [expect_no_rows("valid_features", F.expr(_HAS_BAD_FEATURE))]
+    return run_checks(_offenders(source, checks), checks)
 
 
 def scored_gate(source: DataFrame, scored: DataFrame, by_checksum: bool = False) -> DataFrame:
@@ -252,10 +253,16 @@ def _check_gold(
         expect_zero_sum("id_unique", _surplus("right_rows")),
         *id_checks,
     ]
+    offenders = _offenders(gold, row_checks)
     if faithful:
-        return run_checks(gold, row_checks + _known_to_hold(*id_checks))
+        return run_checks(offenders, row_checks + _known_to_hold(*id_checks))
     ids = key_agreement(clean, gold, KEY, lineage.GOLD_LINEAGE)
-    return union_all([run_checks(gold, row_checks), run_checks(ids, id_checks)])
+    return union_all([run_checks(offenders, row_checks), run_checks(ids, id_checks)])
+
+
+def _offenders(stored: DataFrame, checks: list[Check]) -> DataFrame:
+    """The rows that the checks count. Parquet skips a row group whose statistics rule them out."""
+    return stored.where(any_of(check.offends for check in checks if check.offends is not None))
 
 
 def _known_to_hold(*checks: Check) -> list[Check]:

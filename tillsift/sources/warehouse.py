@@ -13,7 +13,7 @@ a job that stops before its note is written has changed nothing.
 
 import json
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from functools import partial
@@ -123,7 +123,16 @@ class Warehouse:
         last = self.files.last_name(f"{self.root}/_releases/{group}", _NOTE_PATTERN)
         if last is None:
             return Release()
-        number = int(last.removesuffix(".json"))
+        return self._read_note(group, int(last.removesuffix(".json")))
+
+    def releases_before(self, group: str, number: int) -> Iterator[Release]:
+        """A group's releases below a number, latest first, until a note is missing."""
+        for earlier in range(number - 1, 0, -1):
+            if not self.files.exists(self.note_path(group, earlier)):
+                return
+            yield self._read_note(group, earlier)
+
+    def _read_note(self, group: str, number: int) -> Release:
         note = json.loads(self.files.read_text(self.note_path(group, number)))
         tables = {name: StoredTable.from_json(entry) for name, entry in note["tables"].items()}
         return Release(number, tables, note["marks"])
@@ -243,6 +252,11 @@ class Draft:
         folders = stored.folders if partitions is None else stored.folders_of(partitions)
         return self._scan(table, folders)
 
+    def read_since(self, table: Table, earlier: Release) -> DataFrame:
+        """Like `read`, for just the folders that were written after an `earlier` release."""
+        old = set(earlier.tables.get(str(table), StoredTable.of(table)).folders)
+        return self._scan(table, [f for f in self.stored(table).folders if f not in old])
+
     def written(self, table: Table) -> DataFrame:
         """The rows that this draft wrote to a table, read back from the files to be published."""
         return self.warehouse.scan(table, table.schema, [self._load])
