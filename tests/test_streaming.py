@@ -92,6 +92,33 @@ def test_records(warehouse, deliver, feed):
     assert column_of(warehouse.read(tables.FEED_RECORDS), "record_id") == [1, 2, 3, 4, 5]
 
 
+def test_each_pass_looks_a_new_record_up_once(spark, warehouse, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    feed_frame(spark, *FIRST).write.parquet(inbox)
+    query = bronze.store_records(warehouse, spark.readStream.schema(FEED_SCHEMA).parquet(inbox))
+    query.awaitTermination()
+    passes = query.recentProgress[0].stateOperators
+    assert {state.customMetrics["rocksdbGetCount"] for state in passes} == {len(FIRST)}
+
+
+def test_odd_records_are_stored_once_whether_or_not_state_rows_are_counted(
+    spark, warehouse, tmp_path
+):
+    inbox = str(tmp_path / "inbox")
+    setting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    odd = [feed_row(None), feed_row(1, None, amount=None), feed_row(2, "")]
+    deliveries = [("true", odd * 2), ("false", []), ("false", [*odd, REFUSED]), ("true", [REFUSED])]
+    try:
+        for counted, records in deliveries:
+            spark.conf.set(setting, counted)
+            feed_frame(spark, *records).write.mode("append").parquet(inbox)
+            stream = spark.readStream.schema(FEED_SCHEMA).parquet(inbox)
+            bronze.store_records(warehouse, stream).awaitTermination()
+    finally:
+        spark.conf.unset(setting)
+    assert rows_of(warehouse.read(tables.FEED_RECORDS)) == rows_of(feed_frame(spark, *odd, REFUSED))
+
+
 def test_routing(warehouse, deliver, feed):
     deliver(partial(silver.route_records, warehouse), *feed)
     assert column_of(warehouse.read(tables.ROUTED_CLEAN), "record_id") == [1, 1, 2, 4, 5]

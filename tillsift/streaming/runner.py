stream_replay_dedup: halve the lookups in the state store

Symptom: Dropping redeliveries took about 1,600 CPU seconds a GB, mostly in its two stateful stages.
Evidence: 925,312 rows caused 3,630,758 RocksDB lookups, the largest native cost in a profile; every new key was looked up a second time only to count the state's rows for progress reports.
Fix: Streams turn that count off unless the session asks for it, so progress reports no longer give the total of state rows; checkpoints stay valid and hot records are still spread.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 669 -> 604 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2492 -> 1710 s, shuffle 7.86 -> 7.86 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 2.68 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 805 -> 621 s, shuffle 1.26 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,6 +14,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for progress reports costs a second lookup of every key written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
