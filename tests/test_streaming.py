@@ -7,6 +7,7 @@ are made up for the tests.
 
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 from threading import Event
 
 import pytest
@@ -155,6 +156,33 @@ def test_rejection_counts(warehouse, deliver, feed):
     assert rows_of(warehouse.read(tables.REJECTION_WINDOWS)) == [expected]
 
 
+def test_rejection_counts_take_null_repeated_and_late_records_once(spark, warehouse, tmp_path):
+    inbox, blank = str(tmp_path / "inbox"), feed_row(1, None, amount=None)
+    next_day = feed_row(2) | {"ingested_at": datetime(2024, 3, 11)}
+    for records in ([next_day, blank, blank], [], [blank, feed_row(3, hour=23)]):
+        feed_frame(spark, *records).write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(FEED_SCHEMA).parquet(inbox)
+        silver.count_rejections(warehouse, stream).awaitTermination()
+    reasons = "amount_missing", "transaction_id_missing"
+    expected = [(datetime(2024, 3, 10), reason, 1, 2, 0.5) for reason in reasons]
+    assert rows_of(warehouse.read(tables.REJECTION_WINDOWS)) == expected
+
+
+def test_small_state_stores_reserve_no_disk(spark, warehouse, tmp_path):
+    inbox, pattern = str(tmp_path / "inbox"), "StateStoreId*/*/MANIFEST-*"
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.getConf()))
+    earlier = set(local.glob(pattern))
+    feed_frame(spark, *FIRST).write.parquet(inbox)
+    stream = spark.readStream.schema(FEED_SCHEMA).parquet(inbox)
+    query = silver.count_rejections(warehouse, stream, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        taken = [512 * file.stat().st_blocks for file in set(local.glob(pattern)) - earlier]
+    finally:
+        query.stop()
+    assert taken and max(taken) < 1 << 20
+
+
 def test_scoring(warehouse, model, deliver, feed):
     deliver(partial(gold.score_records, warehouse, model), *feed)
     scored = warehouse.read(tables.SCORED).select("record_id", "cluster_id")
